@@ -3,14 +3,37 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.analytics.market import n_offers
 from offerlake.functions.identity import company_stem, strip_padding
+from offerlake.functions.measures import n_offers
 from offerlake.functions.text import empty_to_null, fingerprint
 from offerlake.operators.components import links_by_key, with_groups
 from offerlake.operators.intake import LOOKBACK_DAYS, keyed_listings
+from offerlake.operators.skew import lookup_join
 from offerlake.sources.scratch import materialize
 
 
+def _shared_texts(offers: DataFrame) -> DataFrame:
+    """Each offer with fingerprints of the two ``texts`` by which its employer may repeat it in its city."""
+    place = ("company_name", empty_to_null("location_city").alias("city"))
+    by_title = F.when(F.isnotnull("job_title"), fingerprint(*place, "job_title"))
+    by_duties = F.when(F.size("responsibilities_list") > 0, fingerprint(*place, "responsibilities_list"))
+    texts = F.when(F.isnotnull("company_name"), F.array(by_title, by_duties))
+    return offers.select("offer_id", "scrap_date", texts.alias("texts"))
+
+
+def _run_openers(postings: DataFrame, max_gap_days: int) -> DataFrame:
+    """For each day of a text that several offers have, the offer that opened its run of closely following days."""
+    days = postings.groupBy("text", "scrap_date").agg(F.min("offer_id").alias("first_id"), n_offers())
+    in_order = Window.partitionBy("text").orderBy("scrap_date")
+    continues_run = F.datediff("scrap_date", F.lag("scrap_date").over(in_order)) <= max_gap_days
+    return (
+        days.withColumn("opener", F.when(continues_run, None).otherwise(F.col("first_id")))
+        .withColumn("opener", F.last("opener", ignorenulls=True).over(in_order))
+        .where("n_offers > 1 OR opener != first_id")
+        .select("text", "scrap_date", "opener")
+    )
+
+
 def repost_groups(offers: DataFrame, max_gap_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Each offer with the smallest id and the size of its group of reposts.
 
@@ -18,21 +41,11 @@ def repost_groups(offers: DataFrame, max_gap_days: int = LOOKBACK_DAYS) -> DataF
     were loaded at most ``max_gap_days`` apart. Pairs are never formed: the days of each shared text are
     cut into runs without a longer gap, and every offer is tied to the first offer of its run.
     """
-    place = ("company_name", empty_to_null("location_city").alias("city"))
-    by_title = F.when(F.isnotnull("job_title"), fingerprint(*place, "job_title"))
-    by_duties = F.when(F.size("responsibilities_list") > 0, fingerprint(*place, "responsibilities_list"))
-    texts = F.when(F.isnotnull("company_name"), F.array(by_title, by_duties))
-    nodes = materialize(offers.select("offer_id", "scrap_date", texts.alias("texts")))
-
+    nodes = materialize(_shared_texts(offers))
     postings = nodes.withColumn("text", F.explode("texts")).where("text IS NOT NULL")
-    days = postings.groupBy("text", "scrap_date").agg(F.min("offer_id").alias("first_id"))
-    in_order = Window.partitionBy("text").orderBy("scrap_date")
-    continues = F.datediff("scrap_date", F.lag("scrap_date").over(in_order)) <= max_gap_days
-    runs = days.withColumn("opener", F.when(continues, None).otherwise(F.col("first_id"))).select(
-        "text", "scrap_date", F.last("opener", ignorenulls=True).over(in_order).alias("opener")
-    )
-    links = postings.join(runs, ["text", "scrap_date"]).select("offer_id", "opener")
-    return with_groups(nodes.select("offer_id"), "offer_id", links).withColumnRenamed("leader", "group_id")
+    links = lookup_join(postings, _run_openers(postings, max_gap_days), ["text", "scrap_date"], ["offer_id"], "inner")
+    groups = with_groups(nodes.select("offer_id"), "offer_id", links.select("offer_id", "opener"))
+    return groups.withColumnRenamed("leader", "group_id")
 
 
 def employer_resolution(raw: DataFrame) -> DataFrame:

@@ -1,15 +1,14 @@
 """Accounting for the way from the board into the history: what was listed, dropped and loaded."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake import schemas
 from offerlake.functions.identity import offer_id
+from offerlake.functions.measures import n_offers, total
 from offerlake.operators.details import chosen_pages, extract_details
 from offerlake.operators.intake import LOOKBACK_DAYS, attach_pages, keyed_listings, new_offers, offer_loads
-from offerlake.sources.scratch import materialize_counted
+from offerlake.sources.scratch import materialize
 
 RUN_COUNTS = ("n_raw", "n_urls", "n_offers", "n_known", "n_new", "n_enriched", "n_blank")
 
@@ -38,32 +37,38 @@ def known_offers_daily(history: DataFrame, lookback: int = LOOKBACK_DAYS) -> Dat
     return days.groupBy("scrap_date").agg(F.sum("count").alias("n_known"))
 
 
-def run_counts(raw: DataFrame, history: DataFrame, pages: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFrame:
-    """Per day of listings, how many survive each step from raw rows to enriched offers."""
-    listed = (
-        raw.groupBy("scrap_date", "url")
-        .count()
+def _listed_daily(raw: DataFrame) -> DataFrame:
+    links = raw.groupBy("scrap_date", "url").count()
+    return links.groupBy("scrap_date").agg(
+        F.sum("count").alias("n_raw"),
+        F.count("*").alias("n_urls"),
+        F.count_distinct(offer_id("url")).alias("n_offers"),
+    )
+
+
+def _enriched_daily(offers: DataFrame, pages: DataFrame) -> DataFrame:
+    wanted = materialize(attach_pages(offers, pages).groupBy("scrap_date", "fetch_id").count())
+    is_blank = F.expr(" AND ".join(f"{name} IS NULL" for name in schemas.DETAILS.names)).alias("is_blank")
+    parsed = extract_details(chosen_pages(pages, wanted), keep=["fetch_id"]).select("fetch_id", is_blank)
+    return (
+        wanted.join(parsed, "fetch_id", "left")
         .groupBy("scrap_date")
         .agg(
-            F.sum("count").alias("n_raw"),
-            F.count("*").alias("n_urls"),
-            F.count_distinct(offer_id("url")).alias("n_offers"),
+            F.expr("sum(count) AS n_new"),
+            F.expr("sum(count) FILTER (WHERE fetch_id IS NOT NULL) AS n_enriched"),
+            F.expr("sum(count) FILTER (WHERE is_blank) AS n_blank"),
         )
     )
-    attached = attach_pages(new_offers(raw, history, lookback), pages)
-    wanted, n_wanted = materialize_counted(attached.groupBy("scrap_date", "fetch_id").count())
-    details = extract_details(chosen_pages(pages, wanted, n_wanted), keep=["fetch_id"])
-    is_blank = F.expr(" AND ".join(f"{name} IS NULL" for name in schemas.DETAILS.names))
-    taken = wanted.join(details.select("fetch_id", is_blank.alias("is_blank")), "fetch_id", "left").selectExpr(
-        "scrap_date",
-        "count AS n_new",
-        "if(fetch_id IS NULL, 0, count) AS n_enriched",
-        "if(is_blank, count, 0) AS n_blank",
+
+
+def run_counts(raw: DataFrame, history: DataFrame, pages: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFrame:
+    """Per day of listings, how many survive each step from raw rows to enriched offers."""
+    steps = (
+        _listed_daily(raw)
+        .unionByName(known_offers_daily(history, lookback), allowMissingColumns=True)
+        .unionByName(_enriched_daily(new_offers(raw, history, lookback), pages), allowMissingColumns=True)
     )
-    steps = (listed, known_offers_daily(history, lookback), taken)
-    stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), steps)
-    totals = stacked.groupBy("scrap_date").agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in RUN_COUNTS))
-    return totals.where("n_raw > 0")
+    return steps.groupBy("scrap_date").agg(*map(total, RUN_COUNTS)).where("n_raw > 0")
 
 
 def intake_coverage(raw: DataFrame, history: DataFrame) -> DataFrame:
@@ -75,7 +80,7 @@ def intake_coverage(raw: DataFrame, history: DataFrame) -> DataFrame:
         listed.join(loaded, "offer_id", "left")
         .groupBy("first_seen")
         .agg(
-            F.count("*").alias("n_offers"),
+            n_offers(),
             F.count_if(lag < 0).alias("n_loaded_before"),
             F.count_if(lag >= 0).alias("n_loaded"),
             F.count_if(lag.isNull()).alias("n_never_loaded"),

@@ -5,32 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlake.functions.measures import n_offers, pay_summary, pay_totals, total
 from offerlake.functions.text import distinct_entries, empty_to_null
 
 DASHBOARD_FILTERS = ("posted_month", "location_region", "specialization_general", "position_level")
 WORK_TERMS = ("work_mode", "contract_type", "work_schedule", "position_level")
 
 
-def n_offers() -> Column:
-    return F.count("*").alias("n_offers")
-
-
-def pay_totals() -> list[Column]:
-    """Counts and salary sum of a group, which unlike a mean can be added up again."""
-    salary = F.col("salary_equiv_monthly")
-    return [n_offers(), F.count(salary).alias("n_salaries"), F.sum(salary).alias("salary_sum")]
-
-
-def pay_summary() -> list[Column]:
-    """Counts and mean salary over rows of ``pay_totals``."""
-    return [
-        F.sum("n_offers").alias("n_offers"),
-        F.sum("n_salaries").alias("n_salaries"),
-        F.try_divide(F.sum("salary_sum"), F.sum("n_salaries")).alias("avg_salary"),
-    ]
-
-
 def with_posted_month(offers: DataFrame) -> DataFrame:
+    """Add the first day of the month in which each offer was posted."""
     return offers.withColumn("posted_month", F.trunc("date_added", "month"))
 
 
@@ -52,6 +35,7 @@ def offers_by_region(offers: DataFrame) -> DataFrame:
 
 
 def offers_per_company(offers: DataFrame) -> DataFrame:
+    """Offers per employer name, exactly as it is spelled."""
     return offers.groupBy("company_name").agg(n_offers())
 
 
@@ -60,7 +44,7 @@ def posting_trend(offers: DataFrame, grains: Sequence[str] = ("day", "week", "mo
     daily = offers.where("date_added IS NOT NULL").groupBy("date_added").agg(n_offers())
     starts = {grain: F.col("date_added") if grain == "day" else F.trunc("date_added", grain) for grain in grains}
     periods = daily.withColumns(starts).unpivot("n_offers", list(grains), "grain", "period")
-    return periods.groupBy("grain", "period").agg(F.sum("n_offers").alias("n_offers"))
+    return periods.groupBy("grain", "period").agg(total("n_offers"))
 
 
 def work_terms_trend(offers: DataFrame) -> DataFrame:
@@ -83,15 +67,17 @@ def dashboard_summary(offers: DataFrame) -> DataFrame:
 
 
 def company_profiles(offers: DataFrame) -> DataFrame:
-    """Each employer's volume, cities, remote work, pay, posting span and most wanted technology."""
-    # An offer gives one fact for its city, which also carries its own figures, and one for each tag.
-    values = F.concat(
-        F.array(empty_to_null("location_city")), F.coalesce(distinct_entries("technologies_required"), F.array())
-    )
-    facts = (
+    """Each employer's volume, cities, remote work, pay, posting span and most wanted technology.
+
+    An offer is counted once under its city and once under each of its tags, all in one pass. The city
+    groups then add up to the employer's totals, and the tag groups yield its favourite.
+    """
+    tags = F.coalesce(distinct_entries("technologies_required"), F.array())
+    city_then_tags = F.concat(F.array(empty_to_null("location_city")), tags)
+    groups = (
         offers.where("company_name IS NOT NULL")
-        .select("*", F.posexplode(values).alias("position", "value"))
-        .groupBy("company_name", (F.col("position") > 0).alias("is_tag"), "value")
+        .select("*", F.posexplode(city_then_tags).alias("position", "value"))
+        .groupBy("company_name", (F.col("position") == 0).alias("is_city"), "value")
         .agg(
             *pay_totals(),
             F.count_if(F.col("work_mode") == "remote").alias("n_remote"),
@@ -99,18 +85,19 @@ def company_profiles(offers: DataFrame) -> DataFrame:
             F.max("date_added").alias("last_posted"),
         )
     )
-
-    def total(name: str) -> Column:
-        return F.sum(F.when(~F.col("is_tag"), F.col(name)))
-
-    top_tag = F.min(F.when(F.col("is_tag"), F.struct(-F.col("n_offers"), "value")))["value"]
-    return facts.groupBy("company_name").agg(
-        total("n_offers").alias("n_offers"),
-        F.count_if(~F.col("is_tag") & F.isnotnull("value")).alias("n_cities"),
-        total("n_remote").alias("n_remote"),
-        total("n_salaries").alias("n_salaries"),
-        F.try_divide(total("salary_sum"), total("n_salaries")).alias("avg_salary"),
+    is_city = F.col("is_city")
+
+    def over_cities(column: str) -> Column:
+        return F.sum(F.when(is_city, F.col(column)))
+
+    commonest_tag = F.min(F.when(~is_city, F.struct(-F.col("n_offers"), "value")))["value"]
+    return groups.groupBy("company_name").agg(
+        over_cities("n_offers").alias("n_offers"),
+        F.count_if(is_city & F.isnotnull("value")).alias("n_cities"),
+        over_cities("n_remote").alias("n_remote"),
+        over_cities("n_salaries").alias("n_salaries"),
+        F.try_divide(over_cities("salary_sum"), over_cities("n_salaries")).alias("avg_salary"),
         F.min("first_posted").alias("first_posted"),
         F.max("last_posted").alias("last_posted"),
-        top_tag.alias("top_technology"),
+        commonest_tag.alias("top_technology"),
     )

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.analytics.market import n_offers
+from offerlake.functions.measures import n_offers, total
 from offerlake.functions.salary import is_plausible_salary
 from offerlake.operators.current import by_technology, by_technology_and_total
+from offerlake.operators.ranking import with_running_total
+from offerlake.operators.skew import lookup_join
 from offerlake.sources.scratch import materialize
 
 BENCHMARK_GROUPS = ("specialization_general", "position_level", "contract_type")
@@ -27,42 +29,26 @@ def salary_benchmarks(
 ) -> DataFrame:
     """Exact, linearly interpolated salary quantiles per group, and how many of its offers disclose pay.
 
-    Spark's ``percentile`` gathers a group's values in one task. Here each distinct salary gets its span
-    of sorted positions instead: within a band about 1.5% wide, plus the sizes of the bands below.
+    Spark's ``percentile`` gathers a group's values in one task. Here each distinct salary is given its
+    span of sorted positions instead, and the spans that hold a quantile's two neighbours are picked out.
     """
     salary = F.col("salary_equiv_monthly")
-    band = F.coalesce(F.floor(F.asinh(salary) * 64), F.lit(0))
-    values = materialize(
-        offers.groupBy(F.struct(*by).alias("group"), band.alias("band"), salary.alias("salary")).agg(
-            n_offers(), F.count(salary).alias("n")
-        )
-    )
-    group = Window.partitionBy("group")
-    bands = (
-        values.groupBy("group", "band")
-        .agg(F.sum("n").alias("n"))
-        .select(
-            "group",
-            "band",
-            (F.sum("n").over(group.orderBy("band")) - F.col("n")).alias("n_below"),
-            F.sum("n").over(group).alias("n_salaries"),
-        )
+    values = offers.groupBy(F.struct(*by).alias("group"), salary).agg(n_offers(), F.count(salary).alias("n_equal"))
+    spans = with_running_total(values, ["group"], [salary], F.col("n_equal")).withColumnsRenamed(
+        {"weight_before": "n_lower", "total_weight": "n_salaries"}
     )
-    end = F.col("n_below") + F.sum("n").over(Window.partitionBy("group", "band").orderBy("salary"))
-    placed = values.join(bands, ["group", "band"]).withColumn("end", end)
 
     def salary_at(position: Column) -> Column:
-        return F.max(F.when(position.between(F.col("end") - F.col("n"), F.col("end") - 1), F.col("salary")))
+        return F.max(F.when((position - F.col("n_lower")).between(0, F.col("n_equal") - 1), salary))
 
     def quantile(share: float) -> Column:
         position = (F.col("n_salaries") - 1) * share
         below, above = salary_at(F.floor(position)), salary_at(F.ceil(position))
         return below + (above - below) * (position - F.floor(position))
 
-    result = placed.groupBy("group", "n_salaries").agg(
-        F.sum("n_offers").alias("n_offers"), *(quantile(share).alias(name) for name, share in quantiles.items())
-    )
-    return result.select("group.*", "n_offers", "n_salaries", *quantiles)
+    named = (quantile(share).alias(name) for name, share in quantiles.items())
+    groups = spans.groupBy("group", "n_salaries").agg(total("n_offers"), *named)
+    return groups.select("group.*", "n_offers", "n_salaries", *quantiles)
 
 
 def approx_salary_quantiles(
@@ -86,11 +72,10 @@ def technology_premium(offers: DataFrame) -> DataFrame:
     )
     peers = cells.where("technology IS NULL").selectExpr("peers", "salary_sum / n_offers AS peer_salary")
     return (
-        cells.where("technology IS NOT NULL")
-        .join(peers, "peers", "left")
+        lookup_join(cells.where("technology IS NOT NULL"), peers, ["peers"], spread_by=["technology"])
         .groupBy("technology")
         .agg(
-            F.sum("n_offers").alias("n_offers"),
+            total("n_offers"),
             F.expr("sum(salary_sum) / sum(n_offers) AS avg_salary"),
             F.expr("sum(salary_sum / peer_salary) / sum(n_offers) AS pay_index"),
         )

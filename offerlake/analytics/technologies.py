@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.analytics.market import n_offers, with_posted_month
+from offerlake.analytics.market import with_posted_month
+from offerlake.functions.measures import n_offers, total
 from offerlake.functions.text import distinct_entries
 from offerlake.operators.components import with_groups
 from offerlake.operators.current import by_technology_and_total
 from offerlake.operators.dictionary import standard_tags
+from offerlake.operators.skew import lookup_join
 from offerlake.sources.scratch import materialize
 
 
@@ -26,35 +28,45 @@ def technology_demand(offers: DataFrame) -> DataFrame:
 def technology_trend(offers: DataFrame) -> DataFrame:
     """Each technology's share of a month's postings, beside its share in the month before."""
     dated = with_posted_month(offers.where("date_added IS NOT NULL"))
-    counts = materialize(by_technology_and_total(dated).groupBy("technology", "posted_month").agg(n_offers()))
     in_order = Window.partitionBy("technology").orderBy("posted_month")
     is_adjacent = F.add_months(F.lag("posted_month").over(in_order), 1) == F.col("posted_month")
-    counts = counts.withColumn("n_before", F.when(is_adjacent, F.lag("n_offers").over(in_order)))
-    months = counts.where("technology IS NULL").selectExpr("posted_month", "n_offers AS n_all", "n_before AS n_all_before")
-    return (
-        counts.where("technology IS NOT NULL")
-        .join(months, "posted_month", "left")
-        .selectExpr(
-            "technology",
-            "posted_month",
-            "n_offers",
-            "n_offers / n_all AS offer_share",
-            "coalesce(n_before, 0) / n_all_before AS prev_share",
-        )
+    counts = materialize(
+        by_technology_and_total(dated)
+        .groupBy("technology", "posted_month")
+        .agg(n_offers())
+        .withColumn("n_before", F.when(is_adjacent, F.lag("n_offers").over(in_order)))
     )
+    months = counts.where("technology IS NULL").selectExpr(
+        "posted_month", "n_offers AS n_all", "n_before AS n_all_before"
+    )
+    return lookup_join(counts.where("technology IS NOT NULL"), months, ["posted_month"], ["technology"]).selectExpr(
+        "technology",
+        "posted_month",
+        "n_offers",
+        "n_offers / n_all AS offer_share",
+        "coalesce(n_before, 0) / n_all_before AS prev_share",
+    )
+
+
+def leading_technologies(counts: DataFrame, group: str, top: int) -> DataFrame:
+    """The ``top`` technologies of each ``group``, with their ``tech_rank`` and the ``group_size``.
+
+    ``counts`` has the ``n_offers`` per group and technology, and under a null technology those of the whole
+    group. No technology outnumbers that row, so it is kept too, with rank 0.
+    """
+    ranking = Window.partitionBy(group).orderBy(F.desc("n_offers"), F.asc_nulls_first("technology"))
+    leaders = counts.withColumn("tech_rank", F.row_number().over(ranking)).where(F.col("tech_rank") <= top + 1)
+    return leaders.withColumns({"tech_rank": F.col("tech_rank") - 1, "group_size": F.first("n_offers").over(ranking)})
 
 
 def top_technologies(offers: DataFrame, aliases: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` most required technologies of each job type, under their standard names."""
     job_type = "specialization_general"
-    tags = standard_tags(offers.where(F.isnotnull(job_type)), aliases)
-    counts = tags.select("offer_id", job_type, "technology").distinct().groupBy(job_type, "technology").agg(n_offers())
-    # The null technology counts all offers of the job type, so it always takes the first place.
-    ranking = Window.partitionBy(job_type).orderBy(F.desc("n_offers"), F.asc_nulls_first("technology"))
-    leaders = counts.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= top + 1)
-    share = F.col("n_offers") / F.max("n_offers").over(Window.partitionBy(job_type))
-    ranked = leaders.withColumns({"tech_rank": F.col("place") - 1, "offer_share": share})
-    return ranked.where("technology IS NOT NULL").select(job_type, "tech_rank", "technology", "n_offers", "offer_share")
+    tags = standard_tags(offers.where(F.isnotnull(job_type)), aliases).select("offer_id", job_type, "technology")
+    counts = tags.distinct().groupBy(job_type, "technology").agg(n_offers())
+    share = (F.col("n_offers") / F.col("group_size")).alias("offer_share")
+    leaders = leading_technologies(counts, job_type, top).where("technology IS NOT NULL")
+    return leaders.select(job_type, "tech_rank", "technology", "n_offers", share)
 
 
 def tag_sets(offers: DataFrame) -> DataFrame:
@@ -66,32 +78,34 @@ def tag_sets(offers: DataFrame) -> DataFrame:
     return materialize(tagged.groupBy("tags").agg(n_offers()).where("size(tags) > 0"))
 
 
-def _summed(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum("n_offers").alias("n_offers"))
+def _by_tag(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("technology", F.explode("tags"))
 
 
 def _tag_counts(sets: DataFrame) -> DataFrame:
-    return _summed(sets.withColumn("technology", F.explode("tags")), "technology")
+    return _by_tag(sets).groupBy("technology").agg(total("n_offers"))
+
+
+def _draw_tag(sets: DataFrame, name: str) -> DataFrame:
+    """One row per tag, which goes into the column ``name`` and leaves only the later ones in ``tags``."""
+    drawn = sets.select("*", F.posexplode("tags").alias("position", name))
+    return drawn.withColumn("tags", F.slice("tags", F.col("position") + 2, F.size("tags"))).drop("position")
 
 
 def _pair_counts(sets: DataFrame, singles: DataFrame, min_offers: int = 1) -> DataFrame:
     """Tags that stand in the same list, streamed from each row straight into a partial aggregate."""
-    firsts = sets.selectExpr("*", "posexplode(tags) AS (at, tech_a)")
-    together = firsts.selectExpr("n_offers", "tech_a", "explode(slice(tags, at + 2, size(tags))) AS tech_b")
-    return (
-        _summed(together, "tech_a", "tech_b")
-        .withColumnRenamed("n_offers", "n_both")
-        .where(F.col("n_both") >= min_offers)
-        .join(singles.toDF("tech_b", "n_b"), "tech_b", "left")
-        .join(singles.toDF("tech_a", "n_a"), "tech_a", "left")
-        .withColumn("jaccard", F.expr("n_both / (n_a + n_b - n_both)"))
-    )
+    together = _draw_tag(_draw_tag(sets, "tech_a"), "tech_b")
+    pairs = together.groupBy("tech_a", "tech_b").agg(F.sum("n_offers").alias("n_both"))
+    pairs = pairs.where(F.col("n_both") >= min_offers)
+    pairs = lookup_join(pairs, singles.toDF("tech_a", "n_a"), ["tech_a"], spread_by=["tech_b"])
+    pairs = lookup_join(pairs, singles.toDF("tech_b", "n_b"), ["tech_b"], spread_by=["tech_a"])
+    return pairs.withColumn("jaccard", F.expr("n_both / (n_a + n_b - n_both)"))
 
 
 def technology_pairs(offers: DataFrame) -> DataFrame:
     """Technologies that are required together, with their lift over chance and Jaccard similarity."""
     sets = tag_sets(offers)
-    n_tagged = _summed(sets).scalar().cast("double")
+    n_tagged = sets.agg(total("n_offers")).scalar().cast("double")
     lift = F.col("n_both") * n_tagged / (F.col("n_a").cast("double") * F.col("n_b"))
     pairs = _pair_counts(sets, _tag_counts(sets))
     return pairs.select("tech_a", "tech_b", "n_both", "n_a", "n_b", lift.alias("lift"), "jaccard")
@@ -106,6 +120,13 @@ def technology_families(offers: DataFrame, min_offers: int = 5, min_jaccard: flo
     return families.withColumnsRenamed({"leader": "family_name", "group_size": "family_size"})
 
 
+def _without_rare_tags(sets: DataFrame, min_offers: int) -> DataFrame:
+    common = _tag_counts(sets).where(F.col("n_offers") >= min_offers).select("technology")
+    kept = lookup_join(_by_tag(sets), common, ["technology"], spread_by=["tags"], how="left_semi")
+    lists = kept.groupBy("tags", "n_offers").agg(F.collect_list("technology").alias("kept"))
+    return lists.select(F.sort_array("kept").alias("tags"), "n_offers")
+
+
 def technology_stacks(offers: DataFrame, max_size: int = 4, min_offers: int = 5, one_in: int = 500) -> DataFrame:
     """The sets of 2 to ``max_size`` technologies in at least ``min_offers`` and one in ``one_in`` offers.
 
@@ -113,24 +134,24 @@ def technology_stacks(offers: DataFrame, max_size: int = 4, min_offers: int = 5,
     MLlib's FPGrowth has no size limit, so a few copies of one long list would make it exponential.
     """
     sets = tag_sets(offers)
-    n_tagged = _summed(sets).first()[0] or 0
-    is_frequent = F.col("n_offers") >= max(min_offers, math.ceil(n_tagged / one_in))
-    common = _tag_counts(sets).where(is_frequent)
-    kept = sets.withColumn("technology", F.explode("tags")).join(common, "technology", "left_semi")
-    trimmed = kept.groupBy("tags", "n_offers").agg(F.sort_array(F.collect_list("technology")).alias("rest"))
-    growing = materialize(_summed(trimmed.where("size(rest) > 1"), "rest")).withColumn("stack", F.array())
-
-    levels = []
-    for size in range(1, max_size + 1):
-        growing = growing.selectExpr("*", "posexplode(rest) AS (at, tag)").selectExpr(
-            "concat(stack, array(tag)) AS stack", "slice(rest, at + 2, size(rest)) AS rest", "n_offers"
-        )
-        if size > 1:
-            levels.append(materialize(_summed(growing, "stack").where(is_frequent)))
-            growing = growing.join(levels[-1], "stack", "left_semi")
+    n_tagged = sets.agg(total("n_offers")).first()[0]
+    needed = max(min_offers, math.ceil(n_tagged / one_in))
+    # Shuffling by first tag shares the combinations of one long list among many tasks.
+    started = _draw_tag(_without_rare_tags(sets, needed), "tag_1").where("size(tags) > 0")
+    growing = materialize(started.groupBy("tag_1", "tags").agg(total("n_offers")))
+
+    stack, levels = ["tag_1"], []
+    for size in range(2, max_size + 1):
+        stack.append(f"tag_{size}")
+        growing = _draw_tag(growing, stack[-1])
+        frequent = growing.groupBy(*stack).agg(total("n_offers")).where(F.col("n_offers") >= needed)
+        if size < max_size:
+            frequent = materialize(frequent)
+            growing = lookup_join(growing, frequent.select(*stack), stack, spread_by=["tags"], how="left_semi")
+        levels.append(frequent.select(F.array(*stack).alias("technologies"), "n_offers"))
     return reduce(DataFrame.union, levels).select(
-        F.col("stack").alias("technologies"),
-        F.size("stack").alias("stack_size"),
+        "technologies",
+        F.size("technologies").alias("stack_size"),
         "n_offers",
         F.try_divide("n_offers", F.lit(n_tagged)).alias("offer_share"),
     )

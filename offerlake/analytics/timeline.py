@@ -5,10 +5,10 @@ Windows without a partition run here only over rows already reduced to one per c
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.analytics.market import pay_totals
+from offerlake.functions.measures import pay_totals, total
 from offerlake.operators.current import current_offers, newest_first
 from offerlake.operators.ranking import first_per_key
 
@@ -20,10 +20,6 @@ def _calendar(history: DataFrame) -> DataFrame:
     return history.selectExpr("explode(sequence(min(scrap_date), max(scrap_date))) AS calendar_day")
 
 
-def _zero_or_sum(name: str) -> Column:
-    return F.coalesce(F.sum(name), F.lit(0)).alias(name)
-
-
 def history_stats(history: DataFrame) -> DataFrame:
     """Rows, offers, first loads and reloads of each loaded day, with running totals."""
     loads = history.groupBy("offer_id", "scrap_date").count()
@@ -61,7 +57,7 @@ def load_volume_alerts(history: DataFrame, weeks: int = 4, factor: float = 2.0)
         .otherwise("ok")
     )
     return (
-        days.agg(_zero_or_sum("n_rows"))
+        days.agg(total("n_rows"))
         .withColumn("usual_rows", F.avg(F.when(n_rows > 0, n_rows)).over(same_weekdays))
         .withColumn("status", status)
     )
@@ -80,7 +76,7 @@ def open_offers_daily(history: DataFrame) -> DataFrame:
     days = (
         events.unionByName(_calendar(history).withColumn("in_span", F.lit(True)), allowMissingColumns=True)
         .groupBy("calendar_day")
-        .agg(_zero_or_sum("n_opened"), _zero_or_sum("n_expiring"), F.max("in_span").alias("in_span"))
+        .agg(total("n_opened"), total("n_expiring"), F.max("in_span").alias("in_span"))
     )
     left_open = F.sum(F.col("n_opened") - F.col("n_expiring")).over(Window.orderBy("calendar_day"))
     counted = days.withColumn("n_open", left_open + F.col("n_expiring"))

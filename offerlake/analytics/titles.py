@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.analytics.market import n_offers
-from offerlake.functions.text import any_of, distinct_entries, lookup_group
+from offerlake.functions.measures import n_offers, total
+from offerlake.functions.text import any_of, distinct_entries, lookup_group, single_spaced
 from offerlake.operators.components import with_groups
 from offerlake.operators.current import by_technology_and_total
+from offerlake.operators.skew import lookup_join
 from offerlake.sources.scratch import materialize
 
 # Words that open a title and give its seniority, not its role.
@@ -47,67 +48,75 @@ GLOSSARY = {
 }
 
 _SENIORITY = rf"^(?:{any_of(SENIORITY_WORDS)}(?: ?[/-] ?| )|{any_of(RANK_HEADINGS)} - )++"
+# Remarks in parentheses, emoji and other signs that no role has in its name.
+_DECORATION = r"\([^()]*\)|[^\p{L}\p{M}\d+#&./|,-]"
+_AFTER_SEPARATOR = "(?: [-/] | ?[|,]).*"
 _MIN_ROLE_WORDS = 2
 
 
 def _phrase(title: str) -> Column:
-    """The lowercase start of a title, without seniority, decorations and what follows a separator."""
-    plain = F.regexp_replace(F.translate(F.lower(title), "–—", "--"), r"\([^()]*\)|[^\p{L}\p{M}\d+#&./|,-]", " ")
-    role_first = F.regexp_replace(F.trim(F.regexp_replace(plain, " +", " ")), _SENIORITY, "")
-    return F.regexp_replace(role_first, "(?: [-/] | ?[|,]).*", "")
+    """The part of a title that names the role, in lower case."""
+    plain = single_spaced(F.regexp_replace(F.translate(F.lower(title), "–—", "--"), _DECORATION, " "))
+    return F.regexp_replace(F.regexp_replace(plain, _SENIORITY, ""), _AFTER_SEPARATOR, "")
 
 
 def _meaning(phrase: str) -> Column:
     """A phrase's words in English and in sorted order, since the two languages order them differently."""
     words = F.split(F.regexp_replace(phrase, r"\b(back|front|full)[ -](end|stack)\b", "$1$2"), "[ /-]")
-    return F.sort_array(distinct_entries(F.transform(words, lambda w: F.coalesce(lookup_group(w, GLOSSARY), w))))
+    translated = F.transform(words, lambda word: F.coalesce(lookup_group(word, GLOSSARY), word))
+    return F.sort_array(distinct_entries(translated))
 
 
 def _without_technology(titles: DataFrame, tags: DataFrame) -> DataFrame:
-    """``titles`` with each ``phrase`` cut before a final name that offers use as a technology tag."""
+    """``titles`` with each ``phrase`` cut before the longest ending that offers use as a technology tag."""
     n_words = "size(split(phrase, ' '))"
-    cuts = (
-        titles.select("phrase")
-        .distinct()
-        .where(f"{n_words} > {_MIN_ROLE_WORDS}")
-        .selectExpr("phrase", f"explode(sequence({_MIN_ROLE_WORDS}, {n_words} - 1)) AS n_kept")
-        .withColumn("tag", F.expr(f"substring_index(phrase, ' ', n_kept - {n_words})"))
-        .join(tags, "tag", "left_semi")
-        .groupBy("phrase")
+    cuts = titles.selectExpr("*", f"explode(sequence(least({_MIN_ROLE_WORDS}, {n_words}), {n_words})) AS n_kept")
+    endings = cuts.withColumn("tag", F.expr(f"substring_index(phrase, ' ', n_kept - {n_words})"))
+    in_use = tags.select("tag", F.lit(True).alias("is_tag")).distinct()
+    return (
+        lookup_join(endings, in_use, ["tag"], spread_by=["job_title"])
+        .where("is_tag OR tag = ''")
+        .groupBy(*titles.columns)
         .agg(F.min("n_kept").alias("n_kept"))
+        .withColumn("phrase", F.expr("substring_index(phrase, ' ', n_kept)"))
+        .drop("n_kept")
     )
-    shortened = F.expr("coalesce(substring_index(phrase, ' ', n_kept), phrase)")
-    return titles.join(cuts, "phrase", "left").withColumn("phrase", shortened).drop("n_kept")
+
+
+def _named_roles(titles: DataFrame) -> DataFrame:
+    """One ``role`` per meaning, named by its commonest phrase, or its commonest English one if it has any."""
+    is_english = F.size(F.array_except(F.split("phrase", " "), "meaning")) == 0
+    name = F.max(F.struct(is_english, "n_offers", "phrase"))["phrase"]
+    phrases = titles.where("size(meaning) > 0").groupBy("meaning", "phrase").agg(total("n_offers"))
+    return phrases.groupBy("meaning").agg(name.alias("role"), F.sum("n_offers").alias("role_offers"))
+
+
+def _tag_profiles(titles: DataFrame, tags: DataFrame) -> DataFrame:
+    """How often each role requires each tag, as a ``weight`` in a vector of length one."""
+    with_role = lookup_join(tags, titles.select("job_title", "role"), ["job_title"], spread_by=["tag"])
+    counts = materialize(with_role.groupBy("role", "tag").agg(total("n_offers")))
+    lengths = counts.groupBy("role").agg(F.expr("sqrt(sum(pow(n_offers, 2))) AS length"))
+    return lookup_join(counts, lengths, ["role"], ["tag"]).selectExpr("role", "tag", "n_offers / length AS weight")
 
 
 def _alike(roles: DataFrame, profiles: DataFrame, min_similarity: float) -> DataFrame:
     """Links from each role to the commonest role with one of its words, where their tags are alike."""
     words = roles.withColumn("word", F.explode("meaning"))
-    hubs = words.groupBy("word").agg(F.max(F.struct("weight", "role", "meaning")).alias("hub"))
-    candidates = words.join(hubs, "word", "left").selectExpr(
-        "role", "meaning", "hub.role AS hub_role", "hub.meaning AS hub_meaning"
-    )
-    norms = profiles.groupBy("meaning").agg(F.expr("sqrt(sum(pow(n_offers, 2))) AS norm"))
-    unit = profiles.join(norms, "meaning", "left").selectExpr("meaning", "tag", "n_offers / norm AS share")
-    return (
-        candidates.where("role != hub_role")
-        .distinct()
-        .join(unit, "meaning")
-        .join(unit.toDF("hub_meaning", "tag", "hub_share"), ["hub_meaning", "tag"])
-        .groupBy("role", "hub_role")
-        .agg(F.expr("sum(share * hub_share) AS cosine"))
-        .where(F.col("cosine") >= min_similarity)
-        .drop("cosine")
-    )
+    hubs = words.groupBy("word").agg(F.max(F.struct("role_offers", "role"))["role"].alias("hub"))
+    candidates = lookup_join(words, hubs, ["word"], ["role"]).where("role != hub").select("role", "hub").distinct()
+    own = lookup_join(profiles, candidates, ["role"], spread_by=["tag"], how="inner")
+    both = lookup_join(own, profiles.toDF("hub", "tag", "hub_weight"), ["hub", "tag"], ["role"], how="inner")
+    similar = both.groupBy("role", "hub").agg(F.expr("sum(weight * hub_weight) AS cosine"))
+    return similar.where(F.col("cosine") >= min_similarity).select("role", "hub")
 
 
 def canonical_job_titles(offers: DataFrame, min_similarity: float = 0.9) -> DataFrame:
-    """Each distinct ``job_title`` with its standard ``role`` and the numbers of offers of both.
+    """Each distinct ``job_title`` with its standard ``role``, that role's family, and their numbers of offers.
 
-    Titles lose their seniority and technology suffix, and those whose words then translate alike form a
-    role. Roles that share a word merge further if the technologies that their offers require have a
-    cosine similarity of ``min_similarity``. A role is named by its commonest phrase, in English if it has
-    one. A title without any words has a null role.
+    Titles lose their seniority and their technology suffix, which is learned from the offers' tags. Those
+    whose words then translate alike form a role. Roles that share a word join one ``role_family`` if the
+    technologies that they require have a cosine similarity of ``min_similarity``. A title without any
+    words has no role.
     """
     tagged = by_technology_and_total(offers.where("job_title IS NOT NULL"))
     counts = materialize(tagged.groupBy("job_title", F.lower(F.trim("technology")).alias("tag")).agg(n_offers()))
@@ -115,18 +124,9 @@ def canonical_job_titles(offers: DataFrame, min_similarity: float = 0.9) -> Data
     phrases = counts.where("tag IS NULL").select("job_title", "n_offers", _phrase("job_title").alias("phrase"))
     titles = materialize(_without_technology(phrases, tags).withColumn("meaning", _meaning("phrase")))
 
-    is_english = F.expr("size(array_except(split(phrase, ' '), meaning)) = 0 OR phrase RLIKE '^(qa|helpdesk) '")
-    roles = materialize(
-        titles.where("size(meaning) > 0")
-        .groupBy("meaning", "phrase")
-        .agg(F.sum("n_offers").alias("n_offers"))
-        .groupBy("meaning")
-        .agg(F.max(F.struct(is_english.alias("is_english"), "n_offers", "phrase")).alias("best"), F.sum("n_offers").alias("n"))
-        .selectExpr("meaning", "best.phrase AS role", "int(best.is_english) - 1 / (n + 1) AS weight")
-    )
-    profiles = tags.join(titles.select("job_title", "meaning"), "job_title").groupBy("meaning", "tag")
-    links = _alike(roles, profiles.agg(F.sum("n_offers").alias("n_offers")), min_similarity)
-    merged = with_groups(roles, "role", links, weight="weight").selectExpr("meaning", "leader AS role")
-    named = titles.join(merged, "meaning", "left")
-    sizes = named.groupBy("role").agg(F.sum("n_offers").alias("role_offers"))
-    return named.join(sizes, "role", "left").select("job_title", "role", "n_offers", "role_offers")
+    roles = materialize(_named_roles(titles))
+    titles = lookup_join(titles, roles, ["meaning"], spread_by=["job_title"])
+    links = _alike(roles, _tag_profiles(titles, tags), min_similarity)
+    families = with_groups(roles, "role", links, weight="role_offers").selectExpr("role", "leader AS role_family")
+    placed = lookup_join(titles, families, ["role"], spread_by=["job_title"])
+    return placed.select("job_title", "role", "role_family", "n_offers", "role_offers")

@@ -6,19 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from offerlake.functions import vocabulary
-from offerlake.functions.text import classify, lookup_group, lookup_values
+from offerlake.functions.text import classify, lookup_group, lookup_values, replace_all, single_spaced
 from offerlake.functions.vocabulary import Rules
 
 
 def work_schedule(text: Column | str, rules: Rules = vocabulary.WORK_SCHEDULES) -> Column:
+    """``full_time``, ``part_time``, ``temporary`` or ``unknown``."""
     return classify(text, rules)
 
 
 def contract_type(text: Column | str, rules: Rules = vocabulary.CONTRACT_TYPES) -> Column:
+    """The form of employment. Of several on offer, the one that comes first in ``rules`` counts."""
     return classify(text, rules)
 
 
 def work_mode(text: Column | str, rules: Rules = vocabulary.WORK_MODES) -> Column:
+    """The most flexible of ``remote``, ``hybrid`` and ``office`` that is named, or ``unknown``."""
     return classify(text, rules)
 
 
@@ -34,11 +37,11 @@ def position_rank(level: Column, ranks: Mapping[str, int] = vocabulary.POSITION_
 
 def specialization_tokens(labels: Column | str) -> Column:
     """The single lowercase terms in category labels: ``["AI/ML", "[QA]"]`` gives ai, ml and qa."""
-    text = F.translate(F.lower(F.array_join(labels, ",")), "[]", "")
-    return F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " ?[,&/] ?")
+    text = replace_all(F.lower(F.array_join(labels, ",")), {"[": "", "]": ""})
+    return F.split(single_spaced(text), " ?[,&/] ?")
 
 
 def specialization_general(labels: Column | str, job_types: Rules = vocabulary.SPECIALIZATIONS) -> Column:
     """The job type of the first term that is a known key, or null."""
-    keys = F.split(F.lit(",".join(key for members in job_types.values() for key in members)), ",")
+    keys = F.lit([key for members in job_types.values() for key in members])
     return lookup_group(F.get(F.array_intersect(specialization_tokens(labels), keys), 0), job_types)

@@ -1,12 +1,13 @@
 """City and region from an address in free text."""
 
+import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from offerlake.functions import vocabulary
-from offerlake.functions.text import any_of, captured, lookup_values
+from offerlake.functions.text import any_of, captured, lookup_values, replace_all, single_spaced
 from offerlake.functions.vocabulary import LETTERS
 
 # English words count only after the first letter, so "Masovian" passes as a town. Stored histories
@@ -23,8 +24,8 @@ _REGION_LIKE = "|".join(
 
 def clean_location(text: Column | str, labels: Sequence[str] = vocabulary.LOCATION_LABELS) -> Column:
     """An address in lower case, with what stood in parentheses as one more comma-separated part."""
-    parts = F.translate(F.regexp_replace(F.lower(text), any_of(labels), ""), "()", ",")
-    return F.trim(F.regexp_replace(parts, r"\s+", " "))
+    unlabelled = F.regexp_replace(F.lower(text), any_of(labels), "")
+    return single_spaced(replace_all(unlabelled, {"(": ",", ")": ""}))
 
 
 def _last_part(cleaned: Column) -> Column:
@@ -34,8 +35,9 @@ def _last_part(cleaned: Column) -> Column:
 def location_city(cleaned: Column, cities: Sequence[str] = vocabulary.CITIES) -> Column:
     """The leftmost listed city, else the first word of the last part unless it looks like a region."""
     word = captured(_last_part(cleaned), f"[{LETTERS}]+", 0)
-    listed = captured(cleaned, any_of(city.lower() for city in cities), 0)
-    return F.initcap(F.coalesce(listed, F.when(~word.rlike(_REGION_LIKE), word)))
+    names = {city.lower(): string.capwords(city) for city in cities}
+    listed = lookup_values(F.regexp_extract(cleaned, any_of(names), 0), names)
+    return F.coalesce(listed, F.when(~word.rlike(_REGION_LIKE), F.initcap(word)))
 
 
 def location_region(cleaned: Column, names: Mapping[str, str] = vocabulary.REGION_NAMES) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offerlake.functions.text import captured, classify
+from offerlake.functions.text import captured, classify, replace_all
 from offerlake.functions.vocabulary import HOURS_PER_MONTH, PLAUSIBLE_SALARY, SALARY_PERIODS, Rules
 
 _AMOUNT = r"(\d+(?:\.\d+)?)"
@@ -13,7 +13,8 @@ _UPPER_BOUND = rf"^(?:[^-]*+-)?+[^\d-]*+{_AMOUNT}"
 
 def clean_salary_text(text: Column | str) -> Column:
     """Salary text with plain dashes and decimal points, and without currency sign or any spaces."""
-    return F.regexp_replace(F.translate(F.lower(text), "–,", "-."), r"zł|[\s\xA0\x{202F}]", "")
+    plain = replace_all(F.lower(text), {"–": "-", ",": ".", "zł": ""})
+    return F.regexp_replace(plain, r"[\s\xA0\x{202F}]", "")
 
 
 def salary_range(cleaned: Column | str) -> tuple[Column, Column]:
@@ -42,4 +43,5 @@ def monthly_salary(amount: Column, period: Column, hours_per_month: float = HOUR
 
 
 def is_plausible_salary(monthly: Column) -> Column:
+    """Whether monthly pay is within the bounds outside which it is taken for an error."""
     return monthly.between(*PLAUSIBLE_SALARY)

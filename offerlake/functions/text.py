@@ -1,6 +1,5 @@
 """Building blocks shared by the normalizers."""
 
-import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -26,11 +25,22 @@ def captured(text: Column, pattern: str, group: int = 1) -> Column:
     return empty_to_null(F.regexp_extract(text, pattern, group))
 
 
-def lookup_values(key: Column, values: Mapping[str, str | int | float]) -> Column:
+def replace_all(text: Column, replacements: Mapping[str, str]) -> Column:
+    """``text`` with each literal key of ``replacements`` replaced by its value, one after another."""
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def single_spaced(text: Column) -> Column:
+    """``text`` with every run of ASCII white space as one space, and none at its ends."""
+    return F.trim(F.regexp_replace(text, r" \s+|[\t-\r]\s*", " "))
+
+
+def lookup_values(key: Column, values: Mapping[str, str | int]) -> Column:
     """The value of ``key`` in a small dictionary, or null. Catalyst folds the map into one constant."""
-    sample = next(iter(values.values()), "")
-    kind = "int" if isinstance(sample, int) else "double" if isinstance(sample, float) else "string"
-    return F.try_element_at(F.from_json(F.lit(json.dumps(dict(values))), f"map<string,{kind}>"), key)
+    entries = [F.lit(part) for entry in values.items() for part in entry]
+    return F.try_element_at(F.create_map(*entries), key) if entries else F.lit(None).cast("string")
 
 
 def lookup_group(key: Column, groups: Rules | Mapping[int, Sequence[str]]) -> Column:
@@ -54,6 +64,11 @@ def distinct_entries(entries: Column | str) -> Column:
     return F.array_except(entries, F.array(F.lit(""), F.lit(None)))
 
 
+def without_nulls(entries: Column) -> Column:
+    """The distinct non-null entries of a list, in order. Unlike ``array_compact`` it is compiled."""
+    return F.array_except(entries, F.array(F.lit(None)))
+
+
 def fingerprint(*columns: Column | str) -> Column:
     """A 32-byte stand-in for wide values that are only compared. Null and empty values stay apart."""
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

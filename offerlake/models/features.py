@@ -6,8 +6,9 @@ from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.analytics.market import n_offers
-from offerlake.operators.ranking import number_rows
+from offerlake.functions.measures import n_offers
+from offerlake.operators.ranking import with_running_total
+from offerlake.operators.skew import lookup_join
 
 TERMS = ("contract_type", "work_schedule", "position_level", "work_mode", "location_city")
 TAG_LISTS = {name: name for name in ("technologies_required", "technologies_optional")}
@@ -55,8 +56,8 @@ def fit_vectorizer(described: DataFrame, width: int, min_offers: int = MIN_OFFER
 def feature_vocabulary(offers: DataFrame, min_offers: int = MIN_OFFERS) -> DataFrame:
     """All traits of at least ``min_offers`` training offers, numbered from 0 with the commonest first."""
     counts = trait_counts(describer().transform(offers.where(~is_held_out())), min_offers)
-    numbered = number_rows(counts, _commonest_first(), "feature_id")
-    return numbered.selectExpr("int(feature_id) AS feature_id", "trait", "n_offers")
+    numbered = with_running_total(counts, [], _commonest_first(), weight=F.lit(1))
+    return numbered.select(F.col("weight_before").cast("int").alias("feature_id"), "trait", "n_offers")
 
 
 def encode_offers(offers: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def encode_offers(offers: DataFrame, vocabulary: DataFrame) -> DataFrame:
     labels = ("salary_equiv_monthly", "specialization_general")
     traits = describer().transform(offers).withColumn("trait", F.explode_outer("traits"))
     encoded = (
-        traits.join(vocabulary, "trait", "left")
+        lookup_join(traits, vocabulary.select("trait", "feature_id"), ["trait"], spread_by=["offer_id"])
         .groupBy("offer_id", "specialization_general")
         .agg(
             F.sort_array(F.collect_list("feature_id")).alias("feature_ids"),

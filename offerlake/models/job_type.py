@@ -6,7 +6,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.analytics.market import n_offers
+from offerlake.functions.measures import n_offers
 from offerlake.models.features import TAG_LISTS, TERMS, add_column, describer, fit_vectorizer
 
 JOB_TYPE = "specialization_general"
@@ -14,7 +14,8 @@ JOB_TYPE = "specialization_general"
 _TITLE_WORDS = r"regexp_extract_all(lower(job_title), r'[\p{L}\d+#]+', 0)"
 
 
-def with_job_type(offers: DataFrame) -> DataFrame:
+def with_stated_type(offers: DataFrame) -> DataFrame:
+    """The offers that have a job type to learn from or to be tested on."""
     return offers.where(F.isnotnull(JOB_TYPE))
 
 
@@ -35,4 +36,5 @@ def fit_job_type_model(training: DataFrame, width: int = 2048) -> PipelineModel:
 def accuracy_by_type(predicted: DataFrame) -> DataFrame:
     """The share of right predictions per actual type, and overall in the row whose type is null."""
     is_right = F.col(JOB_TYPE).eqNullSafe(F.col("predicted_type")).cast("int")
-    return predicted.withColumn("is_right", is_right).rollup(JOB_TYPE).agg(n_offers(), F.avg("is_right").alias("accuracy"))
+    by_type = predicted.withColumn("is_right", is_right).rollup(JOB_TYPE)
+    return by_type.agg(n_offers(), F.avg("is_right").alias("accuracy"))

@@ -13,10 +13,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlake import schemas
 from offerlake.functions.salary import is_plausible_salary, monthly_salary
-from offerlake.functions.text import lookup_values
 from offerlake.functions.vocabulary import PLAUSIBLE_SALARY
 from offerlake.models.features import TERMS, add_column, describer, fit_vectorizer, trait_counts
+from offerlake.sources.tables import small_table
 
 SALARY = "salary_equiv_monthly"
 SALARY_TERMS = (*TERMS, "specialization_general")
@@ -26,6 +27,7 @@ RANGE_TARGETS = {"monthly_min": "predicted_min", "monthly_max": "predicted_max"}
 
 # The ridge penalty weighs about as much as five offers, so it matters only for rare traits.
 _RIDGE = 2.5
+_WEIGHTS = schemas.schema(trait=schemas.TEXT, weight=schemas.DOUBLE)
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,7 @@ class Errors:
 
 
 def with_plausible_salary(offers: DataFrame) -> DataFrame:
+    """The offers whose monthly salary is fit to learn from or to be tested on."""
     return offers.where(is_plausible_salary(F.col(SALARY)))
 
 
@@ -82,23 +85,27 @@ def measure_errors(training: DataFrame, predicted: DataFrame, label: str, predic
     return Errors(n_train, *predicted.agg(F.count("*"), *rmses).first())
 
 
+def _weights(model: PipelineModel) -> list[tuple[str, float]]:
+    """Each trait that a fitted model knows, with its coefficient."""
+    match model.stages:
+        case [_, vectorizer, regression, *_]:
+            return list(zip(vectorizer.vocabulary, regression.coefficients.toArray().tolist()))
+    return []
+
+
 def salary_drivers(model: PipelineModel, training: DataFrame) -> DataFrame:
     """What each trait adds to predicted pay, in percent and in money for a typical offer.
 
     A term such as a city is set against the average offer, and a tag against the same offer without it.
     """
-    counts = trait_counts(describer(SALARY_TERMS).transform(training))
     n_train, log_typical = training.agg(F.count("*"), F.coalesce(F.avg(F.log(SALARY)), F.lit(0.0))).first()
-    weights = dict(zip(model.stages[1].vocabulary, model.stages[2].coefficients)) if n_train else {}
+    weights = small_table(training.sparkSession, _weights(model), _WEIGHTS)
     parts = F.split("trait", "=", 2)
-    weighted = counts.select(
-        parts[0].alias("factor"),
-        parts[1].alias("value"),
-        "n_offers",
-        lookup_values(F.col("trait"), weights).cast("double").alias("weight"),
-    ).where("weight IS NOT NULL")
+    traits = trait_counts(describer(SALARY_TERMS).transform(training)).join(weights, "trait")
+    traits = traits.withColumns({"factor": parts[0], "value": parts[1]})
+
     # A factor has no more rows than the model has features.
     average = F.sum(F.col("weight") * F.col("n_offers")).over(Window.partitionBy("factor")) / max(n_train, 1)
     effect = F.expm1(F.col("weight") - F.when(F.col("factor").isin(*SALARY_TERMS), average).otherwise(0))
     in_money = (effect * math.exp(log_typical)).alias("salary_effect")
-    return weighted.select("factor", "value", "n_offers", (effect * 100).alias("percent_effect"), in_money)
+    return traits.select("factor", "value", "n_offers", (effect * 100).alias("percent_effect"), in_money)

@@ -3,11 +3,12 @@
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.analytics.market import n_offers
-from offerlake.analytics.technologies import tag_sets
+from offerlake.analytics.technologies import leading_technologies, tag_sets
+from offerlake.functions.measures import n_offers
+from offerlake.functions.text import without_nulls
 from offerlake.models.features import add_column, fit_vectorizer
 from offerlake.operators.current import by_technology_and_total
 
@@ -22,15 +23,17 @@ def fit_segments(offers: DataFrame, n_segments: int = 15, width: int = 1024, see
     sets = tag_sets(offers).withColumnRenamed("tags", "traits")
     if sets.isEmpty():
         return PipelineModel([describe, add_column("segment_no", "0")])
-    encode = PipelineModel([fit_vectorizer(sets, width, min_offers=1), Normalizer(inputCol="features", outputCol="unit")])
-    k_means = KMeans(k=n_segments, featuresCol="unit", weightCol="n_offers", predictionCol="segment_no", seed=seed, tol=0.01)
+    scale = Normalizer(inputCol="features", outputCol="unit")
+    encode = PipelineModel([fit_vectorizer(sets, width, min_offers=1), scale])
+    k_means = KMeans(
+        k=n_segments, featuresCol="unit", weightCol="n_offers", predictionCol="segment_no", seed=seed, tol=0.01
+    )
     return PipelineModel([describe, *encode.stages, k_means.fit(encode.transform(sets))])
 
 
 def segment_profiles(segmented: DataFrame, n_tags: int = 5) -> DataFrame:
     """Each segment's size and its ``n_tags`` commonest tags."""
     counts = by_technology_and_total(segmented).groupBy("segment_no", "technology").agg(n_offers())
-    ranking = Window.partitionBy("segment_no").orderBy(F.desc("n_offers"), F.asc_nulls_first("technology"))
-    leaders = counts.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= n_tags + 1)
-    tags = F.array_compact(F.sort_array(F.collect_list(F.struct("place", "technology")))["technology"])
-    return leaders.groupBy("segment_no").agg(F.max("n_offers").alias("segment_size"), tags.alias("top_tags"))
+    leaders = leading_technologies(counts, "segment_no", n_tags).withColumnRenamed("group_size", "segment_size")
+    in_order = F.sort_array(F.collect_list(F.struct("tech_rank", "technology")))["technology"]
+    return leaders.groupBy("segment_no", "segment_size").agg(without_nulls(in_order).alias("top_tags"))

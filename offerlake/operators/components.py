@@ -7,54 +7,61 @@ component analysis", ICDE 2020), which needs a logarithmic number of passes even
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.operators.skew import lookup_join
 from offerlake.sources.scratch import materialize, materialize_counted
 
-# A graph counted to have at most this many edges is finished by union-find instead of further passes.
+# Once a graph is counted to have at most this many edges left, union-find is cheaper than further passes.
 MAX_FINAL_EDGES = 250_000
 
 
 def links_by_key(rows: DataFrame, node: str, key: str) -> DataFrame:
-    """Edges that join all nodes sharing a key: one from each to the smallest, not one per pair."""
-    hubs = rows.groupBy(key).agg(F.min(node).alias("_hub"))
-    return rows.join(hubs, key, "left").select(node, "_hub")
+    """Edges that join all nodes sharing a key in a stored table: one from each to the smallest, not one per pair."""
+    spans = rows.groupBy(key).agg(F.min(node).alias("_hub"), F.count("*").alias("_n_nodes"))
+    hubs = spans.where("_n_nodes > 1").select(key, "_hub")
+    return lookup_join(rows, hubs, [key], spread_by=[node], how="inner").select(node, "_hub")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
+    """The edges without loops and repeats."""
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, whichever of itself and its neighbours is first in this pass's hash order."""
-    ends = edges.selectExpr(
-        "explode(array(a, b)) AS node",
-        f"least(struct(xxhash64({seed}, a) AS draw, a AS id), struct(xxhash64({seed}, b) AS draw, b AS id)) AS best",
-    )
+
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id"))
+
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best"))
     return ends.groupBy("node").agg(F.min("best")["id"].alias("component"))
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = rows.join(labels.toDF(column, "_label"), column, "left")
+    """``rows`` with the nodes in ``column`` replaced by their labels, where they have one."""
+    joined = lookup_join(rows, labels.toDF(column, "_label"), [column], spread_by=rows.columns)
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def _union_find(edges: DataFrame) -> DataFrame:
+    """The labels of a graph whose size has been checked."""
+
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent = {}
 
         def root(node):
             while (above := parent.setdefault(node, node)) != node:
-                parent[node], node = parent[above], parent[above]
+                parent[node] = parent[above]
+                node = parent[above]
             return node
 
         for batch in batches:
-            layout = batch.schema
-            for a, b in zip(*(column.to_pylist() for column in batch.columns)):
+            for a, b in zip(*batch.to_pydict().values()):
                 parent[root(a)] = root(b)
         if parent:
-            yield pa.record_batch([list(parent), [root(node) for node in parent]], schema=layout)
+            yield pa.record_batch([list(parent), [root(node) for node in parent]], schema=batch.schema)
 
     pairs = edges.toDF("node", "component")
     return pairs.coalesce(1).mapInArrow(label, pairs.schema)
@@ -71,8 +78,8 @@ def connected_components(edges: DataFrame, max_final_edges: int = MAX_FINAL_EDGE
     while n_edges > max_final_edges:
         leaders = materialize(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        contracted = _relabelled(_relabelled(edges, "a", leaders), "b", leaders)
-        edges, n_edges = materialize_counted(_simplified(contracted))
+        half_done = materialize(_relabelled(edges, "a", leaders))
+        edges, n_edges = materialize_counted(_simplified(_relabelled(half_done, "b", leaders)))
     labels = materialize(_union_find(edges))
     for leaders in reversed(passes):
         labels = materialize(_relabelled(leaders, "component", labels))
@@ -80,7 +87,7 @@ def connected_components(edges: DataFrame, max_final_edges: int = MAX_FINAL_EDGE
 
 
 def with_groups(nodes: DataFrame, node: str, edges: DataFrame, weight: str | None = None) -> DataFrame:
-    """``nodes`` with the ``leader`` and ``group_size`` of their component. Unlinked nodes stand alone.
+    """The stored ``nodes`` with the ``leader`` and ``group_size`` of their component. Unlinked nodes stand alone.
 
     The leader is the node with the greatest ``weight``, and the smallest one among equals.
     """
@@ -90,6 +97,6 @@ def with_groups(nodes: DataFrame, node: str, edges: DataFrame, weight: str | Non
     else:
         members, leader = labels.join(nodes, node), F.min(F.struct(-F.col(weight), node))[node]
     groups = members.groupBy("component").agg(leader.alias("leader"), F.count("*").alias("group_size"))
-    linked = labels.join(groups, "component", "left").drop("component")
+    linked = lookup_join(labels, groups, ["component"], spread_by=[node]).drop("component")
     alone = {"leader": F.coalesce("leader", node), "group_size": F.coalesce("group_size", F.lit(1))}
     return nodes.join(linked, node, "left").withColumns(alone)

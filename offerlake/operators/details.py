@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerlake.operators.board import DETAIL_FIELDS
 from offerlake.operators.extraction import Field, extract_fields
 
-# Up to this many 8-byte fetch ids are broadcast, which spares shuffling the pages that they select.
+# Up to this many 8-byte fetch ids are broadcast, which spares shuffling the pages that they select from.
 MAX_BROADCAST_FETCHES = 2_000_000
 
 
@@ -22,10 +22,15 @@ def newest_fetches(pages: DataFrame) -> DataFrame:
     return drop_failed_pages(pages).groupBy("url").agg(F.max("fetch_id").alias("fetch_id"))
 
 
-def chosen_pages(pages: DataFrame, chosen: DataFrame, n_chosen: int) -> DataFrame:
-    """The pages whose ``fetch_id`` is among the ``n_chosen`` rows of ``chosen``."""
-    ids = chosen.select("fetch_id")
-    return pages.join(F.broadcast(ids) if n_chosen <= MAX_BROADCAST_FETCHES else ids, "fetch_id", "left_semi")
+def chosen_pages(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The pages whose ``fetch_id`` occurs in the stored table ``chosen``.
+
+    Fetch ids grow with time, so their range lets the scan of a daily run skip the files of other days.
+    """
+    ids = chosen.select("fetch_id").dropna()
+    n_ids, lowest, highest = ids.agg(F.count("*"), F.min("fetch_id"), F.max("fetch_id")).first()
+    in_range = pages.where(F.col("fetch_id").between(lowest, highest))
+    return in_range.join(F.broadcast(ids) if n_ids <= MAX_BROADCAST_FETCHES else ids, "fetch_id", "left_semi")
 
 
 def extract_details(

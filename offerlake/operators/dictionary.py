@@ -1,11 +1,11 @@
 """Applying a user's own tables to offer text: classification rules and technology spellings."""
 
-import json
-
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from offerlake.operators.ranking import first_per_key
+from offerlake.functions.text import empty_to_null, without_nulls
+from offerlake.functions.vocabulary import UNKNOWN
+from offerlake.operators.skew import lookup_join
 
 # Up to this many rules are compiled into expressions. A larger rule table is joined instead.
 MAX_COMPILED_RULES = 300
@@ -26,25 +26,27 @@ def classify_by_rules(offers: DataFrame, rules: DataFrame, max_compiled: int = M
     usable = rules.where(F.col("field_name").isin(text_columns)).withColumn("term", F.lower("term"))
     ordered = usable.orderBy("rule_rank", "rule_id").take(max_compiled + 1)
     winners = _compiled(offers, ordered) if 0 < len(ordered) <= max_compiled else _joined(offers, usable)
-    return winners.selectExpr(*_ROW_KEY, "field_name", "coalesce(class_name, 'unknown') AS class_name", "rule_id")
+    class_name = F.coalesce("class_name", F.lit(UNKNOWN)).alias("class_name")
+    return winners.select(*_ROW_KEY, "field_name", class_name, "rule_id")
 
 
 def _compiled(offers: DataFrame, rules: list[Row]) -> DataFrame:
+    """Match by one expression per column. Only the winners' positions in ``rules`` are shuffled."""
     fields = sorted({rule.field_name for rule in rules})
 
     def first_match(field: str) -> Column:
         text = F.lower(field)
-        tests = (F.when(text.contains(r.term), at) for at, r in enumerate(rules) if r.field_name == field)
+        tests = (F.when(text.contains(rule.term), at) for at, rule in enumerate(rules) if rule.field_name == field)
         return F.coalesce(*tests)
 
-    outcomes = F.from_json(
-        F.lit(json.dumps([rule.asDict() for rule in rules])), "array<struct<class_name:string,rule_id:bigint>>"
-    )
     matched = offers.select(*_ROW_KEY, F.array(*map(first_match, fields)).alias("winners")).distinct()
-    per_field = matched.select(*_ROW_KEY, F.posexplode("winners").alias("field", "winner"))
-    return per_field.select(
-        *_ROW_KEY, F.get(F.lit(fields), "field").alias("field_name"), F.get(outcomes, "winner").alias("rule")
-    ).select("*", "rule.*")
+    return matched.select(*_ROW_KEY, F.posexplode("winners").alias("field", "winner")).withColumns(
+        {
+            "field_name": F.get(F.lit(fields), "field"),
+            "class_name": F.get(F.lit([rule.class_name for rule in rules]), "winner"),
+            "rule_id": F.get(F.lit([rule.rule_id for rule in rules]), "winner").cast("long"),
+        }
+    )
 
 
 def _joined(offers: DataFrame, rules: DataFrame) -> DataFrame:
@@ -52,16 +54,17 @@ def _joined(offers: DataFrame, rules: DataFrame) -> DataFrame:
     fields = sorted(rules.agg(F.collect_set("field_name")).first()[0])
     by_field = F.create_map(*(part for field in fields for part in (F.lit(field), F.lower(field))))
     texts = offers.select(*_ROW_KEY, F.explode(by_field.cast("map<string,string>")).alias("field_name", "text"))
-    starts = F.sequence(F.lit(1), F.length("text") + 1)
-    lengths = F.sequence(F.lit(0), F.lit(_ANCHOR_LENGTH))
-    pieces = F.transform(starts, lambda start: F.transform(lengths, lambda n: F.substr("text", start, n)))
-    anchored = texts.distinct().withColumn("anchor", F.explode_outer(F.array_distinct(F.flatten(pieces))))
-    matches = anchored.join(
-        rules.withColumnRenamed("field_name", "rule_field"),
-        F.expr(f"field_name = rule_field AND anchor = left(term, {_ANCHOR_LENGTH}) AND contains(text, term)"),
-        "left",
+
+    pieces = (F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{n}}}))")) for n in range(1, _ANCHOR_LENGTH + 1))
+    anchors = F.array_distinct(F.concat(F.array(F.lit("")), *pieces))
+    candidates = lookup_join(
+        texts.distinct().withColumn("anchor", F.explode_outer(anchors)),
+        rules.withColumn("anchor", F.substring("term", 1, _ANCHOR_LENGTH)),
+        keys=["field_name", "anchor"],
+        spread_by=_ROW_KEY,
     )
-    return first_per_key(matches, [*_ROW_KEY, "field_name"], [F.asc_nulls_last("rule_rank"), "rule_id"])
+    match = F.when(F.contains("text", "term"), F.struct("rule_rank", "rule_id", "class_name"))
+    return candidates.groupBy(*_ROW_KEY, "field_name").agg(F.min(match).alias("winner")).select("*", "winner.*")
 
 
 def standard_tags(offers: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -70,10 +73,10 @@ def standard_tags(offers: DataFrame, aliases: DataFrame) -> DataFrame:
     A tag that the dictionary lacks stays as written. Every offer also gets a row with null
     ``technology``, so that offers without tags are not lost.
     """
-    tags = F.concat(F.array(F.lit("")), F.coalesce("technologies_required", F.array()))
-    exploded = offers.select("*", F.posexplode(tags).alias("position", "tag"))
-    trimmed = exploded.withColumn("tag", F.expr("nullif(trim(tag), '')"))
-    found = trimmed.join(aliases, F.lower("tag") == F.col("spelling"), "left")
+    entries = F.concat(F.array(F.lit("")), F.coalesce("technologies_required", F.array()))
+    tag = empty_to_null(F.trim("entry"))
+    tags = offers.select("*", F.posexplode(entries).alias("position", "entry")).withColumn("tag", tag)
+    found = lookup_join(tags.withColumn("spelling", F.lower("tag")), aliases, ["spelling"], spread_by=_ROW_KEY)
     missed = F.isnotnull("tag") & F.isnull("technology")
     return found.withColumns({"missed": missed, "technology": F.coalesce("technology", "tag")})
 
@@ -82,12 +85,13 @@ def lookup_technologies(offers: DataFrame, aliases: DataFrame) -> DataFrame:
     """The distinct standard ``technologies`` of each ``(url, scrap_date)``, in order, and its misses."""
     rows = offers.select(*_ROW_KEY, "technologies_required").distinct()
     in_order = F.sort_array(F.collect_list(F.struct("position", "technology")))["technology"]
+    # Grouping by the same columns as the distinct needs no second shuffle.
     lists = (
         standard_tags(rows, aliases)
         .groupBy(*rows.columns)
-        .agg(F.array_except(in_order, F.array(F.lit(None))).alias("found"), F.count_if("missed").alias("n"))
+        .agg(without_nulls(in_order).alias("found"), F.count_if("missed").cast("int").alias("n_missed"))
     )
-    return lists.selectExpr(*_ROW_KEY, "if(size(found) > 0, found, null) AS technologies", "int(n) AS n_missed")
+    return lists.select(*_ROW_KEY, F.when(F.size("found") > 0, F.col("found")).alias("technologies"), "n_missed")
 
 
 def mentioned_technologies(offers: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -97,26 +101,27 @@ def mentioned_technologies(offers: DataFrame, aliases: DataFrame) -> DataFrame:
     joined to first words by equality, for a dictionary of any size, and only those pairs are verified.
     """
     word = f"{_NAME_CHARACTER}+"
-    literal = F.regexp_replace("spelling", r"\p{Punct}", r"\\$0")
-    spellings = aliases.withColumns(
-        {
-            "word": F.regexp_extract("spelling", word, 0),
-            "pattern": F.concat(F.lit(f"(?<!{_NAME_CHARACTER})"), literal, F.lit(f"(?!{_NAME_CHARACTER})")),
-        }
-    )
-    entries = offers.selectExpr(
+    escaped = F.regexp_replace("spelling", r"\p{Punct}", r"\\$0")
+    on_its_own = F.concat(F.lit(f"(?<!{_NAME_CHARACTER})"), escaped, F.lit(f"(?!{_NAME_CHARACTER})"))
+    spellings = aliases.withColumns({"word": F.regexp_extract("spelling", word, 0), "pattern": on_its_own})
+
+    # Tags are matched along with the bullets, which saves joining the two back together.
+    bullets_then_tags = F.concat("requirements_mandatory", F.coalesce("technologies_required", F.array()))
+    entries = offers.select("*", F.posexplode(bullets_then_tags).alias("position", "entry")).select(
         "offer_id",
-        "size(requirements_mandatory) AS n_bullets",
-        "posexplode(concat(requirements_mandatory, coalesce(technologies_required, array()))) AS (at, entry)",
-    ).selectExpr("offer_id", "at", "at >= n_bullets AS is_tag", "lower(entry) AS text")
+        "position",
+        (F.col("position") >= F.size("requirements_mandatory")).alias("is_tag"),
+        F.lower("entry").alias("text"),
+    )
     # The empty word stands for spellings made of signs alone.
     words = F.array_union(F.regexp_extract_all("text", F.lit(word), 0), F.array(F.lit("")))
-    stands_alone = "spelling != '' AND (spelling = word OR (contains(text, spelling) AND text RLIKE pattern))"
-    hits = (
-        entries.withColumn("word", F.explode(words))
-        .join(spellings, "word")
-        .where(f"if(is_tag, trim(text) = spelling, {stands_alone})")
+    candidates = lookup_join(entries.withColumn("word", F.explode(words)), spellings, ["word"], ["offer_id"])
+
+    is_mention = "spelling != '' AND (spelling = word OR (contains(text, spelling) AND text RLIKE pattern))"
+    n_bullets = F.size(F.collect_set(F.when(~F.col("is_tag"), F.col("position")))).cast("long")
+    return (
+        candidates.where(f"if(is_tag, trim(text) = spelling, {is_mention})")
+        .groupBy("offer_id", "technology")
+        .agg(n_bullets.alias("n_bullets"), F.max("is_tag").alias("is_tagged"))
+        .where("n_bullets > 0")
     )
-    bullets = F.size(F.collect_set(F.when(~F.col("is_tag"), F.col("at")))).cast("long")
-    found = hits.groupBy("offer_id", "technology").agg(bullets.alias("n_bullets"), F.max("is_tag").alias("is_tagged"))
-    return found.where("n_bullets > 0")

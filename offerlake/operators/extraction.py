@@ -20,6 +20,7 @@ from offerlake.functions.links import resolve_links
 from offerlake.functions.text import empty_to_null
 from offerlake.operators import markup
 from offerlake.operators.markup import Page, Probe, Selector, tag_reader
+from offerlake.operators.skew import spread_over_cores
 
 # The page reader travels with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
@@ -103,7 +104,7 @@ def read_probes(pages: DataFrame, probes: Mapping[str, Probe], keep: Sequence[st
             found = [pa.array(values, kind) for values, kind in zip(columns, kinds)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *found], [*keep, *names])
 
-    source = pages.select(*keep, F.col("html").cast("binary").alias("_html"))
+    source = spread_over_cores(pages.select(*keep, F.col("html").cast("binary").alias("_html")))
     added = {name: schemas.TEXT if probe.is_single else schemas.TEXTS for name, probe in probes.items()}
     kept = {column.name: column.dataType for column in source.schema[:-1]}
     return source.mapInArrow(read_batches, schemas.schema(**kept, **added))

@@ -1,7 +1,7 @@
 """Deciding which listed offers are new, and pairing them with their pages.
 
-Every join here is between sides already reduced to one row per key and day, so an offer pinned to
-every page, or a row stored a million times, weighs no more than any other.
+Every shuffled join here is between sides already reduced to one row per key and day, so an offer pinned
+to every page, or a row stored a million times, weighs no more than any other.
 """
 
 from collections.abc import Mapping
@@ -15,7 +15,8 @@ from offerlake.operators.board import DETAIL_FIELDS
 from offerlake.operators.details import chosen_pages, extract_details, newest_fetches
 from offerlake.operators.extraction import Field
 from offerlake.operators.ranking import first_per_key, head_per_key
-from offerlake.sources.scratch import materialize_counted
+from offerlake.operators.skew import fits_broadcast, measured
+from offerlake.sources.scratch import materialize
 
 LOOKBACK_DAYS = 45
 DAILY_BUDGET = 20_000
@@ -36,7 +37,10 @@ def dedup_by_offer(cards: DataFrame) -> DataFrame:
 
 
 def merge_cards(cards: DataFrame) -> DataFrame:
-    """``dedup_by_offer``, with the numbers of distinct cards and links that each row stands for."""
+    """``dedup_by_offer``, with the numbers of distinct cards and links that each row stands for.
+
+    Copies of a card, cards of a link and links of an offer can each be very many, so each is its own step.
+    """
     per_link = (
         cards.select(*CANDIDATE_COLUMNS)
         .distinct()
@@ -72,16 +76,22 @@ def offer_loads(history: DataFrame) -> DataFrame:
     return history.select("offer_id", "scrap_date").where("offer_id IS NOT NULL").distinct()
 
 
-def drop_known(cards: DataFrame, history: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFrame:
-    """The cards whose offer was not loaded in the ``lookback`` days before the card's own day."""
-    loads = offer_loads(history).toDF("loaded_id", "loaded_on")
+def _drop_known(cards: DataFrame, loads: DataFrame, lookback: int) -> DataFrame:
+    is_same_offer = F.col("offer_id") == F.col("loaded_id")
     is_recent = F.datediff("scrap_date", "loaded_on").between(1, lookback)
-    return cards.join(loads, (F.col("offer_id") == F.col("loaded_id")) & is_recent, "left_anti")
+    return cards.join(loads.toDF("loaded_id", "loaded_on"), is_same_offer & is_recent, "left_anti")
 
 
 def new_offers(raw: DataFrame, history: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFrame:
-    """Each day's listed offers that the history does not hold from the days before."""
-    return drop_known(dedup_by_offer(keyed_listings(raw)), history, lookback)
+    """Each day's listed offers that were not loaded into the history in the ``lookback`` days before it.
+
+    Most cards are of known offers. Against a history of checked size they are dropped as they are read;
+    against a larger one after deduplication, so that the join meets no hot offer.
+    """
+    cards, loads = keyed_listings(raw), measured(offer_loads(history))
+    if fits_broadcast(loads):
+        return dedup_by_offer(_drop_known(cards, F.broadcast(loads), lookback))
+    return _drop_known(dedup_by_offer(cards), loads, lookback)
 
 
 def cap_offers(offers: DataFrame, budget: int = DAILY_BUDGET) -> DataFrame:
@@ -117,20 +127,17 @@ def attach_pages(offers: DataFrame, pages: DataFrame) -> DataFrame:
     return offers.join(newest_fetches(pages), "url", "left")
 
 
-def with_details(
-    attached: DataFrame, pages: DataFrame, fields: Mapping[str, Field] = DETAIL_FIELDS
-) -> DataFrame:
-    """Enriched rows for the attached offers that have a page.
+def with_details(attached: DataFrame, pages: DataFrame, fields: Mapping[str, Field] = DETAIL_FIELDS) -> DataFrame:
+    """Enriched rows for the offers of a stored result of ``attach_pages`` that have a page.
 
-    Only their pages are read, and each once, however many days list it.
+    Only their pages are parsed, and each once, however many days list it.
     """
-    listings = F.collect_list(F.struct("url", "date_added_raw", "offer_id", "scrap_date")).alias("listings")
-    per_page = attached.where("fetch_id IS NOT NULL").groupBy("fetch_id").agg(listings)
-    wanted, n_wanted = materialize_counted(per_page)
-    details = extract_details(chosen_pages(pages, wanted, n_wanted), fields, ["fetch_id"])
-    return details.join(wanted, "fetch_id").select(*fields, F.inline("listings"))
+    details = extract_details(chosen_pages(pages, attached), fields, ["fetch_id"])
+    # Left to itself, the planner would size the extracted fields by the compressed pages they came from.
+    enriched = details.join(attached.hint("broadcast" if fits_broadcast(attached) else "merge"), "fetch_id")
+    return enriched.select(*fields, "url", "date_added_raw", "offer_id", "scrap_date")
 
 
 def enrich(raw: DataFrame, history: DataFrame, pages: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFrame:
     """One enriched row per day and new offer that has a page."""
-    return with_details(attach_pages(new_offers(raw, history, lookback), pages), pages)
+    return with_details(materialize(attach_pages(new_offers(raw, history, lookback), pages)), pages)

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.functions.text import without_nulls
 from offerlake.functions.vocabulary import PLAUSIBLE_SALARY, UNKNOWN
 from offerlake.operators.curation import BOARD_WORDING, Wording, normalize
-from offerlake.sources.scratch import materialize
+from offerlake.operators.skew import lookup_join
 
 # SQL conditions under which a row fails. Null counts as passing.
 CHECKS = {
@@ -43,10 +44,10 @@ def with_failed_checks(history: DataFrame, checks: Mapping[str, str] = CHECKS) -
     """
     key = ["offer_id", "scrap_date"]
     counts = history.where("offer_id IS NOT NULL").groupBy(*key).count()
-    repeated = materialize(counts.where("count > 1").selectExpr(*key, "true AS is_repeated"))
+    repeated = counts.where("count > 1").select(*key, F.lit(True).alias("is_repeated"))
     names = F.array(*(F.when(F.expr(condition), name) for name, condition in checks.items()))
-    failed = F.array_except(names, F.array(F.lit(None))).alias("failed_checks")
-    return history.join(repeated, key, "left").select(*history.columns, failed)
+    flagged = lookup_join(history, repeated, key, spread_by=[])
+    return flagged.select(*history.columns, without_nulls(names).alias("failed_checks"))
 
 
 def check_failures(checked: DataFrame) -> DataFrame:

@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlake.operators.skew import salt
 from offerlake.sources.scratch import materialize
 
+_WHOLE_PARTITION = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row of each key that comes first in ``order``.
@@ -20,32 +23,44 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def head_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, salts: int = 128
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, n_salts: int = 128
 ) -> DataFrame:
     """The first ``limit`` rows of each key, with their ``place`` from 1 and the key's ``n_rows`` in all.
 
-    A key is first cut into ``salts`` parts that each keep their own head, so the task that settles its
-    final order sees at most ``salts * limit`` rows.
+    A key is first cut into ``n_salts`` parts that each keep their own head, so the task that settles its
+    final order sees at most ``n_salts * limit`` rows.
     """
     part = Window.partitionBy(*keys, "_salt").orderBy(*order)
+    in_part = {"_at": F.row_number().over(part), "_part_size": F.count("*").over(part.rowsBetween(*_WHOLE_PARTITION))}
+    heads = rows.withColumn("_salt", salt(order, n_salts)).withColumns(in_part).where(F.col("_at") <= limit)
+
     whole = Window.partitionBy(*keys).orderBy(*order)
-    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-    heads = (
-        rows.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(salts)))
-        .withColumns({"_at": F.row_number().over(part), "_of": F.count("*").over(part.rowsBetween(*everything))})
-        .where(F.col("_at") <= limit)
-    )
-    n_rows = F.sum(F.when(F.col("_at") == 1, F.col("_of"))).over(whole.rowsBetween(*everything))
+    n_rows = F.sum(F.when(F.col("_at") == 1, F.col("_part_size"))).over(whole.rowsBetween(*_WHOLE_PARTITION))
     placed = heads.withColumns({"place": F.row_number().over(whole), "n_rows": n_rows})
-    return placed.where(F.col("place") <= limit).drop("_salt", "_at", "_of")
-
-
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 0 in a total ``order``: each sorted range counts on from those before it."""
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    offsets = ranges.groupBy("_range").count().select("_range", before.alias("_offset"))
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    # One offset per shuffle partition, whatever the number of rows.
-    numbered = ranges.join(F.broadcast(offsets), "_range").withColumn(name, F.col("_offset") + place - 1)
-    return numbered.drop("_range", "_offset")
+    return placed.where(F.col("place") <= limit).drop("_salt", "_at", "_part_size")
+
+
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column
+) -> DataFrame:
+    """Add the ``weight_before`` each row within its key, in a total ``order``, and the key's ``total_weight``.
+
+    Rows are cut into sorted ranges of equal size, so a large key spans many tasks, and each range counts
+    on from the sums of the ranges before it. The ``keys`` must not be null; a struct of nullable columns is not.
+    """
+    # Range bounds are sampled, so they are stored to be the same for both readers and for repeated tasks.
+    ranges = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    of_key = Window.partitionBy(*keys).orderBy("_range")
+    offsets = (
+        ranges.groupBy(*keys, "_range")
+        .agg(F.sum(weight).alias("_weight"))
+        .select(
+            *keys,
+            "_range",
+            (F.sum("_weight").over(of_key) - F.col("_weight")).alias("_offset"),
+            F.sum("_weight").over(of_key.rowsBetween(*_WHOLE_PARTITION)).alias("total_weight"),
+        )
+    )
+    earlier_in_range = F.sum(weight).over(Window.partitionBy(*keys, "_range").orderBy(*order)) - weight
+    placed = ranges.join(offsets, [*keys, "_range"]).withColumn("weight_before", F.col("_offset") + earlier_in_range)
+    return placed.drop("_range", "_offset")

@@ -30,7 +30,7 @@ def collect_days(
     if page_report is not None:
         crawled = materialize(crawled)
         page_report.write(crawled, days)
-    raw.write(collect_listings(crawled, base_url), days)
+    raw.write(collect_listings(crawled, base_url), days, is_clustered=len(days) == 1)
     listings = raw.count_rows(days)
     for day, n_listings in listings.items():
         log.info("Collected %d unique listings for %s", n_listings, day)

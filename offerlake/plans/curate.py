@@ -16,7 +16,7 @@ def curate_days(
     enriched: Zone, curated: Zone, days: Collection[date] | None = None, wording: Wording = BOARD_WORDING
 ) -> int:
     """Replace the curated offers of ``days``, by default all enriched days. Returns the rows written."""
-    rows = curate(enriched.read(days), wording=wording).withColumn("batch_date", F.col("scrap_date"))
-    written = curated.write(rows, enriched.folder_days() if days is None else days)
+    rows = curate(enriched.read_clustered(days), wording=wording).withColumn("batch_date", F.col("scrap_date"))
+    written = curated.write(rows, enriched.folder_days() if days is None else days, is_clustered=True)
     log.info("Curated %d rows of %d days", written.n_rows, len(written.days))
     return written.n_rows

@@ -20,6 +20,7 @@ from offerlake.plans.load import LoadReport, load_days
 from offerlake.sources import zones
 from offerlake.sources.history import HistoryTable
 from offerlake.sources.tables import small_table
+from offerlake.sources.zones import MissingDayError
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +43,8 @@ class Lake:
 
 @dataclass(frozen=True)
 class RunSettings:
+    """What can be changed about a run: the board's address, layout and wording, the lookback and a budget."""
+
     base_url: str = BASE_URL
     lookback: int = LOOKBACK_DAYS
     budget: int | None = None
@@ -88,6 +91,8 @@ def run_day(lake: Lake, history: HistoryTable, run_date: date, settings: RunSett
     Each stage reads what the one before wrote and replaces only its own day, and an error ends the run
     before the load. Running again, from the start, therefore gives the same history.
     """
+    if lake.listing_pages.read([run_date]).isEmpty():
+        raise MissingDayError(f"There are no result pages of {run_date}, so its history is left as it is")
     return _run(lake, history, [run_date], settings)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from offerlake.analytics import market, technologies
 from offerlake.operators.current import current_offers
+from offerlake.session import run_concurrently
 from offerlake.sources.files import store
 from offerlake.sources.scratch import materialize
 
@@ -31,4 +32,8 @@ def refresh_dashboard(history: DataFrame, output: str) -> dict[str, DataFrame]:
     The history is read once, so the tables agree with each other even if a load runs meanwhile.
     """
     offers = materialize(current_offers(history).select(*_USED_COLUMNS))
-    return {name: store(report(offers), f"{output}/{name}") for name, report in DASHBOARD_TABLES.items()}
+
+    def rebuild(name: str) -> DataFrame:
+        return store(DASHBOARD_TABLES[name](offers), output, name)
+
+    return dict(zip(DASHBOARD_TABLES, run_concurrently(history.sparkSession, rebuild, DASHBOARD_TABLES)))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from offerlake.operators import intake
 from offerlake.operators.board import DETAIL_FIELDS
 from offerlake.operators.extraction import Field
-from offerlake.sources.scratch import materialize_counted
+from offerlake.session import run_concurrently
+from offerlake.sources.scratch import materialize, materialize_counted
 from offerlake.sources.zones import Zone, is_one_of
 
 log = logging.getLogger(__name__)
@@ -53,14 +54,14 @@ def enrich_days(
     known = intake.recent_history(history, days[0], days[-1], lookback)
     if in_sequence:
         known = known.where(~is_one_of("scrap_date", days))
-    offers = intake.new_offers(listings, known, lookback)
-    offers, n_new = materialize_counted(intake.attach_pages(offers, pages))
+    offers, n_new = materialize_counted(intake.attach_pages(intake.new_offers(listings, known, lookback), pages))
     if budget is not None:
-        offers = intake.cap_offers(offers, budget)
+        offers = materialize(intake.cap_offers(offers, budget))
     if in_sequence:
-        offers = intake.replay_intakes(offers.where("fetch_id IS NOT NULL"), lookback)
-    written = enriched.write(intake.with_details(offers, pages, fields), days)
+        offers = materialize(intake.replay_intakes(offers.where("fetch_id IS NOT NULL"), lookback))
+    written = enriched.write(intake.with_details(offers, pages, fields), days, is_clustered=len(days) == 1)
 
-    report = EnrichReport(listings.count(), intake.known_offer_ids(known).count(), n_new, written.n_rows)
+    n_raw, n_known = run_concurrently(raw.spark, lambda rows: rows.count(), [listings, intake.known_offer_ids(known)])
+    report = EnrichReport(n_raw, n_known, n_new, written.n_rows)
     log.info("Enriched %s to %s: %s", days[0], days[-1], report)
     return report

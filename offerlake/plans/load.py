@@ -33,15 +33,15 @@ def load_days(
     without accepted rows is taken for a faulty delivery and changes nothing, unless ``allow_empty``.
     """
     history.prepare()
-    stored = schemas.schema(history.read().schema, batch_date=schemas.DATE)
-    batches = replace(curated, schema=stored).read(days)
+    columns = schemas.schema(history.read().schema, batch_date=schemas.DATE)
+    curated, rejected = replace(curated, schema=columns), replace(rejected, schema=columns)
+    batches = curated.read_clustered(days)
+    days = curated.days() if days is None else days
 
     # Days with rejects from an earlier attempt are rewritten even if they now have none.
-    stale = set(rejected.folder_days())
-    if days is None and (stale or allow_empty):
-        days = curated.days()
-    set_aside = replace(rejected, schema=stored).write(batches.where(~is_accepted()), stale.intersection(days or ()))
-    loaded = history.replace_days(batches.where(is_accepted()), days if allow_empty else ())
+    stale = set(days).intersection(rejected.folder_days())
+    set_aside = rejected.write(batches.where(~is_accepted()), stale, is_clustered=True)
+    loaded = history.replace_days(batches.where(is_accepted()), days if allow_empty else (), is_clustered=True)
 
     report = LoadReport(loaded.n_rows, set_aside.n_rows, history.stats())
     log.info("Loaded %d days into %s: %s", len(loaded.days), history.name, report)

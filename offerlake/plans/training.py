@@ -1,7 +1,11 @@
-"""Jobs that build features, train and test the models, and score the warehouse with them."""
+"""Jobs that build features, train and test the models, and score the warehouse with them.
+
+A saved model is never overwritten, since scoring jobs may be using it. Give each training its own folder.
+"""
 
 import logging
 from dataclasses import astuple, dataclass
+from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -14,6 +18,7 @@ from offerlake.models.features import TAG_LISTS, encode_offers, feature_vocabula
 from offerlake.models.job_type import JOB_TYPE
 from offerlake.models.salary import RANGE_TARGETS, SALARY, SALARY_TERMS
 from offerlake.operators.current import current_offers
+from offerlake.session import run_concurrently
 from offerlake.sources.files import store
 from offerlake.sources.scratch import materialize
 from offerlake.sources.tables import small_table
@@ -51,15 +56,15 @@ def _split(offers: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _finish(trained: Trained, name: str, path: str | None) -> Trained:
     if path is not None:
-        trained.model.write().overwrite().save(path)
+        trained.model.save(path)
     log.info("Held-out scores of the %s model: %s", name, trained.scores)
     return trained
 
 
 def build_feature_table(offers: DataFrame, output: str) -> DataFrame:
     """Write ``<output>/vocabulary`` and ``<output>/features``, and return the features as stored."""
-    vocabulary = store(feature_vocabulary(offers), f"{output}/vocabulary")
-    return store(encode_offers(offers, vocabulary), f"{output}/features")
+    vocabulary = store(feature_vocabulary(offers), output, "vocabulary")
+    return store(encode_offers(offers, vocabulary), output, "features")
 
 
 def train_salary_model(offers: DataFrame, path: str | None = None) -> Trained:
@@ -82,17 +87,27 @@ def train_salary_range_model(offers: DataFrame, path: str | None = None) -> Trai
 
 def train_job_type_model(offers: DataFrame, path: str | None = None) -> Trained:
     """Fit the job-type model, test it overall (under the key None) and per type, and save it to ``path``."""
-    training, test = _split(job_type.with_job_type(offers))
+    training, test = _split(job_type.with_stated_type(offers))
     model = job_type.fit_job_type_model(training)
     held_out = model.transform(test).select("offer_id", JOB_TYPE, "predicted_type")
     scores = {row[JOB_TYPE]: row.accuracy for row in job_type.accuracy_by_type(held_out).collect()}
     return _finish(Trained(model, held_out.withColumnRenamed(JOB_TYPE, "actual_type"), scores), "job type", path)
 
 
-def fill_missing_labels(offers: DataFrame, salary_model_path: str, job_type_model_path: str, output: str) -> DataFrame:
-    """Store every offer's pay and job type: as stated where usable, else as the saved models estimate."""
-    scored = PipelineModel.load(salary_model_path).transform(offers).drop("traits", "features")
-    scored = PipelineModel.load(job_type_model_path).transform(scored)
+def train_models(offers: DataFrame, models: str) -> dict[str, Trained]:
+    """Train and test the two models that scoring needs, into ``<models>/salary`` and ``<models>/job_type``."""
+    trainers = {"salary": train_salary_model, "job_type": train_job_type_model}
+    trained = run_concurrently(offers.sparkSession, lambda name: trainers[name](offers, f"{models}/{name}"), trainers)
+    return dict(zip(trainers, trained))
+
+
+def fill_missing_labels(offers: DataFrame, models: str, output: str) -> DataFrame:
+    """Write every offer's pay and job type to ``<output>/offers``: as stated where usable, else as estimated.
+
+    ``models`` is a folder that ``train_models`` has filled.
+    """
+    scored = PipelineModel.load(f"{models}/salary").transform(offers).drop("traits", "features")
+    scored = PipelineModel.load(f"{models}/job_type").transform(scored)
     is_stated = F.coalesce(is_plausible_salary(F.col(SALARY)), F.lit(False))
     filled = scored.select(
         "offer_id",
@@ -101,25 +116,27 @@ def fill_missing_labels(offers: DataFrame, salary_model_path: str, job_type_mode
         F.coalesce(JOB_TYPE, "predicted_type").alias("job_type"),
         F.isnull(JOB_TYPE).alias("type_estimated"),
     )
-    return store(filled, output)
+    return store(filled, output, "offers")
 
 
 def backtest_salary_model(offers: DataFrame) -> DataFrame:
     """For each quarter but the first, the errors on its offers of a model trained on all earlier ones."""
     dated = salary.with_plausible_salary(offers).withColumn("quarter", F.trunc("scrap_date", "quarter"))
-    results = []
-    for quarter in sorted(dated.agg(F.collect_set("quarter")).first()[0])[1:]:
+
+    def test_on(quarter: date) -> tuple:
         training = dated.where(F.col("scrap_date") < quarter)
         predicted = salary.fit_salary_model(training).transform(dated.where(F.col("quarter") == quarter))
-        results.append((quarter, *astuple(salary.measure_errors(training, predicted, SALARY, "predicted_salary"))))
-    return small_table(offers.sparkSession, results, _BACKTEST)
+        return quarter, *astuple(salary.measure_errors(training, predicted, SALARY, "predicted_salary"))
+
+    quarters = sorted(dated.agg(F.collect_set("quarter")).first()[0])
+    return small_table(offers.sparkSession, run_concurrently(offers.sparkSession, test_on, quarters[1:]), _BACKTEST)
 
 
 def segment_offers(offers: DataFrame, output: str, n_segments: int = 15) -> DataFrame:
     """Write each tagged offer's segment to ``<output>/offers`` and the segments to ``<output>/segments``."""
     segmented = segments.fit_segments(offers, n_segments).transform(offers).where("size(traits) > 0")
-    members = store(segmented.select("offer_id", "segment_no", "technologies_required"), f"{output}/offers")
-    profiles = store(segments.segment_profiles(members), f"{output}/segments")
+    members = store(segmented.select("offer_id", "segment_no", "technologies_required"), output, "offers")
+    profiles = store(segments.segment_profiles(members), output, "segments")
     for profile in profiles.orderBy("segment_no").take(n_segments):
         log.info("Segment %d has %d offers, most often with %s", *profile)
     return members.join(F.broadcast(profiles), "segment_no").select("offer_id", "segment_no", "segment_size")

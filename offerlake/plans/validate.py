@@ -23,12 +23,12 @@ class Validation:
 
 
 def validate_offers(offers: DataFrame, output: str, checks: Mapping[str, str] = CHECKS) -> Validation:
-    """Write ``<output>/verdict=clean`` and ``<output>/verdict=quarantine`` in a single pass."""
+    """Write the folders ``verdict=clean`` and ``verdict=quarantine`` of ``<output>/offers`` in a single pass."""
     seen = Observation()
     counts = (F.count_if(F.array_contains("failed_checks", name)).alias(name) for name in checks)
     verdict = F.when(F.size("failed_checks") > 0, "quarantine").otherwise("clean")
     judged = with_failed_checks(offers, checks).withColumn("verdict", verdict).observe(seen, *counts)
-    stored = store(judged, output, partition_by=["verdict"])
+    stored = store(judged, output, "offers", partition_by=["verdict"])
     log.info("Rows failing each check: %s", seen.get)
     return Validation(
         clean=stored.where("verdict = 'clean'").drop("verdict", "failed_checks"),

@@ -14,6 +14,7 @@ from offerlake.plans.load import load_days
 from offerlake.queries.inputs import scratch_history, stored_history
 from offerlake.queries.normalization import NORMALIZED_SQL
 from offerlake.sources import zones
+from offerlake.sources.files import glob
 from offerlake.sources.history import HistoryLayoutError
 from offerlake.sources.scratch import scratch_folder
 from offerlake.sources.tables import read_table, table_path
@@ -104,13 +105,15 @@ def migrate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest batch into an unpartitioned history, migrating it first; return totals per day."""
     batches, history, rejected = _batches(spark, data_dir), scratch_history(spark), _rejected(spark)
     history.create_namespace()
-    read_table(spark, data_dir, "offer_history").write.saveAsTable(history.name, "parquet", path=history.location)
+    # The migration only reads the old table's files, so the input can serve as them.
+    (old_files,) = glob(spark, table_path(data_dir, "offer_history"))
+    spark.catalog.createTable(history.name, old_files, "parquet", schemas.CURATED)
     latest = batches.days()[-1:]
     try:
         load_days(batches, history, rejected, latest)
     except HistoryLayoutError as refusal:
         log.info("%s", refusal)
-        migrate.migrate_history(history)
+        migrate.migrate_history(history, history.location)
         load_days(batches, history, rejected, latest)
     days = history.read().groupBy("scrap_date")
     return days.agg(

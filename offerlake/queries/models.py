@@ -36,10 +36,9 @@ def job_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offer's pay and job type, estimated by saved models where it states none."""
-    offers, folder = _offers(spark, data_dir), scratch_folder(spark, "labels")
-    training.train_salary_model(offers, f"{folder}/salary_model")
-    training.train_job_type_model(offers, f"{folder}/job_type_model")
-    return training.fill_missing_labels(offers, f"{folder}/salary_model", f"{folder}/job_type_model", f"{folder}/offers")
+    offers, saved = _offers(spark, data_dir), scratch_folder(spark, "models")
+    training.train_models(offers, saved)
+    return training.fill_missing_labels(offers, saved, scratch_folder(spark, "labels"))
 
 
 def salary_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

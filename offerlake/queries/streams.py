@@ -17,8 +17,8 @@ def _arrivals(spark: SparkSession, data_dir: str, name: str) -> Arrivals:
 
 def curate_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate and load enriched files as they land, and return the history that results."""
-    history = scratch_history(spark)
-    curation.curate_on_arrival(_arrivals(spark, data_dir, "enriched_offers"), history, scratch_folder(spark, "curation"))
+    enriched, history = _arrivals(spark, data_dir, "enriched_offers"), scratch_history(spark)
+    curation.curate_on_arrival(enriched, history, scratch_folder(spark, "curation"))
     return history.read()
 
 

@@ -1,15 +1,25 @@
-"""Spark sessions and short-lived changes to their settings."""
+"""Spark sessions, short-lived changes to their settings, and running independent actions side by side."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MAX_CONCURRENT_ACTIONS = 4
+
+# The JVM does not compile methods of over 8,000 bytes, so very wide stages run faster in small pieces.
+COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 DEFAULT_SETTINGS = {
+    **COMPILABLE_STAGES,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch of the default 4,096 rows would hold over a gigabyte of large pages.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -39,3 +49,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def run_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """The results of ``action`` for all ``items``, a few at a time so that their short stages overlap.
+
+    The jobs stay in the caller's job group. ``action`` must not change the session's settings.
+    """
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in running]

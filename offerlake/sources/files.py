@@ -1,12 +1,31 @@
-"""Plain Parquet folders on whichever file system the session reads from."""
+"""Plain Parquet folders on whichever file system the session reads from.
+
+PySpark has no API for listing or measuring files, so this module, and no other, asks the JVM for them.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Opening a file per day is the main cost of a small partitioned write, so it stays spread over all
-# cores. Large writes are unaffected: their partitions follow the advisory size.
-SPREAD_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that match a Hadoop glob pattern, sorted."""
+    file_system, located = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are computed from, after partition pruning. No data is read.
+
+    A source that cannot tell its size counts as enormous.
+    """
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
 
 
 def batched_listing(spark: SparkSession) -> dict[str, str]:
@@ -15,15 +34,9 @@ def batched_listing(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The existing paths that match a Hadoop glob pattern, sorted."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or ())
-
-
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the whole Parquet table at ``path`` and return it as stored."""
+def store(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the Parquet table ``name`` in ``folder`` and return it as stored. The folder's other contents stay."""
+    path = f"{folder}/{name}"
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, "overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

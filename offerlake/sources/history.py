@@ -15,7 +15,7 @@ from offerlake.operators.batches import conform_schema
 from offerlake.session import session_settings
 from offerlake.sources.files import batched_listing, glob
 from offerlake.sources.tables import no_rows
-from offerlake.sources.zones import Written, write_by_day
+from offerlake.sources.zones import Written, cluster_by_day, observed_write
 
 
 class HistoryLayoutError(RuntimeError):
@@ -43,6 +43,22 @@ class HistoryTable:
         if not re.fullmatch(r"\w+\.\w+", self.name, re.ASCII):
             raise ValueError(f"Expected a table name like namespace.table, got {self.name!r}")
 
+    @classmethod
+    def open(cls, spark: SparkSession, name: str, location: str | None = None) -> "HistoryTable":
+        """The table, entered into the catalog anew if that lacks it but ``location`` has its files.
+
+        This is how a catalog that lives only as long as its session finds the work of earlier sessions.
+        """
+        table = cls(spark, name, location)
+        if location and not table.exists():
+            has_days = glob(spark, f"{location}/scrap_date=*")
+            if has_days or glob(spark, f"{location}/*.parquet"):
+                table.create_namespace()
+                spark.catalog.createTable(name, location, "parquet")
+            if has_days:
+                spark.catalog.recoverPartitions(name)
+        return table
+
     @property
     def migration_name(self) -> str:
         """The name of the partitioned copy while a migration is under way."""
@@ -67,6 +83,17 @@ class HistoryTable:
         names = (row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
         return sorted(date.fromisoformat(name[-10:]) for name in names if name[-1].isdigit())
 
+    def stats(self) -> TableStats:
+        """Row count and time of the last write, from file metadata alone."""
+        with session_settings(self.spark, batched_listing(self.spark)):
+            table = self.spark.table(self.name).select("_metadata.file_modification_time")
+            return TableStats(*table.agg(F.count("*"), F.max("file_modification_time")).first())
+
+    def create_namespace(self) -> None:
+        """Create the table's namespace if it is absent, around the table's location if it has one."""
+        statement = f"CREATE NAMESPACE IF NOT EXISTS {self.name.partition('.')[0]}"
+        self._run_located(statement, self.location and self.location.rstrip("/").rpartition("/")[0])
+
     def prepare(self, schema: StructType = schemas.CURATED) -> None:
         """Create namespace and table if they are absent, and refuse a table with another layout."""
         if self.exists():
@@ -78,49 +105,38 @@ class HistoryTable:
         elif self.spark.catalog.tableExists(self.migration_name):
             raise HistoryLayoutError(f"The migration of {self.name} was interrupted. Run it again first.")
         else:
-            self._create(schema)
-
-    def create_namespace(self) -> None:
-        """Create the table's namespace if it is absent, around the table's location if it has one."""
-        statement = f"CREATE NAMESPACE IF NOT EXISTS {self.name.partition('.')[0]}"
-        self._run_located(statement, self.location and self.location.rstrip("/").rpartition("/")[0])
-
-    def _create(self, schema: StructType) -> None:
-        self.create_namespace()
-        statement = f"CREATE TABLE {self.name} ({schema.toDDL()}) USING parquet PARTITIONED BY (scrap_date)"
-        self._run_located(statement, self.location)
-        # A catalog that lives only as long as its session finds the days of earlier sessions here.
-        if self.location and glob(self.spark, f"{self.location}/scrap_date=*"):
-            self.spark.catalog.recoverPartitions(self.name)
-
-    def _run_located(self, statement: str, location: str | None) -> None:
-        if location:
-            self.spark.sql(f"{statement} LOCATION :location", args={"location": location})
-        else:
-            self.spark.sql(statement)
+            self.create_namespace()
+            statement = f"CREATE TABLE {self.name} ({schema.toDDL()}) USING parquet PARTITIONED BY (scrap_date)"
+            self._run_located(statement, self.location)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> Written:
+    def replace_days(self, rows: DataFrame, days: Collection[date] = (), is_clustered: bool = False) -> Written:
         """Replace the days that ``rows`` hold, and empty the rest of ``days``. Others are untouched.
 
         The table's schema wins: columns are matched by name, extra ones dropped and missing ones null.
+        Rows are shuffled by day first, unless ``is_clustered`` says that they already lie that way.
         """
         self.prepare()
-        schema = self.spark.table(self.name).schema
-        # The mode is an option of the statement, so it holds whatever the session's own setting is.
-        insert = f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode = 'dynamic') TABLE {{rows}}"
-        written = write_by_day(
-            conform_schema(rows, schema), "scrap_date", lambda ready: self.spark.sql(insert, rows=ready)
-        )
-        for day in sorted(set(days) - written.days):
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode = 'static') "
-                f"PARTITION (scrap_date = '{day:%Y-%m-%d}') TABLE {{rows}}",
-                rows=no_rows(self.spark, schema).drop("scrap_date"),
-            )
+        conformed = conform_schema(rows, self.spark.table(self.name).schema)
+        written = observed_write(conformed if is_clustered else cluster_by_day(conformed), "scrap_date", self._insert)
+        if left_out := set(days) - written.days:
+            for day in sorted(left_out.intersection(self.days())):
+                self._empty(day)
         return written
 
-    def stats(self) -> TableStats:
-        """Row count and time of the last write, from file metadata alone."""
-        with session_settings(self.spark, batched_listing(self.spark)):
-            table = self.spark.table(self.name).select("_metadata.file_modification_time")
-            return TableStats(*table.agg(F.count("*"), F.max("file_modification_time")).first())
+    # The overwrite mode is an option of each statement, so it holds whatever the session's own setting is.
+    def _insert(self, rows: DataFrame) -> None:
+        statement = f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode = 'dynamic') TABLE {{rows}}"
+        self.spark.sql(statement, rows=rows)
+
+    def _empty(self, day: date) -> None:
+        statement = (
+            f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode = 'static') "
+            f"PARTITION (scrap_date = '{day.isoformat()}') TABLE {{rows}}"
+        )
+        self.spark.sql(statement, rows=no_rows(self.spark, self.read().schema).drop("scrap_date"))
+
+    def _run_located(self, statement: str, location: str | None) -> None:
+        if location:
+            self.spark.sql(f"{statement} LOCATION :location", args={"location": location})
+        else:
+            self.spark.sql(statement)

@@ -1,42 +1,51 @@
-"""Working storage that outlives executors, in the shared folder named by ``spark.checkpoint.dir``."""
+"""Working storage that outlives executors, in the shared folder named by ``spark.checkpoint.dir``.
+
+Each Spark application works in its own ``offerlake/<application id>`` there. Nothing in it is needed once
+the application has ended, so the folder's retention rule may expire it along with Spark's own checkpoints.
+"""
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.sources.files import store
-
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session that names none is given a temporary one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="offerlake-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="offerlake-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{_shared_folder(spark)}/offerlake/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/offerlake/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage, so a lost executor costs a re-read and not a re-run. Each reader scans only
-    its own columns, and the planner sees a measured size when it decides on broadcasts.
+    its own columns, and whether the table can be broadcast is decided on its measured size.
     """
-    return store(rows, scratch_folder(rows.sparkSession, "table"))
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, with the number of rows taken during the same pass."""
+def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, with the values of some aggregates over all rows, taken during the same pass."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, F.count("*").alias("n_rows")))
-    return stored, seen.get["n_rows"]
+    stored = materialize(rows.observe(seen, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, seen.get
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, with the number of rows."""
+    stored, observed = materialize_observed(rows, n_rows=F.count("*"))
+    return stored, observed["n_rows"]

@@ -1,7 +1,6 @@
 """Zones of the data lake: Parquet data sets with one folder per day."""
 
 from collections.abc import Callable, Collection
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,11 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlake import schemas
-from offerlake.session import session_settings
-from offerlake.sources.files import SPREAD_WRITE, batched_listing, glob
+from offerlake.session import COMPILABLE_STAGES, run_concurrently, session_settings
+from offerlake.sources.files import batched_listing, glob
 from offerlake.sources.tables import no_rows
 
-_PARALLEL_EMPTY_WRITES = 8
+# Opening a file per day is the main cost of a small partitioned write, so it stays spread over all
+# cores. Large writes are unaffected: their partitions follow the advisory size.
+_WRITE_SETTINGS = {**COMPILABLE_STAGES, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
+
+class MissingDayError(LookupError):
+    """A job was asked for a day that its input does not have. Going on would store that day as empty."""
 
 
 @dataclass(frozen=True)
@@ -31,12 +36,19 @@ def is_one_of(column: str, days: Collection[date]) -> Column:
     return F.expr(f"`{column}` IN ({literals})" if days else "false")
 
 
-def write_by_day(rows: DataFrame, day_column: str, write: Callable[[DataFrame], None]) -> Written:
-    """Run ``write`` on rows clustered by day. Large days are split among tasks, small ones share a task."""
+def cluster_by_day(rows: DataFrame, day_column: str = "scrap_date") -> DataFrame:
+    """Bring each day's rows together, so that no task writes a file for every day.
+
+    Large days are split among tasks and small ones share a task.
+    """
+    return rows.hint("rebalance", day_column)
+
+
+def observed_write(rows: DataFrame, day_column: str, write: Callable[[DataFrame], object]) -> Written:
+    """Run ``write`` on ``rows``, noting on the way how many there are and of which days."""
     seen = Observation()
-    clustered = rows.hint("rebalance", day_column)
-    with session_settings(rows.sparkSession, SPREAD_WRITE):
-        write(clustered.observe(seen, F.count("*").alias("n_rows"), F.collect_set(day_column).alias("days")))
+    with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+        write(rows.observe(seen, F.count("*").alias("n_rows"), F.collect_set(day_column).alias("days")))
     metrics = seen.get
     return Written(metrics["n_rows"], frozenset(metrics["days"]))
 
@@ -62,58 +74,72 @@ class Zone:
 
     def days(self) -> list[date]:
         """All days of the zone, ascending."""
-        if days := self.folder_days():
-            return days
-        return sorted(self.read().agg(F.collect_set(self.day_column)).first()[0])
+        return self.folder_days() or sorted(self.read().agg(F.collect_set(self.day_column)).first()[0])
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all. Files of other days are not even listed."""
         reader = self.spark.read.schema(self.schema)
-        stored = sorted(set(days).intersection(self.folder_days())) if days else []
         with session_settings(self.spark, batched_listing(self.spark)):
-            if stored:
-                rows = reader.option("basePath", self.path).parquet(*map(self.folder, stored))
-            elif days is None:
+            if days is None:
                 rows = reader.parquet(self.path)
+            elif stored := self.folder_days():
+                folders = [self.folder(day) for day in stored if day in days]
+                rows = reader.option("basePath", self.path).parquet(*folders)
             else:
                 rows = reader.parquet(self.path).where(is_one_of(self.day_column, days))
-        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
+        return self._in_order(rows)
+
+    def read_clustered(self, days: Collection[date] | None = None) -> DataFrame:
+        """``read``, with each day's rows together. Day folders give that without a shuffle."""
+        rows = self.read(days)
+        return rows if self.folder_days() else cluster_by_day(rows, self.day_column)
 
     def count_rows(self, days: Collection[date]) -> dict[date, int]:
         """The number of rows of each of ``days``."""
         return dict.fromkeys(days, 0) | dict(self.read(days).groupBy(self.day_column).count().collect())
 
-    def write(self, rows: DataFrame, days: Collection[date] = ()) -> Written:
-        """Replace the days that ``rows`` hold, and store the rest of ``days`` empty. Others are untouched."""
-        columns = rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
-        written = write_by_day(columns, self.day_column, self._replace_folders)
-        if empty_days := sorted(set(days) - written.days):
-            nothing = no_rows(self.spark, self.schema).drop(self.day_column)
-            with ThreadPoolExecutor(_PARALLEL_EMPTY_WRITES) as pool:
-                list(pool.map(lambda day: nothing.write.parquet(self.folder(day), "overwrite"), empty_days))
+    def write(self, rows: DataFrame, days: Collection[date] = (), is_clustered: bool = False) -> Written:
+        """Replace the days that ``rows`` hold, and store the rest of ``days`` empty. Others are untouched.
+
+        Rows are shuffled by day first, unless ``is_clustered`` says that they already lie that way.
+        """
+        rows = self._in_order(rows)
+        clustered = rows if is_clustered else cluster_by_day(rows, self.day_column)
+        written = observed_write(clustered, self.day_column, self._replace_folders)
+        run_concurrently(self.spark, self._store_empty, sorted(set(days) - written.days))
         return written
 
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
+
     def _replace_folders(self, rows: DataFrame) -> None:
         writer = rows.write.options(partitionOverwriteMode="dynamic", compression="snappy")
         writer.partitionBy(self.day_column).parquet(self.path, "overwrite")
 
+    def _store_empty(self, day: date) -> None:
+        no_rows(self.spark, self.schema).drop(self.day_column).write.parquet(self.folder(day), "overwrite")
+
 
 def listing_page_zone(spark: SparkSession, path: str) -> Zone:
+    """Fetched result pages."""
     return Zone(spark, path, schemas.LISTING_PAGES)
 
 
 def page_status_zone(spark: SparkSession, path: str) -> Zone:
+    """The collector's account of every result page."""
     return Zone(spark, path, schemas.PAGE_STATUS)
 
 
 def raw_zone(spark: SparkSession, path: str) -> Zone:
+    """Listings as they stood on the cards."""
     return Zone(spark, path, schemas.RAW)
 
 
 def enriched_zone(spark: SparkSession, path: str) -> Zone:
+    """New offers with the texts of their own pages."""
     return Zone(spark, path, schemas.ENRICHED)
 
 
 def curated_zone(spark: SparkSession, path: str) -> Zone:
-    """Curated files keep their own ``scrap_date``, which the loader checks against the folder's day."""
+    """Typed offers. The files keep their own ``scrap_date``, which the loader checks against the folder's day."""
     return Zone(spark, path, schemas.CURATED_BATCHES, "batch_date")

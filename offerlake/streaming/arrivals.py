@@ -8,25 +8,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from offerlake.session import session_settings
+from offerlake.session import COMPILABLE_STAGES, session_settings
 from offerlake.sources.scratch import scratch_folder
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A folder in which files land, to be taken ``files_per_batch`` at a time or all at once."""
+    """A folder in which files land, to be taken ``files_per_batch`` at a time or all at once.
+
+    A job stops when it has caught up, unless ``poll_seconds`` tells it how often to look for more.
+    """
 
     spark: SparkSession
     path: str
     files_per_batch: int | None = None
+    poll_seconds: int | None = None
 
     def stream(self, schema: StructType) -> DataFrame:
+        """The rows of the arriving files, under ``schema``."""
         # By default the source ignores files a week older than its newest, such as those of a late copy.
         reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.path)
 
+    def run(self, writer: DataStreamWriter, progress: str, settings: Mapping[str, str] | None = None) -> None:
+        """Process what has arrived since the state saved in the folder ``progress``.
+
+        ``settings`` apply to this stream alone, which copies the session's settings when it starts.
+        """
+        pace = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
+        with session_settings(self.spark, {**COMPILABLE_STAGES, **(settings or {})}):
+            query = writer.option("checkpointLocation", progress).trigger(**pace).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def for_each_batch(
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, int], object],
+        progress: str,
+        settings: Mapping[str, str] | None = None,
+    ) -> None:
+        """``run``, passing the new or updated rows of each batch and its number to ``handle``."""
+        self.run(stream.writeStream.outputMode("update").foreachBatch(handle), progress, settings)
+
 
 def replay(spark: SparkSession, path: str, schema: StructType, n_batches: int = 3) -> Arrivals:
     """A stored table as arrivals in about ``n_batches`` batches, to rebuild a streaming job's output.
@@ -40,28 +68,3 @@ def replay(spark: SparkSession, path: str, schema: StructType, n_batches: int =
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(path)
         n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
     return Arrivals(spark, path, math.ceil(n_files / n_batches))
-
-
-def run_available(
-    spark: SparkSession, writer: DataStreamWriter, progress: str, settings: Mapping[str, str] | None = None
-) -> None:
-    """Process what has arrived since the state saved in ``progress``, then stop.
-
-    ``settings`` apply to this stream alone, which copies the session's settings when it starts.
-    """
-    with session_settings(spark, settings or {}):
-        query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def for_each_batch(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], object],
-    progress: str,
-    settings: Mapping[str, str] | None = None,
-) -> None:
-    """``run_available``, passing the new or updated rows of each batch and its number to ``handle``."""
-    run_available(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle), progress, settings)

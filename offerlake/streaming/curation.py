@@ -1,44 +1,36 @@
 """Curating enriched files as they land."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from offerlake import schemas
 from offerlake.operators.curation import BOARD_WORDING, Wording, curate
 from offerlake.sources.history import HistoryTable
-from offerlake.sources.zones import Zone, is_one_of
-from offerlake.streaming.arrivals import Arrivals, for_each_batch, run_available
+from offerlake.sources.journal import Journal
+from offerlake.streaming.arrivals import Arrivals
 
-_JOURNAL = schemas.schema(schemas.CURATED, month=schemas.DATE, batch=schemas.LONG)
 _SCORE_COLUMNS = ("url", "scrap_date", "offer_id", "salary_equiv_monthly", "predicted_salary")
 
 
 def curate_on_arrival(enriched: Arrivals, history: HistoryTable, state: str, wording: Wording = BOARD_WORDING) -> None:
     """Curate arriving files and load their days into the history. ``state`` holds the job's progress.
 
-    A day can be spread over many batches. So each batch is first filed in a journal under its own number,
-    where a replay only overwrites it, and the days that it touches are then loaded whole from there.
+    A day can be spread over many batches, and loading a batch alone would wipe out the day's earlier
+    rows. So each batch is filed in a journal, and the days that it touches are loaded whole from there.
     """
     history.prepare()
-    journal = Zone(enriched.spark, f"{state}/journal", _JOURNAL, "month")
+    journal = Journal(enriched.spark, f"{state}/journal", schemas.CURATED)
 
     def load(rows: DataFrame, batch_no: int) -> None:
-        seen = Observation()
-        filed = rows.withColumns({"month": F.trunc("scrap_date", "month"), "batch": F.lit(batch_no)})
-        writer = filed.observe(seen, F.collect_set("scrap_date").alias("days")).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(journal.path, "overwrite", ["month", "batch"])
-        if days := seen.get["days"]:
-            months = journal.read({day.replace(day=1) for day in days})
-            history.replace_days(months.where(is_one_of("scrap_date", days)))
+        if days := journal.file(rows, batch_no):
+            history.replace_days(journal.read(days))
 
-    for_each_batch(curate(enriched.stream(schemas.ENRICHED), wording=wording), load, f"{state}/progress")
+    enriched.for_each_batch(curate(enriched.stream(schemas.ENRICHED), wording=wording), load, f"{state}/progress")
 
 
 def score_on_arrival(enriched: Arrivals, model_path: str, output: str, wording: Wording = BOARD_WORDING) -> DataFrame:
     """Curate arriving offers and append them, with the saved salary model's estimate, to ``<output>/scores``."""
-    spark = enriched.spark
     curated = curate(enriched.stream(schemas.ENRICHED), wording=wording)
     scored = PipelineModel.load(model_path).transform(curated).select(*_SCORE_COLUMNS)
-    run_available(spark, scored.writeStream.format("parquet").option("path", f"{output}/scores"), f"{output}/progress")
-    return spark.read.schema(scored.schema).parquet(f"{output}/scores")
+    enriched.run(scored.writeStream.format("parquet").option("path", f"{output}/scores"), f"{output}/progress")
+    return enriched.spark.read.schema(scored.schema).parquet(f"{output}/scores")

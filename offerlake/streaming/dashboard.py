@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake import schemas
-from offerlake.analytics.market import pay_summary, with_known_region
+from offerlake.analytics.market import with_known_region
+from offerlake.functions.measures import pay_summary, total
 from offerlake.operators.current import current_offers, newest_first
 from offerlake.sources.keyed import KeyedTable, Versions
-from offerlake.streaming.arrivals import Arrivals, for_each_batch
+from offerlake.streaming.arrivals import Arrivals
 
 _CELL = ("location_region", "work_mode")
 _SHARE = schemas.schema(location_region=schemas.TEXT, work_mode=schemas.TEXT, salary=schemas.DOUBLE)
@@ -45,7 +46,7 @@ def _applied(totals: DataFrame, changes: DataFrame) -> DataFrame:
         "if(salary IS NULL, 0, sign) AS n_salaries",
         "sign * salary AS salary_sum",
     )
-    sums = (F.sum(name).alias(name) for name in ("n_offers", "n_salaries", "salary_sum"))
+    sums = map(total, ("n_offers", "n_salaries", "salary_sum"))
     return totals.unionByName(deltas).groupBy(*_CELL, "magnitude").agg(*sums).where("n_offers > 0")
 
 
@@ -62,5 +63,5 @@ def keep_dashboard_counts(curated: Arrivals, output: str) -> DataFrame:
 
     share = F.struct(*_CELL, F.col("salary_equiv_monthly").alias("salary")).alias("now")
     rows = with_known_region(curated.stream(schemas.CURATED)).select("offer_id", "scrap_date", "url", share)
-    for_each_batch(rows, update, f"{output}/progress")
+    curated.for_each_batch(rows, update, f"{output}/progress")
     return totals.read([totals.latest()]).groupBy(*_CELL).agg(*pay_summary())

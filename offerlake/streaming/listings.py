@@ -8,14 +8,13 @@ from offerlake.operators.intake import (
     CANDIDATE_COLUMNS,
     CRAWL_ORDER,
     LOOKBACK_DAYS,
-    dedup_by_offer,
-    drop_known,
     keyed_listings,
+    new_offers,
     recent_history,
 )
 from offerlake.operators.ranking import first_per_key
 from offerlake.sources.keyed import KeyedTable
-from offerlake.streaming.arrivals import Arrivals, for_each_batch
+from offerlake.streaming.arrivals import Arrivals
 
 # State that grows with the number of offers is kept off the heap, and only its changes are saved.
 _LARGE_STATE = {
@@ -29,16 +28,17 @@ _LARGE_STATE = {
 
 def queue_new_offers(raw: Arrivals, history: DataFrame, output: str, lookback: int = LOOKBACK_DAYS) -> DataFrame:
     """Keep a queue with the earliest card on which each offer was new to the history, and return it."""
-    cards = keyed_listings(raw.stream(schemas.RAW)).select(*CANDIDATE_COLUMNS)
-    queue = KeyedTable(raw.spark, f"{output}/queue", cards.schema, ["offer_id"], ["scrap_date", *CRAWL_ORDER])
+    cards = raw.stream(schemas.RAW).drop("title_raw", "company_raw")
+    entries = keyed_listings(cards).select(*CANDIDATE_COLUMNS).schema
+    queue = KeyedTable(raw.spark, f"{output}/queue", entries, ["offer_id"], ["scrap_date", *CRAWL_ORDER])
 
     def enqueue(batch: DataFrame, _: int) -> None:
         first_day, last_day = batch.agg(F.min("scrap_date"), F.max("scrap_date")).first()
         if first_day is not None:
-            new = drop_known(dedup_by_offer(batch), recent_history(history, first_day, last_day, lookback), lookback)
+            new = new_offers(batch, recent_history(history, first_day, last_day, lookback), lookback)
             queue.merge(first_per_key(new, queue.keys, queue.order))
 
-    for_each_batch(cards, enqueue, f"{output}/progress")
+    raw.for_each_batch(cards, enqueue, f"{output}/progress")
     return queue.read().select("offer_id", "scrap_date", "url", "date_added_raw")
 
 
@@ -64,5 +64,5 @@ def track_listings(raw: Arrivals, output: str) -> DataFrame:
         )
     )
     table = KeyedTable(raw.spark, f"{output}/offers", records.schema, ["offer_id"])
-    for_each_batch(records, lambda updated, _: table.merge(updated), f"{output}/progress", _LARGE_STATE)
+    raw.for_each_batch(records, lambda updated, _: table.merge(updated), f"{output}/progress", _LARGE_STATE)
     return table.read()

@@ -8,60 +8,66 @@ from pyspark.sql import functions as F
 from offerlake import schemas
 from offerlake.operators.board import DETAIL_FIELDS
 from offerlake.operators.details import extract_details
-from offerlake.operators.extraction import Field, extract_fields
+from offerlake.operators.extraction import Field
 from offerlake.operators.intake import CRAWL_ORDER
 from offerlake.operators.ranking import first_per_key
+from offerlake.operators.skew import lookup_join
+from offerlake.sources.journal import Journal
 from offerlake.sources.keyed import KeyedTable
-from offerlake.streaming.arrivals import Arrivals, for_each_batch
+from offerlake.sources.zones import Zone
+from offerlake.streaming.arrivals import Arrivals
 
 # A day has only 96 windows, whatever the number of fetches, so their state needs few partitions.
 _WINDOW_STATE = {"spark.sql.shuffle.partitions": "4"}
 
+_TITLES = schemas.schema(fetch_id=schemas.LONG, url=schemas.TEXT, scrap_date=schemas.DATE, job_title=schemas.TEXT)
+_PAIRS = schemas.schema(_TITLES[:3], date_added_raw=schemas.TEXT, job_title=schemas.TEXT)
+
 
 def keep_newest_details(pages: Arrivals, output: str, fields: Mapping[str, Field] = DETAIL_FIELDS) -> DataFrame:
     """Keep the fields of each address's newest page, and return them. Failed fetches go to ``<output>/failed``."""
-    fetches = pages.stream(schemas.DETAIL_PAGES).withColumn("failed", F.isnull("html"))
-    parsed = extract_fields(fetches, fields, ["url", "fetch_id", "fetched_at", "failed"])
-    stored = parsed.drop("fetched_at", "failed").schema
-    details = KeyedTable(pages.spark, f"{output}/details", stored, ["url"], [F.desc("fetch_id")])
+    fetches = pages.stream(schemas.DETAIL_PAGES)
+
+    def parse(rows: DataFrame) -> DataFrame:
+        return extract_details(rows, fields, keep=["url", "fetch_id"])
+
+    details = KeyedTable(pages.spark, f"{output}/details", parse(fetches).schema, ["url"], [F.desc("fetch_id")])
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
-            details.merge(first_per_key(batch.where("NOT failed"), details.keys, details.order))
-            failed = batch.where("failed").select("fetch_id", "url", "fetched_at")
-            failed.write.parquet(f"{output}/failed/batch={batch_no}", "overwrite")
-        finally:
-            batch.unpersist()
-
-    for_each_batch(parsed, update, f"{output}/progress")
+        details.merge(first_per_key(parse(batch), details.keys, details.order))
+        batch.where("html IS NULL").drop("html").write.parquet(f"{output}/failed/batch={batch_no}", "overwrite")
+
+    pages.for_each_batch(fetches, update, f"{output}/progress")
     return details.read()
 
 
+def _paired(titles: DataFrame, cards: DataFrame) -> DataFrame:
+    key = ["url", "scrap_date"]
+    # One row per calendar day is broadcast, so that cards of days without pages are not shuffled.
+    of_fetch_days = cards.join(F.broadcast(titles.select("scrap_date").distinct()), "scrap_date", "left_semi")
+    return lookup_join(titles, first_per_key(of_fetch_days, key, CRAWL_ORDER), key, ["fetch_id"], how="inner")
+
+
 def pair_with_listings(raw: Arrivals, pages: Arrivals, output: str) -> DataFrame:
     """Pair each page with the first card that listed its address on the day of the fetch; return the pairs.
 
     A stream-stream join would emit every card of an address with every fetch of it, and could not take a
-    pair back when an earlier card arrives. So both sides are stored, cards reduced to the first of each
-    address and day, and a batch pairs again just the keys that it touched.
+    pair back when an earlier card arrives. So both sides are filed in journals, and a batch pairs the
+    days that it touches anew, into ``<output>/pairs``.
     """
-    key = ["url", "scrap_date"]
-    cards = raw.stream(schemas.RAW).select(*key, *CRAWL_ORDER, "date_added_raw")
+    listings = raw.stream(schemas.RAW).select("url", "scrap_date", *CRAWL_ORDER, "date_added_raw")
     fetches = pages.stream(schemas.DETAIL_PAGES).withColumn("scrap_date", F.to_date("fetched_at"))
-    titles = extract_details(fetches, {"job_title": DETAIL_FIELDS["job_title"]}, [*key, "fetch_id"])
-    events = cards.unionByName(titles, allowMissingColumns=True)
-    seen = KeyedTable(raw.spark, f"{output}/seen", events.schema, [*key, "fetch_id"], CRAWL_ORDER)
-    pairs = KeyedTable(raw.spark, f"{output}/pairs", events.schema, ["fetch_id"])
+    cards = Journal(raw.spark, f"{output}/cards", listings.schema)
+    titles = Journal(raw.spark, f"{output}/titles", _TITLES)
+    pairs = Zone(raw.spark, f"{output}/pairs", _PAIRS)
 
-    def pair(batch: DataFrame, _: int) -> None:
-        version = seen.merge(first_per_key(batch, seen.keys, seen.order))
-        touched = seen.changes.read([version]).select(*key)
-        fetched = seen.read(matching=touched).where("fetch_id IS NOT NULL").select(*titles.columns)
-        listed = seen.read(matching=touched).where("fetch_id IS NULL").select(*cards.columns)
-        pairs.merge(fetched.join(listed, key))
+    def pair(batch: DataFrame, batch_no: int) -> None:
+        parsed = extract_details(batch, {"job_title": DETAIL_FIELDS["job_title"]}, ["fetch_id", "url", "scrap_date"])
+        days = titles.file(parsed, batch_no) | cards.file(batch.where("fetch_id IS NULL"), batch_no)
+        pairs.write(_paired(titles.read(days), cards.read(days)))
 
-    for_each_batch(events, pair, f"{output}/progress")
-    return pairs.read().select("fetch_id", *key, "date_added_raw", "job_title")
+    raw.for_each_batch(listings.unionByName(fetches, allowMissingColumns=True), pair, f"{output}/progress")
+    return pairs.read()
 
 
 def watch_fetch_health(pages: Arrivals, output: str, alert_above_percent: int = 10) -> DataFrame:
@@ -73,5 +79,5 @@ def watch_fetch_health(pages: Arrivals, output: str, alert_above_percent: int =
         .withColumn("is_alert", F.col("n_failed") * 100 > F.col("n_fetches") * alert_above_percent)
     )
     table = KeyedTable(pages.spark, f"{output}/windows", windows.schema, ["window_start"])
-    for_each_batch(windows, lambda updated, _: table.merge(updated), f"{output}/progress", _WINDOW_STATE)
+    pages.for_each_batch(windows, lambda updated, _: table.merge(updated), f"{output}/progress", _WINDOW_STATE)
     return table.read()
