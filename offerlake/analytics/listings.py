@@ -48,6 +48,25 @@ def listing_spells(raw: DataFrame) -> DataFrame:
     return spells.select("offer_id", spell_no, "first_day", "last_day", "n_days", "still_listed")
 
 
+def listing_survival(raw: DataFrame) -> DataFrame:
+    """The share of listings that outlast each number of crawl days, by the Kaplan-Meier estimate.
+
+    A plain mean of spell lengths would be too short, since spells that are still running count only as far
+    as they have come. Spells that began with the first crawl are left out: their true start is unknown.
+    """
+    first_crawl = raw.agg(F.min("scrap_date")).scalar()
+    lengths = (
+        listing_spells(raw)
+        .where(F.col("first_day") > first_crawl)
+        .groupBy("n_days")
+        .agg(F.count("*").alias("n_spells"), F.count_if(~F.col("still_listed")).alias("n_ended"))
+    )
+    # There is at most one length per crawl day.
+    exposed = lengths.withColumn("n_at_risk", F.sum("n_spells").over(Window.orderBy(F.desc("n_days"))))
+    surviving = F.product(1 - F.col("n_ended") / F.col("n_at_risk")).over(Window.orderBy("n_days"))
+    return exposed.select("n_days", "n_at_risk", "n_ended", surviving.alias("share_surviving"))
+
+
 def listing_churn(raw: DataFrame) -> DataFrame:
     """Each snapshot against the one before: offers that are first seen, still there, back or gone."""
     seen_before = F.lag("scrap_date").over(Window.partitionBy("offer_id").orderBy("scrap_date"))

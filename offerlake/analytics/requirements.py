@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.functions.measures import total
 from offerlake.functions.text import distinct_entries
 
 _MERGE_FAN_IN = 64
@@ -23,9 +24,10 @@ def approx_common_requirements(offers: DataFrame, min_share: float = 0.002) -> D
     partial = lines.groupBy(F.spark_partition_id() % _MERGE_FAN_IN).agg(
         F.count("*").alias("n_lines"), F.expr(f"approx_top_k_accumulate(line, {n_tracked}) AS sketch")
     )
-    merged = partial.selectExpr(
-        "sum(n_lines) AS n_lines",
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked}), {n_reported}) AS top",
+    # Spark fails to combine no sketches at all. With a constant key it is never asked to.
+    merged = partial.groupBy(F.lit(True)).agg(
+        total("n_lines"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked}), {n_reported}) AS top"),
     )
     common = merged.select("n_lines", F.inline("top")).where(F.col("count") >= F.col("n_lines") * 0.75 * min_share)
     return common.selectExpr("item AS requirement", "count AS approx_offers")

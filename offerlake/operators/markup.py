@@ -9,30 +9,39 @@ page, so its depth does not matter.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import lru_cache
 from html import unescape
 from html.entities import html5
-from itertools import accumulate
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-_OPAQUE = r"(?i:{0})(?=[\s/>]){1}(?<!/)>(?:[^<]++|<(?!/(?i:{0})[\s/>]))*+[^>]*+>?"
-# Splits a page at its markup and captures the inside of tags. All else is matched to be skipped.
+# What follows a tag's name. A ">" inside a quoted value does not end it.
+_ATTRIBUTES = r"""[^>=]*+(?:(?=>)|(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+)"""
+# A script or style with its contents, up to its end tag or the end of the page.
+_OPAQUE = r"(?i:{name})(?=[\s/>]){attributes}(?<!/)>(?:[^<]++|<(?!/(?i:{name})[\s/>]))*+[^>]*+>?"
+# Splits a page at its markup. Only the inside of a tag is captured; all else is matched to be skipped.
 _MARKUP = re.compile(
-    rf"""<(?: {_OPAQUE.format("script", _TAG_REST)} | {_OPAQUE.format("style", _TAG_REST)}
-            | (/?[a-zA-Z]{_TAG_REST})>
-            | !--(?:-?>|.*?(?:--!?>|\Z)) | [!?/][^>]*+>? | [a-zA-Z].* )""",
+    rf"""<(?:
+          {_OPAQUE.format(name="script", attributes=_ATTRIBUTES)}
+        | {_OPAQUE.format(name="style", attributes=_ATTRIBUTES)}
+        | (/?[a-zA-Z]{_ATTRIBUTES})>
+        | !--(?:-?>|.*?(?:--!?>|\Z))    # a comment
+        | [!?/][^>]*+>?                 # a declaration, or an end tag without a name
+        | [a-zA-Z].*                    # a tag that the end of the page cuts short
+    )""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG_NAME = re.compile(r"/?([^\s/]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#?\w+[;=]?)", re.ASCII)
+
 _SKIPPED, _OPENS, _EMPTY, _CLOSES = range(4)
+# A tag's kind, name and attributes, and the selectors that these meet. A named tuple unpacks far slower.
+Tag = tuple[int, str | None, Mapping[str, str] | None, Collection["Selector"]]
 
 
 @dataclass(frozen=True, eq=False)
@@ -95,21 +104,33 @@ class Probe:
         return self.per is None and self.selector.position is not None
 
 
-def _decode_attribute(entity: re.Match) -> str:
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to convert a character number of thousands of digits.
+        return text
+
+
+def _decoded_in_attribute(entity: re.Match) -> str:
     # In an address, "&region=1" is a parameter and not the entity "&reg".
-    return unescape(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
+    return _decoded(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
 
 
-def tag_reader(probes: Iterable[Probe]) -> Callable[[str | None], tuple]:
-    """A function from the inside of a tag to its kind, name, attributes and matching selectors.
+def tag_reader(probes: Iterable[Probe]) -> Callable[[str | None], Tag]:
+    """A function that reads the inside of a tag, for the selectors that ``probes`` use.
 
     Pages of one site repeat the same few tags, so nearly all calls are answered from the cache.
     """
-    used = {s for p in probes for root in filter(None, (p.selector, p.per)) for s in root.with_relatives()}
-    tests = [(*alternative, selector) for selector in used for alternative in selector.alternatives]
+    roots = {root for probe in probes for root in (probe.selector, probe.per) if root}
+    used = {selector for root in roots for selector in root.with_relatives()}
 
     @lru_cache(maxsize=1024)
-    def read_tag(source: str | None) -> tuple:
+    def tests_for(name: str) -> list[tuple]:
+        return [(s, equals, starts) for s in used for wanted, equals, starts in s.alternatives if wanted in (name, None)]
+
+    @lru_cache(maxsize=1024)
+    def read_tag(source: str | None) -> Tag:
         if source is None:
             return _SKIPPED, None, None, ()
         head = _TAG_NAME.match(source)
@@ -117,29 +138,32 @@ def tag_reader(probes: Iterable[Probe]) -> Callable[[str | None], tuple]:
         if source[0] == "/":
             return _CLOSES, name, None, ()
         attributes, unquoted = {}, ""
-        for key, double, single, unquoted in _ATTRIBUTE.findall(source, head.end()):
-            value = double or single or unquoted
-            attributes[key.lower()] = _ENTITY.sub(_decode_attribute, value) if "&" in value else value
-        matching = {
+        for key, double_quoted, single_quoted, unquoted in _ATTRIBUTE.findall(source, head.end()):
+            value = double_quoted or single_quoted or unquoted
+            attributes[key.lower()] = _ENTITY.sub(_decoded_in_attribute, value) if "&" in value else value
+        selectors = {
             selector
-            for wanted, equals, starts, selector in tests
-            if (wanted == name or wanted is None)
-            and equals.items() <= attributes.items()
+            for selector, equals, starts in tests_for(name)
+            if equals.items() <= attributes.items()
             and (not starts or all(attributes.get(key, "").startswith(text) for key, text in starts.items()))
         }
-        is_empty = name in _VOID_TAGS or (source[-1] == "/" and not (unquoted and source.endswith(unquoted)))
-        return _EMPTY if is_empty else _OPENS, name, attributes, matching
+        # The last slash of <a href=/jobs/> belongs to the value.
+        is_self_closed = source[-1] == "/" and not (unquoted and source.endswith(unquoted))
+        return _EMPTY if is_self_closed or name in _VOID_TAGS else _OPENS, name, attributes, selectors
 
     return read_tag
 
 
 class Page:
-    """One page after a single pass. An element is the number of its start tag."""
+    """One page as a row of tags, each followed by a text.
+
+    An element is known by the number of its start tag, and holds what lies before ``ends[element]``.
+    """
 
-    def __init__(self, html: str, read_tag: Callable[[str | None], tuple]) -> None:
+    def __init__(self, html: str, read_tag: Callable[[str | None], Tag]) -> None:
         parts = _MARKUP.split(html)
-        self.texts = parts[2::2]
         self.tags = list(map(read_tag, parts[1::2]))
+        self.texts = parts[2::2]
         self.ends = ends = [len(self.tags)] * len(self.tags)
         self.parents = parents = {}
         self.hits = hits = defaultdict(list)
@@ -162,6 +186,7 @@ class Page:
                 ends[at] = at
 
     def find(self, selector: Selector) -> list[int]:
+        """The matching elements in document order."""
         found = self.hits.get(selector)
         if not found:
             return []
@@ -169,9 +194,7 @@ class Page:
             parents = set(self.find(selector.parent))
             found = [element for element in found if self.parents[element] in parents]
         for ancestor in selector.ancestors:
-            starts = self.find(ancestor)
-            reach = list(accumulate((self.ends[start] for start in starts), max, initial=0))
-            found = [element for element in found if element < reach[bisect_right(starts, element - 1)]]
+            found = self._inside(self.find(ancestor), found)
         return found if selector.position is None else found[selector.position : selector.position + 1]
 
     def read(self, probe: Probe) -> list[str | None] | str | None:
@@ -179,19 +202,27 @@ class Page:
         found = self.find(probe.selector)
         if probe.per:
             found = [self._first_inside(record, found) for record in self.find(probe.per)]
-        try:
-            values = [None if element is None else self._value(element, probe) for element in found]
-        except ValueError:
-            # A character number of thousands of digits cannot be decoded. It spoils only this probe.
+        if not found:
+            return None
+        return self._value(found[0], probe) if probe.is_single else [self._value(element, probe) for element in found]
+
+    def _inside(self, holders: list[int], elements: list[int]) -> list[int]:
+        inside, stop = [], 0
+        for holder in holders:
+            start = bisect_right(elements, holder, stop)
+            stop = bisect_left(elements, self.ends[holder], start)
+            inside += elements[start:stop]
+        return inside
+
+    def _first_inside(self, holder: int, elements: list[int]) -> int | None:
+        at = bisect_right(elements, holder)
+        return elements[at] if at < len(elements) and elements[at] < self.ends[holder] else None
+
+    def _value(self, element: int | None, probe: Probe) -> str | None:
+        if element is None:
             return None
-        return (values[0] if probe.is_single else values) if values else None
-
-    def _first_inside(self, record: int, elements: list[int]) -> int | None:
-        at = bisect_right(elements, record)
-        return elements[at] if at < len(elements) and elements[at] < self.ends[record] else None
-
-    def _value(self, element: int, probe: Probe) -> str | None:
         if probe.attribute:
-            return self.tags[element][2].get(probe.attribute)
-        pieces = map(unescape, filter(None, self.texts[element : self.ends[element]]))
-        return probe.glue.join(filter(None, map(str.strip, pieces)) if probe.strip else pieces)
+            _, _, attributes, _ = self.tags[element]
+            return attributes.get(probe.attribute)
+        pieces = [_decoded(text) if "&" in text else text for text in self.texts[element : self.ends[element]] if text]
+        return probe.glue.join([stripped for text in pieces if (stripped := text.strip())] if probe.strip else pieces)

@@ -1,13 +1,12 @@
-"""Data-quality checks on curated offers, and the texts that curation could not read."""
+"""Data-quality checks on curated offers."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.text import without_nulls
-from offerlake.functions.vocabulary import PLAUSIBLE_SALARY, UNKNOWN
-from offerlake.operators.curation import BOARD_WORDING, Wording, normalize
+from offerlake.functions.vocabulary import PLAUSIBLE_SALARY
 from offerlake.operators.skew import lookup_join
 
 # SQL conditions under which a row fails. Null counts as passing.
@@ -22,17 +21,13 @@ CHECKS = {
     "expired_before_posted": "valid_until < date_added",
 }
 
-# Each free-text input and the curated column that shows whether it was understood.
-PARSED_INTO = {
-    "salary_raw": "salary_avg",
-    "salary_unit_raw": "salary_period",
-    "valid_until_raw": "valid_until",
-    "date_added_raw": "date_added",
-    "location": "location_city",
-    "contract_type": "contract_type",
-    "work_schedule": "work_schedule",
-    "position_level": "position_level",
-    "work_mode": "work_mode",
+# How older loads stored an unknown value. The first of January of the load's own year is no possible
+# expiry after January, and none within it if the offer was posted later.
+PLACEHOLDERS = {
+    "offer_id": "offer_id = ''",
+    "location_city": "location_city = ''",
+    "location_region": "location_region = ''",
+    "valid_until": "valid_until = trunc(scrap_date, 'year') AND (month(scrap_date) > 1 OR valid_until < date_added)",
 }
 
 
@@ -56,21 +51,11 @@ def check_failures(checked: DataFrame) -> DataFrame:
     return failures.groupBy("url", "scrap_date", "check_name", "offer_id").agg(F.count("*").alias("n_copies"))
 
 
-def unparsed_values(enriched: DataFrame, wording: Wording = BOARD_WORDING) -> DataFrame:
-    """Each raw text that curates to null or ``unknown``, with how often and when it occurs."""
-    parsed = normalize(enriched.withColumn("raw", F.struct(*PARSED_INTO)), wording)
-    misses = ", ".join(
-        f"'{source}', if(coalesce(string({result}), '{UNKNOWN}') = '{UNKNOWN}', raw.{source}, null)"
-        for source, result in PARSED_INTO.items()
-    )
-    return (
-        parsed.selectExpr("scrap_date", f"map({misses}) AS misses")
-        .selectExpr("scrap_date", "explode_outer(misses) AS (field_name, raw_text)")
-        .where("raw_text IS NOT NULL")
-        .groupBy("field_name", "raw_text")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("scrap_date").alias("first_day"),
-            F.max("scrap_date").alias("last_day"),
-        )
-    )
+def has_placeholder() -> Column:
+    """Whether a curated row holds a placeholder in any column."""
+    return F.expr(" OR ".join(f"({condition})" for condition in PLACEHOLDERS.values()))
+
+
+def without_placeholders(offers: DataFrame) -> DataFrame:
+    """``offers`` with nulls for their placeholders."""
+    return offers.withColumns({name: F.expr(f"if({test}, null, {name})") for name, test in PLACEHOLDERS.items()})

@@ -12,6 +12,7 @@ from offerlake.operators.board import DETAIL_FIELDS
 from offerlake.operators.extraction import Field
 from offerlake.session import run_concurrently
 from offerlake.sources.scratch import materialize, materialize_counted
+from offerlake.sources.tables import no_rows
 from offerlake.sources.zones import Zone, is_one_of
 
 log = logging.getLogger(__name__)
@@ -46,6 +47,7 @@ def enrich_days(
     listings = raw.read(days)
     days = raw.days() if days is None else sorted(days)
     if not days:
+        enriched.write(no_rows(raw.spark, enriched.schema))
         return EnrichReport()
     in_sequence = in_sequence and len(days) > 1
     if in_sequence and budget is not None:

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from offerlake.sources.files import absolute
 from offerlake.sources.history import HistoryTable
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,8 @@ def migrate_history(history: HistoryTable, location: str | None = None) -> bool:
             return False
         record, rows = history.describe(), history.read()
         # With a location of its own the copy is renamed in the catalog alone, and no files have to move.
-        copy = HistoryTable(spark, history.migration_name, location or f"{record['location'].rstrip('/')}_by_day")
+        location = absolute(spark, location or f"{record['location'].rstrip('/')}_by_day")
+        copy = HistoryTable(spark, history.migration_name, location)
         copy.prepare(rows.schema)
         copy.replace_days(rows, copy.days())
         expected, found = _checksum(rows), _checksum(copy.read())

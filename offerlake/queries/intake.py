@@ -171,6 +171,22 @@ def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.listing_spells(_raw(spark, data_dir))
 
 
+LISTING_SURVIVAL_SQL = f"""
+WITH spells AS (SELECT * FROM ({LISTING_SPELLS_SQL}) WHERE first_day > (SELECT min(scrap_date) FROM raw_listings)),
+steps AS (
+    SELECT n_days, (SELECT count(*) FROM spells o WHERE o.n_days >= s.n_days) AS n_at_risk,
+        count(*) FILTER (NOT still_listed) AS n_ended
+    FROM spells s GROUP BY n_days
+)
+SELECT *, product(1 - n_ended / n_at_risk) OVER (ORDER BY n_days) AS share_surviving FROM steps
+"""
+
+
+def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of listings that are still up after each number of days, allowing for unfinished ones."""
+    return listings.listing_survival(_raw(spark, data_dir))
+
+
 LISTING_CHURN_SQL = f"""
 WITH {_PRESENCE_SQL}
 SELECT d.scrap_date, count(offer_id) AS n_listed, count(offer_id) FILTER (seen_before IS NULL) AS n_first,

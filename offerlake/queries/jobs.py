@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake import schemas
-from offerlake.plans import current_offers, daily, migrate
+from offerlake.plans import current_offers, daily, migrate, repair
 from offerlake.plans.collect import collect_days
 from offerlake.plans.curate import curate_days
 from offerlake.plans.enrich import enrich_days
@@ -14,7 +14,7 @@ from offerlake.plans.load import load_days
 from offerlake.queries.inputs import scratch_history, stored_history
 from offerlake.queries.normalization import NORMALIZED_SQL
 from offerlake.sources import zones
-from offerlake.sources.files import glob
+from offerlake.sources.files import absolute
 from offerlake.sources.history import HistoryLayoutError
 from offerlake.sources.scratch import scratch_folder
 from offerlake.sources.tables import read_table, table_path
@@ -106,7 +106,7 @@ def migrate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     batches, history, rejected = _batches(spark, data_dir), scratch_history(spark), _rejected(spark)
     history.create_namespace()
     # The migration only reads the old table's files, so the input can serve as them.
-    (old_files,) = glob(spark, table_path(data_dir, "offer_history"))
+    old_files = absolute(spark, table_path(data_dir, "offer_history"))
     spark.catalog.createTable(history.name, old_files, "parquet", schemas.CURATED)
     latest = batches.days()[-1:]
     try:
@@ -124,6 +124,24 @@ def migrate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPAIRED_HISTORY_SQL = """
+SELECT * REPLACE (
+    nullif(offer_id, '') AS offer_id,
+    nullif(location_city, '') AS location_city,
+    nullif(location_region, '') AS location_region,
+    if(valid_until = make_date(year(scrap_date), 1, 1) AND (month(scrap_date) > 1 OR valid_until < date_added),
+        NULL, valid_until) AS valid_until
+) FROM offer_history
+"""
+
+
+def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the empty texts and invented expiry dates of older loads by nulls, and return the table."""
+    history = stored_history(spark, data_dir)
+    repair.repair_history(history, scratch_folder(spark, "repair"))
+    return history.read()
+
+
 def run_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the whole daily run for the first day of result pages and return that day of the history."""
     lake, history = _lake(spark, data_dir), stored_history(spark, data_dir)

@@ -1,0 +1,19 @@
+"""Finding the queries by name."""
+
+import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The queries of some modules of this package, which are all the public functions that they define."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.functions import vocabulary
 from offerlake.functions.vocabulary import LETTERS, Rules
-from offerlake.operators import curation, dictionary, quality
+from offerlake.operators import curation, dictionary
 from offerlake.queries.inputs import CURRENT_OFFERS_SQL, read_current_offers
 from offerlake.sources.tables import read_table
 
@@ -166,31 +166,6 @@ def classify_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.with_job_type(_enriched(spark, data_dir)).select("url", "scrap_date", "specialization_general")
 
 
-UNPARSED_VALUES_SQL = f"""
-SELECT miss[1] AS field_name, miss[2] AS raw_text,
-    count(*) AS n_rows, min(scrap_date) AS first_day, max(scrap_date) AS last_day
-FROM (
-    SELECT scrap_date, unnest([
-        ['salary_raw', if(salary_avg IS NULL, raw.salary_raw, NULL)],
-        ['salary_unit_raw', if(salary_period = 'unknown', raw.salary_unit_raw, NULL)],
-        ['valid_until_raw', if(valid_until IS NULL, raw.valid_until_raw, NULL)],
-        ['date_added_raw', if(date_added IS NULL, raw.date_added_raw, NULL)],
-        ['location', if(location_city IS NULL, raw.location, NULL)],
-        ['contract_type', if(contract_type = 'unknown', raw.contract_type, NULL)],
-        ['work_schedule', if(work_schedule = 'unknown', raw.work_schedule, NULL)],
-        ['position_level', if(position_level = 'unknown', raw.position_level, NULL)],
-        ['work_mode', if(work_mode = 'unknown', raw.work_mode, NULL)]]) AS miss
-    FROM {NORMALIZED_SQL}
-)
-WHERE miss[2] IS NOT NULL GROUP BY ALL
-"""
-
-
-def unparsed_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw texts that no normalizer could read, to show where the vocabularies need extending."""
-    return quality.unparsed_values(_enriched(spark, data_dir))
-
-
 CLASSIFY_BY_RULES_SQL = """
 WITH texts AS (
     SELECT DISTINCT address AS url, scrap_date, field_name, field_value

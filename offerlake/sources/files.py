@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str) -> tuple:
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI. The catalog would look for a relative one under its warehouse."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a Hadoop glob pattern, sorted."""
     file_system, located = _locate(spark, pattern)

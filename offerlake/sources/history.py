@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from offerlake import schemas
 from offerlake.operators.batches import conform_schema
 from offerlake.session import session_settings
-from offerlake.sources.files import batched_listing, glob
+from offerlake.sources.files import absolute, batched_listing, glob
 from offerlake.sources.tables import no_rows
 from offerlake.sources.zones import Written, cluster_by_day, observed_write
 
@@ -32,7 +32,7 @@ class TableStats:
 class HistoryTable:
     """The table ``namespace.table``.
 
-    ``location`` says where its files go if the table has to be created; by default the catalog decides.
+    The absolute path ``location`` says where its files go if the table has to be created; by default the catalog decides.
     """
 
     spark: SparkSession
@@ -49,6 +49,7 @@ class HistoryTable:
 
         This is how a catalog that lives only as long as its session finds the work of earlier sessions.
         """
+        location = location and absolute(spark, location)
         table = cls(spark, name, location)
         if location and not table.exists():
             has_days = glob(spark, f"{location}/scrap_date=*")
