@@ -1,9 +1,11 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from offerlake.session import build_session
+from offerlake.sources.history import HistoryTable
 from tests.support import odd_tables
 
 pytest.register_assert_rewrite("tests.support.compare")
@@ -45,3 +47,9 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def history(spark, tmp_path):
+    """A history table that does not exist yet, nor does its namespace."""
+    return HistoryTable(spark, f"test_{uuid.uuid4().hex}.offers", str(tmp_path / "history"))

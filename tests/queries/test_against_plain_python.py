@@ -110,18 +110,12 @@ def test_backfill_days(spark, data_dir, tmp_path):
 
 
 def test_stream_extract_details(spark, data_dir):
-    newest = map(plain_flow.newest_answer, grouped(parsed_pages(data_dir), "url").values())
-    expected = [pick(page, "url", "fetch_id", *schemas.DETAILS.names) for page in newest]
+    expected = plain_flow.newest_details(table(data_dir, "detail_pages"))
     assert_same_rows(streams.stream_extract_details(spark, data_dir), expected)
 
 
 def test_stream_attach_pages(spark, data_dir):
-    listed = grouped(sorted(table(data_dir, "raw_listings"), key=plain_flow.crawl_order), "url", "scrap_date")
-    expected = [
-        pick(page, "fetch_id", "url", "job_title") | pick(card, "scrap_date", "date_added_raw")
-        for page in parsed_pages(data_dir)
-        for card in listed[page["url"], page["fetched_at"].date()][:1]
-    ]
+    expected = plain_flow.same_day_pairs(table(data_dir, "raw_listings"), table(data_dir, "detail_pages"))
     assert expected
     assert_same_rows(streams.stream_attach_pages(spark, data_dir), expected)
 

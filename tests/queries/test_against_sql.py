@@ -3,7 +3,7 @@
 import pytest
 
 from offerlake.operators import skew
-from offerlake.queries import intake, jobs, market, normalization, streams, technologies, warehouse
+from offerlake.queries import intake, jobs, market, normalization, streams, technologies, upkeep, warehouse
 from offerlake.session import session_settings
 from tests.support.compare import assert_same_rows, run_sql
 
@@ -12,6 +12,7 @@ SPECIFICATIONS = {
     jobs.create_history: jobs.CREATED_HISTORY_SQL,
     jobs.load_history: jobs.LOADED_HISTORY_SQL,
     jobs.migrate_history: jobs.MIGRATED_HISTORY_SQL,
+    jobs.repair_history: jobs.REPAIRED_HISTORY_SQL,
     jobs.upsert_current_offers: jobs.UPSERTED_OFFERS_SQL,
     normalization.clean_id_and_company: normalization.CLEAN_ID_AND_COMPANY_SQL,
     normalization.expiry_date: normalization.EXPIRY_DATE_SQL,
@@ -22,10 +23,13 @@ SPECIFICATIONS = {
     normalization.location_city: normalization.LOCATION_CITY_SQL,
     normalization.location_region: normalization.LOCATION_REGION_SQL,
     normalization.classify_specialization: normalization.CLASSIFY_SPECIALIZATION_SQL,
-    normalization.unparsed_values: normalization.UNPARSED_VALUES_SQL,
     normalization.classify_by_rules: normalization.CLASSIFY_BY_RULES_SQL,
     normalization.lookup_technologies: normalization.LOOKUP_TECHNOLOGIES_SQL,
     normalization.skills_from_requirements: normalization.SKILLS_FROM_REQUIREMENTS_SQL,
+    upkeep.unparsed_values: upkeep.UNPARSED_VALUES_SQL,
+    upkeep.unmapped_specializations: upkeep.UNMAPPED_SPECIALIZATIONS_SQL,
+    upkeep.wording_changes: upkeep.WORDING_CHANGES_SQL,
+    upkeep.suggest_tech_aliases: upkeep.SUGGESTED_ALIASES_SQL,
     intake.dedup_listings: intake.DEDUP_LISTINGS_SQL,
     intake.new_offers: intake.NEW_OFFERS_SQL,
     intake.known_offer_ids: intake.KNOWN_OFFER_IDS_SQL,
@@ -35,6 +39,7 @@ SPECIFICATIONS = {
     intake.intake_coverage: intake.INTAKE_COVERAGE_SQL,
     intake.replay_lookback: intake.REPLAY_LOOKBACK_SQL,
     intake.listing_spells: intake.LISTING_SPELLS_SQL,
+    intake.listing_survival: intake.LISTING_SURVIVAL_SQL,
     intake.listing_churn: intake.LISTING_CHURN_SQL,
     intake.employer_resolution: intake.EMPLOYER_RESOLUTION_SQL,
     warehouse.history_stats: warehouse.HISTORY_STATS_SQL,
@@ -74,6 +79,7 @@ SPECIFICATIONS = {
 SIZE_DEPENDENT = [
     normalization.lookup_technologies,
     normalization.skills_from_requirements,
+    upkeep.suggest_tech_aliases,
     intake.new_offers,
     intake.employer_resolution,
     warehouse.validate_history,

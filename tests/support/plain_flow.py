@@ -83,6 +83,22 @@ def enrich_in_sequence(listing_pages: list[dict], history: list[dict], detail_pa
     return enriched
 
 
+def newest_details(detail_pages: list[dict]) -> list[dict]:
+    newest = filter(None, map(newest_answer, grouped(detail_pages, "url").values()))
+    return [pick(page, "url", "fetch_id") | plain_pages.details(page["html"]) for page in newest]
+
+
+def same_day_pairs(raw: list[dict], detail_pages: list[dict]) -> list[dict]:
+    listed = grouped(sorted(raw, key=crawl_order), "url", "scrap_date")
+    return [
+        pick(page | plain_pages.details(page["html"]), "fetch_id", "url", "job_title")
+        | pick(card, "scrap_date", "date_added_raw")
+        for page in detail_pages
+        if page["html"] is not None
+        for card in listed[page["url"], page["fetched_at"].date()][:1]
+    ]
+
+
 def current_offers(history: list[dict]) -> list[dict]:
     loads = grouped((row for row in history if row["offer_id"] is not None), "offer_id")
     return [min(rows, key=lambda row: (-row["scrap_date"].toordinal(), row["url"])) for rows in loads.values()]
