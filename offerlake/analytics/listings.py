@@ -1,7 +1,7 @@
 """What the daily snapshots of the board say about how offers come and go.
 
-Cards are first reduced to one row per offer and day, so a window over an offer holds at most as many
-rows as the calendar has days.
+Cards are reduced to each offer's set of days before the shuffle, so however often an offer is listed, its
+task sees at most as many values per sender as the calendar has days.
 """
 
 from collections.abc import Sequence
@@ -18,33 +18,31 @@ WINDOW_DAYS = (1, 7, 45)
 
 
 def _crawl_days(raw: DataFrame) -> DataFrame:
-    """One row per day on which a crawl took place, with its ``day_no`` and the ``day_before``."""
+    """One row per day on which a crawl took place, with its ``day_no`` and the crawl days around it."""
     in_order = Window.orderBy("scrap_date")
-    days = raw.select("scrap_date").distinct()
-    return days.withColumns({"day_no": F.row_number().over(in_order), "day_before": F.lag("scrap_date").over(in_order)})
+    neighbours = {"day_before": F.lag("scrap_date").over(in_order), "day_after": F.lead("scrap_date").over(in_order)}
+    return raw.select("scrap_date").distinct().withColumns({"day_no": F.row_number().over(in_order), **neighbours})
 
 
 def _listed_days(raw: DataFrame) -> DataFrame:
-    return keyed_listings(raw).select("offer_id", "scrap_date").distinct()
+    """One row per offer and day, with the number of its ``earlier_days`` and the last of them, ``seen_before``."""
+    offers = keyed_listings(raw).groupBy("offer_id").agg(F.sort_array(F.collect_set("scrap_date")).alias("days"))
+    days = offers.select("*", F.posexplode("days").alias("earlier_days", "scrap_date"))
+    return days.withColumn("seen_before", F.get("days", F.col("earlier_days") - 1)).drop("days")
 
 
 def listing_spells(raw: DataFrame) -> DataFrame:
     """Each offer's unbroken runs of crawl days. A day without any crawl breaks no run."""
-    days = _crawl_days(raw).withColumn("is_last", F.lead("day_no").over(Window.orderBy("scrap_date")).isNull())
-    listed = _listed_days(raw).join(F.broadcast(days), "scrap_date")
-    by_offer = Window.partitionBy("offer_id")
-    days_missed = F.col("day_no") - F.row_number().over(by_offer.orderBy("day_no"))
-    spells = (
-        listed.withColumn("days_missed", days_missed)
-        .groupBy("offer_id", "days_missed")
-        .agg(
-            F.min("scrap_date").alias("first_day"),
-            F.max("scrap_date").alias("last_day"),
-            F.count("*").alias("n_days"),
-            F.max("is_last").alias("still_listed"),
-        )
+    # One row per calendar day is broadcast.
+    listed = _listed_days(raw).join(F.broadcast(_crawl_days(raw)), "scrap_date")
+    # The number of crawl days that an offer has missed so far stays the same throughout a spell.
+    spells = listed.groupBy("offer_id", F.col("day_no") - F.col("earlier_days")).agg(
+        F.min("scrap_date").alias("first_day"),
+        F.max("scrap_date").alias("last_day"),
+        F.count("*").alias("n_days"),
+        F.bool_or(F.isnull("day_after")).alias("still_listed"),
     )
-    spell_no = F.row_number().over(by_offer.orderBy("first_day")).alias("spell_no")
+    spell_no = F.row_number().over(Window.partitionBy("offer_id").orderBy("first_day")).alias("spell_no")
     return spells.select("offer_id", spell_no, "first_day", "last_day", "n_days", "still_listed")
 
 
@@ -69,8 +67,7 @@ def listing_survival(raw: DataFrame) -> DataFrame:
 
 def listing_churn(raw: DataFrame) -> DataFrame:
     """Each snapshot against the one before: offers that are first seen, still there, back or gone."""
-    seen_before = F.lag("scrap_date").over(Window.partitionBy("offer_id").orderBy("scrap_date"))
-    moves = _listed_days(raw).withColumn("seen_before", seen_before).groupBy("scrap_date", "seen_before").count()
+    moves = _listed_days(raw).groupBy("scrap_date", "seen_before").count()
     days = (
         _crawl_days(raw)
         .join(moves, "scrap_date", "left")

@@ -46,18 +46,29 @@ def _occurrences() -> list[Column]:
 
 
 def unparsed_values(enriched: DataFrame, wording: Wording = BOARD_WORDING) -> DataFrame:
-    """Each raw text that curates to null or ``unknown``, with how often and when it occurs."""
-    parsed = normalize(enriched.withColumn("raw", F.struct(*PARSED_INTO)), wording)
-    misses = ", ".join(
-        f"'{source}', if(coalesce(string({result}), '{UNKNOWN}') = '{UNKNOWN}', raw.{source}, null)"
-        for source, result in PARSED_INTO.items()
+    """Each raw text that curates to null or ``unknown``, with how often and when it occurs.
+
+    Texts repeat a great deal, so they are counted first and each is then curated once. Only a validity
+    text is curated once per month, since the month decides its year.
+    """
+    month = F.when(F.col("field_name") == "valid_until_raw", F.trunc("scrap_date", "month"))
+    texts = (
+        enriched.unpivot("scrap_date", list(PARSED_INTO), "field_name", "raw_text")
+        .groupBy("field_name", "raw_text", month.alias("scrap_date"))
+        .agg(*_occurrences())
     )
+    # Each text becomes an offer of its own, with all other fields null.
+    inputs = {source: F.when(F.col("field_name") == source, F.col("raw_text")) for source in PARSED_INTO}
+    offers = texts.withColumns(inputs).unionByName(enriched.limit(0), allowMissingColumns=True)
+    results = (F.nullif(F.col(result).cast("string"), F.lit(UNKNOWN)) for result in PARSED_INTO.values())
+    # The generator keeps the filter from being pushed down, which would spell out all of curation in it.
+    missed = F.explode(F.array(F.when(F.coalesce(*results).isNull(), F.col("raw_text"))))
     return (
-        parsed.selectExpr("scrap_date", f"map({misses}) AS misses")
-        .selectExpr("scrap_date", "explode_outer(misses) AS (field_name, raw_text)")
+        normalize(offers, wording)
+        .withColumn("raw_text", missed)
         .where("raw_text IS NOT NULL")
         .groupBy("field_name", "raw_text")
-        .agg(*_occurrences())
+        .agg(total("n_rows"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
     )
 
 

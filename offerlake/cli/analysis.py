@@ -47,6 +47,7 @@ def report(spark: SparkSession, args: Namespace) -> dict:
 
 
 def add_jobs(jobs) -> None:
+    """Add this module's subcommands."""
     add_history(add_job(jobs, "validate", validate, "output"))
     add_history(add_job(jobs, "dashboard", dashboard, "output"))
     add_history(add_job(jobs, "train", train, "models"))

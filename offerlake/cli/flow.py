@@ -95,6 +95,7 @@ def _add_intake(parser: ArgumentParser) -> None:
 
 
 def add_jobs(jobs) -> None:
+    """Add this module's subcommands."""
     parser = add_job(jobs, "run-day", run_day, "listing-pages", "detail-pages", "lake")
     parser.add_argument("run_date", type=date.fromisoformat, metavar="YYYY-MM-DD")
     _add_base_url(parser)

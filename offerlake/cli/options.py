@@ -43,20 +43,24 @@ def add_job(jobs, name: str, job: Job, *paths: str) -> ArgumentParser:
 
 
 def add_history(parser: ArgumentParser) -> None:
+    """Add the options that ``history_table`` reads."""
     parser.add_argument("--history", required=True, metavar="NAMESPACE.TABLE", help="the history table")
     parser.add_argument("--history-location", metavar="PATH", help="its files; needed without a lasting catalog")
 
 
 def history_table(spark: SparkSession, args: Namespace) -> HistoryTable:
+    """The history that the command line names."""
     return HistoryTable.open(spark, args.history, args.history_location)
 
 
 def add_lookback(parser: ArgumentParser) -> None:
+    """Add ``--lookback``."""
     purpose = "days for which a loaded offer is skipped (default: %(default)s)"
     parser.add_argument("--lookback", type=positive, default=LOOKBACK_DAYS, metavar="DAYS", help=purpose)
 
 
 def add_days(parser: ArgumentParser) -> None:
+    """Add the arguments that ``chosen_days`` reads."""
     parser.add_argument("days", nargs="*", type=date.fromisoformat, metavar="YYYY-MM-DD", help="default: the latest")
     parser.add_argument("--all-days", action="store_true", help="every day of the input")
 

@@ -68,6 +68,7 @@ def _add_stream(jobs, job: Job, *paths: str) -> ArgumentParser:
 
 
 def add_jobs(jobs) -> None:
+    """Add this module's subcommands."""
     add_history(_add_stream(jobs, curate, "enriched"))
     parser = _add_stream(jobs, queue, "raw")
     add_history(parser)

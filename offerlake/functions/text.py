@@ -17,12 +17,13 @@ def any_of(terms: Iterable[str]) -> str:
 
 
 def empty_to_null(text: Column | str) -> Column:
+    """Null for an empty text, and any other text as it is."""
     return F.nullif(text, F.lit(""))
 
 
-def captured(text: Column, pattern: str, group: int = 1) -> Column:
+def captured(text: Column | str, pattern: str, group: int = 1) -> Column:
     """A group of the first match of ``pattern``, or null."""
-    return empty_to_null(F.regexp_extract(text, pattern, group))
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
 def replace_all(text: Column, replacements: Mapping[str, str]) -> Column:

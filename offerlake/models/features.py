@@ -13,6 +13,8 @@ from offerlake.operators.skew import lookup_join
 TERMS = ("contract_type", "work_schedule", "position_level", "work_mode", "location_city")
 TAG_LISTS = {name: name for name in ("technologies_required", "technologies_optional")}
 MIN_OFFERS = 5
+# A vocabulary of up to this many traits is handed to every task. A larger one is joined instead.
+MAX_LOOKUP_TRAITS = 20_000
 
 
 def is_held_out() -> Column:
@@ -30,14 +32,20 @@ def describer(values: Sequence[str] = TERMS, lists: Mapping[str, str] = TAG_LIST
 
     ``values`` names text columns, and ``lists`` maps a name to a SQL expression for a list of texts.
     """
-    parts = [f"array('{name}=' || nullif({name}, ''))" for name in values]
-    parts += [f"transform(coalesce({sql}, array()), x -> '{name}=' || nullif(x, ''))" for name, sql in lists.items()]
-    return add_column("traits", f"array_except(concat({', '.join(parts)}), array(null))")
+
+    def trait(name: str, value: str) -> str:
+        return f"if({value} != '', '{name}=' || {value}, null)"
+
+    singles = f"array({', '.join(trait(name, name) for name in values)})"
+    entries = [f"transform(coalesce({sql}, array()), entry -> {trait(name, 'entry')})" for name, sql in lists.items()]
+    return add_column("traits", f"array_except(concat({', '.join([singles, *entries])}), array(null))")
 
 
 def trait_counts(described: DataFrame, min_offers: int = MIN_OFFERS) -> DataFrame:
     """Each ``trait`` that at least ``min_offers`` offers have, with their number."""
-    counts = described.select(F.explode("traits").alias("trait")).groupBy("trait").agg(n_offers())
+    # For a plain explode Spark would build every list a second time, to filter out the empty ones.
+    traits = described.select(F.explode_outer("traits").alias("trait")).dropna()
+    counts = traits.groupBy("trait").agg(n_offers())
     return counts.where(F.col("n_offers") >= min_offers)
 
 
@@ -45,32 +53,38 @@ def _commonest_first() -> list[Column]:
     return [F.desc("n_offers"), F.asc("trait")]
 
 
+def _vectorizer(traits: list[str]) -> CountVectorizerModel:
+    # MLlib needs at least one feature, and no offer has the empty trait.
+    return CountVectorizerModel.from_vocabulary(traits or [""], inputCol="traits", outputCol="features")
+
+
 def fit_vectorizer(described: DataFrame, width: int, min_offers: int = MIN_OFFERS) -> CountVectorizerModel:
     """A stage that adds a 0/1 ``features`` vector over the ``width`` commonest traits."""
     commonest = trait_counts(described, min_offers).orderBy(*_commonest_first()).take(width)
-    # MLlib needs at least one feature, and no offer has the empty trait.
-    traits = [row.trait for row in commonest] or [""]
-    return CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features")
+    return _vectorizer([row.trait for row in commonest])
 
 
-def feature_vocabulary(offers: DataFrame, min_offers: int = MIN_OFFERS) -> DataFrame:
+def feature_vocabulary(described: DataFrame, min_offers: int = MIN_OFFERS) -> DataFrame:
     """All traits of at least ``min_offers`` training offers, numbered from 0 with the commonest first."""
-    counts = trait_counts(describer().transform(offers.where(~is_held_out())), min_offers)
+    counts = trait_counts(described.where(~is_held_out()), min_offers)
     numbered = with_running_total(counts, [], _commonest_first(), weight=F.lit(1))
     return numbered.select(F.col("weight_before").cast("int").alias("feature_id"), "trait", "n_offers")
 
 
-def encode_offers(offers: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each offer's sorted ``feature_ids``, its number of traits outside the vocabulary, and its labels."""
-    labels = ("salary_equiv_monthly", "specialization_general")
-    traits = describer().transform(offers).withColumn("trait", F.explode_outer("traits"))
-    encoded = (
-        lookup_join(traits, vocabulary.select("trait", "feature_id"), ["trait"], spread_by=["offer_id"])
-        .groupBy("offer_id", "specialization_general")
-        .agg(
-            F.sort_array(F.collect_list("feature_id")).alias("feature_ids"),
-            (F.count("trait") - F.count("feature_id")).cast("int").alias("n_unseen"),
-            F.max("salary_equiv_monthly").alias("salary_equiv_monthly"),
-        )
-    )
-    return encoded.select("offer_id", is_held_out().alias("is_held_out"), "feature_ids", "n_unseen", *labels)
+def _with_ids_looked_up(described: DataFrame, traits: list[str]) -> DataFrame:
+    return _vectorizer(traits).transform(described).withColumn("feature_ids", F.unwrap_udt("features")["indices"])
+
+
+def _with_ids_joined(described: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    traits = described.select("offer_id", F.explode_outer("traits").alias("trait"))
+    numbered = lookup_join(traits, vocabulary.select("trait", "feature_id"), ["trait"], spread_by=["offer_id"])
+    ids = numbered.groupBy("offer_id").agg(F.sort_array(F.collect_list("feature_id")).alias("feature_ids"))
+    return described.join(ids, "offer_id")
+
+
+def encode_offers(described: DataFrame, vocabulary: DataFrame, max_lookup: int = MAX_LOOKUP_TRAITS) -> DataFrame:
+    """Add each offer's sorted ``feature_ids``, and ``n_unseen``, its number of traits outside the vocabulary."""
+    traits = [row.trait for row in vocabulary.orderBy("feature_id").take(max_lookup + 1)]
+    is_small = len(traits) <= max_lookup
+    encoded = _with_ids_looked_up(described, traits) if is_small else _with_ids_joined(described, vocabulary)
+    return encoded.withColumn("n_unseen", F.size("traits") - F.size("feature_ids"))

@@ -35,11 +35,12 @@ def _compiled(offers: DataFrame, rules: list[Row]) -> DataFrame:
     fields = sorted({rule.field_name for rule in rules})
 
     def first_match(field: str) -> Column:
-        text = F.lower(field)
+        text = F.col(f"_lower_{field}")
         tests = (F.when(text.contains(rule.term), at) for at, rule in enumerate(rules) if rule.field_name == field)
         return F.coalesce(*tests)
 
-    matched = offers.select(*_ROW_KEY, F.array(*map(first_match, fields)).alias("winners")).distinct()
+    lowered = offers.withColumns({f"_lower_{field}": F.lower(field) for field in fields})
+    matched = lowered.select(*_ROW_KEY, F.array(*map(first_match, fields)).alias("winners")).distinct()
     return matched.select(*_ROW_KEY, F.posexplode("winners").alias("field", "winner")).withColumns(
         {
             "field_name": F.get(F.lit(fields), "field"),

@@ -127,7 +127,12 @@ def tag_reader(probes: Iterable[Probe]) -> Callable[[str | None], Tag]:
 
     @lru_cache(maxsize=1024)
     def tests_for(name: str) -> list[tuple]:
-        return [(s, equals, starts) for s in used for wanted, equals, starts in s.alternatives if wanted in (name, None)]
+        return [
+            (selector, equals, starts)
+            for selector in used
+            for wanted, equals, starts in selector.alternatives
+            if wanted in (name, None)
+        ]
 
     @lru_cache(maxsize=1024)
     def read_tag(source: str | None) -> Tag:

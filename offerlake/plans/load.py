@@ -15,6 +15,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
+    """Rows loaded and set aside, and the state of the table afterwards."""
+
     n_loaded: int
     n_rejected: int
     table: TableStats

@@ -3,8 +3,6 @@
 import logging
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from offerlake.operators.quality import has_placeholder, without_placeholders
 from offerlake.sources.history import HistoryTable
 from offerlake.sources.zones import Zone, is_one_of

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from offerlake import schemas
 from offerlake.functions.salary import is_plausible_salary
 from offerlake.models import job_type, salary, segments
-from offerlake.models.features import TAG_LISTS, encode_offers, feature_vocabulary, is_held_out
+from offerlake.models.features import TAG_LISTS, describer, encode_offers, feature_vocabulary, is_held_out
 from offerlake.models.job_type import JOB_TYPE
 from offerlake.models.salary import RANGE_TARGETS, SALARY, SALARY_TERMS
 from offerlake.operators.current import current_offers
@@ -63,8 +63,12 @@ def _finish(trained: Trained, name: str, path: str | None) -> Trained:
 
 def build_feature_table(offers: DataFrame, output: str) -> DataFrame:
     """Write ``<output>/vocabulary`` and ``<output>/features``, and return the features as stored."""
-    vocabulary = store(feature_vocabulary(offers), output, "vocabulary")
-    return store(encode_offers(offers, vocabulary), output, "features")
+    described = materialize(describer().transform(offers).select("offer_id", "traits", SALARY, JOB_TYPE))
+    vocabulary = store(feature_vocabulary(described), output, "vocabulary")
+    features = encode_offers(described, vocabulary).select(
+        "offer_id", is_held_out().alias("is_held_out"), "feature_ids", "n_unseen", SALARY, JOB_TYPE
+    )
+    return store(features, output, "features")
 
 
 def train_salary_model(offers: DataFrame, path: str | None = None) -> Trained:
@@ -134,7 +138,8 @@ def backtest_salary_model(offers: DataFrame) -> DataFrame:
 
 def segment_offers(offers: DataFrame, output: str, n_segments: int = 15) -> DataFrame:
     """Write each tagged offer's segment to ``<output>/offers`` and the segments to ``<output>/segments``."""
-    segmented = segments.fit_segments(offers, n_segments).transform(offers).where("size(traits) > 0")
+    tagged = materialize(offers.select("offer_id", "technologies_required"))
+    segmented = segments.fit_segments(tagged, n_segments).transform(tagged).where("size(traits) > 0")
     members = store(segmented.select("offer_id", "segment_no", "technologies_required"), output, "offers")
     profiles = store(segments.segment_profiles(members), output, "segments")
     for profile in profiles.orderBy("segment_no").take(n_segments):

@@ -22,6 +22,7 @@ CARDS_SQL = """(
 
 
 def read_current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest row of each offer in ``offer_history``."""
     return current_offers(read_table(spark, data_dir, "offer_history"))
 
 

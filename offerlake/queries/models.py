@@ -54,4 +54,4 @@ def salary_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers in up to fifteen segments by the technologies that they require."""
-    return training.segment_offers(_offers(spark, data_dir), scratch_folder(spark, "segments"))
+    return training.segment_offers(read_current_offers(spark, data_dir), scratch_folder(spark, "segments"))

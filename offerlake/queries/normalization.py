@@ -12,12 +12,14 @@ _SALARY_COLUMNS = ("salary_min", "salary_max", "salary_avg", "salary_type", "sal
 
 
 def _first_class(column: str, rules: Rules) -> str:
-    cases = (f"WHEN regexp_matches(lower({column}), '{'|'.join(terms)}') THEN '{name}'" for name, terms in rules.items())
+    patterns = {name: "|".join(terms) for name, terms in rules.items()}
+    cases = (f"WHEN regexp_matches(lower({column}), '{pattern}') THEN '{name}'" for name, pattern in patterns.items())
     return f"CASE {' '.join(cases)} ELSE 'unknown' END"
 
 
 def _group_of(value: str, groups: Rules) -> str:
-    return f"CASE {' '.join(f'WHEN {value} IN {list(keys)} THEN {name!r}' for name, keys in groups.items())} END"
+    cases = (f"WHEN {value} IN {list(keys)} THEN {name!r}" for name, keys in groups.items())
+    return f"CASE {' '.join(cases)} END"
 
 
 # Every enriched row as ``raw``, beside its curated columns.
@@ -208,20 +210,23 @@ def lookup_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SKILLS_FROM_REQUIREMENTS_SQL = rf"""
 WITH offers AS {CURRENT_OFFERS_SQL},
-bullets AS (
-    SELECT offer_id, lower(unnest(requirements_mandatory)) AS bullet,
-        generate_subscripts(requirements_mandatory, 1) AS pos
-    FROM offers
+bullets AS (SELECT offer_id, lower(unnest(requirements_mandatory)) AS bullet FROM offers),
+occurrences AS (
+    SELECT bullet, technology, spelling, unnest(range(1, length(bullet) + 1)) AS start
+    FROM (SELECT DISTINCT bullet FROM bullets) JOIN tech_aliases ON spelling <> '' AND contains(bullet, spelling)
+),
+mentions AS (
+    SELECT DISTINCT bullet, technology FROM occurrences
+    WHERE substr(bullet, start, length(spelling)) = spelling
+        AND NOT regexp_matches((' ' || bullet)[start] || bullet[start + length(spelling)], '[\pL0-9+#]')
 ),
-contained AS MATERIALIZED (SELECT * FROM bullets JOIN tech_aliases ON spelling <> '' AND contains(bullet, spelling)),
 tagged AS (
     SELECT DISTINCT offer_id, technology, true AS is_tagged
     FROM (SELECT offer_id, trim(lower(unnest(technologies_required)), ' ') AS spelling FROM offers)
     JOIN tech_aliases USING (spelling)
 )
-SELECT offer_id, technology, count(DISTINCT pos) AS n_bullets, bool_or(is_tagged IS NOT NULL) AS is_tagged
-FROM contained LEFT JOIN tagged USING (offer_id, technology)
-WHERE regexp_matches(bullet, '(^|[^\pL0-9+#])' || regexp_escape(spelling) || '($|[^\pL0-9+#])')
+SELECT offer_id, technology, count(*) AS n_bullets, bool_or(is_tagged IS NOT NULL) AS is_tagged
+FROM bullets JOIN mentions USING (bullet) LEFT JOIN tagged USING (offer_id, technology)
 GROUP BY offer_id, technology
 """
 

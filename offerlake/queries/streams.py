@@ -1,7 +1,9 @@
 """The streaming jobs, each fed a stored table in several batches and read back when it has caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from offerlake import schemas
 from offerlake.plans.training import model_inputs, train_salary_model
 from offerlake.queries.inputs import CARDS_SQL, CURRENT_OFFERS_SQL, scratch_history
 from offerlake.queries.intake import NEW_OFFERS_SQL
@@ -11,8 +13,8 @@ from offerlake.streaming import curation, dashboard, listings, pages
 from offerlake.streaming.arrivals import Arrivals, replay
 
 
-def _arrivals(spark: SparkSession, data_dir: str, name: str) -> Arrivals:
-    return replay(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+def _arrivals(spark: SparkSession, data_dir: str, name: str, columns: StructType | None = None) -> Arrivals:
+    return replay(spark, table_path(data_dir, name), columns or TABLE_SCHEMAS[name])
 
 
 def curate_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +32,8 @@ QUALIFY row_number() OVER (PARTITION BY offer_id ORDER BY scrap_date) = 1
 
 def stream_new_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of offers to enrich, holding each once and skipping those in the recent history."""
-    raw, history = _arrivals(spark, data_dir, "raw_listings"), read_table(spark, data_dir, "offer_history")
-    return listings.queue_new_offers(raw, history, scratch_folder(spark, "queue"))
+    raw = _arrivals(spark, data_dir, "raw_listings", schemas.RAW_LINKS)
+    return listings.queue_new_offers(raw, read_table(spark, data_dir, "offer_history"), scratch_folder(spark, "queue"))
 
 
 STREAM_LISTING_TRACKER_SQL = f"""
@@ -54,8 +56,8 @@ def stream_extract_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages paired with the listings of their fetch day, while both arrive as streams."""
-    raw, fetched = (_arrivals(spark, data_dir, name) for name in ("raw_listings", "detail_pages"))
-    return pages.pair_with_listings(raw, fetched, scratch_folder(spark, "pairs"))
+    raw = _arrivals(spark, data_dir, "raw_listings", schemas.RAW_LINKS)
+    return pages.pair_with_listings(raw, _arrivals(spark, data_dir, "detail_pages"), scratch_folder(spark, "pairs"))
 
 
 STREAM_FETCH_HEALTH_SQL = """
@@ -81,7 +83,8 @@ FROM {CURRENT_OFFERS_SQL} GROUP BY 1, 2
 
 def stream_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer counts and mean pay per region and work mode, kept current as curated rows land."""
-    return dashboard.keep_dashboard_counts(_arrivals(spark, data_dir, "offer_history"), scratch_folder(spark, "counts"))
+    curated = _arrivals(spark, data_dir, "offer_history", dashboard.COUNTED_COLUMNS)
+    return dashboard.keep_dashboard_counts(curated, scratch_folder(spark, "counts"))
 
 
 def stream_salary_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,12 +55,12 @@ def unmapped_specializations(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.unmapped_specializations(read_table(spark, data_dir, "enriched_offers"))
 
 
+_JUNIOR_BEFORE_MID = ("director", "manager", "expert", "senior", "junior", "mid", "intern")
+
 # The default wording reads "młodszy specjalista" as mid and takes pay "rocznie" for monthly. This one does not.
 CORRECTED_WORDING = replace(
     BOARD_WORDING,
-    position_levels={
-        level: POSITION_LEVELS[level] for level in ("director", "manager", "expert", "senior", "junior", "mid", "intern")
-    },
+    position_levels={level: POSITION_LEVELS[level] for level in _JUNIOR_BEFORE_MID},
     salary_periods={**SALARY_PERIODS, "year": (*SALARY_PERIODS["year"], "roczn")},
 )
 

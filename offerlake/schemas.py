@@ -29,9 +29,12 @@ def schema(base: StructType | None = None, /, **columns: DataType) -> StructType
     return StructType([*(base or ()), *(StructField(name, kind) for name, kind in columns.items())])
 
 
-LISTING_PAGES = schema(
-    fetch_id=LONG, search_id=LONG, scrap_date=DATE, page_no=INT, fetched_at=TIME, html=TEXT
-)
+def subset(base: StructType, *names: str) -> StructType:
+    """The named columns of ``base``."""
+    return StructType([base[name] for name in names])
+
+
+LISTING_PAGES = schema(fetch_id=LONG, search_id=LONG, scrap_date=DATE, page_no=INT, fetched_at=TIME, html=TEXT)
 
 DETAIL_PAGES = schema(fetch_id=LONG, url=TEXT, fetched_at=TIME, html=TEXT)
 
@@ -48,6 +51,9 @@ RAW = schema(
     scrap_date=DATE,
 )
 
+# What intake needs of a raw listing.
+RAW_LINKS = subset(RAW, "url", "date_added_raw", "scrap_date", "search_id", "page_no", "card_pos")
+
 PAGE_STATUS = schema(scrap_date=DATE, search_id=LONG, page_no=INT, fetch_id=LONG, n_cards=LONG, status=TEXT)
 
 DETAILS = schema(

@@ -24,6 +24,8 @@ class HistoryLayoutError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableStats:
+    """A table's number of rows and the time of its newest file."""
+
     n_rows: int
     last_modified: datetime | None
 
@@ -32,7 +34,7 @@ class TableStats:
 class HistoryTable:
     """The table ``namespace.table``.
 
-    The absolute path ``location`` says where its files go if the table has to be created; by default the catalog decides.
+    If it has to be created, its files go to the absolute path ``location``; by default the catalog decides.
     """
 
     spark: SparkSession

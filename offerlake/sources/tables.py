@@ -23,6 +23,7 @@ TABLE_SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table ``name``."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -38,4 +39,5 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame."""
     return small_table(spark, [], schema)

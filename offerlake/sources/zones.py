@@ -13,9 +13,13 @@ from offerlake.session import COMPILABLE_STAGES, run_concurrently, session_setti
 from offerlake.sources.files import batched_listing, glob
 from offerlake.sources.tables import no_rows
 
-# Opening a file per day is the main cost of a small partitioned write, so it stays spread over all
-# cores. Large writes are unaffected: their partitions follow the advisory size.
-_WRITE_SETTINGS = {**COMPILABLE_STAGES, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_WRITE_SETTINGS = {
+    **COMPILABLE_STAGES,
+    # It takes adaptive execution to split a large day among tasks.
+    "spark.sql.adaptive.enabled": "true",
+    # Opening a file per day is the main cost of a small write, so that stays spread over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 class MissingDayError(LookupError):

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from offerlake.session import COMPILABLE_STAGES, session_settings
 from offerlake.sources.scratch import scratch_folder
 
+# A replay gives a batch one more file, and so one more task, for every so many rows.
+_ROWS_PER_FILE = 5_000
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -59,12 +62,15 @@ class Arrivals:
 def replay(spark: SparkSession, path: str, schema: StructType, n_batches: int = 3) -> Arrivals:
     """A stored table as arrivals in about ``n_batches`` batches, to rebuild a streaming job's output.
 
-    A table with enough files is streamed where it lies. One with fewer is first cut into more.
+    A table with enough files is streamed where it lies. One with fewer has the columns of ``schema`` cut
+    into more first, up to a file per core and batch.
     """
     table = spark.read.schema(schema).parquet(path)
     n_files = len(table.inputFiles())
     if n_files < n_batches:
+        rows_per_batch = math.ceil(table.count() / n_batches)
+        files_per_batch = min(rows_per_batch // _ROWS_PER_FILE + 1, spark.sparkContext.defaultParallelism)
         path = scratch_folder(spark, "arrivals")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(path)
+        table.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(path)
         n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
     return Arrivals(spark, path, math.ceil(n_files / n_batches))

@@ -2,11 +2,12 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from offerlake import schemas
 from offerlake.operators.curation import BOARD_WORDING, Wording, curate
 from offerlake.sources.history import HistoryTable
-from offerlake.sources.journal import Journal
+from offerlake.sources.zones import enriched_zone
 from offerlake.streaming.arrivals import Arrivals
 
 _SCORE_COLUMNS = ("url", "scrap_date", "offer_id", "salary_equiv_monthly", "predicted_salary")
@@ -15,17 +16,18 @@ _SCORE_COLUMNS = ("url", "scrap_date", "offer_id", "salary_equiv_monthly", "pred
 def curate_on_arrival(enriched: Arrivals, history: HistoryTable, state: str, wording: Wording = BOARD_WORDING) -> None:
     """Curate arriving files and load their days into the history. ``state`` holds the job's progress.
 
-    A day can be spread over many batches, and loading a batch alone would wipe out the day's earlier
-    rows. So each batch is filed in a journal, and the days that it touches are loaded whole from there.
+    A day can be spread over many batches, and loading a batch alone would wipe out the day's earlier rows.
+    So the days that a batch touches are loaded whole, from all their files. A replayed batch then adds
+    nothing, and a day that the enricher has written anew replaces its earlier version.
     """
     history.prepare()
-    journal = Journal(enriched.spark, f"{state}/journal", schemas.CURATED)
+    landed = enriched_zone(enriched.spark, enriched.path)
 
-    def load(rows: DataFrame, batch_no: int) -> None:
-        if days := journal.file(rows, batch_no):
-            history.replace_days(journal.read(days))
+    def load(batch: DataFrame, _: int) -> None:
+        if days := batch.agg(F.collect_set("scrap_date")).first()[0]:
+            history.replace_days(curate(landed.read_clustered(days), wording=wording), is_clustered=True)
 
-    enriched.for_each_batch(curate(enriched.stream(schemas.ENRICHED), wording=wording), load, f"{state}/progress")
+    enriched.for_each_batch(enriched.stream(schemas.ENRICHED).select("scrap_date"), load, f"{state}/progress")
 
 
 def score_on_arrival(enriched: Arrivals, model_path: str, output: str, wording: Wording = BOARD_WORDING) -> DataFrame:

@@ -11,6 +11,8 @@ from offerlake.sources.keyed import KeyedTable, Versions
 from offerlake.streaming.arrivals import Arrivals
 
 _CELL = ("location_region", "work_mode")
+COUNTED_COLUMNS = schemas.subset(schemas.CURATED, "offer_id", "scrap_date", "url", *_CELL, "salary_equiv_monthly")
+
 _SHARE = schemas.schema(location_region=schemas.TEXT, work_mode=schemas.TEXT, salary=schemas.DOUBLE)
 # An offer's row says what it contributes now and what that replaced, so a merge is also a change log.
 _OFFERS = schemas.schema(offer_id=schemas.TEXT, scrap_date=schemas.DATE, url=schemas.TEXT, now=_SHARE, before=_SHARE)
@@ -62,6 +64,6 @@ def keep_dashboard_counts(curated: Arrivals, output: str) -> DataFrame:
         totals.write(_applied(totals.read([counted]), changes), version)
 
     share = F.struct(*_CELL, F.col("salary_equiv_monthly").alias("salary")).alias("now")
-    rows = with_known_region(curated.stream(schemas.CURATED)).select("offer_id", "scrap_date", "url", share)
+    rows = with_known_region(curated.stream(COUNTED_COLUMNS)).select("offer_id", "scrap_date", "url", share)
     curated.for_each_batch(rows, update, f"{output}/progress")
     return totals.read([totals.latest()]).groupBy(*_CELL).agg(*pay_summary())

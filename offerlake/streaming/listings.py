@@ -28,7 +28,7 @@ _LARGE_STATE = {
 
 def queue_new_offers(raw: Arrivals, history: DataFrame, output: str, lookback: int = LOOKBACK_DAYS) -> DataFrame:
     """Keep a queue with the earliest card on which each offer was new to the history, and return it."""
-    cards = raw.stream(schemas.RAW).drop("title_raw", "company_raw")
+    cards = raw.stream(schemas.RAW_LINKS)
     entries = keyed_listings(cards).select(*CANDIDATE_COLUMNS).schema
     queue = KeyedTable(raw.spark, f"{output}/queue", entries, ["offer_id"], ["scrap_date", *CRAWL_ORDER])
 

@@ -55,9 +55,9 @@ def pair_with_listings(raw: Arrivals, pages: Arrivals, output: str) -> DataFrame
     pair back when an earlier card arrives. So both sides are filed in journals, and a batch pairs the
     days that it touches anew, into ``<output>/pairs``.
     """
-    listings = raw.stream(schemas.RAW).select("url", "scrap_date", *CRAWL_ORDER, "date_added_raw")
+    listings = raw.stream(schemas.RAW_LINKS)
     fetches = pages.stream(schemas.DETAIL_PAGES).withColumn("scrap_date", F.to_date("fetched_at"))
-    cards = Journal(raw.spark, f"{output}/cards", listings.schema)
+    cards = Journal(raw.spark, f"{output}/cards", schemas.RAW_LINKS)
     titles = Journal(raw.spark, f"{output}/titles", _TITLES)
     pairs = Zone(raw.spark, f"{output}/pairs", _PAIRS)
 

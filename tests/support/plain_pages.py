@@ -95,7 +95,8 @@ def cards(html: str) -> list[dict]:
     found = []
     for position, card in enumerate(parse(html).all("div", "default-offer", "recommended-offer")):
         link = _first(card.all("a", "link-offer-title", "link-offer"))
-        names = [e for e in card.descendants if e.is_a("a", "link-company-profile") or e.is_a(None, "text-company-name")]
+        marked = card.all("a", "link-company-profile") + card.all(None, "text-company-name")
+        names = [element for element in card.descendants if element in marked]
         row = {
             "card_pos": position,
             "title_raw": raw_text([link]) or link.attributes.get("title"),

@@ -127,7 +127,8 @@ def test_upserts_give_the_same_table_in_any_order(spark, tmp_path, order):
     ]
     for at in order:
         table = upsert_current_offers(stored, waiting[at], str(tmp_path))
-    assert values(table.read(), "offer_id", "job_title") == [("1", "stored"), ("2", None), ("3", "stored"), ("4", "newer")]
+    titles = values(table.read(), "offer_id", "job_title")
+    assert titles == [("1", "stored"), ("2", None), ("3", "stored"), ("4", "newer")]
 
 
 def test_clean_and_quarantined_rows_make_up_the_input(spark, odd_dir, tmp_path):
