@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from offerlake.functions import vocabulary
-from offerlake.functions.text import classify, lookup_group, lookup_values, replace_all, single_spaced
+from offerlake.functions.text import classify, constant, lookup_group, lookup_values, replace_all, single_spaced
 from offerlake.functions.vocabulary import Rules
 
 
@@ -43,5 +43,5 @@ def specialization_tokens(labels: Column | str) -> Column:
 
 def specialization_general(labels: Column | str, job_types: Rules = vocabulary.SPECIALIZATIONS) -> Column:
     """The job type of the first term that is a known key, or null."""
-    keys = F.lit([key for members in job_types.values() for key in members])
+    keys = constant([key for members in job_types.values() for key in members], "array<string>")
     return lookup_group(F.get(F.array_intersect(specialization_tokens(labels), keys), 0), job_types)

@@ -1,5 +1,6 @@
 """Building blocks shared by the normalizers."""
 
+import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -38,10 +39,15 @@ def single_spaced(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r" \s+|[\t-\r]\s*", " "))
 
 
-def lookup_values(key: Column, values: Mapping[str, str | int]) -> Column:
-    """The value of ``key`` in a small dictionary, or null. Catalyst folds the map into one constant."""
-    entries = [F.lit(part) for entry in values.items() for part in entry]
-    return F.try_element_at(F.create_map(*entries), key) if entries else F.lit(None).cast("string")
+def constant(value: Mapping | Sequence, data_type: str) -> Column:
+    """A dictionary or list as one constant. Built entry by entry, it would take a call to the JVM for each."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def lookup_values(key: Column, values: Mapping[str, str] | Mapping[str, int]) -> Column:
+    """The value of ``key`` in a small dictionary, or null."""
+    kind = "int" if any(isinstance(value, int) for value in values.values()) else "string"
+    return F.try_element_at(constant(dict(values), f"map<string,{kind}>"), key)
 
 
 def lookup_group(key: Column, groups: Rules | Mapping[int, Sequence[str]]) -> Column:

@@ -4,21 +4,21 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from offerlake import schemas
 
 
 def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` under ``schema``: columns matched by name and cast, extra ones dropped, missing ones null."""
-    # ``DataFrame.to`` would rebuild every list entry by entry, whereas a cast to the same type is free.
-    present = {name.lower() for name in rows.columns}
-
-    def conformed(field: StructField) -> Column:
-        source = F.col(f"`{field.name}`") if field.name.lower() in present else F.lit(None)
-        return source.cast(field.dataType).alias(field.name)
-
-    return rows.select(*map(conformed, schema))
+    # ``DataFrame.to`` would rebuild every list entry by entry, even one that already has the right type.
+    present = {field.name.lower(): field.dataType for field in rows.schema}
+    changes = {
+        field.name: (rows[field.name] if field.name.lower() in present else F.lit(None)).cast(field.dataType)
+        for field in schema
+        if present.get(field.name.lower()) != field.dataType
+    }
+    return rows.withColumns(changes).selectExpr(*(f"`{name}`" for name in schema.names))
 
 
 def union_batches(*batches: DataFrame, schema: StructType = schemas.CURATED_BATCHES) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from offerlake.operators.board import DETAIL_FIELDS
 from offerlake.operators.extraction import Field, extract_fields
+from offerlake.operators.skew import MAX_BROADCAST_BYTES, size_limit
 
-# Up to this many 8-byte fetch ids are broadcast, which spares shuffling the pages that they select from.
-MAX_BROADCAST_FETCHES = 2_000_000
+_BYTES_PER_ID = 8
 
 
 def drop_failed_pages(pages: DataFrame) -> DataFrame:
@@ -25,12 +25,14 @@ def newest_fetches(pages: DataFrame) -> DataFrame:
 def chosen_pages(pages: DataFrame, chosen: DataFrame) -> DataFrame:
     """The pages whose ``fetch_id`` occurs in the stored table ``chosen``.
 
-    Fetch ids grow with time, so their range lets the scan of a daily run skip the files of other days.
+    Fetch ids grow with time, so their range lets the scan of a daily run skip the files of other days. Ids
+    counted to be few enough are broadcast, which spares shuffling the pages that they select from.
     """
     ids = chosen.select("fetch_id").dropna()
     n_ids, lowest, highest = ids.agg(F.count("*"), F.min("fetch_id"), F.max("fetch_id")).first()
     in_range = pages.where(F.col("fetch_id").between(lowest, highest))
-    return in_range.join(F.broadcast(ids) if n_ids <= MAX_BROADCAST_FETCHES else ids, "fetch_id", "left_semi")
+    are_few = n_ids * _BYTES_PER_ID <= size_limit(pages.sparkSession, MAX_BROADCAST_BYTES)
+    return in_range.join(F.broadcast(ids) if are_few else ids, "fetch_id", "left_semi")
 
 
 def extract_details(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from offerlake.functions.text import empty_to_null, without_nulls
+from offerlake.functions.text import constant, empty_to_null, without_nulls
 from offerlake.functions.vocabulary import UNKNOWN
 from offerlake.operators.skew import lookup_join
 
@@ -44,8 +44,8 @@ def _compiled(offers: DataFrame, rules: list[Row]) -> DataFrame:
     return matched.select(*_ROW_KEY, F.posexplode("winners").alias("field", "winner")).withColumns(
         {
             "field_name": F.get(F.lit(fields), "field"),
-            "class_name": F.get(F.lit([rule.class_name for rule in rules]), "winner"),
-            "rule_id": F.get(F.lit([rule.rule_id for rule in rules]), "winner").cast("long"),
+            "class_name": F.get(constant([rule.class_name for rule in rules], "array<string>"), "winner"),
+            "rule_id": F.get(constant([rule.rule_id for rule in rules], "array<bigint>"), "winner"),
         }
     )
 

@@ -2,20 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.sources.files import input_bytes
 from offerlake.sources.scratch import materialize
 
-# Only what is computed from files of at most this size is broadcast.
-MAX_BROADCAST_BYTES = 10 << 20
-# Only inputs of at most this size per core are shuffled for the sake of parallelism.
-MAX_SPREAD_BYTES = 32 << 20
+# Session settings, in bytes. Only what is computed from files of at most the first size is broadcast, and
+# only inputs of at most the second size per core are shuffled for the sake of parallelism.
+MAX_BROADCAST_BYTES = "spark.offerlake.maxBroadcastBytes"
+MAX_SPREAD_BYTES = "spark.offerlake.maxSpreadBytesPerCore"
 
+_DEFAULT_LIMITS = {MAX_BROADCAST_BYTES: 10 << 20, MAX_SPREAD_BYTES: 32 << 20}
 _MIN_SALTS = 64
 
 
+def size_limit(spark: SparkSession, setting: str) -> int:
+    """The session's value of one of this module's settings, or its default."""
+    return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+
+
 def salt(columns: Sequence[Column | str], n_salts: int) -> Column:
     """A number below ``n_salts`` from a hash of ``columns``, so that a repeated task gives the same one."""
     return F.pmod(F.xxhash64(*columns), F.lit(n_salts))
@@ -23,7 +29,7 @@ def salt(columns: Sequence[Column | str], n_salts: int) -> Column:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the files that ``table`` is selected or aggregated from are small enough to broadcast."""
-    return input_bytes(table) <= MAX_BROADCAST_BYTES
+    return input_bytes(table) <= size_limit(table.sparkSession, MAX_BROADCAST_BYTES)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -61,6 +67,6 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
     Pages compress so well that a few megabytes hold a minute of parsing. Larger inputs are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or input_bytes(rows) > cores * MAX_SPREAD_BYTES:
+    if rows.isStreaming or input_bytes(rows) > cores * size_limit(rows.sparkSession, MAX_SPREAD_BYTES):
         return rows
     return rows.repartition(cores)

@@ -4,7 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from offerlake.session import build_session
+from offerlake.operators import skew
+from offerlake.session import build_session, session_settings
 from offerlake.sources.history import HistoryTable
 from tests.support import odd_tables
 
@@ -53,3 +54,12 @@ def data_dir(request):
 def history(spark, tmp_path):
     """A history table that does not exist yet, nor does its namespace."""
     return HistoryTable(spark, f"test_{uuid.uuid4().hex}.offers", str(tmp_path / "history"))
+
+
+@pytest.fixture
+def nothing_is_small(spark):
+    """Make every table count as too large to broadcast, to spread or to merge into fewer partitions."""
+    limits = (skew.MAX_BROADCAST_BYTES, skew.MAX_SPREAD_BYTES, "spark.sql.autoBroadcastJoinThreshold")
+    settings = dict.fromkeys(limits, "-1") | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        yield

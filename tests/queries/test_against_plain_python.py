@@ -9,7 +9,7 @@ import pytest
 from offerlake import schemas
 from offerlake.queries import extraction, intake, jobs, market, streams
 from tests.support import plain_flow, plain_pages
-from tests.support.compare import assert_same_rows, records, run_sql, table
+from tests.support.compare import assert_same_rows, records, run_sql, runs, table, values
 from tests.support.plain_flow import grouped, pick
 from tests.support.rows import write_parquet
 
@@ -31,16 +31,23 @@ def daily_runs(data_dir, tmp_path):
     return run_sql(tmp_path, jobs.CURATED_OFFERS_SQL).to_pylist()
 
 
-def test_extract_listings(spark, data_dir):
+@runs(extraction.extract_listings)
+def test_extract_listings(result, data_dir):
     fetches = table(data_dir, "listing_pages")
     expected = [pick(fetch, "fetch_id") | card for fetch in fetches for card in plain_pages.cards(fetch["html"])]
-    assert_same_rows(extraction.extract_listings(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_page_status_and_collected_listings(spark, data_dir):
-    statuses, listings = plain_flow.crawl(table(data_dir, "listing_pages"))
-    assert_same_rows(extraction.crawl_page_status(spark, data_dir), statuses)
-    assert_same_rows(jobs.collect_listings(spark, data_dir), listings)
+@runs(extraction.crawl_page_status)
+def test_page_status(result, data_dir):
+    statuses, _ = plain_flow.crawl(table(data_dir, "listing_pages"))
+    assert_same_rows(result, statuses)
+
+
+@runs(jobs.collect_listings)
+def test_collected_listings(result, data_dir):
+    _, listings = plain_flow.crawl(table(data_dir, "listing_pages"))
+    assert_same_rows(result, listings)
 
 
 @pytest.mark.parametrize(
@@ -53,18 +60,19 @@ def test_page_status_and_collected_listings(spark, data_dir):
         (extraction.extract_offer_tags, ["specialization", "technologies_required", "technologies_optional"]),
     ],
 )
-def test_offer_page_fields(spark, data_dir, query, columns):
-    found = query(spark, data_dir)
-    assert found.columns == ["fetch_id", *columns]
-    assert_same_rows(found, [pick(page, *found.columns) for page in parsed_pages(data_dir)])
+def test_offer_page_fields(result, data_dir, columns):
+    assert result.column_names == ["fetch_id", *columns]
+    assert_same_rows(result, [pick(page, *result.column_names) for page in parsed_pages(data_dir)])
 
 
-def test_extract_with_selectors(spark, data_dir):
+@runs(extraction.extract_with_selectors)
+def test_extract_with_selectors(result, data_dir):
     expected = [pick(page, "page_id") | plain_pages.article(page["html"]) for page in table(data_dir, "pages")]
-    assert_same_rows(extraction.extract_with_selectors(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_extraction_coverage(spark, data_dir):
+@runs(extraction.extraction_coverage)
+def test_extraction_coverage(result, data_dir):
     expected = []
     for day, n_fetches in Counter(fetch["fetched_at"].date() for fetch in table(data_dir, "detail_pages")).items():
         pages = [page for page in parsed_pages(data_dir) if page["fetched_at"].date() == day]
@@ -73,14 +81,16 @@ def test_extraction_coverage(spark, data_dir):
             n_filled = sum(page[name] is not None for page in pages)
             rate = n_filled / len(pages) if pages else None
             expected.append(counts | {"field_name": name, "n_filled": n_filled, "fill_rate": rate})
-    assert_same_rows(extraction.extraction_coverage(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_enrich_offers(spark, data_dir):
-    assert_same_rows(jobs.enrich_offers(spark, data_dir), enriched_offers(data_dir))
+@runs(jobs.enrich_offers)
+def test_enrich_offers(result, data_dir):
+    assert_same_rows(result, enriched_offers(data_dir))
 
 
-def test_run_counts(spark, data_dir):
+@runs(intake.run_counts)
+def test_run_counts(result, data_dir):
     history, enriched = table(data_dir, "offer_history"), grouped(enriched_offers(data_dir), "scrap_date")
     expected = [
         {
@@ -95,35 +105,40 @@ def test_run_counts(spark, data_dir):
         }
         for day, cards in grouped(table(data_dir, "raw_listings"), "scrap_date").items()
     ]
-    assert_same_rows(intake.run_counts(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_run_day(spark, data_dir, tmp_path):
+@runs(jobs.run_day)
+def test_run_day(result, data_dir, tmp_path):
     run_date = min(page["scrap_date"] for page in table(data_dir, "listing_pages"))
     expected = [row for row in daily_runs(data_dir, tmp_path) if row["scrap_date"] == run_date]
     assert expected
-    assert_same_rows(jobs.run_day(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_backfill_days(spark, data_dir, tmp_path):
-    assert_same_rows(jobs.backfill_days(spark, data_dir), daily_runs(data_dir, tmp_path))
+@runs(jobs.backfill_days)
+def test_backfill_days(result, data_dir, tmp_path):
+    assert_same_rows(result, daily_runs(data_dir, tmp_path))
 
 
-def test_stream_extract_details(spark, data_dir):
+@runs(streams.stream_extract_details)
+def test_stream_extract_details(result, data_dir):
     expected = plain_flow.newest_details(table(data_dir, "detail_pages"))
-    assert_same_rows(streams.stream_extract_details(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_stream_attach_pages(spark, data_dir):
+@runs(streams.stream_attach_pages)
+def test_stream_attach_pages(result, data_dir):
     expected = plain_flow.same_day_pairs(table(data_dir, "raw_listings"), table(data_dir, "detail_pages"))
     assert expected
-    assert_same_rows(streams.stream_attach_pages(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_estimated_offers_are_within_five_percent(spark, data_dir):
+@runs(intake.approx_listed_offers)
+def test_estimated_offers_are_within_five_percent(result, data_dir):
     days = grouped(table(data_dir, "raw_listings"), "scrap_date")
     ids = {day: list(filter(None, (plain_flow.offer_id(card["url"]) for card in days[day]))) for day in days}
-    found = records(intake.approx_listed_offers(spark, data_dir))
+    found = records(result)
     windows = [(row["scrap_date"], row["window_days"]) for row in found]
     assert sorted(windows) == [(day, length) for day in sorted(days) for length in (1, 7, 45)]
     for row, (last_day, length) in zip(found, windows):
@@ -132,13 +147,14 @@ def test_estimated_offers_are_within_five_percent(spark, data_dir):
         assert row["approx_offers"] == pytest.approx(len(set(inside)), rel=0.05, abs=2 if inside else 0)
 
 
-def test_estimated_quantiles_are_salaries_within_one_percent_of_their_rank(spark, data_dir):
+@runs(market.approx_salary_quantiles)
+def test_estimated_quantiles_are_salaries_within_one_percent_of_their_rank(result, data_dir):
     salaries = defaultdict(list)
     for offer in plain_flow.current_offers(table(data_dir, "offer_history")):
         if offer["salary_equiv_monthly"] is not None:
             for tag in plain_flow.tags(offer):
                 salaries[tag].append(offer["salary_equiv_monthly"])
-    found = records(market.approx_salary_quantiles(spark, data_dir))
+    found = records(result)
     assert sorted(row["technology"] for row in found) == sorted(salaries)
     for row in found:
         paid = sorted(salaries[row["technology"]])
@@ -150,12 +166,13 @@ def test_estimated_quantiles_are_salaries_within_one_percent_of_their_rank(spark
             assert any(abs(rank - len(paid) * percent / 100) <= len(paid) / 100 + 1 for rank in ranks)
 
 
-def test_common_requirements_hold_all_frequent_lines_and_no_rare_ones(spark, data_dir):
+@runs(market.approx_common_requirements)
+def test_common_requirements_hold_all_frequent_lines_and_no_rare_ones(result, data_dir):
     counts = Counter()
     for offer in plain_flow.current_offers(table(data_dir, "offer_history")):
         counts.update({line.lower().strip(" ") for line in plain_flow.tags(offer, "requirements_mandatory")} - {""})
     tolerance = counts.total() / 1000
-    found = dict(market.approx_common_requirements(spark, data_dir).collect())
+    found = dict(values(result, "requirement", "approx_offers"))
     assert {line for line, n in counts.items() if n >= 2 * tolerance} <= set(found)
     for line, estimate in found.items():
         assert counts[line] >= tolerance >= abs(estimate - counts[line])

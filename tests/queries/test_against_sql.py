@@ -1,11 +1,7 @@
 """Every query that SQL can state gives the rows and types of that SQL."""
 
-import pytest
-
-from offerlake.operators import skew
 from offerlake.queries import intake, jobs, market, normalization, streams, technologies, upkeep, warehouse
-from offerlake.session import session_settings
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_same_rows, run_sql, runs
 
 SPECIFICATIONS = {
     jobs.curate_offers: jobs.CURATED_OFFERS_SQL,
@@ -92,28 +88,22 @@ SIZE_DEPENDENT = [
 ]
 
 
-def name_of(query):
-    return query.__name__
-
-
 def column_types(result):
     return [(field.name, getattr(field.type, "value_type", None), field.type.id) for field in result.schema]
 
 
-def assert_meets_specification(spark, query, data_dir):
-    found, expected = query(spark, data_dir).toArrow(), run_sql(data_dir, SPECIFICATIONS[query])
-    assert column_types(found) == column_types(expected)
-    assert_same_rows(found.to_pylist(), expected.to_pylist())
-    assert found.num_rows > 0
+def assert_meets_specification(result, query, data_dir):
+    expected = run_sql(data_dir, SPECIFICATIONS[query])
+    assert column_types(result) == column_types(expected)
+    assert_same_rows(result, expected)
+    assert result.num_rows > 0
 
 
-@pytest.mark.parametrize("query", SPECIFICATIONS, ids=name_of)
-def test_query_equals_its_sql(spark, data_dir, query):
-    assert_meets_specification(spark, query, data_dir)
+@runs(*SPECIFICATIONS)
+def test_query_equals_its_sql(result, query, data_dir):
+    assert_meets_specification(result, query, data_dir)
 
 
-@pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=name_of)
-def test_result_is_the_same_when_nothing_can_be_broadcast(spark, odd_dir, query, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_meets_specification(spark, query, odd_dir)
+@runs(*SIZE_DEPENDENT)
+def test_result_is_the_same_when_nothing_can_be_broadcast(spark, odd_dir, query, nothing_is_small):
+    assert_meets_specification(query(spark, odd_dir).toArrow(), query, odd_dir)

@@ -5,10 +5,12 @@ import pytest
 from offerlake.cli.analysis import REPORTS
 from offerlake.queries import jobs, streams
 from offerlake.queries.listing import queries_of
+from tests.support.compare import runs
 
 QUERIES = REPORTS | queries_of(jobs, streams)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_rows_in_gives_no_rows_out(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@runs(*QUERIES.values())
+@pytest.mark.parametrize("data_dir", ["empty_dir"], indirect=True)
+def test_no_rows_in_gives_no_rows_out(result):
+    assert result.num_rows == 0

@@ -10,7 +10,7 @@ import pytest
 from offerlake import schemas
 from offerlake.analytics.titles import canonical_job_titles
 from offerlake.queries import market, models, streams
-from tests.support.compare import assert_same_rows, records, table, values
+from tests.support.compare import assert_same_rows, records, runs, table, values
 from tests.support.plain_flow import current_offers, grouped, pick, tags
 from tests.support.rows import frame, offer, write_parquet
 
@@ -52,7 +52,8 @@ def test_the_sample_is_large_enough_to_judge_accuracy(sample_dir):
     assert len(split(paid(offers_of(sample_dir)))[0]) >= 1200
 
 
-def test_offer_features(spark, data_dir):
+@runs(models.offer_features)
+def test_offer_features(result, data_dir):
     def traits(row):
         terms = ("contract_type", "work_schedule", "position_level", "work_mode", "location_city")
         lists = ("technologies_required", "technologies_optional")
@@ -71,17 +72,18 @@ def test_offer_features(spark, data_dir):
         }
         for row in offers
     ]
-    assert_same_rows(models.offer_features(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_salary_model(spark, data_dir):
+@runs(models.salary_model)
+def test_salary_model(result, data_dir):
     training, held_out = split(paid(offers_of(data_dir)))
-    found = models.salary_model(spark, data_dir)
-    assert values(found, "offer_id", "actual_salary") == sorted((row["offer_id"], row[SALARY]) for row in held_out)
-    assert_beats_the_mean(records(found), [row[SALARY] for row in training], "actual_salary", "predicted_salary")
+    assert values(result, "offer_id", "actual_salary") == sorted((row["offer_id"], row[SALARY]) for row in held_out)
+    assert_beats_the_mean(records(result), [row[SALARY] for row in training], "actual_salary", "predicted_salary")
 
 
-def test_salary_range_model(spark, data_dir):
+@runs(models.salary_range_model)
+def test_salary_range_model(result, data_dir):
     def bounds(row):
         times, months = {"hour": (160, 1), "year": (1, 12)}.get(row["salary_period"], (1, 1))
         low, high = ((row[name] or 0) * times / months for name in ("salary_min", "salary_max"))
@@ -89,17 +91,18 @@ def test_salary_range_model(spark, data_dir):
 
     ranges = map(bounds, offers_of(data_dir))
     training, held_out = split([row for row in ranges if 2_000 <= row["monthly_min"] <= row["monthly_max"] <= 200_000])
-    found = records(models.salary_range_model(spark, data_dir))
+    found = records(result)
     assert_same_rows([pick(row, "offer_id", "monthly_min", "monthly_max") for row in found], held_out)
     assert all(row["predicted_min"] <= row["predicted_max"] for row in found)
     for end in ("min", "max"):
         assert_beats_the_mean(found, [row[f"monthly_{end}"] for row in training], f"monthly_{end}", f"predicted_{end}")
 
 
-def test_job_type_model(spark, data_dir):
+@runs(models.job_type_model)
+def test_job_type_model(result, data_dir):
     training, held_out = split([row for row in offers_of(data_dir) if row[JOB_TYPE] is not None])
     labels = Counter(row[JOB_TYPE] for row in training)
-    found = values(models.job_type_model(spark, data_dir), "offer_id", "actual_type", "predicted_type")
+    found = values(result, "offer_id", "actual_type", "predicted_type")
     assert [row[:2] for row in found] == sorted((row["offer_id"], row[JOB_TYPE]) for row in held_out)
     assert all(predicted in labels for _, _, predicted in found)
     if len(training) >= 1000:
@@ -107,10 +110,11 @@ def test_job_type_model(spark, data_dir):
         assert fmean(actual == predicted for _, actual, predicted in found) >= baseline + 0.3
 
 
-def test_only_missing_labels_are_filled(spark, data_dir):
+@runs(models.fill_missing_labels)
+def test_only_missing_labels_are_filled(result, data_dir):
     offers = {row["offer_id"]: row for row in offers_of(data_dir)}
     labels = {row[JOB_TYPE] for row in offers.values()} - {None}
-    found = records(models.fill_missing_labels(spark, data_dir))
+    found = records(result)
     assert sorted(row["offer_id"] for row in found) == sorted(offers)
     for row in found:
         stated = offers[row["offer_id"]]
@@ -121,12 +125,13 @@ def test_only_missing_labels_are_filled(spark, data_dir):
         assert row["type_estimated"] or row["job_type"] == stated[JOB_TYPE]
 
 
-def test_backtest_trains_on_earlier_quarters_only(spark, data_dir):
+@runs(models.salary_model_backtest)
+def test_backtest_trains_on_earlier_quarters_only(result, data_dir):
     def quarter(day):
         return day.replace(month=day.month - (day.month - 1) % 3, day=1)
 
     salaries = [(quarter(row["scrap_date"]), row[SALARY]) for row in paid(offers_of(data_dir))]
-    found = records(models.salary_model_backtest(spark, data_dir))
+    found = records(result)
     assert sorted(row["quarter_start"] for row in found) == sorted(dict(salaries))[1:]
     for row in found:
         past = [salary for start, salary in salaries if start < row["quarter_start"]]
@@ -136,12 +141,13 @@ def test_backtest_trains_on_earlier_quarters_only(spark, data_dir):
         assert row["model_rmse"] <= (0.75 * row["baseline_rmse"] if len(past) >= 1000 else 200_000)
 
 
-def test_segments_depend_on_tags_alone_and_make_offers_more_alike(spark, data_dir):
+@runs(models.offer_segments)
+def test_segments_depend_on_tags_alone_and_make_offers_more_alike(result, data_dir):
     def spread(rows):
         return sum(n - n * n / len(rows) for n in Counter(tag for row in rows for tag in row["tags"]).values())
 
     tag_sets = {row["offer_id"]: frozenset(tags(row)) for row in offers_of(data_dir) if tags(row)}
-    found = [row | {"tags": tag_sets[row["offer_id"]]} for row in records(models.offer_segments(spark, data_dir))]
+    found = [row | {"tags": tag_sets[row["offer_id"]]} for row in records(result)]
     segments = grouped(found, "segment_no")
     assert sorted(row["offer_id"] for row in found) == sorted(tag_sets)
     assert set(segments) <= set(range(15))

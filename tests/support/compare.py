@@ -1,21 +1,30 @@
 """Comparing results as multisets of rows, and reading a data folder without Spark."""
 
 import math
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 
+def runs(*queries):
+    """Mark a test to be run for each of ``queries``, which it or its ``result`` gets as ``query``."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
 def records(rows) -> list[dict]:
-    return rows.toArrow().to_pylist() if isinstance(rows, DataFrame) else list(rows)
+    """A DataFrame, an Arrow table or any dictionaries as a list of dictionaries."""
+    rows = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return rows.to_pylist() if isinstance(rows, pa.Table) else list(rows)
 
 
-def values(rows: DataFrame, *columns: str) -> list:
+def values(rows: DataFrame | pa.Table, *columns: str) -> list:
     """The sorted values of one column, or sorted tuples of several."""
-    found = [tuple(row.values()) for row in records(rows.select(*columns))]
-    return sorted(found if len(columns) > 1 else (value for (value,) in found), key=_sort_key)
+    return sorted(map(itemgetter(*columns), records(rows.select(list(columns)))), key=_sort_key)
 
 
 def table(data_dir: str, name: str) -> list[dict]:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from offerlake import schemas
-from offerlake.operators import intake, skew
+from offerlake.operators import intake
 from offerlake.operators.curation import curate
 from offerlake.queries import extraction, market, normalization, technologies, warehouse
 from offerlake.queries import intake as intake_queries
@@ -43,8 +43,7 @@ def test_the_lookback_prunes_partitions_and_columns(spark, plan, history):
     assert scanned_columns(known) == {"offer_id"}
 
 
-def test_large_page_tables_are_parsed_once_where_they_lie(spark, plan, odd_dir, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_SPREAD_BYTES", 0)
+def test_large_page_tables_are_parsed_once_where_they_lie(spark, plan, odd_dir, nothing_is_small):
     fields = plan(extraction.extract_details(spark, odd_dir))
     assert fields.count("MapInArrow") == 1
     assert "Exchange" not in fields
@@ -58,10 +57,8 @@ def test_copies_of_an_offer_are_dropped_before_the_shuffle(spark, plan, odd_dir)
     assert scanned_columns(report) == {"offer_id", "url", "scrap_date", "location_region"}
 
 
-def test_a_large_history_is_not_broadcast(spark, plan, odd_dir, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
-        assert "Broadcast" not in plan(intake_queries.new_offers(spark, odd_dir))
+def test_a_large_history_is_not_broadcast(spark, plan, odd_dir, nothing_is_small):
+    assert "Broadcast" not in plan(intake_queries.new_offers(spark, odd_dir))
 
 
 @pytest.mark.parametrize(
