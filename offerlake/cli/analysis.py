@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.cli.options import add_history, add_job, history_table
+from offerlake.cli import options
 from offerlake.plans import training
 from offerlake.plans.dashboard import refresh_dashboard
 from offerlake.plans.validate import validate_offers
@@ -16,7 +16,7 @@ REPORTS = queries_of(extraction, normalization, upkeep, intake, warehouse, marke
 
 
 def _history(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.table(history_table(spark, args).name)
+    return spark.table(options.history_table(spark, args).name)
 
 
 def validate(spark: SparkSession, args: Namespace) -> dict:
@@ -48,9 +48,9 @@ def report(spark: SparkSession, args: Namespace) -> dict:
 
 def add_jobs(jobs) -> None:
     """Add this module's subcommands."""
-    add_history(add_job(jobs, "validate", validate, "output"))
-    add_history(add_job(jobs, "dashboard", dashboard, "output"))
-    add_history(add_job(jobs, "train", train, "models"))
-    add_history(add_job(jobs, "score", score, "models", "output"))
-    parser = add_job(jobs, "report", report, "data", "output")
+    options.add_history(options.add_job(jobs, "validate", validate, "output"))
+    options.add_history(options.add_job(jobs, "dashboard", dashboard, "output"))
+    options.add_history(options.add_job(jobs, "train", train, "models"))
+    options.add_history(options.add_job(jobs, "score", score, "models", "output"))
+    parser = options.add_job(jobs, "report", report, "data", "output")
     parser.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="one of %(choices)s")

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from offerlake import schemas
-from offerlake.cli.options import add_days, add_history, add_job, add_lookback, chosen_days, history_table, positive
+from offerlake.cli import options
 from offerlake.operators.board import BASE_URL
 from offerlake.plans import daily
 from offerlake.plans.collect import collect_days
@@ -23,38 +23,39 @@ def collect(spark: SparkSession, args: Namespace) -> dict:
     """Turn fetched result pages into daily raw listings."""
     pages, raw = zones.listing_page_zone(spark, args.listing_pages), zones.raw_zone(spark, args.raw)
     page_report = zones.page_status_zone(spark, args.page_report) if args.page_report else None
-    return {"listings": collect_days(pages, raw, chosen_days(args, pages), page_report, args.base_url)}
+    return {"listings": collect_days(pages, raw, options.chosen_days(args, pages), page_report, args.base_url)}
 
 
 def enrich(spark: SparkSession, args: Namespace) -> EnrichReport:
     """Extract the details of the listed offers that the history does not hold yet."""
     raw, enriched = zones.raw_zone(spark, args.raw), zones.enriched_zone(spark, args.enriched)
     pages = spark.read.schema(schemas.DETAIL_PAGES).parquet(args.detail_pages)
-    history = history_table(spark, args).read()
-    return enrich_days(raw, history, pages, enriched, chosen_days(args, raw), args.lookback, args.budget)
+    history = options.history_table(spark, args).read()
+    return enrich_days(raw, history, pages, enriched, options.chosen_days(args, raw), args.lookback, args.budget)
 
 
 def curate(spark: SparkSession, args: Namespace) -> dict:
     """Normalize the text of enriched offers into typed columns."""
     enriched, curated = zones.enriched_zone(spark, args.enriched), zones.curated_zone(spark, args.curated)
-    return {"n_curated": curate_days(enriched, curated, chosen_days(args, enriched))}
+    return {"n_curated": curate_days(enriched, curated, options.chosen_days(args, enriched), args.wording)}
 
 
 def load(spark: SparkSession, args: Namespace) -> LoadReport:
     """Load or reload curated days into the history, creating it if need be."""
     curated, rejected = zones.curated_zone(spark, args.curated), zones.curated_zone(spark, args.rejected)
-    return load_days(curated, history_table(spark, args), rejected, chosen_days(args, curated), args.allow_empty)
+    history = options.history_table(spark, args)
+    return load_days(curated, history, rejected, options.chosen_days(args, curated), args.allow_empty)
 
 
 def migrate(spark: SparkSession, args: Namespace) -> dict:
     """Partition an unpartitioned history by day, under the same name."""
-    history = history_table(spark, args)
+    history = options.history_table(spark, args)
     return {"migrated": migrate_history(history, args.new_location), "location": history.describe()["location"]}
 
 
 def repair(spark: SparkSession, args: Namespace) -> dict:
     """Turn the placeholders of older loads into nulls, rewriting only the days that have any."""
-    return {"repaired": repair_history(history_table(spark, args), args.output)}
+    return {"repaired": repair_history(options.history_table(spark, args), args.output)}
 
 
 def _lake(spark: SparkSession, args: Namespace) -> daily.Lake:
@@ -62,25 +63,25 @@ def _lake(spark: SparkSession, args: Namespace) -> daily.Lake:
 
 
 def _settings(args: Namespace) -> daily.RunSettings:
-    return daily.RunSettings(args.base_url, args.lookback, args.budget)
+    return daily.RunSettings(args.base_url, args.lookback, args.budget, wording=args.wording)
 
 
 def run_day(spark: SparkSession, args: Namespace) -> daily.RunReport:
     """Collect, enrich, curate and load one day."""
-    return daily.run_day(_lake(spark, args), history_table(spark, args), args.run_date, _settings(args))
+    return daily.run_day(_lake(spark, args), options.history_table(spark, args), args.run_date, _settings(args))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> list[daily.RunReport]:
     """Do the daily run for a range of dates, going on where an earlier attempt stopped."""
-    lake, history = _lake(spark, args), history_table(spark, args)
+    lake, history = _lake(spark, args), options.history_table(spark, args)
     return daily.backfill(lake, history, args.first_day, args.last_day, _settings(args), resume=not args.redo)
 
 
 def upsert(spark: SparkSession, args: Namespace) -> dict:
     """Merge curated days into the table with the latest row of each offer."""
     curated = zones.curated_zone(spark, args.curated)
-    batches = curated.read(chosen_days(args, curated))
-    return {"version": upsert_current_offers(history_table(spark, args).read(), batches, args.output).version()}
+    history, batches = options.history_table(spark, args).read(), curated.read(options.chosen_days(args, curated))
+    return {"version": upsert_current_offers(history, batches, args.output).version()}
 
 
 def _add_base_url(parser: ArgumentParser) -> None:
@@ -89,47 +90,51 @@ def _add_base_url(parser: ArgumentParser) -> None:
 
 
 def _add_intake(parser: ArgumentParser) -> None:
-    add_history(parser)
-    add_lookback(parser)
-    parser.add_argument("--budget", type=positive, metavar="N", help="take in only a day's first N new offers")
+    options.add_history(parser)
+    options.add_lookback(parser)
+    parser.add_argument("--budget", type=options.positive, metavar="N", help="take in only a day's first N new offers")
 
 
 def add_jobs(jobs) -> None:
     """Add this module's subcommands."""
-    parser = add_job(jobs, "run-day", run_day, "listing-pages", "detail-pages", "lake")
+    parser = options.add_job(jobs, "run-day", run_day, "listing-pages", "detail-pages", "lake")
     parser.add_argument("run_date", type=date.fromisoformat, metavar="YYYY-MM-DD")
     _add_base_url(parser)
     _add_intake(parser)
+    options.add_wording(parser)
 
-    parser = add_job(jobs, "backfill", backfill, "listing-pages", "detail-pages", "lake")
+    parser = options.add_job(jobs, "backfill", backfill, "listing-pages", "detail-pages", "lake")
     parser.add_argument("first_day", type=date.fromisoformat, help="YYYY-MM-DD")
     parser.add_argument("last_day", type=date.fromisoformat, help="YYYY-MM-DD")
     parser.add_argument("--redo", action="store_true", help="also run the days that were finished before")
     _add_base_url(parser)
     _add_intake(parser)
+    options.add_wording(parser)
 
-    parser = add_job(jobs, "collect", collect, "listing-pages", "raw")
+    parser = options.add_job(jobs, "collect", collect, "listing-pages", "raw")
     parser.add_argument("--page-report", metavar="PATH", help="where to store the status and cards of each page")
     _add_base_url(parser)
-    add_days(parser)
+    options.add_days(parser)
 
-    parser = add_job(jobs, "enrich", enrich, "raw", "detail-pages", "enriched")
+    parser = options.add_job(jobs, "enrich", enrich, "raw", "detail-pages", "enriched")
     _add_intake(parser)
-    add_days(parser)
+    options.add_days(parser)
 
-    add_days(add_job(jobs, "curate", curate, "enriched", "curated"))
+    parser = options.add_job(jobs, "curate", curate, "enriched", "curated")
+    options.add_wording(parser)
+    options.add_days(parser)
 
-    parser = add_job(jobs, "load", load, "curated", "rejected")
+    parser = options.add_job(jobs, "load", load, "curated", "rejected")
     parser.add_argument("--allow-empty", action="store_true", help="let a day without rows empty its stored day")
-    add_history(parser)
-    add_days(parser)
+    options.add_history(parser)
+    options.add_days(parser)
 
-    parser = add_job(jobs, "upsert", upsert, "curated", "output")
-    add_history(parser)
-    add_days(parser)
+    parser = options.add_job(jobs, "upsert", upsert, "curated", "output")
+    options.add_history(parser)
+    options.add_days(parser)
 
-    parser = add_job(jobs, "migrate", migrate)
+    parser = options.add_job(jobs, "migrate", migrate)
     parser.add_argument("--new-location", metavar="PATH", help="default: beside the old files")
-    add_history(parser)
+    options.add_history(parser)
 
-    add_history(add_job(jobs, "repair", repair, "output"))
+    options.add_history(options.add_job(jobs, "repair", repair, "output"))

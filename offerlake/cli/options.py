@@ -1,11 +1,15 @@
 """Arguments that several jobs share."""
 
+import json
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
+from dataclasses import fields
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from offerlake.operators.curation import BOARD_WORDING, Wording
 from offerlake.operators.intake import LOOKBACK_DAYS
 from offerlake.sources.history import HistoryTable
 from offerlake.sources.zones import MissingDayError, Zone
@@ -59,6 +63,19 @@ def add_lookback(parser: ArgumentParser) -> None:
     parser.add_argument("--lookback", type=positive, default=LOOKBACK_DAYS, metavar="DAYS", help=purpose)
 
 
+def _wording_file(path: str) -> Wording:
+    try:
+        return Wording(**json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as problem:
+        raise ArgumentTypeError(str(problem)) from problem
+
+
+def add_wording(parser: ArgumentParser) -> None:
+    """Add ``--wording``, whose value is a ``Wording``."""
+    purpose = f"JSON object that replaces any of: {', '.join(field.name for field in fields(Wording))}"
+    parser.add_argument("--wording", type=_wording_file, default=BOARD_WORDING, metavar="FILE", help=purpose)
+
+
 def add_days(parser: ArgumentParser) -> None:
     """Add the arguments that ``chosen_days`` reads."""
     parser.add_argument("days", nargs="*", type=date.fromisoformat, metavar="YYYY-MM-DD", help="default: the latest")

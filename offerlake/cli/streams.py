@@ -4,7 +4,7 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import SparkSession
 
-from offerlake.cli.options import Job, add_history, add_job, add_lookback, history_table, positive
+from offerlake.cli import options
 from offerlake.sources.history import TableStats
 from offerlake.streaming import curation, dashboard, listings, pages
 from offerlake.streaming.arrivals import Arrivals
@@ -16,14 +16,14 @@ def _arrivals(spark: SparkSession, args: Namespace, path: str) -> Arrivals:
 
 def curate(spark: SparkSession, args: Namespace) -> TableStats:
     """Curate enriched files as they land and load their days into the history."""
-    history = history_table(spark, args)
-    curation.curate_on_arrival(_arrivals(spark, args, args.enriched), history, args.output)
+    history = options.history_table(spark, args)
+    curation.curate_on_arrival(_arrivals(spark, args, args.enriched), history, args.output, args.wording)
     return history.stats()
 
 
 def queue(spark: SparkSession, args: Namespace) -> dict:
     """Keep the queue of listed offers that are new to the history."""
-    raw, history = _arrivals(spark, args, args.raw), history_table(spark, args).read()
+    raw, history = _arrivals(spark, args, args.raw), options.history_table(spark, args).read()
     return {"n_queued": listings.queue_new_offers(raw, history, args.output, args.lookback).count()}
 
 
@@ -57,25 +57,31 @@ def counts(spark: SparkSession, args: Namespace) -> dict:
 def scores(spark: SparkSession, args: Namespace) -> dict:
     """Attach a salary estimate to enriched offers as they land."""
     enriched = _arrivals(spark, args, args.enriched)
-    return {"n_scored": curation.score_on_arrival(enriched, f"{args.models}/salary", args.output).count()}
+    scored = curation.score_on_arrival(enriched, f"{args.models}/salary", args.output, args.wording)
+    return {"n_scored": scored.count()}
 
 
-def _add_stream(jobs, job: Job, *paths: str) -> ArgumentParser:
-    parser = add_job(jobs, f"stream-{job.__name__}", job, *paths, "output")
-    parser.add_argument("--files-per-batch", type=positive, metavar="N", help="default: all that are waiting")
-    parser.add_argument("--poll-seconds", type=positive, metavar="N", help="keep running (default: catch up and stop)")
+def _add_stream(jobs, job: options.Job, *paths: str) -> ArgumentParser:
+    parser = options.add_job(jobs, f"stream-{job.__name__}", job, *paths, "output")
+    number = {"type": options.positive, "metavar": "N"}
+    parser.add_argument("--files-per-batch", help="default: all that are waiting", **number)
+    parser.add_argument("--poll-seconds", help="keep running (default: catch up and stop)", **number)
     return parser
 
 
 def add_jobs(jobs) -> None:
     """Add this module's subcommands."""
-    add_history(_add_stream(jobs, curate, "enriched"))
+    parser = _add_stream(jobs, curate, "enriched")
+    options.add_history(parser)
+    options.add_wording(parser)
+
     parser = _add_stream(jobs, queue, "raw")
-    add_history(parser)
-    add_lookback(parser)
+    options.add_history(parser)
+    options.add_lookback(parser)
+
+    options.add_wording(_add_stream(jobs, scores, "enriched", "models"))
     _add_stream(jobs, track, "raw")
     _add_stream(jobs, details, "detail-pages")
     _add_stream(jobs, pairs, "raw", "detail-pages")
     _add_stream(jobs, health, "detail-pages")
     _add_stream(jobs, counts, "curated")
-    _add_stream(jobs, scores, "enriched", "models")

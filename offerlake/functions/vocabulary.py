@@ -123,24 +123,61 @@ SPECIALIZATIONS: Rules = {
 LOCATION_LABELS = ("siedziba firmy:", "company location:")
 
 # Cities that are recognized anywhere in an address.
-CITIES = tuple(
-    (
-        "warszawa, kraków, wrocław, gdańsk, poznań, łódź, szczecin, lublin, katowice, bydgoszcz, gdynia, "
-        "rzeszów, białystok, toruń, kielce, olsztyn, opole, zielona góra, gorzów wielkopolski, "
-        "frankfurt, berlin, vienna"
-    ).split(", ")
+CITIES = (
+    "warszawa",
+    "kraków",
+    "wrocław",
+    "gdańsk",
+    "poznań",
+    "łódź",
+    "szczecin",
+    "lublin",
+    "katowice",
+    "bydgoszcz",
+    "gdynia",
+    "rzeszów",
+    "białystok",
+    "toruń",
+    "kielce",
+    "olsztyn",
+    "opole",
+    "zielona góra",
+    "gorzów wielkopolski",
+    "frankfurt",
+    "berlin",
+    "vienna",
 )
 
 # What marks a word as the name of a region rather than of a town.
 REGION_ENDINGS = ("skie", "lia")
 REGION_BEGINNINGS = ("kujawsko", "warmińsko")
-POLISH_REGION_WORDS = tuple(
-    "mazowieckie śląskie pomorskie łódzkie podkarpackie lubelskie świętokrzyskie lubuskie opolskie "
-    "podlaskie".split()
+POLISH_REGION_WORDS = (
+    "mazowieckie",
+    "śląskie",
+    "pomorskie",
+    "łódzkie",
+    "podkarpackie",
+    "lubelskie",
+    "świętokrzyskie",
+    "lubuskie",
+    "opolskie",
+    "podlaskie",
 )
-ENGLISH_REGION_WORDS = tuple(
-    "masovian lesser silesia pomeranian greater lodz subcarpathia lower lubusz podlachia warmian "
-    "kujavian west holy".split()
+ENGLISH_REGION_WORDS = (
+    "masovian",
+    "lesser",
+    "silesia",
+    "pomeranian",
+    "greater",
+    "lodz",
+    "subcarpathia",
+    "lower",
+    "lubusz",
+    "podlachia",
+    "warmian",
+    "kujavian",
+    "west",
+    "holy",
 )
 
 # Polish names of regions that the board gives in English or by their capital.

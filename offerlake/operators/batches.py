@@ -1,4 +1,4 @@
-"""Curated batches next to the history: conforming, combining and comparing them."""
+"""Curated batches next to the history: accepting, combining and comparing them."""
 
 from functools import reduce
 
@@ -7,18 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlake import schemas
-
-
-def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
-    """``rows`` under ``schema``: columns matched by name and cast, extra ones dropped, missing ones null."""
-    # ``DataFrame.to`` would rebuild every list entry by entry, even one that already has the right type.
-    present = {field.name.lower(): field.dataType for field in rows.schema}
-    changes = {
-        field.name: (rows[field.name] if field.name.lower() in present else F.lit(None)).cast(field.dataType)
-        for field in schema
-        if present.get(field.name.lower()) != field.dataType
-    }
-    return rows.withColumns(changes).selectExpr(*(f"`{name}`" for name in schema.names))
+from offerlake.sources.tables import conform_schema
 
 
 def union_batches(*batches: DataFrame, schema: StructType = schemas.CURATED_BATCHES) -> DataFrame:

@@ -86,10 +86,11 @@ def lookup_technologies(offers: DataFrame, aliases: DataFrame) -> DataFrame:
     """The distinct standard ``technologies`` of each ``(url, scrap_date)``, in order, and its misses."""
     rows = offers.select(*_ROW_KEY, "technologies_required").distinct()
     in_order = F.sort_array(F.collect_list(F.struct("position", "technology")))["technology"]
-    # Grouping by the same columns as the distinct needs no second shuffle.
+    # Grouping by the columns of the distinct needs no second shuffle. Addresses all begin alike, so a hash
+    # in front of them lets most rows be told apart by their first bytes.
     lists = (
         standard_tags(rows, aliases)
-        .groupBy(*rows.columns)
+        .groupBy(F.xxhash64("url"), *rows.columns)
         .agg(without_nulls(in_order).alias("found"), F.count_if("missed").cast("int").alias("n_missed"))
     )
     return lists.select(*_ROW_KEY, F.when(F.size("found") > 0, F.col("found")).alias("technologies"), "n_missed")
@@ -119,10 +120,11 @@ def mentioned_technologies(offers: DataFrame, aliases: DataFrame) -> DataFrame:
     candidates = lookup_join(entries.withColumn("word", F.explode(words)), spellings, ["word"], ["offer_id"])
 
     is_mention = "spelling != '' AND (spelling = word OR (contains(text, spelling) AND text RLIKE pattern))"
-    n_bullets = F.size(F.collect_set(F.when(~F.col("is_tag"), F.col("position")))).cast("long")
     return (
         candidates.where(f"if(is_tag, trim(text) = spelling, {is_mention})")
+        .select("offer_id", "technology", "position", "is_tag")
+        .distinct()
         .groupBy("offer_id", "technology")
-        .agg(n_bullets.alias("n_bullets"), F.max("is_tag").alias("is_tagged"))
+        .agg(F.count_if(~F.col("is_tag")).alias("n_bullets"), F.bool_or("is_tag").alias("is_tagged"))
         .where("n_bullets > 0")
     )

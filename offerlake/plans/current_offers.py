@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake import schemas
-from offerlake.operators.batches import conform_schema, is_accepted
+from offerlake.operators.batches import is_accepted
 from offerlake.operators.current import current_offers
 from offerlake.sources.keyed import KeyedTable
+from offerlake.sources.tables import conform_schema
 
 
 def current_offer_table(spark: SparkSession, path: str) -> KeyedTable:

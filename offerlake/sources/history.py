@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlake import schemas
-from offerlake.operators.batches import conform_schema
 from offerlake.session import session_settings
 from offerlake.sources.files import absolute, batched_listing, glob
-from offerlake.sources.tables import no_rows
+from offerlake.sources.tables import conform_schema, no_rows
 from offerlake.sources.zones import Written, cluster_by_day, observed_write
 
 

@@ -1,9 +1,10 @@
-"""The input tables of a data folder, each a Parquet file or folder called ``<name>.parquet``."""
+"""Tables under declared schemas. A data folder holds each input as a file or folder ``<name>.parquet``."""
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` under ``schema``: columns matched by name and cast, extra ones dropped, missing ones null."""
+    # ``DataFrame.to`` would rebuild every list entry by entry, even one that already has the right type.
+    present = {field.name.lower(): field.dataType for field in rows.schema}
+    changes = {
+        field.name: (rows[field.name] if field.name.lower() in present else F.lit(None)).cast(field.dataType)
+        for field in schema
+        if present.get(field.name.lower()) != field.dataType
+    }
+    return rows.withColumns(changes).selectExpr(*(f"`{name}`" for name in schema.names))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A job's few report rows as a DataFrame. Handed over as Arrow, they need no Python worker."""
     records = [dict(zip(schema.names, row)) for row in rows]

@@ -44,6 +44,16 @@ def test_the_four_stages_one_by_one(run, history):
     assert values(history.read(), "offer_id", "scrap_date") == [("1", day(1)), ("2", day(1))]
 
 
+def test_a_wording_file_replaces_vocabularies(spark, run, tmp_path):
+    write_parquet(tmp_path / "enriched" / "0.parquet", [offer(1, location="Nowy Sącz")], schemas.ENRICHED)
+    (tmp_path / "wording").write_text(json.dumps({"cities": ["nowy sącz"]}))
+    run("curate", "enriched", "curated", "wording")
+    assert values(spark.read.parquet(str(tmp_path / "curated")), "location_city") == ["Nowy Sącz"]
+    (tmp_path / "wording").write_text(json.dumps({"towns": []}))
+    with pytest.raises(SystemExit):
+        run("curate", "enriched", "curated", "wording")
+
+
 def test_a_daily_run_and_a_backfill(run, history):
     options = ("listing-pages", "detail-pages", "lake", "history")
     assert run(f"run-day {day(0)}", *options)["loaded"]["n_loaded"] == 2
