@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offerlake.functions.identity import company_stem, strip_padding
 from offerlake.functions.measures import n_offers
 from offerlake.functions.text import empty_to_null, fingerprint
-from offerlake.operators.components import links_by_key, with_groups
+from offerlake.operators.components import connected_components, links_by_key, relabelled, with_groups
 from offerlake.operators.intake import LOOKBACK_DAYS, keyed_listings
 from offerlake.operators.skew import lookup_join
 from offerlake.sources.scratch import materialize
@@ -22,16 +22,16 @@ def _shared_texts(offers: DataFrame) -> DataFrame:
 
 
 def _run_openers(postings: DataFrame, max_gap_days: int) -> DataFrame:
-    """For each day of a text that several offers have, the offer that opened its run of closely following days."""
+    """For each text and day, the first offer of its run of closely following days. Runs of one offer are left out."""
     days = postings.groupBy("text", "scrap_date").agg(F.min("offer_id").alias("first_id"), n_offers())
     in_order = Window.partitionBy("text").orderBy("scrap_date")
-    continues_run = F.datediff("scrap_date", F.lag("scrap_date").over(in_order)) <= max_gap_days
-    return (
-        days.withColumn("opener", F.when(continues_run, None).otherwise(F.col("first_id")))
-        .withColumn("opener", F.last("opener", ignorenulls=True).over(in_order))
-        .where("n_offers > 1 OR opener != first_id")
-        .select("text", "scrap_date", "opener")
-    )
+    neighbours = {
+        "follows": F.datediff("scrap_date", F.lag("scrap_date").over(in_order)) <= max_gap_days,
+        "is_followed": F.datediff(F.lead("scrap_date").over(in_order), "scrap_date") <= max_gap_days,
+    }
+    opener = F.last(F.expr("if(follows, null, first_id)"), ignorenulls=True).over(in_order)
+    runs = days.withColumns(neighbours).withColumn("opener", opener)
+    return runs.where("n_offers > 1 OR follows OR is_followed").select("text", "scrap_date", "opener")
 
 
 def repost_groups(offers: DataFrame, max_gap_days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -39,13 +39,15 @@ def repost_groups(offers: DataFrame, max_gap_days: int = LOOKBACK_DAYS) -> DataF
 
     Offers of one employer and city are linked if they share their title or their responsibilities and
     were loaded at most ``max_gap_days`` apart. Pairs are never formed: the days of each shared text are
-    cut into runs without a longer gap, and every offer is tied to the first offer of its run.
+    cut into runs without a longer gap. Only runs enter the graph, joined by the offers that are in two,
+    so any number of copies of an offer make a single node.
     """
     nodes = materialize(_shared_texts(offers))
     postings = nodes.withColumn("text", F.explode("texts")).where("text IS NOT NULL")
-    links = lookup_join(postings, _run_openers(postings, max_gap_days), ["text", "scrap_date"], ["offer_id"], "inner")
-    groups = with_groups(nodes.select("offer_id"), "offer_id", links.select("offer_id", "opener"))
-    return groups.withColumnRenamed("leader", "group_id")
+    in_runs = lookup_join(postings, _run_openers(postings, max_gap_days), ["text", "scrap_date"], ["offer_id"], "inner")
+    reposts = materialize(in_runs.groupBy("offer_id").agg(F.min("opener").alias("run"), F.max("opener").alias("other")))
+    labels = relabelled(reposts.drop("other"), "run", connected_components(reposts.select("run", "other")))
+    return with_groups(nodes.select("offer_id"), "offer_id", labels).withColumnRenamed("leader", "group_id")
 
 
 def employer_resolution(raw: DataFrame) -> DataFrame:
@@ -58,5 +60,5 @@ def employer_resolution(raw: DataFrame) -> DataFrame:
     names = materialize(sightings.groupBy("company_name").agg(n_offers()))
     respelled = links_by_key(names.withColumn("stem", company_stem("company_name")), "company_name", "stem")
     renamed = links_by_key(sightings, "company_name", "offer_id")
-    employers = with_groups(names, "company_name", respelled.union(renamed), weight="n_offers")
+    employers = with_groups(names, "company_name", connected_components(respelled.union(renamed)), weight="n_offers")
     return employers.selectExpr("company_name", "leader AS employer", "n_offers", "group_size AS n_names")

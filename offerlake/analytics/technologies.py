@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from offerlake.analytics.market import with_posted_month
 from offerlake.functions.measures import n_offers, total
 from offerlake.functions.text import distinct_entries
-from offerlake.operators.components import with_groups
+from offerlake.operators.components import connected_components, with_groups
 from offerlake.operators.current import by_technology_and_total
 from offerlake.operators.dictionary import standard_tags
 from offerlake.operators.skew import lookup_join
@@ -116,7 +116,8 @@ def technology_families(offers: DataFrame, min_offers: int = 5, min_jaccard: flo
     sets = tag_sets(offers)
     singles = materialize(_tag_counts(sets))
     ties = _pair_counts(sets, singles, min_offers).where(F.col("jaccard") >= min_jaccard)
-    families = with_groups(singles, "technology", ties.select("tech_a", "tech_b"), weight="n_offers")
+    labels = connected_components(ties.select("tech_a", "tech_b"))
+    families = with_groups(singles, "technology", labels, weight="n_offers")
     return families.withColumnsRenamed({"leader": "family_name", "group_size": "family_size"})
 
 

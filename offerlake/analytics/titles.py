@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.measures import n_offers, total
 from offerlake.functions.text import any_of, distinct_entries, lookup_group, single_spaced
-from offerlake.operators.components import with_groups
+from offerlake.operators.components import connected_components, with_groups
 from offerlake.operators.current import by_technology_and_total
 from offerlake.operators.skew import lookup_join
 from offerlake.sources.scratch import materialize
@@ -126,7 +126,7 @@ def canonical_job_titles(offers: DataFrame, min_similarity: float = 0.9) -> Data
 
     roles = materialize(_named_roles(titles))
     titles = lookup_join(titles, roles, ["meaning"], spread_by=["job_title"])
-    links = _alike(roles, _tag_profiles(titles, tags), min_similarity)
-    families = with_groups(roles, "role", links, weight="role_offers").selectExpr("role", "leader AS role_family")
+    labels = connected_components(_alike(roles, _tag_profiles(titles, tags), min_similarity))
+    families = with_groups(roles, "role", labels, weight="role_offers").selectExpr("role", "leader AS role_family")
     placed = lookup_join(titles, families, ["role"], spread_by=["job_title"])
     return placed.select("job_title", "role", "role_family", "n_offers", "role_offers")

@@ -39,7 +39,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("best")["id"].alias("component"))
 
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """``rows`` with the nodes in ``column`` replaced by their labels, where they have one."""
     joined = lookup_join(rows, labels.toDF(column, "_label"), [column], spread_by=rows.columns)
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
@@ -78,20 +78,21 @@ def connected_components(edges: DataFrame, max_final_edges: int = MAX_FINAL_EDGE
     while n_edges > max_final_edges:
         leaders = materialize(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        half_done = materialize(_relabelled(edges, "a", leaders))
-        edges, n_edges = materialize_counted(_simplified(_relabelled(half_done, "b", leaders)))
+        half_done = materialize(relabelled(edges, "a", leaders))
+        edges, n_edges = materialize_counted(_simplified(relabelled(half_done, "b", leaders)))
     labels = materialize(_union_find(edges))
     for leaders in reversed(passes):
-        labels = materialize(_relabelled(leaders, "component", labels))
+        labels = materialize(relabelled(leaders, "component", labels))
     return labels
 
 
-def with_groups(nodes: DataFrame, node: str, edges: DataFrame, weight: str | None = None) -> DataFrame:
-    """The stored ``nodes`` with the ``leader`` and ``group_size`` of their component. Unlinked nodes stand alone.
+def with_groups(nodes: DataFrame, node: str, labels: DataFrame, weight: str | None = None) -> DataFrame:
+    """The stored ``nodes`` with the ``leader`` and ``group_size`` of the component that ``labels`` puts them in.
 
-    The leader is the node with the greatest ``weight``, and the smallest one among equals.
+    The leader is the node with the greatest ``weight``, and the smallest one among equals. A node without
+    a label stands alone.
     """
-    labels = connected_components(edges).toDF(node, "component")
+    labels = labels.toDF(node, "component")
     if weight is None:
         members, leader = labels, F.min(node)
     else:

@@ -12,27 +12,31 @@ _MAX_CONCURRENT_ACTIONS = 4
 # The JVM does not compile methods of over 8,000 bytes, so very wide stages run faster in small pieces.
 COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
+    # Recording the Python call site of every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+_SQL_DEFAULTS = {
     **COMPILABLE_STAGES,
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A batch of the default 4,096 rows would hold over a gigabyte of large pages.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every expression makes plans several times slower to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(
     app_name: str = "offerlake", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Open a session. Master, memory and shuffle size are left to ``spark-submit`` unless given."""
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Open a session, with the library's SQL defaults where ``settings`` and ``spark-submit`` set nothing."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 @contextmanager

@@ -52,13 +52,10 @@ class HistoryTable:
         """
         location = location and absolute(spark, location)
         table = cls(spark, name, location)
-        if location and not table.exists():
-            has_days = glob(spark, f"{location}/scrap_date=*")
-            if has_days or glob(spark, f"{location}/*.parquet"):
-                table.create_namespace()
-                spark.catalog.createTable(name, location, "parquet")
-            if has_days:
-                spark.catalog.recoverPartitions(name)
+        if location and not table.exists() and glob(spark, f"{location}/{{scrap_date=*,*.parquet}}"):
+            table.create_namespace()
+            spark.catalog.createTable(name, location, "parquet")
+            table._adopt_day_folders()
         return table
 
     @property
@@ -110,6 +107,7 @@ class HistoryTable:
             self.create_namespace()
             statement = f"CREATE TABLE {self.name} ({schema.toDDL()}) USING parquet PARTITIONED BY (scrap_date)"
             self._run_located(statement, self.location)
+            self._adopt_day_folders()
 
     def replace_days(self, rows: DataFrame, days: Collection[date] = (), is_clustered: bool = False) -> Written:
         """Replace the days that ``rows`` hold, and empty the rest of ``days``. Others are untouched.
@@ -137,6 +135,10 @@ class HistoryTable:
         )
         self.spark.sql(statement, rows=no_rows(self.spark, self.read().schema).drop("scrap_date"))
 
+    def _adopt_day_folders(self) -> None:
+        if self.location and glob(self.spark, f"{self.location}/scrap_date=*"):
+            self.spark.catalog.recoverPartitions(self.name)
+
     def _run_located(self, statement: str, location: str | None) -> None:
         if location:
             self.spark.sql(f"{statement} LOCATION :location", args={"location": location})

@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("offerlake-tests", "local[*]", settings)
+    # A task that fails gets a second attempt, as it would on a cluster.
+    session = build_session("offerlake-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from offerlake import schemas
@@ -13,6 +14,7 @@ from offerlake.sources.files import store
 from offerlake.sources.history import HistoryLayoutError, HistoryTable
 from offerlake.sources.keyed import KeyedTable
 from offerlake.sources.scratch import materialize, shared_folder
+from offerlake.sources.tables import conform_schema
 from tests.support.compare import values
 from tests.support.rows import card, day, frame, link, offer, write_parquet
 
@@ -48,6 +50,21 @@ def test_history_days_are_replaced_whatever_the_sessions_overwrite_mode(spark, h
     assert values(history.read(), "scrap_date", "offer_id") == [(day(0), "1"), (day(1), "4")]
 
 
+def test_tasks_that_die_halfway_through_a_write_double_no_rows(spark, history, tmp_path):
+    @F.udf("boolean")
+    def survives(number):
+        if number % 1000 == 999 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("This failure is made up for the test")
+        return True
+
+    rows = spark.range(2000, numPartitions=2).where(survives("id"))
+    rows = conform_schema(rows.selectExpr("id AS url", "date_from_unix_date(id % 3) AS scrap_date"), schemas.RAW)
+    raw, keyed = zones.raw_zone(spark, str(tmp_path / "raw")), KeyedTable(spark, str(tmp_path), schemas.RAW, ["url"])
+    assert raw.write(rows, is_clustered=True).n_rows == history.replace_days(rows, is_clustered=True).n_rows == 2000
+    stored = [raw.read(), history.read(), keyed.changes.read([keyed.merge(rows)])]
+    assert [table.count() for table in stored] == [2000] * 3
+
+
 def test_opening_finds_the_files_of_an_earlier_session(spark, history):
     history.replace_days(frame(spark, [offer(1, 0), offer(2, 1)], schemas.CURATED))
     spark.sql(f"DROP TABLE {history.name}")
