@@ -11,9 +11,10 @@ from offerlake.operators import intake
 from offerlake.operators.board import DETAIL_FIELDS
 from offerlake.operators.extraction import Field
 from offerlake.session import run_concurrently
+from offerlake.sources.days import is_one_of
 from offerlake.sources.scratch import materialize, materialize_counted
 from offerlake.sources.tables import no_rows
-from offerlake.sources.zones import Zone, is_one_of
+from offerlake.sources.zones import Zone
 
 log = logging.getLogger(__name__)
 

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from offerlake.sources.days import cluster_scan_by_day
 from offerlake.sources.files import absolute
 from offerlake.sources.history import HistoryTable
 
@@ -39,7 +40,7 @@ def migrate_history(history: HistoryTable, location: str | None = None) -> bool:
         location = absolute(spark, location or f"{record['location'].rstrip('/')}_by_day")
         copy = HistoryTable(spark, history.migration_name, location)
         copy.prepare(rows.schema)
-        copy.replace_days(rows, copy.days())
+        copy.replace_days(cluster_scan_by_day(rows), copy.days(), is_clustered=True)
         expected, found = _checksum(rows), _checksum(copy.read())
         if expected != found:
             raise MigrationError(f"The copy of {name} differs from it: {tuple(found)} for {tuple(expected)}")

@@ -4,8 +4,9 @@ import logging
 from datetime import date
 
 from offerlake.operators.quality import has_placeholder, without_placeholders
+from offerlake.sources.days import is_one_of, rows_per_day
 from offerlake.sources.history import HistoryTable
-from offerlake.sources.zones import Zone, is_one_of
+from offerlake.sources.zones import Zone
 
 log = logging.getLogger(__name__)
 
@@ -18,7 +19,7 @@ def repair_history(history: HistoryTable, output: str) -> dict[date, int]:
     """
     history.prepare()
     rows = history.read()
-    changed = dict(sorted(rows.where(has_placeholder()).groupBy("scrap_date").count().collect()))
+    changed = rows_per_day(rows.where(has_placeholder()))
     repaired = Zone(history.spark, f"{output}/days", rows.schema)
     repaired.write(without_placeholders(rows.where(is_one_of("scrap_date", changed))), is_clustered=True)
     history.replace_days(repaired.read(), is_clustered=True)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.operators.current import current_offers
+from offerlake.sources.days import cluster_scan_by_day
 from offerlake.sources.history import HistoryTable
 from offerlake.sources.scratch import scratch_folder
 from offerlake.sources.tables import read_table
@@ -36,5 +37,5 @@ def scratch_history(spark: SparkSession) -> HistoryTable:
 def stored_history(spark: SparkSession, data_dir: str) -> HistoryTable:
     """``offer_history`` as a scratch table that jobs can load into, leaving the input as it is."""
     history = scratch_history(spark)
-    history.replace_days(read_table(spark, data_dir, "offer_history"))
+    history.replace_days(cluster_scan_by_day(read_table(spark, data_dir, "offer_history")), is_clustered=True)
     return history

@@ -14,6 +14,7 @@ from offerlake.plans.load import load_days
 from offerlake.queries.inputs import scratch_history, stored_history
 from offerlake.queries.normalization import NORMALIZED_SQL
 from offerlake.sources import zones
+from offerlake.sources.days import is_one_of
 from offerlake.sources.files import absolute
 from offerlake.sources.history import HistoryLayoutError
 from offerlake.sources.scratch import scratch_folder
@@ -148,14 +149,14 @@ def run_day(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dates = lake.listing_pages.days()[:1]
     for run_date in run_dates:
         daily.run_day(lake, history, run_date)
-    return history.read().where(zones.is_one_of("scrap_date", run_dates))
+    return history.read().where(is_one_of("scrap_date", run_dates))
 
 
 def backfill_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on all days of result pages in date order and return those days of the history."""
     lake, history = _lake(spark, data_dir), stored_history(spark, data_dir)
     days = [day for step in daily.backfill(lake, history) for day in step.listings]
-    return history.read().where(zones.is_one_of("scrap_date", days))
+    return history.read().where(is_one_of("scrap_date", days))
 
 
 UPSERTED_OFFERS_SQL = f"""

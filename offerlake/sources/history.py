@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from offerlake import schemas
 from offerlake.session import session_settings
+from offerlake.sources.days import Written, cluster_by_day, observed_write
 from offerlake.sources.files import absolute, batched_listing, glob
 from offerlake.sources.tables import conform_schema, no_rows
-from offerlake.sources.zones import Written, cluster_by_day, observed_write
 
 
 class HistoryLayoutError(RuntimeError):

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offerlake.sources.days import is_one_of, observed_write
 from offerlake.sources.files import glob
-from offerlake.sources.zones import is_one_of, observed_write
 
 
 @dataclass(frozen=True)

@@ -1,62 +1,23 @@
 """Zones of the data lake: Parquet data sets with one folder per day."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from offerlake import schemas
-from offerlake.session import COMPILABLE_STAGES, run_concurrently, session_settings
+from offerlake.session import run_concurrently, session_settings
+from offerlake.sources.days import Written, cluster_by_day, cluster_scan_by_day, is_one_of, observed_write, rows_per_day
 from offerlake.sources.files import batched_listing, glob
 from offerlake.sources.tables import no_rows
 
-_WRITE_SETTINGS = {
-    **COMPILABLE_STAGES,
-    # It takes adaptive execution to split a large day among tasks.
-    "spark.sql.adaptive.enabled": "true",
-    # Opening a file per day is the main cost of a small write, so that stays spread over all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
-
 
 class MissingDayError(LookupError):
     """A job was asked for a day that its input does not have. Going on would store that day as empty."""
 
 
-@dataclass(frozen=True)
-class Written:
-    """What a write stored: its number of rows and the days that had any."""
-
-    n_rows: int
-    days: frozenset[date]
-
-
-def is_one_of(column: str, days: Collection[date]) -> Column:
-    """Whether a date column holds one of ``days``, as a filter that reaches the scan."""
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return F.expr(f"`{column}` IN ({literals})" if days else "false")
-
-
-def cluster_by_day(rows: DataFrame, day_column: str = "scrap_date") -> DataFrame:
-    """Bring each day's rows together, so that no task writes a file for every day.
-
-    Large days are split among tasks and small ones share a task.
-    """
-    return rows.hint("rebalance", day_column)
-
-
-def observed_write(rows: DataFrame, day_column: str, write: Callable[[DataFrame], object]) -> Written:
-    """Run ``write`` on ``rows``, noting on the way how many there are and of which days."""
-    seen = Observation()
-    with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-        write(rows.observe(seen, F.count("*").alias("n_rows"), F.collect_set(day_column).alias("days")))
-    metrics = seen.get
-    return Written(metrics["n_rows"], frozenset(metrics["days"]))
-
-
 @dataclass(frozen=True)
 class Zone:
     """Days stored as ``<path>/<day_column>=YYYY-MM-DD/``.
@@ -78,7 +39,7 @@ class Zone:
 
     def days(self) -> list[date]:
         """All days of the zone, ascending."""
-        return self.folder_days() or sorted(self.read().agg(F.collect_set(self.day_column)).first()[0])
+        return self.folder_days() or list(rows_per_day(self.read(), self.day_column))
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all. Files of other days are not even listed."""
@@ -96,11 +57,11 @@ class Zone:
     def read_clustered(self, days: Collection[date] | None = None) -> DataFrame:
         """``read``, with each day's rows together. Day folders give that without a shuffle."""
         rows = self.read(days)
-        return rows if self.folder_days() else cluster_by_day(rows, self.day_column)
+        return rows if self.folder_days() else cluster_scan_by_day(rows, self.day_column)
 
     def count_rows(self, days: Collection[date]) -> dict[date, int]:
         """The number of rows of each of ``days``."""
-        return dict.fromkeys(days, 0) | dict(self.read(days).groupBy(self.day_column).count().collect())
+        return dict.fromkeys(days, 0) | rows_per_day(self.read(days), self.day_column)
 
     def write(self, rows: DataFrame, days: Collection[date] = (), is_clustered: bool = False) -> Written:
         """Replace the days that ``rows`` hold, and store the rest of ``days`` empty. Others are untouched.

@@ -11,7 +11,7 @@ from offerlake.plans.dashboard import refresh_dashboard
 from offerlake.plans.load import load_days
 from offerlake.plans.repair import repair_history
 from offerlake.plans.validate import validate_offers
-from offerlake.sources.history import HistoryLayoutError, HistoryTable
+from offerlake.sources.history import HistoryLayoutError
 from offerlake.sources.tables import read_table
 from offerlake.sources.zones import curated_zone
 from tests.support.compare import assert_same_rows, values
@@ -84,9 +84,8 @@ def test_an_unpartitioned_table_is_refused_until_it_is_migrated(spark, history,
 
 def test_a_faulty_copy_does_not_take_over(history, monkeypatch):
     rows = make_unpartitioned(history)
-    copy_faithfully = HistoryTable.replace_days
     with monkeypatch.context() as patch, pytest.raises(migrate.MigrationError, match="differs"):
-        patch.setattr(HistoryTable, "replace_days", lambda table, rows, days: copy_faithfully(table, rows.distinct()))
+        patch.setattr(migrate, "cluster_scan_by_day", lambda scan: scan.distinct())
         migrate.migrate_history(history)
     assert not history.is_partitioned_by_day()
     assert migrate.migrate_history(history)

@@ -1,5 +1,6 @@
 """Zones, the history table, keyed tables and scratch space."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from offerlake import schemas
 from offerlake.session import session_settings
 from offerlake.sources import zones
+from offerlake.sources.days import Written, cluster_scan_by_day
 from offerlake.sources.files import store
 from offerlake.sources.history import HistoryLayoutError, HistoryTable
 from offerlake.sources.keyed import KeyedTable
 from offerlake.sources.scratch import materialize, shared_folder
 from offerlake.sources.tables import conform_schema
-from tests.support.compare import values
+from tests.support.compare import assert_same_rows, values
 from tests.support.rows import card, day, frame, link, offer, write_parquet
 
 ENTRY = schemas.schema(key=schemas.TEXT, rank=schemas.INT, value=schemas.TEXT)
@@ -29,12 +31,23 @@ def test_a_zone_replaces_only_the_days_written(spark, tmp_path):
     raw = zones.raw_zone(spark, str(tmp_path))
     raw.write(frame(spark, [card(1, 0), card(2, 1), card(3, 2)], schemas.RAW))
     written = raw.write(frame(spark, [card(4, 1), card(4, 1)], schemas.RAW), [day(1), day(2)])
-    assert written == zones.Written(2, frozenset({day(1)}))
+    assert written == Written(2, frozenset({day(1)}))
     assert values(raw.read(), "scrap_date", "url") == [(day(0), link(1)), (day(1), link(4)), (day(1), link(4))]
     assert raw.count_rows([day(1), day(2), day(9)]) == {day(1): 2, day(2): 0, day(9): 0}
     assert all(path.endswith(".snappy.parquet") for path in raw.read().inputFiles())
 
 
+def test_a_day_of_copies_is_shared_among_tasks_and_small_days_stay_together(spark, tmp_path):
+    rows = [card(1)] * 6000 + [card(n, n % 60) for n in range(6000)] + [card(2, scrap_date=None)]
+    scan = spark.read.parquet(write_parquet(tmp_path / "raw.parquet", rows, schemas.RAW))
+    clustered = cluster_scan_by_day(scan, rows_per_task=1000)
+    placed = values(clustered.withColumn("task", F.spark_partition_id()), "task", "scrap_date")
+    tasks = Counter(task for task, _ in placed)
+    assert max(tasks.values()) < 1200
+    assert len(set(placed)) <= 61 + len(tasks)
+    assert_same_rows(clustered, scan)
+
+
 def test_an_empty_day_keeps_its_schema(spark, tmp_path):
     enriched = zones.enriched_zone(spark, str(tmp_path))
     enriched.write(frame(spark, [], schemas.ENRICHED), [day()])
