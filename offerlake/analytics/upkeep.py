@@ -51,15 +51,14 @@ def unparsed_values(enriched: DataFrame, wording: Wording = BOARD_WORDING) -> Da
     Texts repeat a great deal, so they are counted first and each is then curated once. Only a validity
     text is curated once per month, since the month decides its year.
     """
-    month = F.when(F.col("field_name") == "valid_until_raw", F.trunc("scrap_date", "month"))
-    texts = (
-        enriched.unpivot("scrap_date", list(PARSED_INTO), "field_name", "raw_text")
-        .groupBy("field_name", "raw_text", month.alias("scrap_date"))
-        .agg(*_occurrences())
-    )
+    month = F.when(F.col("field_name") == "valid_until_raw", F.trunc("scrap_date", "month")).alias("month")
+    cells = enriched.unpivot("scrap_date", list(PARSED_INTO), "field_name", "raw_text")
+    texts = cells.groupBy("field_name", "raw_text", month).agg(*_occurrences())
+
     # Each text becomes an offer of its own, with all other fields null.
+    blank = {field.name: F.lit(None).cast(field.dataType) for field in enriched.schema}
     inputs = {source: F.when(F.col("field_name") == source, F.col("raw_text")) for source in PARSED_INTO}
-    offers = texts.withColumns(inputs).unionByName(enriched.limit(0), allowMissingColumns=True)
+    offers = texts.withColumns(blank | inputs | {"scrap_date": F.col("month")})
     results = (F.nullif(F.col(result).cast("string"), F.lit(UNKNOWN)) for result in PARSED_INTO.values())
     # The generator keeps the filter from being pushed down, which would spell out all of curation in it.
     missed = F.explode(F.array(F.when(F.coalesce(*results).isNull(), F.col("raw_text"))))

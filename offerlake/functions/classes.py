@@ -6,9 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from offerlake.functions import vocabulary
-from offerlake.functions.text import classify, constant, lookup_group, lookup_values, replace_all, single_spaced
+from offerlake.functions.text import any_of, classify, lookup_group, lookup_values, replace_all, single_spaced
 from offerlake.functions.vocabulary import Rules
 
+_BETWEEN_TERMS = " ?[,&/] ?"
+
 
 def work_schedule(text: Column | str, rules: Rules = vocabulary.WORK_SCHEDULES) -> Column:
     """``full_time``, ``part_time``, ``temporary`` or ``unknown``."""
@@ -35,13 +37,17 @@ def position_rank(level: Column, ranks: Mapping[str, int] = vocabulary.POSITION_
     return lookup_values(level, ranks)
 
 
+def _category_text(labels: Column | str) -> Column:
+    return single_spaced(replace_all(F.lower(F.array_join(labels, ",")), {"[": "", "]": ""}))
+
+
 def specialization_tokens(labels: Column | str) -> Column:
     """The single lowercase terms in category labels: ``["AI/ML", "[QA]"]`` gives ai, ml and qa."""
-    text = replace_all(F.lower(F.array_join(labels, ",")), {"[": "", "]": ""})
-    return F.split(single_spaced(text), " ?[,&/] ?")
+    return F.split(_category_text(labels), _BETWEEN_TERMS)
 
 
 def specialization_general(labels: Column | str, job_types: Rules = vocabulary.SPECIALIZATIONS) -> Column:
-    """The job type of the first term that is a known key, or null."""
-    keys = constant([key for members in job_types.values() for key in members], "array<string>")
-    return lookup_group(F.get(F.array_intersect(specialization_tokens(labels), keys), 0), job_types)
+    """The job type of the first of the ``specialization_tokens`` that is a known key, or null."""
+    keys = any_of(key for members in job_types.values() for key in members)
+    whole_term = rf"(?:^|{_BETWEEN_TERMS})({keys})(?:{_BETWEEN_TERMS}|\z)"
+    return lookup_group(F.regexp_extract(_category_text(labels), whole_term, 1), job_types)

@@ -58,7 +58,7 @@ def known_offer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that a run on the latest day of listings skips, for a fetcher that works outside Spark."""
     history = read_table(spark, data_dir, "offer_history")
     run_date = _raw(spark, data_dir).agg(F.max("scrap_date")).first()[0]
-    return intake.known_offer_ids(intake.recent_history(history, run_date) if run_date else history.limit(0))
+    return intake.known_offer_ids(intake.recent_history(history, run_date) if run_date else history.where("false"))
 
 
 FETCH_QUEUE_SQL = f"""

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -22,6 +23,7 @@ DOUBLE = DoubleType()
 DATE = DateType()
 TIME = TimestampNTZType()
 BYTES = BinaryType()
+FLAG = BooleanType()
 
 
 def schema(base: StructType | None = None, /, **columns: DataType) -> StructType:

@@ -28,6 +28,7 @@ class Versions:
         return f"{self.path}/{version:010d}"
 
     def numbers(self, after: int = 0) -> list[int]:
+        """The complete versions above ``after``, ascending."""
         found = (int(marker.split("/")[-2]) for marker in glob(self.spark, f"{self.path}/[0-9]*/_SUCCESS"))
         return [version for version in found if version > after]
 
@@ -40,6 +41,7 @@ class Versions:
         return self.spark.read.schema(self.schema).parquet(*(self.folder(v) for v in versions if v))
 
     def write(self, rows: DataFrame, version: int) -> None:
+        """Store a version, in place of whatever a stopped attempt at it has left."""
         writer = rows.select(*self.schema.names).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self.folder(version), "overwrite")
@@ -82,13 +84,13 @@ class KeyedTable:
         return version
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` in its key columns."""
+        """The current rows, or only those with one of the keys in ``matching``."""
         base = self.snapshots.latest()
         rows = self.changes.read(self.changes.numbers(after=base))
         if base:
             rows = rows.unionByName(self.snapshots.read([base]))
         if matching is not None:
-            rows = rows.join(matching, [key for key in self.keys if key in matching.columns], "left_semi")
+            rows = rows.join(matching, self.keys, "left_semi")
         return first_per_key(rows, self.keys, [*self.order, F.desc("_version")]).select(*self.schema.names)
 
     def superseded_folders(self) -> list[str]:

@@ -1,6 +1,6 @@
 """Dashboard counts that follow curated rows as they land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake import schemas
@@ -52,10 +52,20 @@ def _applied(totals: DataFrame, changes: DataFrame) -> DataFrame:
     return totals.unionByName(deltas).groupBy(*_CELL, "magnitude").agg(*sums).where("n_offers > 0")
 
 
+def _totals(spark: SparkSession, output: str) -> Versions:
+    return Versions(spark, f"{output}/totals", _TOTALS)
+
+
+def read_dashboard_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The counts and mean pay that ``keep_dashboard_counts`` last stored in ``output``."""
+    totals = _totals(spark, output)
+    return totals.read([totals.latest()]).groupBy(*_CELL).agg(*pay_summary())
+
+
 def keep_dashboard_counts(curated: Arrivals, output: str) -> DataFrame:
     """Keep offer counts and mean pay per region and work mode, moving offers that change; return them."""
     offers = KeyedTable(curated.spark, f"{output}/offers", _OFFERS, ["offer_id"], newest_first())
-    totals = Versions(curated.spark, f"{output}/totals", _TOTALS)
+    totals = _totals(curated.spark, output)
 
     def update(batch: DataFrame, _: int) -> None:
         # A replayed batch changes no offer, and the totals catch up on any merge that they missed.
@@ -66,4 +76,4 @@ def keep_dashboard_counts(curated: Arrivals, output: str) -> DataFrame:
     share = F.struct(*_CELL, F.col("salary_equiv_monthly").alias("salary")).alias("now")
     rows = with_known_region(curated.stream(COUNTED_COLUMNS)).select("offer_id", "scrap_date", "url", share)
     curated.for_each_batch(rows, update, f"{output}/progress")
-    return totals.read([totals.latest()]).groupBy(*_CELL).agg(*pay_summary())
+    return read_dashboard_counts(curated.spark, output)

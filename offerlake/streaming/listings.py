@@ -1,17 +1,10 @@
 """Following raw listings as they land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake import schemas
-from offerlake.operators.intake import (
-    CANDIDATE_COLUMNS,
-    CRAWL_ORDER,
-    LOOKBACK_DAYS,
-    keyed_listings,
-    new_offers,
-    recent_history,
-)
+from offerlake.operators.intake import CRAWL_ORDER, LOOKBACK_DAYS, keyed_listings, new_offers, recent_history
 from offerlake.operators.ranking import first_per_key
 from offerlake.sources.keyed import KeyedTable
 from offerlake.streaming.arrivals import Arrivals
@@ -25,12 +18,26 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_QUEUED = schemas.schema(schemas.RAW_LINKS, offer_id=schemas.TEXT)
+_TRACKED = schemas.schema(
+    offer_id=schemas.TEXT,
+    first_seen=schemas.DATE,
+    last_seen=schemas.DATE,
+    n_days=schemas.LONG,
+    title_raw=schemas.TEXT,
+    company_raw=schemas.TEXT,
+    url=schemas.TEXT,
+)
+
+
+def queue_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that ``queue_new_offers`` keeps in ``output``."""
+    return KeyedTable(spark, f"{output}/queue", _QUEUED, ["offer_id"], ["scrap_date", *CRAWL_ORDER])
+
 
 def queue_new_offers(raw: Arrivals, history: DataFrame, output: str, lookback: int = LOOKBACK_DAYS) -> DataFrame:
     """Keep a queue with the earliest card on which each offer was new to the history, and return it."""
-    cards = raw.stream(schemas.RAW_LINKS)
-    entries = keyed_listings(cards).select(*CANDIDATE_COLUMNS).schema
-    queue = KeyedTable(raw.spark, f"{output}/queue", entries, ["offer_id"], ["scrap_date", *CRAWL_ORDER])
+    queue = queue_table(raw.spark, output)
 
     def enqueue(batch: DataFrame, _: int) -> None:
         first_day, last_day = batch.agg(F.min("scrap_date"), F.max("scrap_date")).first()
@@ -38,10 +45,15 @@ def queue_new_offers(raw: Arrivals, history: DataFrame, output: str, lookback: i
             new = new_offers(batch, recent_history(history, first_day, last_day, lookback), lookback)
             queue.merge(first_per_key(new, queue.keys, queue.order))
 
-    raw.for_each_batch(cards, enqueue, f"{output}/progress")
+    raw.for_each_batch(raw.stream(schemas.RAW_LINKS), enqueue, f"{output}/progress")
     return queue.read().select("offer_id", "scrap_date", "url", "date_added_raw")
 
 
+def tracker_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that ``track_listings`` keeps in ``output``."""
+    return KeyedTable(spark, f"{output}/offers", _TRACKED, ["offer_id"])
+
+
 def track_listings(raw: Arrivals, output: str) -> DataFrame:
     """Keep each offer's first and last day, its number of days and its latest card, and return them.
 
@@ -63,6 +75,6 @@ def track_listings(raw: Arrivals, output: str) -> DataFrame:
             "card.url",
         )
     )
-    table = KeyedTable(raw.spark, f"{output}/offers", records.schema, ["offer_id"])
+    table = tracker_table(raw.spark, output)
     raw.for_each_batch(records, lambda updated, _: table.merge(updated), f"{output}/progress", _LARGE_STATE)
     return table.read()

@@ -1,9 +1,11 @@
 """Following fetched offer pages as they land."""
 
+import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from offerlake import schemas
 from offerlake.operators.board import DETAIL_FIELDS
@@ -17,27 +19,34 @@ from offerlake.sources.keyed import KeyedTable
 from offerlake.sources.zones import Zone
 from offerlake.streaming.arrivals import Arrivals
 
+log = logging.getLogger(__name__)
+
 # A day has only 96 windows, whatever the number of fetches, so their state needs few partitions.
 _WINDOW_STATE = {"spark.sql.shuffle.partitions": "4"}
 
-_TITLES = schemas.schema(fetch_id=schemas.LONG, url=schemas.TEXT, scrap_date=schemas.DATE, job_title=schemas.TEXT)
-_PAIRS = schemas.schema(_TITLES[:3], date_added_raw=schemas.TEXT, job_title=schemas.TEXT)
+_FETCH = schemas.schema(fetch_id=schemas.LONG, url=schemas.TEXT, scrap_date=schemas.DATE)
+_TITLES = schemas.schema(_FETCH, job_title=schemas.TEXT)
+_PAIRS = schemas.schema(_FETCH, date_added_raw=schemas.TEXT, job_title=schemas.TEXT)
+_DETAILS = StructType([_FETCH["url"], _FETCH["fetch_id"], *schemas.DETAILS])
+_WINDOWS = schemas.schema(
+    window_start=schemas.TIME, n_fetches=schemas.LONG, n_failed=schemas.LONG, is_alert=schemas.FLAG
+)
 
 
-def keep_newest_details(pages: Arrivals, output: str, fields: Mapping[str, Field] = DETAIL_FIELDS) -> DataFrame:
-    """Keep the fields of each address's newest page, and return them. Failed fetches go to ``<output>/failed``."""
-    fetches = pages.stream(schemas.DETAIL_PAGES)
+def details_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that ``keep_newest_details`` keeps in ``output``."""
+    return KeyedTable(spark, f"{output}/details", _DETAILS, ["url"], [F.desc("fetch_id")])
 
-    def parse(rows: DataFrame) -> DataFrame:
-        return extract_details(rows, fields, keep=["url", "fetch_id"])
 
-    details = KeyedTable(pages.spark, f"{output}/details", parse(fetches).schema, ["url"], [F.desc("fetch_id")])
+def keep_newest_details(pages: Arrivals, output: str, fields: Mapping[str, Field] = DETAIL_FIELDS) -> DataFrame:
+    """Keep the fields of each address's newest page, and return them. Failed fetches go to ``<output>/failed``."""
+    details = details_table(pages.spark, output)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        details.merge(first_per_key(parse(batch), details.keys, details.order))
+        details.merge(first_per_key(extract_details(batch, fields), details.keys, details.order))
         batch.where("html IS NULL").drop("html").write.parquet(f"{output}/failed/batch={batch_no}", "overwrite")
 
-    pages.for_each_batch(fetches, update, f"{output}/progress")
+    pages.for_each_batch(pages.stream(schemas.DETAIL_PAGES), update, f"{output}/progress")
     return details.read()
 
 
@@ -70,14 +79,30 @@ def pair_with_listings(raw: Arrivals, pages: Arrivals, output: str) -> DataFrame
     return pairs.read()
 
 
+def health_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that ``watch_fetch_health`` keeps in ``output``."""
+    return KeyedTable(spark, f"{output}/windows", _WINDOWS, ["window_start"])
+
+
 def watch_fetch_health(pages: Arrivals, output: str, alert_above_percent: int = 10) -> DataFrame:
-    """Keep fetch and failure counts in one-hour windows that start every 15 minutes, and return them."""
+    """Keep fetch and failure counts in one-hour windows that start every 15 minutes, and return them.
+
+    A batch that leaves any of its windows with too many failures is logged as a warning.
+    """
     windows = (
         pages.stream(schemas.DETAIL_PAGES)
         .groupBy(F.window("fetched_at", "1 hour", "15 minutes")["start"].alias("window_start"))
         .agg(F.count("*").alias("n_fetches"), F.count_if(F.isnull("html")).alias("n_failed"))
         .withColumn("is_alert", F.col("n_failed") * 100 > F.col("n_fetches") * alert_above_percent)
     )
-    table = KeyedTable(pages.spark, f"{output}/windows", windows.schema, ["window_start"])
-    pages.for_each_batch(windows, lambda updated, _: table.merge(updated), f"{output}/progress", _WINDOW_STATE)
+    table = health_table(pages.spark, output)
+
+    def update(changed: DataFrame, _: int) -> None:
+        seen = Observation()
+        latest_alert = F.max(F.when(F.col("is_alert"), F.col("window_start").cast("string"))).alias("start")
+        table.merge(changed.observe(seen, latest_alert))
+        if start := seen.get["start"]:
+            log.warning("Over %d%% of fetches failed, most recently in the hour from %s", alert_above_percent, start)
+
+    pages.for_each_batch(windows, update, f"{output}/progress", _WINDOW_STATE)
     return table.read()
