@@ -9,7 +9,7 @@ from offerlake.plans import training
 from offerlake.plans.dashboard import refresh_dashboard
 from offerlake.plans.validate import validate_offers
 from offerlake.queries import extraction, intake, market, models, normalization, technologies, upkeep, warehouse
-from offerlake.queries.listing import queries_of
+from offerlake.queries.discovery import queries_of
 from offerlake.sources.files import store
 
 REPORTS = queries_of(extraction, normalization, upkeep, intake, warehouse, market, technologies, models)

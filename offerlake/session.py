@@ -15,6 +15,8 @@ COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 _STARTUP_SETTINGS = {
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and backfill steps repeat their plans, which compile to more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -4,7 +4,7 @@ import pytest
 
 from offerlake.cli.analysis import REPORTS
 from offerlake.queries import jobs, streams
-from offerlake.queries.listing import queries_of
+from offerlake.queries.discovery import queries_of
 from tests.support.compare import runs
 
 QUERIES = REPORTS | queries_of(jobs, streams)
