@@ -12,7 +12,7 @@ from offerlake.functions.text import distinct_entries
 from offerlake.operators.components import connected_components, with_groups
 from offerlake.operators.current import by_technology_and_total
 from offerlake.operators.dictionary import standard_tags
-from offerlake.operators.skew import lookup_join
+from offerlake.operators.skew import lookup_join, measured
 from offerlake.sources.scratch import materialize
 
 
@@ -107,7 +107,7 @@ def technology_pairs(offers: DataFrame) -> DataFrame:
     sets = tag_sets(offers)
     n_tagged = sets.agg(total("n_offers")).scalar().cast("double")
     lift = F.col("n_both") * n_tagged / (F.col("n_a").cast("double") * F.col("n_b"))
-    pairs = _pair_counts(sets, _tag_counts(sets))
+    pairs = _pair_counts(sets, measured(_tag_counts(sets)))
     return pairs.select("tech_a", "tech_b", "n_both", "n_a", "n_b", lift.alias("lift"), "jaccard")
 
 

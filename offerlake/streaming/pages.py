@@ -13,7 +13,7 @@ from offerlake.operators.details import extract_details
 from offerlake.operators.extraction import Field
 from offerlake.operators.intake import CRAWL_ORDER
 from offerlake.operators.ranking import first_per_key
-from offerlake.operators.skew import lookup_join
+from offerlake.operators.skew import fits_broadcast, lookup_join
 from offerlake.sources.journal import Journal
 from offerlake.sources.keyed import KeyedTable
 from offerlake.sources.zones import Zone
@@ -52,9 +52,11 @@ def keep_newest_details(pages: Arrivals, output: str, fields: Mapping[str, Field
 
 def _paired(titles: DataFrame, cards: DataFrame) -> DataFrame:
     key = ["url", "scrap_date"]
-    # One row per calendar day is broadcast, so that cards of days without pages are not shuffled.
-    of_fetch_days = cards.join(F.broadcast(titles.select("scrap_date").distinct()), "scrap_date", "left_semi")
-    return lookup_join(titles, first_per_key(of_fetch_days, key, CRAWL_ORDER), key, ["fetch_id"], how="inner")
+    # Most cards have no page. They are dropped before the shuffle, by address if that list is small enough
+    # to broadcast, and otherwise at least by day.
+    fetched = titles.select(key if fits_broadcast(titles) else ["scrap_date"]).distinct()
+    candidates = cards.join(F.broadcast(fetched), fetched.columns, "left_semi")
+    return lookup_join(titles, first_per_key(candidates, key, CRAWL_ORDER), key, ["fetch_id"], how="inner")
 
 
 def pair_with_listings(raw: Arrivals, pages: Arrivals, output: str) -> DataFrame:

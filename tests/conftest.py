@@ -69,3 +69,10 @@ def nothing_is_small(spark):
     settings = dict.fromkeys(limits, "-1") | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_route(request):
+    """Run a test once as on small tables and once as on large ones."""
+    if request.param == "shuffled":
+        request.getfixturevalue("nothing_is_small")
