@@ -1,7 +1,7 @@
 """Connected components: which rows belong together through chains of links, however long.
 
-Large graphs shrink by randomized contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", ICDE 2020), which needs a logarithmic number of passes even on a single long path.
+The graph shrinks by randomized contraction (Bögeholz, Brand and Todor, "In-database connected component
+analysis", ICDE 2020) until no edge remains, which takes a logarithmic number of passes even on one long path.
 """
 
 from collections.abc import Iterator
@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from offerlake.operators.skew import lookup_join
 from offerlake.sources.scratch import materialize, materialize_counted
 
-# Once a graph is counted to have at most this many edges left, union-find is cheaper than further passes.
-MAX_FINAL_EDGES = 250_000
-
 
 def links_by_key(rows: DataFrame, node: str, key: str) -> DataFrame:
     """Edges that join all nodes sharing a key in a stored table: one from each to the smallest, not one per pair."""
@@ -30,44 +27,37 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours is first in this pass's hash order."""
-
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id"))
-
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best"))
-    return ends.groupBy("node").agg(F.min("best")["id"].alias("component"))
-
-
-def relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """``rows`` with the nodes in ``column`` replaced by their labels, where they have one."""
-    joined = lookup_join(rows, labels.toDF(column, "_label"), [column], spread_by=rows.columns)
-    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+    """For each node, the first in this pass's hash order of the nodes that it reaches within one batch of edges.
 
+    Those include all its neighbours. Following the edges that a task holds anyway saves most of the passes.
+    """
 
-def _union_find(edges: DataFrame) -> DataFrame:
-    """The labels of a graph whose size has been checked."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node):
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def root(node: tuple) -> tuple:
             while (above := parent.setdefault(node, node)) != node:
                 parent[node] = parent[above]
                 node = parent[above]
             return node
 
-        for batch in batches:
-            for a, b in zip(*batch.to_pydict().values()):
-                parent[root(a)] = root(b)
-        if parent:
-            yield pa.record_batch([list(parent), [root(node) for node in parent]], schema=batch.schema)
+        for batch in filter(len, batches):
+            parent = {}
+            for draw_a, a, draw_b, b in zip(*batch.to_pydict().values()):
+                first, second = sorted((root((draw_a, a)), root((draw_b, b))))
+                parent[second] = first
+            yield pa.record_batch(list(zip(*(node + root(node) for node in parent))), schema=batch.schema)
+
+    drawn = edges.selectExpr(f"xxhash64({seed}, a) AS draw_a", "a", f"xxhash64({seed}, b) AS draw_b", "b")
+    reached = drawn.mapInArrow(contract, drawn.schema).groupBy(F.col("a").alias("node"))
+    return reached.agg(F.min(F.struct("draw_b", "b"))["b"].alias("component"))
+
 
-    pairs = edges.toDF("node", "component")
-    return pairs.coalesce(1).mapInArrow(label, pairs.schema)
+def relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """``rows`` with the nodes in ``column`` replaced by their labels, where they have one."""
+    joined = lookup_join(rows, labels.toDF(column, "_label"), [column], spread_by=rows.columns)
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-def connected_components(edges: DataFrame, max_final_edges: int = MAX_FINAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for the nodes that the two columns of ``edges`` link to another node.
 
     A component is labelled by an arbitrary one of its nodes. Every pass is stored in the shared scratch
@@ -75,12 +65,11 @@ def connected_components(edges: DataFrame, max_final_edges: int = MAX_FINAL_EDGE
     """
     edges, n_edges = materialize_counted(_simplified(edges.toDF("a", "b")))
     passes = []
-    while n_edges > max_final_edges:
+    while n_edges:
         leaders = materialize(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        half_done = materialize(relabelled(edges, "a", leaders))
-        edges, n_edges = materialize_counted(_simplified(relabelled(half_done, "b", leaders)))
-    labels = materialize(_union_find(edges))
+        edges, n_edges = materialize_counted(_simplified(relabelled(relabelled(edges, "a", leaders), "b", leaders)))
+    labels = passes.pop() if passes else edges.toDF("node", "component")
     for leaders in reversed(passes):
         labels = materialize(relabelled(leaders, "component", labels))
     return labels

@@ -15,7 +15,7 @@ from offerlake.operators.board import DETAIL_FIELDS
 from offerlake.operators.details import chosen_pages, extract_details, newest_fetches
 from offerlake.operators.extraction import Field
 from offerlake.operators.ranking import first_per_key, head_per_key
-from offerlake.operators.skew import fits_broadcast, measured
+from offerlake.operators.skew import broadcast_if_small, measured
 from offerlake.sources.scratch import materialize
 
 LOOKBACK_DAYS = 45
@@ -88,10 +88,11 @@ def new_offers(raw: DataFrame, history: DataFrame, lookback: int = LOOKBACK_DAYS
     Most cards are of known offers. Against a history of checked size they are dropped as they are read;
     against a larger one after deduplication, so that the join meets no hot offer.
     """
-    cards, loads = keyed_listings(raw), measured(offer_loads(history))
-    if fits_broadcast(loads):
+    cards = keyed_listings(raw)
+    loads, are_few = measured(offer_loads(history))
+    if are_few:
         return dedup_by_offer(_drop_known(cards, F.broadcast(loads), lookback))
-    return _drop_known(dedup_by_offer(cards), loads, lookback)
+    return _drop_known(dedup_by_offer(cards), loads.hint("merge"), lookback)
 
 
 def cap_offers(offers: DataFrame, budget: int = DAILY_BUDGET) -> DataFrame:
@@ -134,7 +135,7 @@ def with_details(attached: DataFrame, pages: DataFrame, fields: Mapping[str, Fie
     """
     details = extract_details(chosen_pages(pages, attached), fields, ["fetch_id"])
     # Left to itself, the planner would size the extracted fields by the compressed pages they came from.
-    enriched = details.join(attached.hint("broadcast" if fits_broadcast(attached) else "merge"), "fetch_id")
+    enriched = details.join(broadcast_if_small(attached), "fetch_id")
     return enriched.select(*fields, "url", "date_added_raw", "offer_id", "scrap_date")
 
 

@@ -4,18 +4,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from offerlake.sources.files import input_bytes
-from offerlake.sources.scratch import materialize
+from offerlake.sources.files import input_bytes, is_plain_scan
+from offerlake.sources.scratch import materialize, materialize_observed
+from offerlake.sources.tables import unused_name
 
-# Session settings, in bytes. Only what is computed from files of at most the first size is broadcast, and
-# only inputs of at most the second size per core are shuffled for the sake of parallelism.
+# Session settings, in bytes. Only a table counted to take at most the first size in memory is broadcast, and
+# only files of at most the second size are shuffled for the sake of parallelism.
 MAX_BROADCAST_BYTES = "spark.offerlake.maxBroadcastBytes"
-MAX_SPREAD_BYTES = "spark.offerlake.maxSpreadBytesPerCore"
+MAX_SPREAD_BYTES = "spark.offerlake.maxSpreadBytes"
 
-_DEFAULT_LIMITS = {MAX_BROADCAST_BYTES: 10 << 20, MAX_SPREAD_BYTES: 32 << 20}
+_DEFAULT_LIMITS = {MAX_BROADCAST_BYTES: 32 << 20, MAX_SPREAD_BYTES: 256 << 20}
 _MIN_SALTS = 64
 
+# What Spark's row format takes for a value's slot and for the header of a list, and a hash table for an entry.
+_SLOT_BYTES, _HEADER_BYTES, _ENTRY_BYTES = 8, 16, 32
+
 
 def size_limit(spark: SparkSession, setting: str) -> int:
     """The session's value of one of this module's settings, or its default."""
@@ -27,14 +32,44 @@ def salt(columns: Sequence[Column | str], n_salts: int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(n_salts))
 
 
+def _memory_bytes(value: Column, kind: T.DataType) -> Column:
+    """The uncompressed size of a value."""
+    match kind:
+        case T.StringType() | T.BinaryType():
+            content = F.octet_length(value)
+        case T.StructType():
+            content = sum((_memory_bytes(value[part.name], part.dataType) for part in kind), F.lit(_SLOT_BYTES))
+        case T.ArrayType():
+            header = F.lit(_HEADER_BYTES).cast("long")
+            content = F.aggregate(value, header, lambda total, entry: total + _memory_bytes(entry, kind.elementType))
+        case T.MapType() | T.UserDefinedType() | T.VariantType():
+            content = _SLOT_BYTES * F.octet_length(value.cast("string")).cast("long")
+        case _:
+            content = F.lit(0)
+    return _SLOT_BYTES + F.coalesce(content, F.lit(0)).cast("long")
+
+
+def _table_bytes(table: DataFrame) -> Column:
+    return F.coalesce(F.sum(_ENTRY_BYTES + _memory_bytes(F.struct("*"), table.schema)), F.lit(0))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files that ``table`` is selected or aggregated from are small enough to broadcast."""
-    return input_bytes(table) <= size_limit(table.sparkSession, MAX_BROADCAST_BYTES)
+    """Whether ``table`` is small enough to broadcast, by a count of its rows and their uncompressed bytes."""
+    return table.agg(_table_bytes(table)).collect()[0][0] <= size_limit(table.sparkSession, MAX_BROADCAST_BYTES)
+
+
+def measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """``table`` and whether it ``fits_broadcast``. It is stored on the way if reading it again would be costly."""
+    if is_plain_scan(table):
+        return table, fits_broadcast(table)
+    stored, observed = materialize_observed(table, n_bytes=_table_bytes(table))
+    return stored, observed["n_bytes"] <= size_limit(table.sparkSession, MAX_BROADCAST_BYTES)
 
 
-def measured(table: DataFrame) -> DataFrame:
-    """``table``, stored by itself if it comes from large files, so that ``fits_broadcast`` sees its own size."""
-    return table if fits_broadcast(table) else materialize(table)
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """One side of a join without hot keys: broadcast if it is counted to be small, and shuffled otherwise."""
+    table, is_small = measured(table)
+    return table.hint("broadcast" if is_small else "merge")
 
 
 def lookup_join(
@@ -48,17 +83,19 @@ def lookup_join(
 
     Adaptive execution alone is no way out: it splits only joins that read both sides straight from a shuffle.
     """
-    table = measured(table)
-    if fits_broadcast(table):
+    table, is_small = measured(table)
+    if is_small:
         return rows.join(F.broadcast(table), list(keys), how)
     n_salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    part = unused_name("salt", rows, table)
     if spread_by:
-        salted = rows.withColumn("_salt", salt(spread_by, n_salts))
+        salted = rows.withColumn(part, salt(spread_by, n_salts))
     else:
         # Positions may differ from one evaluation to the next, so salts made from them have to be stored.
-        salted = materialize(rows.withColumn("_salt", salt([F.monotonically_increasing_id()], n_salts)))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        salted = materialize(rows.withColumn(part, salt([F.monotonically_increasing_id()], n_salts)))
+    # Without the hint, the planner would judge the table by its compressed files and might broadcast it after all.
+    copies = salted.select(*keys, part).distinct().join(table.hint("merge"), list(keys))
+    return salted.join(copies, [*keys, part], how).drop(part)
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:
@@ -67,6 +104,6 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
     Pages compress so well that a few megabytes hold a minute of parsing. Larger inputs are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or input_bytes(rows) > cores * size_limit(rows.sparkSession, MAX_SPREAD_BYTES):
+    if rows.isStreaming or input_bytes(rows) > size_limit(rows.sparkSession, MAX_SPREAD_BYTES):
         return rows
     return rows.repartition(cores)

@@ -34,6 +34,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` are merely selected from one table, so that storing them would only copy it."""
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.children().isEmpty()
+
+
 def batched_listing(spark: SparkSession) -> dict[str, str]:
     """Settings under which many folders are listed by one task per core instead of one per folder."""
     cores = spark.sparkContext.defaultParallelism

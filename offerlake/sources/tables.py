@@ -45,6 +45,15 @@ def conform_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns(changes).selectExpr(*(f"`{name}`" for name in schema.names))
 
 
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of ``tables`` has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A job's few report rows as a DataFrame. Handed over as Arrow, they need no Python worker."""
     records = [dict(zip(schema.names, row)) for row in rows]
