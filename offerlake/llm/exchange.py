@@ -13,7 +13,7 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.llm.arrays import Groups, group, lists, look_up, run_starts
@@ -24,9 +24,14 @@ _ROW_BYTES = 64
 _MIN_SHARD_BYTES = 64 << 10
 
 
+def row_bytes() -> Column:
+    """The uncompressed size of ``text``, with an allowance for its row."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+
+
 def corpus_bytes(docs: DataFrame) -> int:
-    """The uncompressed size of all texts, with an allowance for each row."""
-    return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).collect()[0][0] or 0
+    """The ``row_bytes`` of all rows together."""
+    return docs.agg(F.sum(row_bytes())).collect()[0][0] or 0
 
 
 class Questions(NamedTuple):

@@ -1,20 +1,21 @@
 """Near-duplicate classes by ProbMinHash, banding and exact verification.
 
 Exact copies are merged first. Texts that agree in a band of their signatures share a bucket, and two texts of a
-bucket are linked if their exact similarity reaches the threshold. Classes are the connected components of all those
-links, yet a bucket's pairs are never listed, since one bucket may hold a large share of the corpus. Instead, while
-any bucket still spans several classes:
-
-1. Each of its texts gets a handicap: the weight of its shingles that no other class has, over the weight of the
-   rest. Two texts of different classes are at most 1 / (1 + both handicaps) similar, which rules out, without
-   comparing them, texts that merely share a passage or a template.
-2. The bucket's texts with the least handicap become pivots. They are compared with every text of another class
-   that they could still be similar to, and then leave the bucket.
-
-A group of near copies thus costs about one comparison per text, and no link that could join two classes is skipped.
+bucket are linked if their exact similarity reaches the threshold. Classes are the connected components of the
+links. One bucket may hold a large share of the corpus, so its pairs are never listed. Instead, in each pass:
+
+1. Every bucket that spans several classes takes the largest as its anchor. The buckets of one anchor form a
+   neighbourhood, which has each text once however many bands it shares.
+2. A neighbourhood is cut into blocks of bounded size, the anchor's first. A task takes a leading block and one of
+   the other classes' blocks, verifies the texts against each other and reports only which classes have merged. The
+   leading blocks have then met all others and leave. Most neighbourhoods are a single task and end here.
+3. What remains of the large ones is thinned out by a bound: a text cannot be linked to another class if too much of
+   it occurs in no other class. That removes the texts that merely share a passage or a template.
+
+So a group of near copies costs about one comparison per text, and no link that could join two classes is skipped.
+Only texts that no bound rules out, yet that join nothing, end up meeting their whole neighbourhood block by block.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,17 +25,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.llm.arrays import Groups, group, lists
-from offerlake.llm.exchange import KeyExchange, Questions
-from offerlake.llm.probminhash import Shingles
-from offerlake.llm.words import chunks, each_row, text_bytes, text_function
+from offerlake.llm.exchange import KeyExchange, Questions, row_bytes
+from offerlake.llm.probminhash import ROUNDING, Shingles
+from offerlake.llm.words import text_bytes, text_function
 from offerlake.operators.components import connected_components, relabelled
-from offerlake.operators.skew import broadcast_if_small, lookup_join, salt
+from offerlake.operators.skew import broadcast_if_small, lookup_join
 from offerlake.sources.scratch import materialize, materialize_counted
 from offerlake.sources.tables import unused_name
 
+BLOCK_BYTES = 512 << 10
+
 _SEVERAL_CLASSES = -1
-_PIVOT_GROWTH = 16
-_ROUNDING = 1e-9
+_LEADING_BLOCKS_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -46,11 +48,6 @@ class Similarity:
     n_bands: int = 25
     band_size: int = 5
 
-    @property
-    def max_handicap(self) -> float:
-        """The most that the handicaps of two similar texts add up to."""
-        return 1 / self.threshold - 1 + _ROUNDING
-
 
 def _fingerprint() -> Column:
     return F.unhex(F.md5(text_bytes()))
@@ -73,109 +70,128 @@ def _sole_class(shingles: Groups, classes: np.ndarray) -> np.ndarray:
     return sole
 
 
-class _Handicaps:
+class _Overlaps:
     """One shard's texts, which wait to hear which of their shingles occur in several classes."""
 
     def __init__(self, width: int, rows: pa.Table):
-        self.rows, self.shingles = rows.select(["node", "component"]), Shingles(rows["text"].to_pylist(), width)
+        self.rows, self.shingles = rows, Shingles(rows["text"].to_pylist(), width)
         self.distinct = group(self.shingles.keys)
         classes = rows["component"].to_numpy()[self.shingles.owners]
         self.questions = Questions(self.distinct.keys, values=_sole_class(self.distinct, classes))
 
     def finish(self, is_shared: np.ndarray) -> pa.Table:
-        owners, weights, is_shared = self.shingles.owners, self.shingles.weights, is_shared[self.distinct.of_value]
-        own, shared = (np.bincount(owners, weights * part) for part in (~is_shared, is_shared))
-        return self.rows.append_column("handicap", pa.array(own / np.maximum(shared, _ROUNDING)))
+        weights, is_shared = self.shingles.weights, is_shared[self.distinct.of_value]
+        sums = map(self.shingles.per_text, (np.ones(len(weights)), weights, is_shared, weights * is_shared))
+        names = ["node", "component", "n_shingles", "weight", "n_shared", "shared_weight"]
+        return pa.table([self.rows["node"], self.rows["component"], *sums], names)
+
 
+def _with_a_chance(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could be similar to one of another component in their bucket, with their ``component``.
 
-def _contenders(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node``, ``component`` and ``handicap`` of the texts that may be similar to one of another component."""
-    handicaps = KeyExchange(texts, partial(_Handicaps, similarity.shingle_words)).decide(
+    A text has at most its shared shingles in common with a partner, and these cover at most so much of the
+    bucket's shortest text. The two shares bound the similarity as in ``Shingles.merge_classes``.
+    """
+    overlaps = KeyExchange(texts, partial(_Overlaps, similarity.shingle_words)).decide(
         lambda shingles, classes: _sole_class(shingles, classes) == _SEVERAL_CLASSES,
-        "node long, component long, handicap double",
+        "node long, component long, n_shingles double, weight double, n_shared double, shared_weight double",
+    )
+    least, own_share = similarity.threshold - ROUNDING, F.expr("shared_weight / weight")
+    measured = members.drop("component").join(broadcast_if_small(overlaps.where(own_share >= least)), "node")
+    extremes = measured.groupBy("bucket").agg(
+        F.expr("min(n_shingles) AS fewest_shingles"), F.expr("max(weight - n_shingles) AS most_repeats")
     )
-    return handicaps.where(F.col("handicap") <= similarity.max_handicap)
-
-
-def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows with two components and a text of each, the components of those whose texts are similar."""
-    rows = each_row(batches)
-    for pairs in chunks(rows, size=lambda pair: len(pair[2]) + len(pair[3])):
-        number = {text: at for at, text in enumerate({text for pair in pairs for text in pair[2:]})}
-        shingles = Shingles(list(number), similarity.shingle_words)
-        links = [
-            (a, b)
-            for a, b, one, other in pairs
-            if shingles.similarity(number[one], number[other]) >= similarity.threshold - _ROUNDING
-        ]
-        if links:
-            yield pa.record_batch(list(zip(*links)), ["a", "b"])
-
-
-def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The components that are joined by a member of a bucket and one of the bucket's ``pivots``."""
-    pairs = (
-        members.select("member", F.explode("pivots").alias("pivot"))
-        .where("member.component != pivot.component")
-        .where(F.col("member.handicap") + F.col("pivot.handicap") <= similarity.max_handicap)
-        .selectExpr("greatest(member, pivot) AS member", "least(member, pivot) AS pivot")
-        .selectExpr("member.node", "pivot.node AS pivot", "member.component AS a", "pivot.component AS b")
-        .distinct()
+    partner_share = F.expr("least(1, (n_shared + most_repeats) / (fewest_shingles + most_repeats))")
+    bounded = lookup_join(measured, extremes, ["bucket"], spread_by=["node"], how="inner")
+    return bounded.where(1 / (1 / own_share + 1 / partner_share - 1) >= least).select(*members.columns)
+
+
+def _anchored(members: DataFrame) -> DataFrame:
+    """The members of the buckets that span several components, with the bucket's ``anchor``."""
+    weighted = lookup_join(members, members.groupBy("component").count(), ["component"], spread_by=["node"])
+    buckets = weighted.groupBy("bucket").agg(
+        F.max(F.struct("count", "component"))["component"].alias("anchor"),
+        (F.min("component") < F.max("component")).alias("is_mixed"),
     )
-    pairs, texts = materialize(pairs), texts.select("node", "text")
-    pivots = texts.join(broadcast_if_small(pairs.selectExpr("pivot AS node").distinct()), "node", "left_semi")
-    with_own = texts.join(broadcast_if_small(pairs), "node")
-    with_both = lookup_join(with_own, pivots.toDF("pivot", "pivot_text"), ["pivot"], spread_by=["node"], how="inner")
-    return with_both.select("a", "b", "text", "pivot_text").mapInArrow(partial(_verify, similarity), "a long, b long")
+    return lookup_join(members, buckets.where("is_mixed").drop("is_mixed"), ["bucket"], ["node"], how="inner")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components."""
-    spans = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("is_mixed"))
-    return lookup_join(members, spans.where("is_mixed").select("bucket"), ["bucket"], ["node"], how="left_semi")
+def _in_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Add each member's ``block`` among its neighbourhood's ``n_blocks``, of which ``n_anchor_blocks`` come first."""
 
+    def n_blocks(is_counted: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(is_counted, F.col("n_bytes"))) / block_bytes), F.count_if(is_counted))
 
-def _with_pivots(members: DataFrame, contenders: DataFrame, n_pivots: int) -> DataFrame:
-    """``bucket``, ``node``, ``member`` and the bucket's ``pivots``: its best member in each of ``n_pivots`` lots."""
-    ranked = members.select("bucket", "node").join(broadcast_if_small(contenders), "node")
-    ranked = ranked.select("bucket", "node", F.struct("handicap", "node", "component").alias("member"))
-    lots = ranked.groupBy("bucket", salt(["node"], n_pivots)).agg(F.min("member").alias("pivot"))
-    pivots = lots.groupBy("bucket").agg(F.collect_list("pivot").alias("pivots"))
-    return lookup_join(ranked, pivots, ["bucket"], spread_by=["node"], how="inner")
+    is_anchor, draw = F.col("component") == F.col("anchor"), F.xxhash64("node")
+    neighbourhoods = members.drop("bucket").distinct().groupBy("anchor")
+    sizes = neighbourhoods.agg(
+        n_blocks(is_anchor).alias("n_anchor_blocks"), (n_blocks(is_anchor) + n_blocks(~is_anchor)).alias("n_blocks")
+    )
+    later_block = F.col("n_anchor_blocks") + F.pmod(draw, F.expr("n_blocks - n_anchor_blocks"))
+    block = F.when(is_anchor, F.pmod(draw, "n_anchor_blocks")).otherwise(later_block)
+    return lookup_join(members, sizes, ["anchor"], spread_by=["node"], how="inner").withColumn("block", block)
+
+
+def _verify(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """Edges that join the components of a tile's similar texts."""
+    before = tile["component"].to_numpy()
+    after = Shingles(tile["text"].to_pylist(), similarity.shingle_words).merge_classes(before, similarity.threshold)
+    return pa.table({"a": before[before != after], "b": after[before != after]})
+
+
+def _links(placed: DataFrame, texts: DataFrame, n_leading: int, similarity: Similarity) -> DataFrame:
+    """Verify each of the ``n_leading`` blocks together with every later block that is not the anchor's."""
+
+    def between(start: str, end: str) -> str:
+        return f"if({start} < {end}, sequence({start}, {end} - 1), array())"
+
+    earlier = between("0", f"least(block, {n_leading})")
+    later = between("greatest(block + 1, n_anchor_blocks)", f"if(block < {n_leading}, n_blocks, 0)")
+    located = texts.select("node", "text").join(broadcast_if_small(placed.drop("bucket").distinct()), "node")
+    tiles = located.withColumn("partner", F.expr(f"explode(concat({earlier}, {later}))")).selectExpr(
+        "anchor", "least(block, partner) AS first", "greatest(block, partner) AS second", "component", "text"
+    )
+    by_tile = tiles.groupBy("anchor", "first", "second")
+    return by_tile.applyInArrow(lambda tile: _verify(similarity, tile), "a long, b long")
 
 
-def _components(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(nodes: DataFrame, docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """``(node, component)`` for those of the distinct texts that share a bucket with another."""
-    members = nodes.select(F.explode("bands").alias("bucket"), "node", F.col("node").alias("component"))
-    members, n_members = materialize_counted(_in_mixed_buckets(members))
-    labels = materialize(members.select("node", "component").distinct())
-    wanted = nodes.select("first_row", "node").join(broadcast_if_small(labels), "node")
+    members = nodes.select(F.explode("bands").alias("bucket"), "node", "n_bytes", F.col("node").alias("component"))
+    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
+    members, n_members = materialize_counted(lookup_join(members, shared, ["bucket"], ["node"], how="left_semi"))
+    wanted = nodes.select("first_row", "node").join(members.hint("merge"), "node", "left_semi")
     keyed = docs.select(_row_key("doc_id", _fingerprint()).alias("first_row"), text_bytes().alias("text"))
-    texts = keyed.join(broadcast_if_small(wanted), "first_row").dropDuplicates(["first_row"]).drop("first_row")
-    n_pivots = 1
+    texts = keyed.join(broadcast_if_small(wanted), "first_row").dropDuplicates(["first_row"])
+    texts = materialize(texts.select("node", "text"))
+    labels, n_leading = texts.selectExpr("node", "node AS component"), 1
     while n_members:
-        texts = materialize(texts)
-        ranked = _with_pivots(members, _contenders(texts, similarity), n_pivots)
-        labels = materialize(relabelled(labels, "component", connected_components(_links(ranked, texts, similarity))))
-
-        has_chance = F.col("member.handicap") + F.array_min("pivots.handicap") <= similarity.max_handicap
-        waiting = ranked.where(has_chance & ~F.array_contains("pivots.node", F.col("node"))).select("bucket", "node")
-        members, n_members = materialize_counted(_in_mixed_buckets(waiting.join(broadcast_if_small(labels), "node")))
-        texts = texts.drop("component").join(broadcast_if_small(members.drop("bucket").distinct()), "node")
-        n_pivots *= _PIVOT_GROWTH
+        placed = _in_blocks(_anchored(members), block_bytes)
+        merged = connected_components(_links(placed, texts, n_leading, similarity))
+        labels = materialize(relabelled(labels, "component", merged))
+
+        waiting = placed.where(f"block >= {n_leading} AND n_blocks > {n_leading} + 1").select(*members.columns)
+        waiting, n_waiting = materialize_counted(waiting)
+        if not n_waiting:
+            break
+        remaining = labels.join(waiting.hint("merge"), "node", "left_semi")
+        texts = materialize(texts.select("node", "text").join(broadcast_if_small(remaining), "node"))
+        members, n_members = materialize_counted(_with_a_chance(waiting, texts, similarity))
+        n_leading *= _LEADING_BLOCKS_GROWTH
     return labels
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def _classify(docs: DataFrame, similarity: Similarity, block_bytes: int) -> tuple[DataFrame, DataFrame]:
     """``doc_id`` and ``fingerprint`` of each row, and each fingerprint's ``leader`` row key and ``class_size``."""
     bands = text_function(partial(_band_hashes, similarity), "bands: array<long>")["bands"]
-    rows = materialize(docs.select("doc_id", _fingerprint().alias("fingerprint"), bands.alias("bands")))
-    copies = rows.groupBy("fingerprint").agg(
+    described = {"fingerprint": _fingerprint(), "n_bytes": row_bytes(), "bands": bands}
+    rows = materialize(docs.withColumns(described).select("doc_id", *described))
+    copies = rows.groupBy("fingerprint", "n_bytes").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"), F.any_value("bands").alias("bands")
     )
     first_row = _row_key("first_id", F.col("fingerprint"))
     nodes = materialize(copies.withColumns({"first_row": first_row, "node": F.monotonically_increasing_id()}))
-    labels = _components(nodes, docs, similarity)
+    labels = _components(nodes, docs, similarity, block_bytes)
 
     linked = nodes.join(broadcast_if_small(labels), "node").select("component", "fingerprint", "first_row", "n_copies")
     leader = F.min(F.struct(F.col("first_row.id").isNull(), "first_row"))["first_row"]
@@ -187,10 +203,12 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
         F.coalesce("leader", "first_row").alias("leader"),
         F.coalesce("class_size", "n_copies").alias("class_size"),
     )
-    return rows.drop("bands"), classes
+    return rows.select("doc_id", "fingerprint"), classes
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Give every document the class of all that it is linked to, however indirectly, as a copy or near copy.
 
     Words are separated by ASCII white space. A text of too few words for a shingle is similar only to the same
@@ -199,7 +217,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     Returns one row per input row, and none of its other columns: ``doc_id``, ``class_id``, which is the class's
     smallest id and null only if it has none, and ``class_size``, in which repeated rows count each time.
     """
-    rows, classes = _classify(docs, similarity)
+    rows, classes = _classify(docs, similarity, block_bytes)
     classed = lookup_join(rows, classes.where("class_size > 1"), ["fingerprint"], spread_by=["doc_id"])
     return classed.select(
         "doc_id",
@@ -208,13 +226,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Exactly one row of ``docs``, with all its columns, for each of the ``near_duplicate_classes``.
 
     It is the one with the smallest id. A tie goes by a hash of the text, and of rows equal in both, any one stays.
     """
     key = unused_name("row", docs)
-    _, classes = _classify(docs, similarity)
+    _, classes = _classify(docs, similarity, block_bytes)
     leaders = classes.where("fingerprint = leader.fingerprint").select(F.col("leader").alias(key))
     keyed = docs.withColumn(key, _row_key("doc_id", _fingerprint()))
     return keyed.join(leaders.hint("merge"), key, "left_semi").dropDuplicates([key]).drop(key)

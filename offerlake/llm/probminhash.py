@@ -12,6 +12,7 @@ import numpy as np
 from offerlake.llm.arrays import GOLDEN, group, mix, offsets, rabin_karp
 from offerlake.llm.words import Words
 
+ROUNDING = 1e-9
 _REGISTER_BITS = 20
 
 
@@ -33,6 +34,10 @@ class Shingles:
         self.weights = 1 + np.log(counts[kept])
         self._bounds = offsets(np.bincount(self.owners, minlength=len(texts)))
 
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """The sum of one value per shingle over each text."""
+        return np.add.reduceat(values, self._bounds[:-1], dtype=np.float64)
+
     def similarity(self, first: int, second: int) -> float:
         """The exact probability Jaccard similarity of two of the texts.
 
@@ -47,6 +52,31 @@ class Shingles:
         x_after, y_up_to = self.weights[one].sum() - x.cumsum(), self.weights[other].sum() - y.sum() + y.cumsum()
         return float((1 / (x_after / x + y_up_to / y)).sum())
 
+    def merge_classes(self, classes: np.ndarray, threshold: float) -> np.ndarray:
+        """The texts' ``classes`` after joining all those that have two texts of at least ``threshold`` similarity.
+
+        One pass over the shingles gives a text's shared weight with all others. With shares a and b of their weight
+        in common, two texts are at most 1 / (1 / a + 1 / b - 1) similar, which leaves few to compare exactly. The
+        most typical text goes first, and those that have joined its class by their turn need no pass of their own.
+        """
+        distinct, n_shingles, totals = group(self.keys), np.diff(self._bounds), self.per_text(self.weights)
+        order = np.argsort(-self.per_text(distinct.sizes[distinct.of_value]) / n_shingles)
+        classes, numbers, own_weights = classes.copy(), distinct.of_value.astype(np.intp), np.zeros(len(distinct.keys))
+        for text in order:
+            if text != order[0] and classes[text] == classes[order[0]]:
+                continue
+            own = slice(*self._bounds[text : text + 2])
+            own_weights[numbers[own]] = self.weights[own]
+            shared = np.maximum(self.per_text(own_weights.take(numbers)), ROUNDING)
+            own_weights[numbers[own]] = 0
+            # A shingle weighs at least 1, so the others' side exceeds this by no more than their repeats add.
+            shared_by_others = np.minimum(totals, shared + totals - n_shingles + ROUNDING)
+            at_most = 1 / (totals[text] / shared + totals / shared_by_others - 1)
+            for other in np.flatnonzero((at_most >= threshold - ROUNDING) & (classes != classes[text])):
+                if classes[other] != classes[text] and self.similarity(text, other) >= threshold - ROUNDING:
+                    classes[classes == classes[other]] = classes[text]
+        return classes
+
     def signatures(self, n_registers: int) -> np.ndarray:
         """A row of shingle keys per text. Two texts agree in a register with a chance equal to their similarity.
 
