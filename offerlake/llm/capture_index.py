@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from offerlake.llm.archive_files import Folder, deflate, inflate
 from offerlake.llm.words import each_row, each_value
-from offerlake.operators.skew import MAX_BROADCAST_BYTES, fits_broadcast
 from offerlake.sources.files import absolute, store
 from offerlake.sources.scratch import materialize
 
 BLOCK_LINES = 1000
 PART_BLOCKS = 10_000
+# Every searching task gets the table of parts. Full ones would hold 10**12 captures in all.
+MAX_PARTS = 100_000
 
 _LOCATION = "struct<filename: string, offset: long, length: long>"
 _CAPTURE = f"page_id long, url string, record_type string, digest string, record {_LOCATION}, payload {_LOCATION}"
@@ -105,10 +106,9 @@ def _search_parts(uri: str, files: list[tuple], batches: Iterator[pa.RecordBatch
 def _find_ranges(key_ranges: DataFrame, folder: str) -> DataFrame:
     """The captures with a key from the first column of ``key_ranges`` up to the second."""
     spark = key_ranges.sparkSession
-    table = spark.read.schema(_PARTS).parquet(f"{folder}/parts")
-    if not fits_broadcast(table):
-        raise ValueError(f"The index in {folder} has too many parts: raise {MAX_BROADCAST_BYTES} or build larger ones")
-    parts = sorted(map(tuple, table.collect()))
+    parts = sorted(map(tuple, spark.read.schema(_PARTS).parquet(f"{folder}/parts").take(MAX_PARTS + 1)))
+    if len(parts) > MAX_PARTS:
+        raise ValueError(f"The index in {folder} has over {MAX_PARTS} parts: build it with fewer shuffle partitions")
     first_keys, last_keys = ([bytes(part[end]) for part in parts] for end in (0, 1))
 
     @F.arrow_udf("array<int>")
