@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
+from pyspark.ml import Transformer
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,10 @@ MIN_OFFERS = 5
 # A vocabulary of up to this many traits is handed to every task. A larger one is joined instead.
 MAX_LOOKUP_TRAITS = 20_000
 
+# A trait sets two slots of a vector that has at least so many for each trait, up to a width that solvers can hold.
+SLOTS_PER_TRAIT, ROOM_PER_TRAIT = 2, 32
+_MAX_HASH_BITS = 18
+
 
 def is_held_out() -> Column:
     """Whether an offer is kept from training. The id decides, so an offer never changes sides."""
@@ -58,10 +63,16 @@ def _vectorizer(traits: list[str]) -> CountVectorizerModel:
     return CountVectorizerModel.from_vocabulary(traits or [""], inputCol="traits", outputCol="features")
 
 
-def fit_vectorizer(described: DataFrame, width: int, min_offers: int = MIN_OFFERS) -> CountVectorizerModel:
-    """A stage that adds a 0/1 ``features`` vector over the ``width`` commonest traits."""
-    commonest = trait_counts(described, min_offers).orderBy(*_commonest_first()).take(width)
-    return _vectorizer([row.trait for row in commonest])
+def hashing_stages(described: DataFrame) -> list[Transformer]:
+    """Stages that hash all ``traits`` into a sparse 0/1 ``features`` vector, with no vocabulary to collect.
+
+    No trait is left out, however many there are. Two traits that share a slot are told apart by their other one.
+    """
+    n_traits = described.select(F.explode_outer("traits").alias("trait")).agg(F.approx_count_distinct("trait"))
+    n_bits = min((ROOM_PER_TRAIT * max(n_traits.first()[0], 1)).bit_length(), _MAX_HASH_BITS)
+    copies = ", ".join(f"transform(traits, trait -> '{slot}' || trait)" for slot in range(SLOTS_PER_TRAIT))
+    hashing = HashingTF(inputCol="slots", outputCol="features", numFeatures=1 << n_bits, binary=True)
+    return [add_column("slots", f"concat({copies})"), hashing]
 
 
 def feature_vocabulary(described: DataFrame, min_offers: int = MIN_OFFERS) -> DataFrame:

@@ -1,13 +1,12 @@
 """An offer's job type from its tags, title and terms."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.measures import n_offers
-from offerlake.models.features import TAG_LISTS, TERMS, add_column, describer, fit_vectorizer
+from offerlake.models.bayes import fit_naive_bayes
+from offerlake.models.features import TAG_LISTS, TERMS, describer
 
 JOB_TYPE = "specialization_general"
 
@@ -19,18 +18,9 @@ def with_stated_type(offers: DataFrame) -> DataFrame:
     return offers.where(F.isnotnull(JOB_TYPE))
 
 
-def fit_job_type_model(training: DataFrame, width: int = 2048) -> PipelineModel:
+def fit_job_type_model(training: DataFrame) -> PipelineModel:
     """A naive Bayes model, fitted in one pass, that adds ``predicted_type``: null without training offers."""
-    if training.isEmpty():
-        return PipelineModel([add_column("predicted_type", "string(null)")])
-    describe = describer(TERMS, {**TAG_LISTS, "title": _TITLE_WORDS})
-    described = describe.transform(training)
-    vectorize = fit_vectorizer(described, width)
-    # The label's indexer stays out of the saved model, which must score offers that have no label.
-    labels = StringIndexer(inputCol=JOB_TYPE, outputCol="label").fit(training)
-    classifier = NaiveBayes().fit(labels.transform(vectorize.transform(described)))
-    name = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels)
-    return PipelineModel([describe, vectorize, classifier, name])
+    return fit_naive_bayes(training, describer(TERMS, {**TAG_LISTS, "title": _TITLE_WORDS}), JOB_TYPE, "predicted_type")
 
 
 def accuracy_by_type(predicted: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Monthly pay from an offer's terms, city, job type and tags.
 
 Pay is modelled on a log scale, where seniority, place and skills act as percentages. The ridge
-regression is solved from sums that one pass over the offers yields, however many there are.
+regression runs on sparse vectors of all traits, so a pass costs as much as the offers have traits.
 """
 
 import math
@@ -10,14 +10,12 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake import schemas
 from offerlake.functions.salary import is_plausible_salary, monthly_salary
 from offerlake.functions.vocabulary import PLAUSIBLE_SALARY
-from offerlake.models.features import TERMS, add_column, describer, fit_vectorizer, trait_counts
-from offerlake.sources.tables import small_table
+from offerlake.models.features import SLOTS_PER_TRAIT, TERMS, add_column, describer, hashing_stages, trait_counts
 
 SALARY = "salary_equiv_monthly"
 SALARY_TERMS = (*TERMS, "specialization_general")
@@ -26,8 +24,7 @@ SALARY_TARGET = {SALARY: "predicted_salary"}
 RANGE_TARGETS = {"monthly_min": "predicted_min", "monthly_max": "predicted_max"}
 
 # The ridge penalty weighs about as much as five offers, so it matters only for rare traits.
-_RIDGE = 2.5
-_WEIGHTS = schemas.schema(trait=schemas.TEXT, weight=schemas.DOUBLE)
+_RIDGE = 2.5 * SLOTS_PER_TRAIT
 
 
 @dataclass(frozen=True)
@@ -52,20 +49,20 @@ def with_plausible_range(offers: DataFrame) -> DataFrame:
     return sound.withColumns({"monthly_min": low, "monthly_max": high})
 
 
-def fit_salary_model(
-    training: DataFrame, targets: Mapping[str, str] = SALARY_TARGET, width: int = 1024
-) -> PipelineModel:
+def fit_salary_model(training: DataFrame, targets: Mapping[str, str] = SALARY_TARGET) -> PipelineModel:
     """A model whose predictions are always plausible salaries, or null if there was nothing to learn from."""
     n_train = training.count()
     if n_train == 0:
         return PipelineModel([add_column(name, "double(null)") for name in targets.values()])
     describe = describer(SALARY_TERMS)
     described = describe.transform(training)
-    stages = [describe, fit_vectorizer(described, width)]
-    encoded = stages[-1].transform(described)
+    stages = [describe, *hashing_stages(described)]
+    encoded = PipelineModel(stages[1:]).transform(described)
     lowest, highest = PLAUSIBLE_SALARY
     for label, name in targets.items():
-        regression = LinearRegression(predictionCol=f"log_{name}", regParam=_RIDGE / n_train, standardization=False)
+        regression = LinearRegression(
+            predictionCol=f"log_{name}", regParam=_RIDGE / n_train, standardization=False, solver="l-bfgs"
+        )
         stages.append(regression.fit(encoded.select("features", F.log(label).alias("label"))))
         stages.append(add_column(name, f"least(greatest(exp(log_{name}), {lowest}), {highest})"))
     return PipelineModel(stages)
@@ -85,12 +82,13 @@ def measure_errors(training: DataFrame, predicted: DataFrame, label: str, predic
     return Errors(n_train, *predicted.agg(F.count("*"), *rmses).first())
 
 
-def _weights(model: PipelineModel) -> list[tuple[str, float]]:
-    """Each trait that a fitted model knows, with its coefficient."""
+def _with_weights(model: PipelineModel, traits: DataFrame) -> DataFrame:
+    """Add what each ``trait`` by itself adds to the logarithm of predicted pay."""
     match model.stages:
-        case [_, vectorizer, regression, *_]:
-            return list(zip(vectorizer.vocabulary, regression.coefficients.toArray().tolist()))
-    return []
+        case [_, *hashing, regression, _]:
+            alone = PipelineModel([*hashing, regression]).transform(traits.withColumn("traits", F.array("trait")))
+            return alone.withColumn("weight", F.col(regression.getPredictionCol()) - regression.intercept)
+    return traits.withColumn("weight", F.lit(0.0))
 
 
 def salary_drivers(model: PipelineModel, training: DataFrame) -> DataFrame:
@@ -99,13 +97,13 @@ def salary_drivers(model: PipelineModel, training: DataFrame) -> DataFrame:
     A term such as a city is set against the average offer, and a tag against the same offer without it.
     """
     n_train, log_typical = training.agg(F.count("*"), F.coalesce(F.avg(F.log(SALARY)), F.lit(0.0))).first()
-    weights = small_table(training.sparkSession, _weights(model), _WEIGHTS)
     parts = F.split("trait", "=", 2)
-    traits = trait_counts(describer(SALARY_TERMS).transform(training)).join(weights, "trait")
+    traits = _with_weights(model, trait_counts(describer(SALARY_TERMS).transform(training), min_offers=1))
     traits = traits.withColumns({"factor": parts[0], "value": parts[1]})
 
-    # A factor has no more rows than the model has features.
-    average = F.sum(F.col("weight") * F.col("n_offers")).over(Window.partitionBy("factor")) / max(n_train, 1)
+    # One row is broadcast for each column that traits come from.
+    totals = traits.groupBy("factor").agg(F.expr("sum(weight * n_offers) AS factor_total"))
+    traits, average = traits.join(F.broadcast(totals), "factor"), F.col("factor_total") / max(n_train, 1)
     effect = F.expm1(F.col("weight") - F.when(F.col("factor").isin(*SALARY_TERMS), average).otherwise(0))
     in_money = (effect * math.exp(log_typical)).alias("salary_effect")
     return traits.select("factor", "value", "n_offers", (effect * 100).alias("percent_effect"), in_money)

@@ -6,29 +6,27 @@ from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.analytics.technologies import leading_technologies, tag_sets
+from offerlake.analytics.technologies import leading_technologies
 from offerlake.functions.measures import n_offers
 from offerlake.functions.text import without_nulls
-from offerlake.models.features import add_column, fit_vectorizer
+from offerlake.models.features import add_column, hashing_stages
 from offerlake.operators.current import by_technology_and_total
 
 
-def fit_segments(offers: DataFrame, n_segments: int = 15, width: int = 1024, seed: int = 7) -> PipelineModel:
+def fit_segments(offers: DataFrame, n_segments: int = 15, seed: int = 7) -> PipelineModel:
     """A k-means model that adds an offer's distinct tags as ``traits`` and its ``segment_no``.
 
-    It is fitted on distinct tag sets, weighted by their offers. Vectors are scaled to length one, or the
-    few offers with a hundred tags would each take up a segment.
+    It is fitted on offers and not on weighted tag sets, because MLlib ignores weights when it draws the first
+    centres. Vectors are scaled to length one, or the few offers with a hundred tags would each take up a segment.
     """
     describe = add_column("traits", "array_except(coalesce(technologies_required, array()), array('', null))")
-    sets = tag_sets(offers).withColumnRenamed("tags", "traits")
-    if sets.isEmpty():
+    tagged = describe.transform(offers).where("size(traits) > 0")
+    if tagged.isEmpty():
         return PipelineModel([describe, add_column("segment_no", "0")])
-    scale = Normalizer(inputCol="features", outputCol="unit")
-    encode = PipelineModel([fit_vectorizer(sets, width, min_offers=1), scale])
-    k_means = KMeans(
-        k=n_segments, featuresCol="unit", weightCol="n_offers", predictionCol="segment_no", seed=seed, tol=0.01
-    )
-    return PipelineModel([describe, *encode.stages, k_means.fit(encode.transform(sets))])
+    encode = PipelineModel([*hashing_stages(tagged), Normalizer(inputCol="features", outputCol="unit")])
+    # MLlib's block solver fails where there are fewer distinct vectors than segments.
+    k_means = KMeans(k=n_segments, featuresCol="unit", predictionCol="segment_no", seed=seed, tol=0.01, solver="row")
+    return PipelineModel([describe, *encode.stages, k_means.fit(encode.transform(tagged))])
 
 
 def segment_profiles(segmented: DataFrame, n_tags: int = 5) -> DataFrame:

@@ -110,7 +110,7 @@ def fill_missing_labels(offers: DataFrame, models: str, output: str) -> DataFram
 
     ``models`` is a folder that ``train_models`` has filled.
     """
-    scored = PipelineModel.load(f"{models}/salary").transform(offers).drop("traits", "features")
+    scored = PipelineModel.load(f"{models}/salary").transform(offers).drop("traits", "slots", "features")
     scored = PipelineModel.load(f"{models}/job_type").transform(scored)
     is_stated = F.coalesce(is_plausible_salary(F.col(SALARY)), F.lit(False))
     filled = scored.select(
