@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.measures import n_offers, total
 from offerlake.functions.text import any_of, distinct_entries, lookup_group, single_spaced
+from offerlake.models.roles import with_learnt_role
 from offerlake.operators.components import connected_components, with_groups
 from offerlake.operators.current import by_technology_and_total
 from offerlake.operators.skew import lookup_join
@@ -13,6 +14,7 @@ from offerlake.sources.scratch import materialize
 # Words that open a title and give its seniority, not its role.
 SENIORITY_WORDS = tuple(
     "trainee intern junior mid regular senior lead principal praktykant stażysta młodszy starszy główny".split()
+    + "praktykantka stażystka młodsza starsza główna".split()
 )
 # Ranks that give seniority only where a dash sets them off; elsewhere they are the role itself.
 RANK_HEADINGS = ("team leader", "team lead", "director", "kierownik zespołu", "dyrektor")
@@ -84,10 +86,10 @@ def _without_technology(titles: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def _named_roles(titles: DataFrame) -> DataFrame:
-    """One ``role`` per meaning, named by its commonest phrase, or its commonest English one if it has any."""
+    """One ``role`` per meaning, named by its commonest phrase: a learnt one if it has any, else an English one."""
     is_english = F.size(F.array_except(F.split("phrase", " "), "meaning")) == 0
-    name = F.max(F.struct(is_english, "n_offers", "phrase"))["phrase"]
-    phrases = titles.where("size(meaning) > 0").groupBy("meaning", "phrase").agg(total("n_offers"))
+    name = F.max(F.struct(F.isnotnull("learnt_role"), is_english, "n_offers", "phrase"))["phrase"]
+    phrases = titles.where("size(meaning) > 0").groupBy("meaning", "phrase", "learnt_role").agg(total("n_offers"))
     return phrases.groupBy("meaning").agg(name.alias("role"), F.sum("n_offers").alias("role_offers"))
 
 
@@ -110,23 +112,31 @@ def _alike(roles: DataFrame, profiles: DataFrame, min_similarity: float) -> Data
     return similar.where(F.col("cosine") >= min_similarity).select("role", "hub")
 
 
-def canonical_job_titles(offers: DataFrame, min_similarity: float = 0.9) -> DataFrame:
+def canonical_job_titles(offers: DataFrame, labels: DataFrame | None = None, min_similarity: float = 0.9) -> DataFrame:
     """Each distinct ``job_title`` with its standard ``role``, that role's family, and their numbers of offers.
 
-    Titles lose their seniority and their technology suffix, which is learned from the offers' tags. Those
-    whose words then translate alike form a role. Roles that share a word join one ``role_family`` if the
-    technologies that they require have a cosine similarity of ``min_similarity``. A title without any
-    words has no role.
+    Titles lose their seniority and their technology suffix, which is learned from the offers' tags. A model of
+    the hand-made ``labels`` (job_title, role) then names the role in whatever language it was worded. Titles unlike
+    all labelled ones form a role where their words translate alike by the glossary. Roles that share a word join
+    one ``role_family`` if the technologies that they require have a cosine similarity of ``min_similarity``. A title
+    without any words has no role.
     """
     tagged = by_technology_and_total(offers.where("job_title IS NOT NULL"))
     counts = materialize(tagged.groupBy("job_title", F.lower(F.trim("technology")).alias("tag")).agg(n_offers()))
     tags = counts.where("tag IS NOT NULL")
     phrases = counts.where("tag IS NULL").select("job_title", "n_offers", _phrase("job_title").alias("phrase"))
-    titles = materialize(_without_technology(phrases, tags).withColumn("meaning", _meaning("phrase")))
+    titles = _without_technology(phrases, tags)
+    if labels is None:
+        titles = titles.withColumn("learnt_role", F.lit(None).cast("string"))
+    else:
+        labelled = _without_technology(labels.select("job_title", "role", _phrase("job_title").alias("phrase")), tags)
+        titles = with_learnt_role(materialize(titles), materialize(labelled))
+    titles = titles.withColumn("phrase", F.coalesce("learnt_role", "phrase"))
+    titles = materialize(titles.withColumn("meaning", _meaning("phrase")))
 
     roles = materialize(_named_roles(titles))
     titles = lookup_join(titles, roles, ["meaning"], spread_by=["job_title"])
-    labels = connected_components(_alike(roles, _tag_profiles(titles, tags), min_similarity))
-    families = with_groups(roles, "role", labels, weight="role_offers").selectExpr("role", "leader AS role_family")
+    linked = connected_components(_alike(roles, _tag_profiles(titles, tags), min_similarity))
+    families = with_groups(roles, "role", linked, weight="role_offers").selectExpr("role", "leader AS role_family")
     placed = lookup_join(titles, families, ["role"], spread_by=["job_title"])
     return placed.select("job_title", "role", "role_family", "n_offers", "role_offers")

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.analytics import entities, market, requirements, salaries, titles
+from offerlake.analytics import competitors, entities, market, requirements, salaries, titles
 from offerlake.operators.curation import with_identity, with_location, with_salary
 from offerlake.operators.current import current_offers
 from offerlake.plans.dashboard import refresh_dashboard
 from offerlake.queries.inputs import CURRENT_OFFERS_SQL, OFFER_TAGS_SQL, read_current_offers
 from offerlake.queries.normalization import NORMALIZED_SQL
+from offerlake.sources.files import glob
 from offerlake.sources.scratch import scratch_folder
-from offerlake.sources.tables import read_table
+from offerlake.sources.tables import read_table, table_path
 
 SALARY_DISTRIBUTION_SQL = f"""
 SELECT floor(salary_equiv_monthly / 5000)::BIGINT * 5000 AS bucket_from, count(*) AS n_offers
@@ -177,5 +178,12 @@ def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canonical_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every job title with its standard role, across languages, seniority and technology suffixes."""
-    return titles.canonical_job_titles(read_current_offers(spark, data_dir))
+    """Every job title with its standard role across languages, learnt from ``title_labels`` where there are any."""
+    has_labels = glob(spark, table_path(data_dir, "title_labels"))
+    labels = read_table(spark, data_dir, "title_labels") if has_labels else None
+    return titles.canonical_job_titles(read_current_offers(spark, data_dir), labels)
+
+
+def similar_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each offer's five closest competitors: other employers' offers of its seniority with the most alike tags."""
+    return competitors.similar_offers(read_current_offers(spark, data_dir))

@@ -58,6 +58,21 @@ RAW_LINKS = subset(RAW, "url", "date_added_raw", "scrap_date", "search_id", "pag
 
 PAGE_STATUS = schema(scrap_date=DATE, search_id=LONG, page_no=INT, fetch_id=LONG, n_cards=LONG, status=TEXT)
 
+PARSE_FAILURES = schema(fetch_id=LONG, url=TEXT, failed_fields=TEXTS, scrap_date=DATE)
+
+RUN_LOG = schema(
+    scrap_date=DATE,
+    n_pages=LONG,
+    n_failed_pages=LONG,
+    n_cards=LONG,
+    n_raw=LONG,
+    n_offers=LONG,
+    n_known=LONG,
+    n_new=LONG,
+    n_enriched=LONG,
+    total_rows=LONG,
+)
+
 DETAILS = schema(
     job_title=TEXT,
     company_name=TEXT,
@@ -114,3 +129,5 @@ CURATED_BATCHES = schema(CURATED, batch_date=DATE)
 CLASS_RULES = schema(rule_id=LONG, field_name=TEXT, rule_rank=INT, term=TEXT, class_name=TEXT)
 
 TECH_ALIASES = schema(spelling=TEXT, technology=TEXT)
+
+TITLE_LABELS = schema(label_id=LONG, job_title=TEXT, role=TEXT)

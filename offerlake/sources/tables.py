@@ -19,6 +19,7 @@ TABLE_SCHEMAS = {
     "curated_batches": schemas.CURATED_BATCHES,
     "class_rules": schemas.CLASS_RULES,
     "tech_aliases": schemas.TECH_ALIASES,
+    "title_labels": schemas.TITLE_LABELS,
     "pages": schemas.WEB_PAGES,
 }
 

@@ -3,7 +3,7 @@
 import math
 from collections import Counter
 from random import Random
-from statistics import fmean
+from statistics import correlation, fmean
 
 import pytest
 
@@ -143,6 +143,10 @@ def test_backtest_trains_on_earlier_quarters_only(result, data_dir):
 
 @runs(models.offer_segments)
 def test_segments_depend_on_tags_alone_and_make_offers_more_alike(result, data_dir):
+    assert_good_segments(result, data_dir)
+
+
+def assert_good_segments(result, data_dir):
     def spread(rows):
         return sum(n - n * n / len(rows) for n in Counter(tag for row in rows for tag in row["tags"]).values())
 
@@ -205,6 +209,44 @@ def test_salary_drivers_recover_planted_effects(spark, tmp_path):
     assert (100 + effects["senior"]) / (100 + effects["junior"]) == pytest.approx(2, abs=0.05)
 
 
+def common_noise(random, n_tags: int, n_drawn: int) -> list[str]:
+    return [f"tag{n}" for n in random.sample(range(n_tags), n_drawn)]
+
+
+def test_pay_is_learnt_from_cities_that_are_rarer_than_a_thousand_tags(spark, tmp_path):
+    def made_up(number, random):
+        city = random.randrange(300)
+        traits = {"location_city": f"city{city}", "technologies_required": common_noise(random, 1100, 8)}
+        return offer(number, **traits, **{SALARY: 5000.0 + 100 * city})
+
+    offers = [made_up(number, Random(number)) for number in range(8000)]
+    folder, training = history_dir(tmp_path, offers), [row[SALARY] for row in split(offers)[0]]
+    assert_beats_the_mean(records(models.salary_model(spark, folder)), training, "actual_salary", "predicted_salary")
+    cities = dict(
+        values(models.salary_drivers(spark, folder).where("factor = 'location_city'"), "value", "salary_effect")
+    )
+    assert correlation(range(300), [cities[f"city{city}"] for city in range(300)]) > 0.95
+
+
+def test_job_types_are_learnt_from_words_that_are_rarer_than_thousands_of_tags(spark, tmp_path):
+    def made_up(number, random):
+        kind = random.randrange(4)
+        title = " ".join(f"word{kind}x{n}" for n in random.sample(range(500), 6))
+        return offer(
+            number, job_title=title, technologies_required=common_noise(random, 2200, 15), **{JOB_TYPE: f"{kind}"}
+        )
+
+    found = records(models.job_type_model(spark, history_dir(tmp_path, (made_up(n, Random(n)) for n in range(8000)))))
+    assert fmean(row["actual_type"] == row["predicted_type"] for row in found) > 0.9
+
+
+def test_common_stacks_are_found_among_many_rare_tags(spark, tmp_path):
+    stacks = [offer(n, technologies_required=[f"stack{n % 10}-{part}" for part in range(4)]) for n in range(6000)]
+    rare = [offer(6000 + n, technologies_required=[f"rare{(2 * n + k) % 1200}" for k in range(4)]) for n in range(600)]
+    folder = history_dir(tmp_path, stacks + rare)
+    assert_good_segments(models.offer_segments(spark, folder), folder)
+
+
 def test_titles_of_one_role_are_merged_and_others_kept_apart(spark):
     expected = {
         "Backend Developer": ("backend developer", "backend developer"),
@@ -230,3 +272,27 @@ def test_every_title_gets_one_of_few_roles(spark, sample_dir):
     found = records(market.canonical_job_titles(spark, sample_dir))
     assert sorted((row["job_title"], row["n_offers"]) for row in found) == sorted(titles.items())
     assert len(grouped(found, "role_family")) < len(grouped(found, "role")) < len(titles) / 20
+
+
+def test_roles_are_learnt_from_labels_also_where_the_glossary_has_no_word(spark):
+    known = {
+        "Technical Writer": "technical writer", "Redaktor dokumentacji": "technical writer", "Tester": "qa engineer"
+    }
+    labels = frame(spark, ({"job_title": title, "role": role} for title, role in known.items()), schemas.TITLE_LABELS)
+    expected = {
+        "Starsza redaktorka dokumentacji (k/m)": "technical writer",
+        "Senior Technical Writr": "technical writer",
+        "Junior Kucharz okrętowy": "kucharz okrętowy",
+        "???": None,
+    }
+    offers = frame(spark, (offer(number, job_title=title) for number, title in enumerate(expected)), schemas.CURATED)
+    assert dict(values(canonical_job_titles(offers, labels), "job_title", "role")) == expected
+
+
+def test_learnt_roles_agree_with_held_out_hand_labels(spark, sample_dir):
+    labelled = [row for row in table(sample_dir, "title_labels") if row["job_title"] and row["role"]]
+    held_out = {row["job_title"]: row["role"] for row in labelled[::5]}
+    labels = frame(spark, (row for row in labelled if row["job_title"] not in held_out), schemas.TITLE_LABELS)
+    offers = offers_of(sample_dir) + [offer(number, job_title=title) for number, title in enumerate(held_out)]
+    roles = dict(values(canonical_job_titles(frame(spark, offers, schemas.CURATED), labels), "job_title", "role"))
+    assert fmean(roles[title] == role for title, role in held_out.items()) > 0.9

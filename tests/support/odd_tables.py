@@ -292,6 +292,10 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
         "class_rules": [{"rule_id": -n, **dict(zip(rule_columns, rule))} for n, rule in enumerate(RULES)],
         "tech_aliases": [{"spelling": spelling, "technology": name} for spelling, name in ALIASES.items()],
         "pages": [{"page_id": page_id, "html": _answer(random, article_page)} for page_id in range(80)],
+        "title_labels": [
+            {"label_id": n, "job_title": title, "role": random.choice([None, "", "tester"])}
+            for n, title in enumerate(TITLES * 2)
+        ],
     }
 
 
