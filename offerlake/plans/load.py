@@ -37,13 +37,13 @@ def load_days(
     history.prepare()
     columns = schemas.schema(history.read().schema, batch_date=schemas.DATE)
     curated, rejected = replace(curated, schema=columns), replace(rejected, schema=columns)
-    batches = curated.read_clustered(days)
+    misfiled, accepted = curated.read(days).where(~is_accepted()), curated.read_clustered(days).where(is_accepted())
     days = curated.days() if days is None else days
 
     # Days with rejects from an earlier attempt are rewritten even if they now have none.
     stale = set(days).intersection(rejected.folder_days())
-    set_aside = rejected.write(batches.where(~is_accepted()), stale, is_clustered=True)
-    loaded = history.replace_days(batches.where(is_accepted()), days if allow_empty else (), is_clustered=True)
+    set_aside = rejected.write(misfiled, stale, is_clustered=True)
+    loaded = history.replace_days(accepted, days if allow_empty else (), is_clustered=True)
 
     report = LoadReport(loaded.n_rows, set_aside.n_rows, history.stats())
     log.info("Loaded %d days into %s: %s", len(loaded.days), history.name, report)

@@ -1,27 +1,49 @@
 """The one-time repair of a history whose older loads stored placeholders where a value was unknown."""
 
 import logging
+import uuid
 from datetime import date
 
 from offerlake.operators.quality import has_placeholder, without_placeholders
 from offerlake.sources.days import is_one_of, rows_per_day
+from offerlake.sources.files import glob, read_note, write_note
 from offerlake.sources.history import HistoryTable
 from offerlake.sources.zones import Zone
 
 log = logging.getLogger(__name__)
 
 
+def _staged_days(history: HistoryTable, run: str) -> Zone:
+    return Zone(history.spark, f"{run}/days", history.read().schema)
+
+
+def _complete(history: HistoryTable, run: str) -> None:
+    """Load a run's staged days, but for those that have been loaded since, and note that the run is finished."""
+    note = read_note(history.spark, f"{run}/run.json")
+    if note is None or note["is_finished"] or note["table"] != history.name:
+        return
+    marks, staged = history.load_marks(), {date.fromisoformat(day): mark for day, mark in note["marks"].items()}
+    if days := [day for day, mark in staged.items() if marks.get(day) == mark]:
+        history.replace_days(_staged_days(history, run).read(days), is_clustered=True)
+    write_note(history.spark, f"{run}/run.json", note | {"is_finished": True})
+
+
 def repair_history(history: HistoryTable, output: str) -> dict[date, int]:
     """Turn placeholders into nulls, rewriting only the days that have any. Returns the rows changed per day.
 
-    The repaired days are stored in ``<output>/days`` before they replace anything, so after a stop a rerun
-    with the same ``output`` completes the job. Give a later repair a new one.
+    Each run stages its days in a new folder of ``<output>/repairs`` before they replace anything. A later run with
+    the same ``output`` first completes one that was stopped, and never overwrites a day that was loaded meanwhile.
     """
     history.prepare()
-    rows = history.read()
+    for earlier_run in glob(history.spark, f"{output}/repairs/*"):
+        _complete(history, earlier_run)
+
+    rows, marks, run = history.read(), history.load_marks(), f"{output}/repairs/{uuid.uuid4().hex}"
     changed = rows_per_day(rows.where(has_placeholder()))
-    repaired = Zone(history.spark, f"{output}/days", rows.schema)
-    repaired.write(without_placeholders(rows.where(is_one_of("scrap_date", changed))), is_clustered=True)
-    history.replace_days(repaired.read(), is_clustered=True)
+    repaired = without_placeholders(rows.where(is_one_of("scrap_date", changed)))
+    _staged_days(history, run).write(repaired, is_clustered=True)
+    staged = {day.isoformat(): marks.get(day) for day in changed}
+    write_note(history.spark, f"{run}/run.json", {"table": history.name, "marks": staged, "is_finished": False})
+    _complete(history, run)
     log.info("Repaired %d rows of %d days", sum(changed.values()), len(changed))
     return changed

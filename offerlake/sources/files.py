@@ -3,7 +3,10 @@
 PySpark has no API for listing or measuring files, so this module, and no other, asks the JVM for them.
 """
 
+import json
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +28,35 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
+def literal_path(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the form in which a reader takes it for that file and no pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def write_note(spark: SparkSession, path: str, content: dict | list) -> None:
+    """Store a job's bookkeeping as one small JSON file, which takes no Spark job."""
+    file_system, located = _locate(spark, path)
+    stream = file_system.create(located, True)
+    try:
+        stream.write(json.dumps(content).encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> dict | list | None:
+    """What ``write_note`` stored, or None if it never ran to its end."""
+    file_system, located = _locate(spark, path)
+    if not file_system.exists(located):
+        return None
+    stream = file_system.open(located)
+    try:
+        return json.loads(stream.readAllBytes())
+    except json.JSONDecodeError:
+        return None
+    finally:
+        stream.close()
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files that ``rows`` are computed from, after partition pruning. No data is read.
 

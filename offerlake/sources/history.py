@@ -1,7 +1,12 @@
-"""The history: a catalog table of all curated offers, partitioned by ``scrap_date``."""
+"""The history: a catalog table of all curated offers, partitioned by ``scrap_date``.
+
+A ledger in the table's folder has an entry per day: a mark of its last load and, once they are counted, its rows
+and write time. So reporting on the table opens only the files of days that were loaded since the last report.
+"""
 
 import json
 import re
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -12,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from offerlake import schemas
 from offerlake.session import session_settings
-from offerlake.sources.days import Written, cluster_by_day, observed_write
-from offerlake.sources.files import absolute, batched_listing, glob
+from offerlake.sources.days import Written, cluster_by_day, is_one_of, observed_write
+from offerlake.sources.files import absolute, batched_listing, glob, read_note, write_note
 from offerlake.sources.tables import conform_schema, no_rows
 
 
@@ -82,11 +87,29 @@ class HistoryTable:
         names = (row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
         return sorted(date.fromisoformat(name[-10:]) for name in names if name[-1].isdigit())
 
-    def stats(self) -> TableStats:
-        """Row count and time of the last write, from file metadata alone."""
+    def load_marks(self) -> dict[date, str | None]:
+        """For each day in the ledger, a mark that changes whenever a replacement of the day completes."""
+        return {day: entry.get("mark") for day, entry in self._read_ledger().items()}
+
+    def day_stats(self) -> dict[date | None, TableStats]:
+        """Row count and time of the last write of each day."""
+        ledger, days = self._read_ledger(), self.days()
+        counted = [day for day in days if "n_rows" in ledger.get(day, {})]
         with session_settings(self.spark, batched_listing(self.spark)):
-            table = self.spark.table(self.name).select("_metadata.file_modification_time")
-            return TableStats(*table.agg(F.count("*"), F.max("file_modification_time")).first())
+            table = self.spark.table(self.name).select("scrap_date", "_metadata.file_modification_time")
+            others = table.where(~is_one_of("scrap_date", counted) | F.isnull("scrap_date")).groupBy("scrap_date")
+            found = others.agg(F.count("*"), F.unix_millis(F.max("file_modification_time"))).collect()
+        for day, n_rows, written_at in found:
+            ledger[day] = ledger.get(day, {}) | {"n_rows": n_rows, "written_at": written_at}
+        if found:
+            self._write_ledger(ledger)
+        entries = ((day, ledger[day]) for day in (*counted, *(row[0] for row in found)))
+        return {day: TableStats(e["n_rows"], datetime.fromtimestamp(e["written_at"] / 1000)) for day, e in entries}
+
+    def stats(self) -> TableStats:
+        """Row count and time of the last write of the whole table."""
+        days = self.day_stats().values()
+        return TableStats(sum(day.n_rows for day in days), max((day.last_modified for day in days), default=None))
 
     def create_namespace(self) -> None:
         """Create the table's namespace if it is absent, around the table's location if it has one."""
@@ -121,8 +144,19 @@ class HistoryTable:
         if left_out := set(days) - written.days:
             for day in sorted(left_out.intersection(self.days())):
                 self._empty(day)
+        self._write_ledger(self._read_ledger() | dict.fromkeys(written.days | left_out, {"mark": uuid.uuid4().hex}))
         return written
 
+    def _ledger_path(self) -> str:
+        return f"{self.describe()['location']}/_ledger.json"
+
+    def _read_ledger(self) -> dict[date, dict]:
+        entries = read_note(self.spark, self._ledger_path()) or {}
+        return {date.fromisoformat(day): entry for day, entry in entries.items()}
+
+    def _write_ledger(self, ledger: dict[date | None, dict]) -> None:
+        write_note(self.spark, self._ledger_path(), {day.isoformat(): entry for day, entry in ledger.items() if day})
+
     # The overwrite mode is an option of each statement, so it holds whatever the session's own setting is.
     def _insert(self, rows: DataFrame) -> None:
         statement = f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode = 'dynamic') TABLE {{rows}}"

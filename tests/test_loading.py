@@ -1,6 +1,7 @@
 """The jobs that change the warehouse: load, migrate, repair, upsert, validate and the dashboard refresh."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,7 @@ from offerlake.plans.dashboard import refresh_dashboard
 from offerlake.plans.load import load_days
 from offerlake.plans.repair import repair_history
 from offerlake.plans.validate import validate_offers
-from offerlake.sources.history import HistoryLayoutError
+from offerlake.sources.history import HistoryLayoutError, HistoryTable
 from offerlake.sources.tables import read_table
 from offerlake.sources.zones import curated_zone
 from tests.support.compare import assert_same_rows, values
@@ -117,6 +118,29 @@ def test_repair_rewrites_only_the_days_with_placeholders(spark, history, tmp_pat
     ]
 
 
+def test_a_finished_repair_is_not_replayed_over_a_later_load(spark, history, tmp_path):
+    history.replace_days(batches(spark, offer(1, location_city="")))
+    repair_history(history, str(tmp_path / "repair"))
+    history.replace_days(batches(spark, offer(2), offer(3)))
+    assert repair_history(history, str(tmp_path / "repair")) == {}
+    assert values(history.read(), "offer_id") == ["2", "3"]
+
+
+def test_a_stopped_repair_is_completed_except_for_days_loaded_since(spark, history, tmp_path, monkeypatch):
+    def lose_a_day_and_stop(*_):
+        for path in Path(history.location, f"scrap_date={day(0)}").iterdir():
+            path.unlink()
+        raise ConnectionError
+
+    history.replace_days(batches(spark, *(offer(n, n, location_city="") for n in range(3))))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(HistoryTable, "_insert", lose_a_day_and_stop)
+        repair_history(history, str(tmp_path / "repair"))
+    history.replace_days(batches(spark, offer(9, 2)))
+    repair_history(history, str(tmp_path / "repair"))
+    assert values(history.read(), "offer_id", "location_city") == [("0", None), ("1", None), ("9", None)]
+
+
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)], ids=["in order", "reversed and repeated"])
 def test_upserts_give_the_same_table_in_any_order(spark, tmp_path, order):
     stored = batches(spark, *(offer(n, job_title="stored") for n in (1, 2, 3)))
