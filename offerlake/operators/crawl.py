@@ -39,11 +39,13 @@ def valid_cards(layout: CardLayout = CARD_LAYOUT) -> Field:
     return Field(list(probes.values()), finish)
 
 
-def _with_cards(pages: DataFrame, keep: Sequence[str], layout: CardLayout) -> DataFrame:
-    return extract_fields(pages, {"cards": valid_cards(layout)}, keep)
+def with_cards(pages: DataFrame, keep: Sequence[str], layout: CardLayout = CARD_LAYOUT) -> DataFrame:
+    """The ``keep`` columns of each page, its valid ``cards``, and ``failed_fields`` if those could not be read."""
+    return extract_fields(pages, {"cards": valid_cards(layout)}, keep, with_failures=True)
 
 
-def _card_rows(pages: DataFrame, keep: Sequence[str], base_url: str) -> DataFrame:
+def card_rows(pages: DataFrame, keep: Sequence[str], base_url: str = BASE_URL) -> DataFrame:
+    """One row per card of pages ``with_cards``, with an absolute link."""
     cards = pages.select(*keep, F.inline("cards"))
     return cards.withColumn("url", resolve_links(F.col("href"), base_url)).drop("href")
 
@@ -53,17 +55,19 @@ def extract_listings(
 ) -> DataFrame:
     """One row per valid card of every successful fetch, with unstripped texts and an absolute link."""
     fetched = pages.where("html IS NOT NULL")
-    return _card_rows(_with_cards(fetched, ["fetch_id"], layout), ["fetch_id"], base_url)
+    return card_rows(with_cards(fetched, ["fetch_id"], layout), ["fetch_id"], base_url)
 
 
 def crawl_pages(pages: DataFrame, layout: CardLayout = CARD_LAYOUT, max_pages: int = MAX_PAGES) -> DataFrame:
     """One row per page of each crawl, with the ``cards`` of its newest successful fetch and a ``status``.
 
-    A crawl ends at its first fetched page without a valid card. A failed page is only skipped.
+    A crawl ends at its first fetched page without a valid card. A page that could not be fetched or read is only
+    skipped.
     """
     fetches = pages.withColumn("fetch_id", F.when(F.isnotnull("html"), F.col("fetch_id")))
     # Cards are extracted before the shuffle, so that no HTML crosses it.
-    parsed = _with_cards(fetches, [*CRAWL, "page_no", "fetch_id"], layout)
+    parsed = with_cards(fetches, [*CRAWL, "page_no", "fetch_id"], layout)
+    parsed = parsed.withColumn("fetch_id", F.when(F.size("failed_fields") == 0, F.col("fetch_id")))
     n_cards = F.when(F.isnotnull("fetch_id"), F.coalesce(F.array_size("cards"), F.lit(0))).cast("long")
     newest = first_per_key(parsed, [*CRAWL, "page_no"], [F.desc("fetch_id")]).withColumn("n_cards", n_cards)
 
@@ -78,7 +82,7 @@ def crawl_pages(pages: DataFrame, layout: CardLayout = CARD_LAYOUT, max_pages: i
         .when(page_no == F.col("_end"), "end")
         .otherwise("kept")
     )
-    return newest.withColumn("_end", end).withColumn("status", status).drop("_end")
+    return newest.withColumn("_end", end).withColumn("status", status).drop("_end", "failed_fields")
 
 
 def pages_until_empty(crawled: DataFrame) -> DataFrame:
@@ -93,5 +97,5 @@ def dedup_by_url(cards: DataFrame) -> DataFrame:
 
 def collect_listings(crawled: DataFrame, base_url: str = BASE_URL) -> DataFrame:
     """Raw listings from the result of ``crawl_pages``: one row per link and crawl."""
-    cards = _card_rows(pages_until_empty(crawled), [*CRAWL, "page_no"], base_url)
+    cards = card_rows(pages_until_empty(crawled), [*CRAWL, "page_no"], base_url)
     return dedup_by_url(cards).select(*schemas.RAW.names)

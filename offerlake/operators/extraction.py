@@ -14,17 +14,21 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from offerlake import schemas
 from offerlake.functions.links import resolve_links
-from offerlake.functions.text import empty_to_null
+from offerlake.functions.text import empty_to_null, without_nulls
 from offerlake.operators import markup
-from offerlake.operators.markup import Page, Probe, Selector, tag_reader
+from offerlake.operators.markup import Page, Probe, Selector, Tag, tag_reader
 from offerlake.operators.skew import spread_over_cores
 
 # The page reader travels with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 
+# A batch is handed over early once the values that outgrew their pages add up to this.
+_BATCH_BYTES = 32 << 20
+
 _PADDING = r"\p{IsWhite_Space}\x1c-\x1f"
 # One comma-separated entry, from its first to its last character that is not white space.
 _ENTRY = rf"[^,{_PADDING}](?:[^,]*[^,{_PADDING}])?"
@@ -90,35 +94,71 @@ def comma_list(*selectors: Selector, labels: Sequence[str] = ()) -> Field:
     return Field([Probe(selector.first()) for selector in selectors], finish)
 
 
+def _read_page(html: bytes, probes: Mapping[str, Probe], read_tag: Callable[[str | None], Tag]) -> tuple[list, int]:
+    """The value of each probe followed by the names of those that failed, and the bytes of the large values."""
+    values, failed = [], []
+    try:
+        # Pages arrive as bytes, so that a broken encoding costs a character and not the task.
+        page = Page(html.decode(errors="replace"), read_tag)
+    except Exception:
+        return [None] * len(probes) + [list(probes)], 0
+    for name, probe in probes.items():
+        try:
+            values.append(page.read(probe))
+        except Exception:
+            values.append(None)
+            failed.append(name)
+    return [*values, failed], page.n_bytes
+
+
 def read_probes(pages: DataFrame, probes: Mapping[str, Probe], keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns of every page and one column per probe. Null ``html`` gives nulls."""
-    names, asked = list(probes), list(probes.values())
-    kinds = [pa.string() if probe.is_single else pa.list_(pa.string()) for probe in asked]
+    """The ``keep`` columns of every page, one column per probe, and the names of the ``_failed`` probes.
+
+    Null ``html`` gives nulls, and so does a probe that fails, which leaves all other probes and pages as they are.
+    """
+    added = {name: schemas.TEXT if probe.is_single else schemas.TEXTS for name, probe in probes.items()}
+    added["_failed"] = schemas.TEXTS
+    kinds = [to_arrow_type(kind) for kind in added.values()]
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read_tag = tag_reader(asked)
-        for batch in filter(len, batches):
-            # Pages arrive as bytes, so that a broken encoding costs a character and not the task.
-            texts = ((html.as_py() or b"").decode(errors="replace") for html in batch["_html"])
-            columns = zip(*(list(map(Page(text, read_tag).read, asked)) for text in texts))
-            found = [pa.array(values, kind) for values, kind in zip(columns, kinds)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *found], [*keep, *names])
+        read_tag = tag_reader(probes.values())
+        for batch in batches:
+            rows, n_bytes = [], 0
+            for n_read, html in enumerate(batch["_html"], start=1):
+                row, row_bytes = _read_page(html.as_py() or b"", probes, read_tag)
+                rows.append(row)
+                n_bytes += row_bytes
+                if n_bytes >= _BATCH_BYTES or n_read == len(batch):
+                    kept = batch.slice(n_read - len(rows), len(rows)).columns[:-1]
+                    yield pa.record_batch([*kept, *map(pa.array, zip(*rows), kinds)], [*keep, *added])
+                    rows, n_bytes = [], 0
 
     source = spread_over_cores(pages.select(*keep, F.col("html").cast("binary").alias("_html")))
-    added = {name: schemas.TEXT if probe.is_single else schemas.TEXTS for name, probe in probes.items()}
-    kept = {column.name: column.dataType for column in source.schema[:-1]}
-    return source.mapInArrow(read_batches, schemas.schema(**kept, **added))
+    return source.mapInArrow(read_batches, schemas.schema(source.schema[:-1], **added))
+
 
+def extract_fields(
+    pages: DataFrame, fields: Mapping[str, Field], keep: Sequence[str], with_failures: bool = False
+) -> DataFrame:
+    """One row per page: its ``keep`` columns, then one column per field, from its ``html``.
 
-def extract_fields(pages: DataFrame, fields: Mapping[str, Field], keep: Sequence[str]) -> DataFrame:
-    """One row per page: its ``keep`` columns, then one column per field, from its ``html``."""
+    Nothing is ever shortened. A field that cannot be read, as when its text would exceed a gigabyte, is null, and
+    ``with_failures`` adds the sorted names of such ``failed_fields``.
+    """
     names = {}
     for field in fields.values():
         for probe in field.probes:
             names.setdefault(probe, f"_probe_{len(names)}")
     values = read_probes(pages, {name: probe for probe, name in names.items()}, keep)
+
+    def has_failed(field: Field) -> Column:
+        return F.expr(" OR ".join(f"array_contains(_failed, '{names[probe]}')" for probe in field.probes))
+
     finished = [
-        field.finish(*(F.col(names[probe]) for probe in field.probes)).alias(name)
+        F.when(~has_failed(field), field.finish(*(F.col(names[probe]) for probe in field.probes))).alias(name)
         for name, field in fields.items()
     ]
+    if with_failures:
+        failures = F.array(*(F.when(has_failed(fields[name]), name) for name in sorted(fields)))
+        finished.append(without_nulls(failures).alias("failed_fields"))
     return values.select(*keep, *finished)

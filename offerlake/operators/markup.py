@@ -10,12 +10,18 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import lru_cache
 from html import unescape
 from html.entities import html5
+from itertools import accumulate, pairwise
+
+# All that is read from a page goes into one row, and Spark cannot hold rows of much more than this.
+MAX_PAGE_BYTES = 1 << 30
+# Values that cannot be longer than this are built without being measured first.
+_SURELY_SMALL_BYTES = 1 << 20
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -112,6 +118,11 @@ def _decoded(text: str) -> str:
         return text
 
 
+def _pieces(texts: list[str], strip: bool) -> list[str]:
+    pieces = [_decoded(text) if "&" in text else text for text in texts if text]
+    return [stripped for text in pieces if (stripped := text.strip())] if strip else pieces
+
+
 def _decoded_in_attribute(entity: re.Match) -> str:
     # In an address, "&region=1" is a parameter and not the entity "&reg".
     return _decoded(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
@@ -159,14 +170,20 @@ def tag_reader(probes: Iterable[Probe]) -> Callable[[str | None], Tag]:
     return read_tag
 
 
+class TooLargeError(ValueError):
+    """What a probe asks for does not fit into the page's row."""
+
+
 class Page:
     """One page as a row of tags, each followed by a text.
 
-    An element is known by the number of its start tag, and holds what lies before ``ends[element]``.
+    An element is known by the number of its start tag, and holds what lies before ``ends[element]``. Unclosed
+    elements hold one another, so their texts can be far larger than the page. ``n_bytes`` adds up such values.
     """
 
-    def __init__(self, html: str, read_tag: Callable[[str | None], Tag]) -> None:
+    def __init__(self, html: str, read_tag: Callable[[str | None], Tag], max_bytes: int = MAX_PAGE_BYTES) -> None:
         parts = _MARKUP.split(html)
+        self.n_bytes, self._max_bytes, self._page_bytes = 0, max_bytes, 4 * len(html)
         self.tags = list(map(read_tag, parts[1::2]))
         self.texts = parts[2::2]
         self.ends = ends = [len(self.tags)] * len(self.tags)
@@ -209,7 +226,33 @@ class Page:
             found = [self._first_inside(record, found) for record in self.find(probe.per)]
         if not found:
             return None
-        return self._value(found[0], probe) if probe.is_single else [self._value(element, probe) for element in found]
+        if len(found) * self._page_bytes <= _SURELY_SMALL_BYTES or not self._overlap(found):
+            values = [self._value(element, probe) for element in found]
+        else:
+            values = self._overlapping_values(found, probe)
+        return values[0] if probe.is_single else values
+
+    def _overlap(self, elements: list[int | None]) -> bool:
+        present = (element for element in elements if element is not None)
+        return any(later == element or later < self.ends[element] for element, later in pairwise(present))
+
+    def _overlapping_values(self, elements: list[int | None], probe: Probe) -> list[str | None]:
+        """The values, measured before they are built, and cut from one text so that no piece is joined twice."""
+        if probe.attribute:
+            values = [self._value(element, probe) for element in elements]
+            self._reserve(sum(len(value.encode()) * n for value, n in Counter(filter(None, values)).items()))
+            return values
+        glue = probe.glue.encode()
+        pieces = [b"".join(piece.encode() + glue for piece in _pieces([text], probe.strip)) for text in self.texts]
+        whole, at = b"".join(pieces), [0, *accumulate(map(len, pieces))]
+        spans = {e: slice(at[e], max(at[e], at[self.ends[e]] - len(glue))) for e in elements if e is not None}
+        self._reserve(sum(spans[element].stop - spans[element].start for element in elements if element in spans))
+        return [None if element is None else whole[spans[element]].decode() for element in elements]
+
+    def _reserve(self, n_bytes: int) -> None:
+        if self.n_bytes + n_bytes > self._max_bytes:
+            raise TooLargeError(f"{n_bytes} bytes of text do not fit into one row")
+        self.n_bytes += n_bytes
 
     def _inside(self, holders: list[int], elements: list[int]) -> list[int]:
         inside, stop = [], 0
@@ -229,5 +272,4 @@ class Page:
         if probe.attribute:
             _, _, attributes, _ = self.tags[element]
             return attributes.get(probe.attribute)
-        pieces = [_decoded(text) if "&" in text else text for text in self.texts[element : self.ends[element]] if text]
-        return probe.glue.join([stripped for text in pieces if (stripped := text.strip())] if probe.strip else pieces)
+        return probe.glue.join(_pieces(self.texts[element : self.ends[element]], probe.strip))

@@ -9,6 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 BASE_URL = "https://jobs.example.com"
 RUN_DATE = date(2025, 10, 23)
+# Deliberately malformed: each unclosed item holds all later ones, so their texts add up to gigabytes.
+ENDLESS_LIST = '<section data-test="section-responsibilities">' + "<li>some duty" * 22_000
 
 
 def day(offset: int = 0) -> date:
