@@ -6,20 +6,22 @@ from pyspark.sql import functions as F
 from offerlake import schemas
 from offerlake.functions.identity import offer_id
 from offerlake.functions.measures import n_offers, total
-from offerlake.operators.details import chosen_pages, extract_details
+from offerlake.operators.current import current_offers
+from offerlake.operators.details import chosen_pages, extract_details, fetches_of
 from offerlake.operators.intake import LOOKBACK_DAYS, attach_pages, keyed_listings, new_offers, offer_loads
+from offerlake.sources.archive import PageArchive
 from offerlake.sources.scratch import materialize
 
 RUN_COUNTS = ("n_raw", "n_urls", "n_offers", "n_known", "n_new", "n_enriched", "n_blank")
 
 
-def missing_pages(offers: DataFrame, pages: DataFrame) -> DataFrame:
-    """The links of new offers that have no page, with the days they were wanted and why it is missing."""
-    wanted = offers.groupBy("url", "offer_id").agg(
-        F.min("scrap_date").alias("first_day"), F.max("scrap_date").alias("last_day"), F.count("*").alias("n_days")
-    )
-    fetches = pages.groupBy("url").agg(F.count("html").alias("n_pages"), F.count("*").alias("n_failed"))
-    tried = wanted.join(fetches, "url", "left").fillna({"n_pages": 0, "n_failed": 0})
+def missing_pages(offers: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The links of new offers that have no page in a ``fetch_log``, with the days they were wanted and the reason."""
+    days = [F.min("scrap_date").alias("first_day"), F.max("scrap_date").alias("last_day"), F.count("*").alias("n_days")]
+    wanted = materialize(offers.groupBy("url", "offer_id").agg(*days))
+    outcomes = [F.count_if("has_html").alias("n_pages"), F.count("*").alias("n_failed")]
+    attempts = fetches_of(fetches, wanted).groupBy("url").agg(*outcomes)
+    tried = wanted.join(attempts, "url", "left").fillna({"n_pages": 0, "n_failed": 0})
     reason = F.when(F.col("n_failed") == 0, "never_fetched").otherwise("fetch_failed")
     return tried.where("n_pages = 0").drop("n_pages").withColumn("reason", reason)
 
@@ -37,7 +39,8 @@ def known_offers_daily(history: DataFrame, lookback: int = LOOKBACK_DAYS) -> Dat
     return days.groupBy("scrap_date").agg(F.sum("count").alias("n_known"))
 
 
-def _listed_daily(raw: DataFrame) -> DataFrame:
+def listed_daily(raw: DataFrame) -> DataFrame:
+    """Each day's number of raw listings, and of distinct links and offers among them."""
     links = raw.groupBy("scrap_date", "url").count()
     return links.groupBy("scrap_date").agg(
         F.sum("count").alias("n_raw"),
@@ -46,10 +49,11 @@ def _listed_daily(raw: DataFrame) -> DataFrame:
     )
 
 
-def _enriched_daily(offers: DataFrame, pages: DataFrame) -> DataFrame:
-    wanted = materialize(attach_pages(offers, pages).groupBy("scrap_date", "fetch_id").count())
+def _enriched_daily(offers: DataFrame, archive: PageArchive) -> DataFrame:
+    wanted = materialize(attach_pages(offers, archive.fetches).groupBy("scrap_date", "fetch_id").count())
     is_blank = F.expr(" AND ".join(f"{name} IS NULL" for name in schemas.DETAILS.names)).alias("is_blank")
-    parsed = extract_details(chosen_pages(pages, wanted), keep=["fetch_id"]).select("fetch_id", is_blank)
+    pages = chosen_pages(archive.holding(wanted), wanted)
+    parsed = extract_details(pages, keep=["fetch_id"]).select("fetch_id", is_blank)
     return (
         wanted.join(parsed, "fetch_id", "left")
         .groupBy("scrap_date")
@@ -61,12 +65,12 @@ def _enriched_daily(offers: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def run_counts(raw: DataFrame, history: DataFrame, pages: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFrame:
+def run_counts(raw: DataFrame, history: DataFrame, archive: PageArchive, lookback: int = LOOKBACK_DAYS) -> DataFrame:
     """Per day of listings, how many survive each step from raw rows to enriched offers."""
     steps = (
-        _listed_daily(raw)
+        listed_daily(raw)
         .unionByName(known_offers_daily(history, lookback), allowMissingColumns=True)
-        .unionByName(_enriched_daily(new_offers(raw, history, lookback), pages), allowMissingColumns=True)
+        .unionByName(_enriched_daily(new_offers(raw, history, lookback), archive), allowMissingColumns=True)
     )
     return steps.groupBy("scrap_date").agg(*map(total, RUN_COUNTS)).where("n_raw > 0")
 
@@ -88,3 +92,31 @@ def intake_coverage(raw: DataFrame, history: DataFrame) -> DataFrame:
             F.max(F.when(lag >= 0, lag)).alias("max_lag_days"),
         )
     )
+
+
+def offer_lifecycle(raw: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per listed or loaded offer: when it was seen, loaded and gone, and a ``status`` that says how it ended.
+
+    An offer is gone on the first crawl day after its last card. Its latest load says until when it was valid, unless
+    that day had passed by then. Gone by that day it was withdrawn, seen after it overran, and otherwise it expired.
+    """
+    seen = keyed_listings(raw).groupBy("offer_id")
+    seen = seen.agg(F.min("scrap_date").alias("first_seen"), F.max("scrap_date").alias("last_seen"))
+    # One row per calendar day is sorted and broadcast.
+    crawls = raw.select(F.col("scrap_date").alias("last_seen")).distinct()
+    crawls = crawls.withColumn("gone_on", F.lead("last_seen").over(Window.orderBy("last_seen")))
+
+    first_loads = history.groupBy("offer_id").agg(F.min("scrap_date").alias("first_loaded"))
+    expiry = "if(valid_until >= scrap_date, valid_until, null) AS valid_until"
+    loaded = current_offers(history).selectExpr("offer_id", expiry).join(first_loads, "offer_id")
+    status = (
+        F.when(F.isnull("first_seen"), "not_seen")
+        .when(F.isnull("gone_on"), "listed")
+        .when(F.isnull("valid_until"), "gone")
+        .when(F.col("gone_on") <= F.col("valid_until"), "withdrawn")
+        .when(F.col("last_seen") > F.col("valid_until"), "overran")
+        .otherwise("expired")
+    )
+    offers = seen.join(F.broadcast(crawls), "last_seen").join(loaded, "offer_id", "full")
+    dates = ("first_seen", "last_seen", "gone_on", "first_loaded", "valid_until")
+    return offers.select("offer_id", *dates, status.alias("status"))

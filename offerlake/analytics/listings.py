@@ -50,7 +50,8 @@ def listing_survival(raw: DataFrame) -> DataFrame:
     """The share of listings that outlast each number of crawl days, by the Kaplan-Meier estimate.
 
     A plain mean of spell lengths would be too short, since spells that are still running count only as far
-    as they have come. Spells that began with the first crawl are left out: their true start is unknown.
+    as they have come. At risk at a length are the spells that ended there or were seen to go on, and a length
+    with none has no row. Spells that began with the first crawl are left out: their true start is unknown.
     """
     first_crawl = raw.agg(F.min("scrap_date")).scalar()
     lengths = (
@@ -60,7 +61,8 @@ def listing_survival(raw: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_spells"), F.count_if(~F.col("still_listed")).alias("n_ended"))
     )
     # There is at most one length per crawl day.
-    exposed = lengths.withColumn("n_at_risk", F.sum("n_spells").over(Window.orderBy(F.desc("n_days"))))
+    n_longer = F.sum("n_spells").over(Window.orderBy(F.desc("n_days"))) - F.col("n_spells")
+    exposed = lengths.withColumn("n_at_risk", n_longer + F.col("n_ended")).where("n_at_risk > 0")
     surviving = F.product(1 - F.col("n_ended") / F.col("n_at_risk")).over(Window.orderBy("n_days"))
     return exposed.select("n_days", "n_at_risk", "n_ended", surviving.alias("share_surviving"))
 

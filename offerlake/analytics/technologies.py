@@ -12,7 +12,7 @@ from offerlake.functions.text import distinct_entries
 from offerlake.operators.components import connected_components, with_groups
 from offerlake.operators.current import by_technology_and_total
 from offerlake.operators.dictionary import standard_tags
-from offerlake.operators.skew import lookup_join, measured
+from offerlake.operators.skew import lookup_join
 from offerlake.sources.scratch import materialize
 
 
@@ -107,7 +107,7 @@ def technology_pairs(offers: DataFrame) -> DataFrame:
     sets = tag_sets(offers)
     n_tagged = sets.agg(total("n_offers")).scalar().cast("double")
     lift = F.col("n_both") * n_tagged / (F.col("n_a").cast("double") * F.col("n_b"))
-    pairs = _pair_counts(sets, measured(_tag_counts(sets)))
+    pairs = _pair_counts(sets, materialize(_tag_counts(sets)))
     return pairs.select("tech_a", "tech_b", "n_both", "n_a", "n_b", lift.alias("lift"), "jaccard")
 
 
@@ -115,7 +115,8 @@ def technology_families(offers: DataFrame, min_offers: int = 5, min_jaccard: flo
     """Technologies joined by chains of strong pairs. A family is named after its commonest member."""
     sets = tag_sets(offers)
     singles = materialize(_tag_counts(sets))
-    ties = _pair_counts(sets, singles, min_offers).where(F.col("jaccard") >= min_jaccard)
+    pairs = _pair_counts(_without_rare_tags(sets, min_offers), singles, min_offers)
+    ties = pairs.where(F.col("jaccard") >= min_jaccard)
     labels = connected_components(ties.select("tech_a", "tech_b"))
     families = with_groups(singles, "technology", labels, weight="n_offers")
     return families.withColumnsRenamed({"leader": "family_name", "group_size": "family_size"})

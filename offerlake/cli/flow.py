@@ -15,8 +15,10 @@ from offerlake.plans.current_offers import upsert_current_offers
 from offerlake.plans.enrich import EnrichReport, enrich_days
 from offerlake.plans.load import LoadReport, load_days
 from offerlake.plans.migrate import migrate_history
+from offerlake.plans.quarantine import quarantine_pages
 from offerlake.plans.repair import repair_history
 from offerlake.sources import zones
+from offerlake.sources.archive import PageArchive
 
 
 def collect(spark: SparkSession, args: Namespace) -> dict:
@@ -26,14 +28,22 @@ def collect(spark: SparkSession, args: Namespace) -> dict:
     return {"listings": collect_days(pages, raw, options.chosen_days(args, pages), page_report, args.base_url)}
 
 
-def enrich(spark: SparkSession, args: Namespace) -> EnrichReport:
+def enrich(spark: SparkSession, args: Namespace) -> dict[date, EnrichReport]:
     """Extract the details of the listed offers that the history does not hold yet."""
     raw, enriched = zones.raw_zone(spark, args.raw), zones.enriched_zone(spark, args.enriched)
-    pages = spark.read.schema(schemas.DETAIL_PAGES).parquet(args.detail_pages)
+    pages = PageArchive(spark, args.detail_pages, args.page_index or f"{args.enriched}/_page_index")
     history = options.history_table(spark, args).read()
     return enrich_days(raw, history, pages, enriched, options.chosen_days(args, raw), args.lookback, args.budget)
 
 
+def quarantine(spark: SparkSession, args: Namespace) -> dict:
+    """Extract all fetched pages, and set aside those that failed, broke off or gave nothing."""
+    listing_pages = zones.listing_page_zone(spark, args.listing_pages).read()
+    detail_pages = spark.read.schema(schemas.DETAIL_PAGES).parquet(args.detail_pages)
+    troubled = quarantine_pages(listing_pages, detail_pages, args.output, args.base_url)
+    return {"problems": dict(troubled.groupBy("problem").count().collect())}
+
+
 def curate(spark: SparkSession, args: Namespace) -> dict:
     """Normalize the text of enriched offers into typed columns."""
     enriched, curated = zones.enriched_zone(spark, args.enriched), zones.curated_zone(spark, args.curated)
@@ -117,9 +127,12 @@ def add_jobs(jobs) -> None:
     options.add_days(parser)
 
     parser = options.add_job(jobs, "enrich", enrich, "raw", "detail-pages", "enriched")
+    parser.add_argument("--page-index", metavar="PATH", help="index of the pages (default: in the enriched folder)")
     _add_intake(parser)
     options.add_days(parser)
 
+    _add_base_url(options.add_job(jobs, "quarantine", quarantine, "listing-pages", "detail-pages", "output"))
+
     parser = options.add_job(jobs, "curate", curate, "enriched", "curated")
     options.add_wording(parser)
     options.add_days(parser)

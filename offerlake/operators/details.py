@@ -1,15 +1,15 @@
 """From fetched offer pages to raw offer fields."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from offerlake.operators.board import DETAIL_FIELDS
 from offerlake.operators.extraction import Field, extract_fields
-from offerlake.operators.skew import MAX_BROADCAST_BYTES, size_limit
+from offerlake.operators.skew import MAX_BROADCAST_BYTES, fits_broadcast, size_limit
 
-_BYTES_PER_ID = 8
+_BYTES_PER_ID = 56
 
 
 def drop_failed_pages(pages: DataFrame) -> DataFrame:
@@ -17,9 +17,20 @@ def drop_failed_pages(pages: DataFrame) -> DataFrame:
     return pages.where("html IS NOT NULL")
 
 
-def newest_fetches(pages: DataFrame) -> DataFrame:
-    """The ``fetch_id`` of each address's newest page. Only ids are shuffled, never HTML."""
-    return drop_failed_pages(pages).groupBy("url").agg(F.max("fetch_id").alias("fetch_id"))
+def fetch_log(pages: DataFrame) -> DataFrame:
+    """``url``, ``fetch_id`` and ``has_html`` of each fetch: all that it takes to choose pages."""
+    return pages.select("url", "fetch_id", F.isnotnull("html").alias("has_html"))
+
+
+def fetches_of(fetches: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``fetch_log`` rows of each ``url`` in the stored table ``wanted``, or all rows if that table is large."""
+    urls = wanted.select("url")
+    return fetches.join(F.broadcast(urls), "url", "left_semi") if fits_broadcast(urls) else fetches
+
+
+def newest_fetches(fetches: DataFrame) -> DataFrame:
+    """The ``fetch_id`` of each address's newest page in a ``fetch_log``."""
+    return fetches.where("has_html").groupBy("url").agg(F.max("fetch_id").alias("fetch_id"))
 
 
 def chosen_pages(pages: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -32,14 +43,27 @@ def chosen_pages(pages: DataFrame, chosen: DataFrame) -> DataFrame:
     n_ids, lowest, highest = ids.agg(F.count("*"), F.min("fetch_id"), F.max("fetch_id")).first()
     in_range = pages.where(F.col("fetch_id").between(lowest, highest))
     are_few = n_ids * _BYTES_PER_ID <= size_limit(pages.sparkSession, MAX_BROADCAST_BYTES)
-    return in_range.join(F.broadcast(ids) if are_few else ids, "fetch_id", "left_semi")
+    return in_range.join(ids.hint("broadcast" if are_few else "merge"), "fetch_id", "left_semi")
 
 
 def extract_details(
-    pages: DataFrame, fields: Mapping[str, Field] = DETAIL_FIELDS, keep: Sequence[str] = ("fetch_id", "url")
+    pages: DataFrame,
+    fields: Mapping[str, Field] = DETAIL_FIELDS,
+    keep: Sequence[str] = ("fetch_id", "url"),
+    with_failures: bool = False,
 ) -> DataFrame:
-    """One record per successful fetch."""
-    return extract_fields(drop_failed_pages(pages), fields, keep)
+    """One record per successful fetch, and if asked the ``failed_fields`` that could not be extracted from it."""
+    return extract_fields(drop_failed_pages(pages), fields, keep, with_failures)
+
+
+def noting_failures[T](records: DataFrame, store: Callable[[DataFrame], T]) -> tuple[T, DataFrame | None]:
+    """Run ``store`` on records with ``failed_fields``. Returns its result, and those that have any if there are such.
+
+    Failures are rare, so they are only counted on the way, and finding them takes a second pass.
+    """
+    seen, has_failed = Observation(), F.size("failed_fields") > 0
+    stored = store(records.observe(seen, F.count_if(has_failed).alias("n_failed")).drop("failed_fields"))
+    return stored, records.where(has_failed) if seen.get.get("n_failed") else None
 
 
 def extraction_coverage(pages: DataFrame, fields: Mapping[str, Field] = DETAIL_FIELDS) -> DataFrame:

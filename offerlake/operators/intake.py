@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.vocabulary import OFFER_ID_PATTERN
 from offerlake.operators.board import DETAIL_FIELDS
-from offerlake.operators.details import chosen_pages, extract_details, newest_fetches
+from offerlake.operators.details import chosen_pages, extract_details, fetches_of, newest_fetches
 from offerlake.operators.extraction import Field
 from offerlake.operators.ranking import first_per_key, head_per_key
-from offerlake.operators.skew import broadcast_if_small, measured
+from offerlake.operators.skew import broadcast_if_small, fits_broadcast
 from offerlake.sources.scratch import materialize
 
 LOOKBACK_DAYS = 45
@@ -66,6 +66,12 @@ def recent_history(
     return history.where(F.col("scrap_date").between(since, until))
 
 
+def history_behind(raw: DataFrame, history: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFrame:
+    """The ``recent_history`` of the days that ``raw`` has listings of."""
+    first_day, last_day = raw.agg(F.min("scrap_date"), F.max("scrap_date")).first()
+    return recent_history(history, first_day, last_day, lookback) if first_day else history.where("false")
+
+
 def known_offer_ids(history: DataFrame) -> DataFrame:
     """The distinct ids in a history, or in a recent part of it."""
     return history.select("offer_id").dropna().distinct()
@@ -76,7 +82,8 @@ def offer_loads(history: DataFrame) -> DataFrame:
     return history.select("offer_id", "scrap_date").where("offer_id IS NOT NULL").distinct()
 
 
-def _drop_known(cards: DataFrame, loads: DataFrame, lookback: int) -> DataFrame:
+def drop_known(cards: DataFrame, loads: DataFrame, lookback: int) -> DataFrame:
+    """The cards whose offer is in none of the ``offer_loads`` of the ``lookback`` days before theirs."""
     is_same_offer = F.col("offer_id") == F.col("loaded_id")
     is_recent = F.datediff("scrap_date", "loaded_on").between(1, lookback)
     return cards.join(loads.toDF("loaded_id", "loaded_on"), is_same_offer & is_recent, "left_anti")
@@ -88,11 +95,10 @@ def new_offers(raw: DataFrame, history: DataFrame, lookback: int = LOOKBACK_DAYS
     Most cards are of known offers. Against a history of checked size they are dropped as they are read;
     against a larger one after deduplication, so that the join meets no hot offer.
     """
-    cards = keyed_listings(raw)
-    loads, are_few = measured(offer_loads(history))
-    if are_few:
-        return dedup_by_offer(_drop_known(cards, F.broadcast(loads), lookback))
-    return _drop_known(dedup_by_offer(cards), loads.hint("merge"), lookback)
+    cards, loads = keyed_listings(raw), history.select("offer_id", "scrap_date")
+    if fits_broadcast(loads):
+        return dedup_by_offer(drop_known(cards, F.broadcast(offer_loads(loads)), lookback))
+    return drop_known(dedup_by_offer(cards), offer_loads(loads).hint("merge"), lookback)
 
 
 def cap_offers(offers: DataFrame, budget: int = DAILY_BUDGET) -> DataFrame:
@@ -123,22 +129,18 @@ def replay_intakes(offers: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFram
     )
 
 
-def attach_pages(offers: DataFrame, pages: DataFrame) -> DataFrame:
-    """The offers with the ``fetch_id`` of their link's newest page, which is null if it has none."""
-    return offers.join(newest_fetches(pages), "url", "left")
+def attach_pages(offers: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The offers with the ``fetch_id`` of their link's newest page in a ``fetch_log``, or null if it has none."""
+    offers = materialize(offers)
+    return offers.join(newest_fetches(fetches_of(fetches, offers)), "url", "left")
 
 
 def with_details(attached: DataFrame, pages: DataFrame, fields: Mapping[str, Field] = DETAIL_FIELDS) -> DataFrame:
-    """Enriched rows for the offers of a stored result of ``attach_pages`` that have a page.
+    """Enriched rows, with ``fetch_id`` and ``failed_fields``, for the stored ``attach_pages`` that have a page.
 
     Only their pages are parsed, and each once, however many days list it.
     """
-    details = extract_details(chosen_pages(pages, attached), fields, ["fetch_id"])
+    details = extract_details(chosen_pages(pages, attached), fields, ["fetch_id"], with_failures=True)
     # Left to itself, the planner would size the extracted fields by the compressed pages they came from.
     enriched = details.join(broadcast_if_small(attached), "fetch_id")
-    return enriched.select(*fields, "url", "date_added_raw", "offer_id", "scrap_date")
-
-
-def enrich(raw: DataFrame, history: DataFrame, pages: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFrame:
-    """One enriched row per day and new offer that has a page."""
-    return with_details(materialize(attach_pages(new_offers(raw, history, lookback), pages)), pages)
+    return enriched.select(*fields, "url", "date_added_raw", "offer_id", "scrap_date", "fetch_id", "failed_fields")

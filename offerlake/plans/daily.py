@@ -7,8 +7,11 @@ from datetime import date
 from itertools import batched, dropwhile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from offerlake import schemas
+from offerlake.analytics.funnel import listed_daily
+from offerlake.functions.measures import total
 from offerlake.operators.board import BASE_URL, CARD_LAYOUT, DETAIL_FIELDS, CardLayout
 from offerlake.operators.curation import BOARD_WORDING, Wording
 from offerlake.operators.extraction import Field
@@ -18,14 +21,13 @@ from offerlake.plans.curate import curate_days
 from offerlake.plans.enrich import EnrichReport, enrich_days
 from offerlake.plans.load import LoadReport, load_days
 from offerlake.sources import zones
+from offerlake.sources.archive import PageArchive
 from offerlake.sources.history import HistoryTable
 from offerlake.sources.tables import small_table
 from offerlake.sources.zones import MissingDayError
 
 log = logging.getLogger(__name__)
 
-_RUN_LOG = schemas.schema(scrap_date=schemas.DATE, n_listings=schemas.LONG)
-
 
 class Lake:
     """The fetched pages that a run starts from, and the zones that it keeps under ``root``."""
@@ -34,11 +36,13 @@ class Lake:
         self.spark = spark
         self.listing_pages = zones.listing_page_zone(spark, listing_pages)
         self.detail_pages_path = detail_pages
+        self.page_index_path = f"{root}/page_index"
+        self.page_status = zones.page_status_zone(spark, f"{root}/page_status")
         self.raw = zones.raw_zone(spark, f"{root}/raw")
         self.enriched = zones.enriched_zone(spark, f"{root}/enriched")
         self.curated = zones.curated_zone(spark, f"{root}/curated")
         self.rejected = zones.curated_zone(spark, f"{root}/rejected")
-        self.run_log = zones.Zone(spark, f"{root}/run_log", _RUN_LOG)
+        self.run_log = zones.Zone(spark, f"{root}/run_log", schemas.RUN_LOG)
 
 
 @dataclass(frozen=True)
@@ -61,18 +65,38 @@ class RunReport:
     """Row counts of the four stages."""
 
     listings: dict[date, int]
-    enriched: EnrichReport
+    enriched: dict[date, EnrichReport]
     n_curated: int
     loaded: LoadReport
 
 
+def _log_days(lake: Lake, history: HistoryTable, enriched: Mapping[date, EnrichReport]) -> None:
+    """Replace the run log's rows of the days that were run, each with its own counts from pages to loaded rows."""
+    sizes = {day: stats.n_rows for day, stats in history.day_stats().items() if day}
+    intakes = (
+        (day, report.n_known, report.n_new, report.n_enriched, sum(n for stored, n in sizes.items() if stored <= day))
+        for day, report in enriched.items()
+    )
+    columns = schemas.subset(schemas.RUN_LOG, "scrap_date", "n_known", "n_new", "n_enriched", "total_rows")
+    is_kept = F.col("status") == "kept"
+    pages = lake.page_status.read(enriched).select(
+        "scrap_date",
+        is_kept.cast("long").alias("n_pages"),
+        (F.col("status") == "failed").cast("long").alias("n_failed_pages"),
+        F.when(is_kept, F.col("n_cards")).alias("n_cards"),
+    )
+    counts = small_table(lake.spark, intakes, columns).unionByName(pages, allowMissingColumns=True)
+    counts = counts.unionByName(listed_daily(lake.raw.read(enriched)), allowMissingColumns=True)
+    lake.run_log.write(counts.groupBy("scrap_date").agg(*map(total, schemas.RUN_LOG.names[1:])), is_clustered=True)
+
+
 def _run(lake: Lake, history: HistoryTable, days: Sequence[date], settings: RunSettings) -> RunReport:
     history.prepare()
-    listings = collect_days(lake.listing_pages, lake.raw, days, base_url=settings.base_url, layout=settings.layout)
+    listings = collect_days(lake.listing_pages, lake.raw, days, lake.page_status, settings.base_url, settings.layout)
     enriched = enrich_days(
         lake.raw,
         history.read(),
-        lake.spark.read.schema(schemas.DETAIL_PAGES).parquet(lake.detail_pages_path),
+        PageArchive(lake.spark, lake.detail_pages_path, lake.page_index_path),
         lake.enriched,
         days,
         lookback=settings.lookback,
@@ -82,11 +106,12 @@ def _run(lake: Lake, history: HistoryTable, days: Sequence[date], settings: RunS
     )
     n_curated = curate_days(lake.enriched, lake.curated, days, settings.wording)
     loaded = load_days(lake.curated, history, lake.rejected, days, allow_empty=True)
+    _log_days(lake, history, enriched)
     return RunReport(listings, enriched, n_curated, loaded)
 
 
 def run_day(lake: Lake, history: HistoryTable, run_date: date, settings: RunSettings = DEFAULT_RUN) -> RunReport:
-    """Collect, enrich, curate and load one day.
+    """Collect, enrich, curate and load one day, and note its counts in the lake's run log.
 
     Each stage reads what the one before wrote and replaces only its own day, and an error ends the run
     before the load. Running again, from the start, therefore gives the same history.
@@ -108,7 +133,7 @@ def backfill(
     """Bring the history to where ``run_day`` would, run in order for each date of the range with pages.
 
     A step takes many days through each stage together, so the number of Spark jobs does not grow with
-    them; only under a budget are days taken singly. Finished steps are noted in the lake's run log, and
+    them; only under a budget are days taken singly. Finished days are noted in the lake's run log, and
     with ``resume`` the work starts at the first day that is not.
     """
     finished = set(lake.run_log.folder_days()) if resume else set()
@@ -116,8 +141,6 @@ def backfill(
     waiting = dropwhile(finished.__contains__, in_range)
     reports = []
     for days in batched(waiting, days_per_step if settings.budget is None else 1):
-        report = _run(lake, history, days, settings)
-        lake.run_log.write(small_table(lake.spark, report.listings.items(), _RUN_LOG))
+        reports.append(_run(lake, history, days, settings))
         log.info("Backfilled %s to %s", days[0], days[-1])
-        reports.append(report)
     return reports

@@ -4,15 +4,20 @@ import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from offerlake import schemas
+from offerlake.analytics.funnel import known_offers_daily
 from offerlake.operators import intake
 from offerlake.operators.board import DETAIL_FIELDS
+from offerlake.operators.details import noting_failures
 from offerlake.operators.extraction import Field
-from offerlake.session import run_concurrently
+from offerlake.sources.archive import PageArchive
 from offerlake.sources.days import is_one_of
-from offerlake.sources.scratch import materialize, materialize_counted
+from offerlake.sources.scratch import materialize
 from offerlake.sources.tables import no_rows
 from offerlake.sources.zones import Zone
 
@@ -21,7 +26,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class EnrichReport:
-    """Raw rows read, distinct ids in the lookback, offers new to the given history, and rows written."""
+    """A day's raw rows, the distinct ids in its lookback, its offers that are not among those, and rows written."""
 
     n_raw: int = 0
     n_known: int = 0
@@ -29,42 +34,65 @@ class EnrichReport:
     n_enriched: int = 0
 
 
+def parse_failures(enriched: Zone) -> Zone:
+    """The fetches behind an enriched zone's rows of which a field could not be extracted."""
+    return Zone(enriched.spark, f"{enriched.path}/_parse_failures", schemas.PARSE_FAILURES)
+
+
+def _reports(days: list[date], **daily_counts: DataFrame) -> dict[date, EnrichReport]:
+    """The reports of ``days``, computed in one job from a table of days and numbers for each field."""
+    labelled = (counts.select("*", F.lit(name)) for name, counts in daily_counts.items())
+    found = {(day, name): count for day, count, name in reduce(DataFrame.union, labelled).collect()}
+    return {day: EnrichReport(**{name: found.get((day, name), 0) for name in daily_counts}) for day in days}
+
+
 def enrich_days(
     raw: Zone,
     history: DataFrame,
-    pages: DataFrame,
+    archive: PageArchive,
     enriched: Zone,
     days: Collection[date] | None = None,
     lookback: int = intake.LOOKBACK_DAYS,
     budget: int | None = None,
     in_sequence: bool = False,
     fields: Mapping[str, Field] = DETAIL_FIELDS,
-) -> EnrichReport:
+) -> dict[date, EnrichReport]:
     """Replace the enriched offers of ``days``, by default all raw days. A day without any is written empty.
 
-    ``budget`` limits each day to its first new offers in crawl order. Each day is judged against
+    ``budget`` limits each day to its first new offers in crawl order. Each day is judged and counted against
     ``history`` as given; with ``in_sequence``, against the history as loading the earlier days leaves it.
     """
     listings = raw.read(days)
     days = raw.days() if days is None else sorted(days)
     if not days:
         enriched.write(no_rows(raw.spark, enriched.schema))
-        return EnrichReport()
+        return {}
     in_sequence = in_sequence and len(days) > 1
     if in_sequence and budget is not None:
         raise ValueError("What a budget admits depends on the days before, so enrich one day at a time")
 
-    known = intake.recent_history(history, days[0], days[-1], lookback)
+    loads = intake.recent_history(history, days[0], days[-1], lookback).select("offer_id", "scrap_date")
     if in_sequence:
-        known = known.where(~is_one_of("scrap_date", days))
-    offers, n_new = materialize_counted(intake.attach_pages(intake.new_offers(listings, known, lookback), pages))
+        loads = loads.where(~is_one_of("scrap_date", days))
+    new = taken = materialize(intake.attach_pages(intake.new_offers(listings, loads, lookback), archive.fetches))
     if budget is not None:
-        offers = materialize(intake.cap_offers(offers, budget))
+        taken = materialize(intake.cap_offers(new, budget))
+    taken = taken.where("fetch_id IS NOT NULL")
     if in_sequence:
-        offers = materialize(intake.replay_intakes(offers.where("fetch_id IS NOT NULL"), lookback))
-    written = enriched.write(intake.with_details(offers, pages, fields), days, is_clustered=len(days) == 1)
+        taken = materialize(intake.replay_intakes(taken, lookback))
+        own_loads = taken.select(*loads.columns)
+        new, loads = intake.drop_known(new, own_loads.hint("merge"), lookback), loads.union(own_loads)
+
+    rows = intake.with_details(taken, archive.holding(taken), fields)
+    _, failed = noting_failures(rows, partial(enriched.write, days=days, is_clustered=len(days) == 1))
+    failures = parse_failures(enriched)
+    stale = set(days).intersection(failures.folder_days())
+    if stale or failed is not None:
+        failures.write(no_rows(raw.spark, failures.schema) if failed is None else failed, stale)
 
-    n_raw, n_known = run_concurrently(raw.spark, lambda rows: rows.count(), [listings, intake.known_offer_ids(known)])
-    report = EnrichReport(n_raw, n_known, n_new, written.n_rows)
-    log.info("Enriched %s to %s: %s", days[0], days[-1], report)
-    return report
+    n_raw, n_new, n_enriched = (rows.groupBy("scrap_date").count() for rows in (listings, new, taken))
+    n_known = known_offers_daily(loads, lookback)
+    reports = _reports(days, n_raw=n_raw, n_known=n_known, n_new=n_new, n_enriched=n_enriched)
+    for day, report in reports.items():
+        log.info("Enriched %s: %s", day, report)
+    return reports

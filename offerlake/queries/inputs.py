@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.operators.current import current_offers
+from offerlake.sources.archive import PageArchive
 from offerlake.sources.days import cluster_scan_by_day
 from offerlake.sources.history import HistoryTable
 from offerlake.sources.scratch import scratch_folder
-from offerlake.sources.tables import read_table
+from offerlake.sources.tables import read_table, table_path
+
+# The session setting that names a lasting index of ``detail_pages``, such as the ``page_index`` of a lake.
+PAGE_INDEX = "spark.offerlake.pageIndex"
 
 CURRENT_OFFERS_SQL = """(
     SELECT *, list_distinct(list_filter(technologies_required, lambda tag: tag <> '')) AS tags
@@ -27,6 +31,12 @@ def read_current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_offers(read_table(spark, data_dir, "offer_history"))
 
 
+def page_archive(spark: SparkSession, data_dir: str) -> PageArchive:
+    """``detail_pages`` with the index that the session names, or else with one that is built for this query."""
+    index = spark.conf.get(PAGE_INDEX, None) or scratch_folder(spark, "page_index")
+    return PageArchive(spark, table_path(data_dir, "detail_pages"), index)
+
+
 def scratch_history(spark: SparkSession) -> HistoryTable:
     """A history table that does not exist yet, in a namespace and a scratch folder of its own."""
     folder = scratch_folder(spark, "warehouse")

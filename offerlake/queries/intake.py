@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from offerlake.analytics import entities, funnel, listings
 from offerlake.operators import intake
 from offerlake.plans.listed_offers import summarize_days
-from offerlake.queries.inputs import CARDS_SQL
+from offerlake.queries.inputs import CARDS_SQL, CURRENT_OFFERS_SQL, page_archive
+from offerlake.sources.files import store
 from offerlake.sources.scratch import scratch_folder
 from offerlake.sources.tables import read_table, table_path
 from offerlake.sources.zones import raw_zone
@@ -21,6 +22,10 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_listings")
 
 
+def _recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intake.history_behind(_raw(spark, data_dir), read_table(spark, data_dir, "offer_history"))
+
+
 DEDUP_LISTINGS_SQL = f"""
 SELECT * FROM {FIRST_CARDS_SQL} JOIN (
     SELECT scrap_date, offer_id, count(DISTINCT (search_id, page_no, card_pos)) AS n_cards,
@@ -45,7 +50,7 @@ SELECT * FROM {FIRST_CARDS_SQL} c WHERE NOT EXISTS (
 
 def new_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's listed offers that the history does not hold from the 45 days before."""
-    return intake.new_offers(_raw(spark, data_dir), read_table(spark, data_dir, "offer_history"))
+    return intake.new_offers(_raw(spark, data_dir), _recent_history(spark, data_dir))
 
 
 KNOWN_OFFER_IDS_SQL = """
@@ -83,7 +88,7 @@ FROM ({NEW_OFFERS_SQL}) n
 
 def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's new offers with the fetch that their details come from, to trace a row to its page."""
-    attached = intake.attach_pages(new_offers(spark, data_dir), read_table(spark, data_dir, "detail_pages"))
+    attached = intake.attach_pages(new_offers(spark, data_dir), page_archive(spark, data_dir).fetches)
     return attached.select("scrap_date", "offer_id", "url", "date_added_raw", "fetch_id")
 
 
@@ -99,13 +104,12 @@ SELECT *, if(n_failed = 0, 'never_fetched', 'fetch_failed') AS reason FROM (
 
 def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links of new offers that have no page and should be fetched again."""
-    return funnel.missing_pages(new_offers(spark, data_dir), read_table(spark, data_dir, "detail_pages"))
+    return funnel.missing_pages(new_offers(spark, data_dir), page_archive(spark, data_dir).fetches)
 
 
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, how many listings survive each step from raw rows to enriched offers."""
-    history, pages = (read_table(spark, data_dir, name) for name in ("offer_history", "detail_pages"))
-    return funnel.run_counts(_raw(spark, data_dir), history, pages)
+    return funnel.run_counts(_raw(spark, data_dir), _recent_history(spark, data_dir), page_archive(spark, data_dir))
 
 
 INTAKE_COVERAGE_SQL = f"""
@@ -125,6 +129,33 @@ def intake_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.intake_coverage(_raw(spark, data_dir), read_table(spark, data_dir, "offer_history"))
 
 
+OFFER_LIFECYCLE_SQL = f"""
+WITH seen AS (
+    SELECT offer_id, min(scrap_date) AS first_seen, max(scrap_date) AS last_seen FROM {CARDS_SQL} GROUP BY ALL
+),
+loaded AS (
+    SELECT offer_id, (SELECT min(scrap_date) FROM offer_history h WHERE h.offer_id = c.offer_id) AS first_loaded,
+        if(valid_until < scrap_date, NULL, valid_until) AS valid_until
+    FROM {CURRENT_OFFERS_SQL} c
+)
+SELECT *, CASE
+    WHEN first_seen IS NULL THEN 'not_seen' WHEN gone_on IS NULL THEN 'listed' WHEN valid_until IS NULL THEN 'gone'
+    WHEN gone_on <= valid_until THEN 'withdrawn' WHEN last_seen > valid_until THEN 'overran' ELSE 'expired'
+END AS status
+FROM (
+    SELECT offer_id, first_seen, last_seen,
+        (SELECT min(scrap_date) FROM raw_listings WHERE scrap_date > last_seen) AS gone_on, first_loaded, valid_until
+    FROM seen FULL JOIN loaded USING (offer_id)
+)
+"""
+
+
+def offer_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored table that follows each offer from board to warehouse to removal, early or on expiry."""
+    lifecycle = funnel.offer_lifecycle(_raw(spark, data_dir), read_table(spark, data_dir, "offer_history"))
+    return store(lifecycle, scratch_folder(spark, "lifecycle"), "offers")
+
+
 REPLAY_LOOKBACK_SQL = f"""
 WITH RECURSIVE cards AS {FIRST_CARDS_SQL},
 intakes AS (
@@ -174,11 +205,11 @@ def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 LISTING_SURVIVAL_SQL = f"""
 WITH spells AS (SELECT * FROM ({LISTING_SPELLS_SQL}) WHERE first_day > (SELECT min(scrap_date) FROM raw_listings)),
 steps AS (
-    SELECT n_days, (SELECT count(*) FROM spells o WHERE o.n_days >= s.n_days) AS n_at_risk,
+    SELECT n_days, (SELECT count(*) FROM spells o WHERE o.n_days - if(o.still_listed, 1, 0) >= s.n_days) AS n_at_risk,
         count(*) FILTER (NOT still_listed) AS n_ended
     FROM spells s GROUP BY n_days
 )
-SELECT *, product(1 - n_ended / n_at_risk) OVER (ORDER BY n_days) AS share_surviving FROM steps
+SELECT *, product(1 - n_ended / n_at_risk) OVER (ORDER BY n_days) AS share_surviving FROM steps WHERE n_at_risk > 0
 """
 
 

@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake import schemas
-from offerlake.plans import current_offers, daily, migrate, repair
+from offerlake.plans import current_offers, daily, migrate, quarantine, repair
 from offerlake.plans.collect import collect_days
 from offerlake.plans.curate import curate_days
 from offerlake.plans.enrich import enrich_days
 from offerlake.plans.load import load_days
-from offerlake.queries.inputs import scratch_history, stored_history
+from offerlake.queries.inputs import page_archive, scratch_history, stored_history
 from offerlake.queries.normalization import NORMALIZED_SQL
 from offerlake.sources import zones
 from offerlake.sources.days import is_one_of
 from offerlake.sources.files import absolute
 from offerlake.sources.history import HistoryLayoutError
 from offerlake.sources.scratch import scratch_folder
-from offerlake.sources.tables import read_table, table_path
+from offerlake.sources.tables import no_rows, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def collect_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the enricher for every day of raw listings and return the stored enriched offers."""
-    history, pages = (read_table(spark, data_dir, name) for name in ("offer_history", "detail_pages"))
+    history, pages = read_table(spark, data_dir, "offer_history"), page_archive(spark, data_dir)
     enriched = zones.enriched_zone(spark, scratch_folder(spark, "enriched"))
     enrich_days(zones.raw_zone(spark, table_path(data_dir, "raw_listings")), history, pages, enriched)
     return enriched.read()
@@ -159,6 +159,18 @@ def backfill_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read().where(is_one_of("scrap_date", days))
 
 
+def backfill_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch up on all days of result pages and return the run log: each day's counts from pages to loaded rows."""
+    lake, history = _lake(spark, data_dir), stored_history(spark, data_dir)
+    return lake.run_log.read() if daily.backfill(lake, history) else no_rows(spark, schemas.RUN_LOG)
+
+
+def quarantine_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract all fetched pages and return those that failed, broke off or gave nothing, with the reason."""
+    listing_pages, detail_pages = (read_table(spark, data_dir, name) for name in ("listing_pages", "detail_pages"))
+    return quarantine.quarantine_pages(listing_pages, detail_pages, scratch_folder(spark, "extracted"))
+
+
 UPSERTED_OFFERS_SQL = f"""
 SELECT * EXCLUDE (is_merged) FROM (
     SELECT *, false AS is_merged FROM offer_history UNION ALL SELECT *, true FROM ({CREATED_HISTORY_SQL})

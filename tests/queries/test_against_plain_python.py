@@ -121,6 +121,57 @@ def test_backfill_days(result, data_dir, tmp_path):
     assert_same_rows(result, daily_runs(data_dir, tmp_path))
 
 
+@runs(jobs.backfill_report)
+def test_backfill_report(result, data_dir):
+    history, expected = table(data_dir, "offer_history"), []
+    for day, pages in sorted(grouped(table(data_dir, "listing_pages"), "scrap_date").items()):
+        statuses, raw = plain_flow.crawl(pages)
+        kept, failed = (grouped(statuses, "status")[status] for status in ("kept", "failed"))
+        listed = {plain_flow.offer_id(card["url"]) for card in raw} - {None}
+        known, new = plain_flow.known_ids(history, day), plain_flow.new_offers(raw, history)
+        loaded = plain_flow.enrich(raw, history, table(data_dir, "detail_pages"))
+        history = [row for row in history if row["scrap_date"] != day] + loaded
+        so_far, n_cards = [row for row in history if row["scrap_date"] <= day], sum(page["n_cards"] for page in kept)
+        expected.append((day, len(kept), len(failed), n_cards, *map(len, (raw, listed, known, new, loaded, so_far))))
+    assert values(result, *schemas.RUN_LOG.names) == expected
+
+
+@runs(jobs.quarantine_pages)
+def test_quarantine_pages(result, data_dir):
+    readers = {"listing": plain_pages.cards, "detail": lambda html: plain_pages.details(html).values()}
+    expected = []
+    for kind, read in readers.items():
+        for fetch in table(data_dir, f"{kind}_pages"):
+            html = fetch["html"] or ""
+            n_values = sum(value is not None for value in read(html))
+            problems = {
+                "fetch_failed": fetch["html"] is None,
+                "cut_short": "<html" in html.lower() and "</html>" not in html.lower(),
+                "nothing_found": n_values == 0,
+            }
+            expected += [(kind, fetch["fetch_id"], name, n_values, []) for name in problems if problems[name]][:1]
+    assert values(result, *result.column_names) == sorted(expected)
+
+
+@runs(market.similar_offers)
+def test_similar_offers(result, data_dir):
+    offers = [
+        row | {"tags": plain_flow.tags(row)} for row in plain_flow.current_offers(table(data_dir, "offer_history"))
+    ]
+    matches, shares = grouped(records(result.sort_by("match_rank")), "offer_id"), []
+    for peers in grouped((row for row in offers if row["company_name"] is not None), "position_level").values():
+        for own in peers:
+            rivals = (row for row in peers if row["company_name"] != own["company_name"] and row["tags"] & own["tags"])
+            exact = {row["offer_id"]: len(row["tags"] & own["tags"]) / len(row["tags"] | own["tags"]) for row in rivals}
+            best, found = sorted(exact.values(), reverse=True)[:5], matches.pop(own["offer_id"], [])
+            similarities = [row["similarity"] for row in found]
+            assert [row["match_rank"] for row in found] == list(range(1, len(best) + 1))
+            assert [exact.pop(row["similar_offer_id"]) for row in found] == sorted(similarities, reverse=True)
+            shares += [sum(similarities) / sum(best)] if best else []
+    assert not matches
+    assert sum(share >= 0.9 for share in shares) >= 0.99 * len(shares)
+
+
 @runs(streams.stream_extract_details)
 def test_stream_extract_details(result, data_dir):
     expected = plain_flow.newest_details(table(data_dir, "detail_pages"))

@@ -33,6 +33,7 @@ SPECIFICATIONS = {
     intake.attach_pages: intake.ATTACH_PAGES_SQL,
     intake.missing_pages: intake.MISSING_PAGES_SQL,
     intake.intake_coverage: intake.INTAKE_COVERAGE_SQL,
+    intake.offer_lifecycle: intake.OFFER_LIFECYCLE_SQL,
     intake.replay_lookback: intake.REPLAY_LOOKBACK_SQL,
     intake.listing_spells: intake.LISTING_SPELLS_SQL,
     intake.listing_survival: intake.LISTING_SURVIVAL_SQL,

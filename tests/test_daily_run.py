@@ -1,12 +1,15 @@
 """Runs over several days: reruns, stops, budgets and backfills."""
 
+from pathlib import Path
+
 import pytest
 
 from offerlake import schemas
 from offerlake.plans import daily
+from offerlake.plans.enrich import parse_failures
 from offerlake.sources.zones import MissingDayError
 from tests.support.compare import values
-from tests.support.rows import day, detail_page, frame, listing_page, offer, write_parquet
+from tests.support.rows import ENDLESS_LIST, day, detail_page, frame, listing_page, offer, write_parquet
 
 
 class Stopped(Exception):
@@ -21,8 +24,8 @@ def stop(*args, **kwargs):
 def lake(spark, tmp_path):
     """A lake with pages for the offers 1 to 5, of which that of 4 is blank and that of 5 failed."""
     fetches = [detail_page(1, 1), detail_page(2, 2), detail_page(3, 3), detail_page(4, 4, ""), detail_page(5, 5, None)]
-    details = write_parquet(tmp_path / "details.parquet", fetches, schemas.DETAIL_PAGES)
-    return daily.Lake(spark, str(tmp_path / "listings"), details, str(tmp_path / "lake"))
+    write_parquet(tmp_path / "details" / "first [1].parquet", fetches, schemas.DETAIL_PAGES)
+    return daily.Lake(spark, str(tmp_path / "listings"), str(tmp_path / "details"), str(tmp_path / "lake"))
 
 
 def publish(lake, listed: dict[int, list[int]]):
@@ -40,7 +43,7 @@ def test_a_rerun_keeps_the_days_own_offers_and_adds_new_ones(spark, lake, histor
     publish(lake, {0: [1, 2, 2, 5]})
     report = daily.run_day(lake, history, day())
     assert report.listings == {day(): 3}
-    assert report.enriched == daily.EnrichReport(n_raw=3, n_known=1, n_new=2, n_enriched=1)
+    assert report.enriched == {day(): daily.EnrichReport(n_raw=3, n_known=1, n_new=2, n_enriched=1)}
     assert (report.n_curated, report.loaded.n_loaded, report.loaded.table.n_rows) == (1, 1, 3)
 
     publish(lake, {0: [1, 2, 3]})
@@ -75,6 +78,41 @@ def test_a_stop_at_any_stage_loads_nothing_and_a_restart_completes_the_day(lake,
     assert loads(history) == [(0, 1), (0, 2)]
 
 
+def test_a_later_day_opens_no_file_of_unwanted_pages_or_of_old_days(spark, lake, history, tmp_path):
+    history.replace_days(frame(spark, [offer(9, -100)], schemas.CURATED))
+    unwanted = write_parquet(tmp_path / "details" / "second.parquet", [detail_page(6, 6)], schemas.DETAIL_PAGES)
+    publish(lake, {0: [1], 1: [2, 7]})
+    daily.run_day(lake, history, day())
+
+    # Deliberately corrupted, so that opening one of them fails the run.
+    for path in (Path(unwanted), *Path(history.location, f"scrap_date={day(-100)}").glob("*.parquet")):
+        path.write_bytes(b"not parquet")
+    write_parquet(tmp_path / "details" / "third.parquet", [detail_page(7, 7)], schemas.DETAIL_PAGES)
+    loaded = daily.run_day(lake, history, day(1)).loaded
+    assert (loaded.n_loaded, loaded.table.n_rows) == (2, 4)
+
+
+def test_an_expired_page_file_gives_way_to_an_older_fetch(lake, history, tmp_path):
+    newer = write_parquet(tmp_path / "details" / "second.parquet", [detail_page(6, 1, "Newer")], schemas.DETAIL_PAGES)
+    publish(lake, {0: [1]})
+    for title in ("Newer", "Developer"):
+        daily.run_day(lake, history, day())
+        assert values(history.read(), "job_title") == [title]
+        Path(newer).unlink(missing_ok=True)
+
+
+def test_an_unreadable_field_is_recorded_and_its_offer_loaded(lake, history, tmp_path):
+    broken = detail_page(6, 2)
+    broken["html"] += ENDLESS_LIST
+    write_parquet(tmp_path / "details" / "second.parquet", [broken], schemas.DETAIL_PAGES)
+    publish(lake, {0: [1, 2]})
+    daily.run_day(lake, history, day())
+    assert values(history.read(), "offer_id", "job_title") == [("1", "Developer"), ("2", "Developer")]
+    assert values(
+        parse_failures(lake.enriched).read([day()]), "fetch_id", "failed_fields"
+    ) == [(6, ["responsibilities_list"])]
+
+
 BACKLOG = {0: [1, 4, 5], 45: [1, 2, 4, 5], 46: [1, 2, 3, 4]}
 CAUGHT_UP = [(0, 1), (0, 4), (20, 3), (45, 2), (46, 1), (46, 4)]
 
@@ -94,6 +132,17 @@ def test_backfill_skips_what_its_earlier_days_loaded(lake, history, backlog):
     assert loads(history) == CAUGHT_UP
 
 
+@pytest.mark.parametrize("days_per_step", [1, 31], ids=["day by day", "at once"])
+def test_the_run_log_has_each_days_own_counts(lake, history, backlog, days_per_step):
+    daily.backfill(lake, history, days_per_step=days_per_step)
+    assert values(lake.run_log.read(), *schemas.RUN_LOG.names) == [
+        (day(0), 1, 0, 3, 3, 3, 0, 3, 2, 2),
+        (day(45), 1, 0, 4, 4, 4, 3, 2, 1, 4),
+        (day(46), 1, 0, 4, 4, 4, 2, 2, 2, 6),
+    ]
+    assert values(lake.page_status.read(), "scrap_date", "n_cards") == [(day(0), 3), (day(45), 4), (day(46), 4)]
+
+
 def test_backfill_resumes_at_the_step_that_was_stopped(lake, history, backlog, monkeypatch):
     steps = iter([daily.load_days, stop])
     with monkeypatch.context() as patch, pytest.raises(Stopped):

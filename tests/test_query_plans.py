@@ -1,6 +1,7 @@
 """The shapes of plans that decide how the jobs behave on large data."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
@@ -11,6 +12,7 @@ from offerlake.queries import extraction, market, normalization, technologies, w
 from offerlake.queries import intake as intake_queries
 from offerlake.session import session_settings
 from offerlake.sources.zones import enriched_zone
+from tests.support.compare import values
 from tests.support.rows import day, frame, offer
 
 
@@ -43,6 +45,14 @@ def test_the_lookback_prunes_partitions_and_columns(spark, plan, history):
     assert scanned_columns(known) == {"offer_id"}
 
 
+def test_new_offers_read_only_the_history_that_their_days_look_back_on(spark, plan, odd_dir):
+    days = values(spark.read.parquet(f"{odd_dir}/raw_listings.parquet"), "scrap_date")
+    (scan,) = (line for line in plan(intake_queries.new_offers(spark, odd_dir)).splitlines() if "offer_history" in line)
+    assert re.search(
+        rf"PushedFilters: .*scrap_date,{days[0] - timedelta(45)}.*scrap_date,{days[-1] - timedelta(1)}", scan
+    )
+
+
 def test_large_page_tables_are_parsed_once_where_they_lie(spark, plan, odd_dir, nothing_is_small):
     fields = plan(extraction.extract_details(spark, odd_dir))
     assert fields.count("MapInArrow") == 1
