@@ -17,7 +17,8 @@ def _arrivals(spark: SparkSession, args: Namespace, path: str) -> Arrivals:
 def curate(spark: SparkSession, args: Namespace) -> TableStats:
     """Curate enriched files as they land and load their days into the history."""
     history = options.history_table(spark, args)
-    curation.curate_on_arrival(_arrivals(spark, args, args.enriched), history, args.output, args.wording)
+    enriched = _arrivals(spark, args, args.enriched)
+    curation.curate_on_arrival(enriched, history, args.output, args.wording, args.follow_rewrites)
     return history.stats()
 
 
@@ -72,6 +73,7 @@ def _add_stream(jobs, job: options.Job, *paths: str) -> ArgumentParser:
 def add_jobs(jobs) -> None:
     """Add this module's subcommands."""
     parser = _add_stream(jobs, curate, "enriched")
+    parser.add_argument("--follow-rewrites", action="store_true", help="drop a touched day's rows from deleted files")
     options.add_history(parser)
     options.add_wording(parser)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.text import without_nulls
 from offerlake.functions.vocabulary import PLAUSIBLE_SALARY
-from offerlake.operators.skew import lookup_join
+from offerlake.operators.skew import mark_repeated
 
 # SQL conditions under which a row fails. Null counts as passing.
 CHECKS = {
@@ -34,14 +34,10 @@ PLACEHOLDERS = {
 def with_failed_checks(history: DataFrame, checks: Mapping[str, str] = CHECKS) -> DataFrame:
     """Every row with the names of its ``failed_checks``.
 
-    Checks may refer to ``is_repeated``: whether another row has the same id and day. Repeated keys are
-    counted apart from the wide rows, which are then not shuffled at all as long as such keys are few.
+    Checks may refer to ``is_repeated``: whether another row has the same id and day.
     """
-    key = ["offer_id", "scrap_date"]
-    counts = history.where("offer_id IS NOT NULL").groupBy(*key).count()
-    repeated = counts.where("count > 1").select(*key, F.lit(True).alias("is_repeated"))
     names = F.array(*(F.when(F.expr(condition), name) for name, condition in checks.items()))
-    flagged = lookup_join(history, repeated, key, spread_by=[])
+    flagged = mark_repeated(history, ["offer_id", "scrap_date"], "is_repeated")
     return flagged.select(*history.columns, without_nulls(names).alias("failed_checks"))
 
 

@@ -17,6 +17,8 @@ MAX_SPREAD_BYTES = "spark.offerlake.maxSpreadBytes"
 
 _DEFAULT_LIMITS = {MAX_BROADCAST_BYTES: 32 << 20, MAX_SPREAD_BYTES: 256 << 20}
 _MIN_SALTS = 64
+_HOT_KEYS = 10_000
+_BLOOM_WORDS = 1 << 19
 
 # What Spark's row format takes for a value's slot and for the header of a list, and a hash table for an entry.
 _SLOT_BYTES, _HEADER_BYTES, _ENTRY_BYTES = 8, 16, 32
@@ -78,8 +80,7 @@ def lookup_join(
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
     A table of checked size is broadcast. Otherwise each key is split by a hash of ``spread_by``, and its
-    rows in the table are copied to just the parts that occur, so that rare keys are not multiplied. Rows
-    that may be exact copies have no columns to spread them by, and are split by their position.
+    rows in the table are copied to just the parts that occur, so that rare keys are not multiplied.
 
     Adaptive execution alone is no way out: it splits only joins that read both sides straight from a shuffle.
     """
@@ -88,16 +89,42 @@ def lookup_join(
         return rows.join(F.broadcast(table), list(keys), how)
     n_salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     part = unused_name("salt", rows, table)
-    if spread_by:
-        salted = rows.withColumn(part, salt(spread_by, n_salts))
-    else:
-        # Positions may differ from one evaluation to the next, so salts made from them have to be stored.
-        salted = materialize(rows.withColumn(part, salt([F.monotonically_increasing_id()], n_salts)))
+    salted = rows.withColumn(part, salt(spread_by, n_salts))
     # Without the hint, the planner would judge the table by its compressed files and might broadcast it after all.
     copies = salted.select(*keys, part).distinct().join(table.hint("merge"), list(keys))
     return salted.join(copies, [*keys, part], how).drop(part)
 
 
+def _bloom_entry(keys: Sequence[str]) -> tuple[Column, Column]:
+    """A key's word in a blocked Bloom filter, and the three bits that it sets there."""
+    hashed = f"xxhash64({', '.join(keys)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52))
+    return salt(keys, _BLOOM_WORDS), F.expr(bits)
+
+
+def mark_repeated(rows: DataFrame, keys: Sequence[str], flag: str, n_hot: int = _HOT_KEYS) -> DataFrame:
+    """``rows`` with a ``flag`` that says whether another row has the same non-null ``keys``.
+
+    Keys are counted apart from the wide rows, which are never stored, and not shuffled at all if the repeated keys
+    can be broadcast. Otherwise the ``n_hot`` commonest of them are, along with a Bloom filter of fixed size, and only
+    the rows that neither settles go through a join. So even exact copies, which no salt splits, load no single task.
+    """
+    keys, has_key = list(keys), F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    counts = rows.where(has_key).groupBy(*keys).agg(F.count("*").alias(flag))
+    counts, is_small = measured(counts.where(F.col(flag) > 1))
+    if is_small:
+        return rows.join(F.broadcast(counts), keys, "left").withColumn(flag, F.isnotnull(flag))
+
+    word, bits = _bloom_entry(keys)
+    word_no, mask = unused_name("word_no", rows), unused_name("mask", rows)
+    bloom = counts.groupBy(word.alias(word_no)).agg(F.bit_or(bits).alias(mask))
+    hot = counts.orderBy(F.desc(flag), *keys).limit(n_hot)
+    probed = rows.join(F.broadcast(hot), keys, "left").join(F.broadcast(bloom), word == F.col(word_no), "left")
+    is_open = has_key & F.isnull(flag) & F.col(mask).bitwiseAND(bits).eqNullSafe(bits)
+    joined = probed.where(is_open).drop(flag).join(counts.hint("merge"), keys, "left")
+    return probed.where(~is_open).unionByName(joined).withColumn(flag, F.isnotnull(flag)).drop(word_no, mask)
+
+
 def spread_over_cores(rows: DataFrame) -> DataFrame:
     """Share out an input with too few row groups to occupy all cores, ahead of costly work on each row.
 

@@ -6,28 +6,45 @@ from pyspark.sql import functions as F
 
 from offerlake import schemas
 from offerlake.operators.curation import BOARD_WORDING, Wording, curate
+from offerlake.sources.days import cluster_scan_by_day
 from offerlake.sources.history import HistoryTable
+from offerlake.sources.journal import Journal
 from offerlake.sources.zones import enriched_zone
 from offerlake.streaming.arrivals import Arrivals
 
+_DELIVERED = schemas.schema(schemas.ENRICHED, file=schemas.TEXT)
 _SCORE_COLUMNS = ("url", "scrap_date", "offer_id", "salary_equiv_monthly", "predicted_salary")
 
 
-def curate_on_arrival(enriched: Arrivals, history: HistoryTable, state: str, wording: Wording = BOARD_WORDING) -> None:
-    """Curate arriving files and load their days into the history. ``state`` holds the job's progress.
+def curate_on_arrival(
+    enriched: Arrivals,
+    history: HistoryTable,
+    state: str,
+    wording: Wording = BOARD_WORDING,
+    follow_rewrites: bool = False,
+) -> None:
+    """Curate arriving files and load their days into the history. ``state`` holds the job's progress and journal.
 
-    A day can be spread over many batches, and loading a batch alone would wipe out the day's earlier rows.
-    So the days that a batch touches are loaded whole, from all their files. A replayed batch then adds
-    nothing, and a day that the enricher has written anew replaces its earlier version.
+    A day can be spread over many batches, and loading a batch alone would wipe out the day's earlier rows. So each
+    batch is filed in a journal, and the days that it touches are loaded whole from there. A replayed batch then
+    adds nothing, and a file may be expired once it is processed.
+
+    With ``follow_rewrites``, a touched day loses the rows of files that are gone. That suits an inbox of day folders
+    in which the enricher writes days anew.
     """
     history.prepare()
-    landed = enriched_zone(enriched.spark, enriched.path)
-
-    def load(batch: DataFrame, _: int) -> None:
-        if days := batch.agg(F.collect_set("scrap_date")).first()[0]:
-            history.replace_days(curate(landed.read_clustered(days), wording=wording), is_clustered=True)
-
-    enriched.for_each_batch(enriched.stream(schemas.ENRICHED).select("scrap_date"), load, f"{state}/progress")
+    journal = Journal(enriched.spark, f"{state}/delivered", _DELIVERED)
+
+    def load(batch: DataFrame, batch_no: int) -> None:
+        if days := journal.file(batch, batch_no):
+            rows = journal.read(days)
+            if follow_rewrites:
+                present = enriched_zone(enriched.spark, enriched.path).read(days).inputFiles()
+                rows = rows.where(F.col("file").isin(present))
+            history.replace_days(curate(cluster_scan_by_day(rows), wording=wording), is_clustered=True)
+
+    delivered = enriched.stream(schemas.ENRICHED).withColumn("file", F.input_file_name())
+    enriched.for_each_batch(delivered, load, f"{state}/progress")
 
 
 def score_on_arrival(enriched: Arrivals, model_path: str, output: str, wording: Wording = BOARD_WORDING) -> DataFrame:

@@ -1,21 +1,27 @@
-"""Dashboard counts that follow curated rows as they land."""
+"""Dashboard counts that follow curated rows as they land.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark's state store holds each offer's current row. A batch looks up only its own offers there, and moves what the
+changed ones contribute from one total to another, so its cost does not grow with the number of stored offers.
+"""
+
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from offerlake import schemas
 from offerlake.analytics.market import with_known_region
 from offerlake.functions.measures import pay_summary, total
-from offerlake.operators.current import current_offers, newest_first
-from offerlake.sources.keyed import KeyedTable, Versions
-from offerlake.streaming.arrivals import Arrivals
+from offerlake.sources.keyed import Versions
+from offerlake.streaming.arrivals import LARGE_STATE, Arrivals
 
 _CELL = ("location_region", "work_mode")
 COUNTED_COLUMNS = schemas.subset(schemas.CURATED, "offer_id", "scrap_date", "url", *_CELL, "salary_equiv_monthly")
 
 _SHARE = schemas.schema(location_region=schemas.TEXT, work_mode=schemas.TEXT, salary=schemas.DOUBLE)
-# An offer's row says what it contributes now and what that replaced, so a merge is also a change log.
-_OFFERS = schemas.schema(offer_id=schemas.TEXT, scrap_date=schemas.DATE, url=schemas.TEXT, now=_SHARE, before=_SHARE)
 _TOTALS = schemas.schema(
     location_region=schemas.TEXT,
     work_mode=schemas.TEXT,
@@ -26,13 +32,37 @@ _TOTALS = schemas.schema(
 )
 
 
-def _changed_offers(batch: DataFrame, offers: KeyedTable) -> DataFrame:
-    """The batch's rows that are newer than their offer's stored row, with what they replace."""
-    stored = offers.read(matching=batch.select("offer_id").distinct()).selectExpr(
-        "offer_id", "scrap_date AS stored_day", "url AS stored_url", "now AS before"
+def _sortable_row() -> Column:
+    """An offer's row as one text that sorts its latest day and smallest address first, and ends in its share."""
+    place = F.format_string("%010d%s", 2**31 - F.unix_date("scrap_date").cast("long"), F.hex("url"))
+    return F.concat_ws(" ", place, F.to_json(F.struct(*_CELL, F.col("salary_equiv_monthly").alias("salary"))))
+
+
+def _share(row: str) -> Column:
+    return F.from_json(F.substr(row, F.instr(row, " ")), _SHARE).alias(row)
+
+
+def _changed_offers(rows: DataFrame) -> DataFrame:
+    """For each offer that a batch brings a newer row of, what it contributes ``now`` and did ``before``."""
+
+    def newest_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            newest = pa.table(batch).group_by("offer_id", use_threads=False).aggregate([("row", "min")])
+            yield from newest.select(["offer_id", "row_min"]).rename_columns(batch.schema.names).to_batches()
+
+    def advance(_: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now, before = min(min(part["row"]) for part in arrived), state.get[0] if state.exists else None
+        if before is None or now < before:
+            state.update((now,))
+            yield pd.DataFrame({"now": [now], "before": [before]})
+
+    offers = rows.where("offer_id IS NOT NULL").select("offer_id", _sortable_row().alias("row"))
+    # Copies of an offer are reduced to one before the shuffle.
+    by_offer = offers.mapInArrow(newest_of_each, offers.schema).groupBy("offer_id")
+    changes = by_offer.applyInPandasWithState(
+        advance, "now string, before string", "row string", "update", GroupStateTimeout.NoTimeout
     )
-    is_newer = "stored_day IS NULL OR scrap_date > stored_day OR (scrap_date = stored_day AND url < stored_url)"
-    return current_offers(batch).join(stored, "offer_id", "left").where(is_newer)
+    return changes.select(_share("now"), _share("before"))
 
 
 def _applied(totals: DataFrame, changes: DataFrame) -> DataFrame:
@@ -64,16 +94,12 @@ def read_dashboard_counts(spark: SparkSession, output: str) -> DataFrame:
 
 def keep_dashboard_counts(curated: Arrivals, output: str) -> DataFrame:
     """Keep offer counts and mean pay per region and work mode, moving offers that change; return them."""
-    offers = KeyedTable(curated.spark, f"{output}/offers", _OFFERS, ["offer_id"], newest_first())
     totals = _totals(curated.spark, output)
 
-    def update(batch: DataFrame, _: int) -> None:
-        # A replayed batch changes no offer, and the totals catch up on any merge that they missed.
-        version, counted = offers.merge(_changed_offers(batch, offers)), totals.latest()
-        changes = offers.changes.read(range(counted + 1, version + 1))
-        totals.write(_applied(totals.read([counted]), changes), version)
+    def update(changes: DataFrame, batch_no: int) -> None:
+        # A replayed batch starts from the same state and the same totals, and so gives the same version again.
+        totals.write(_applied(totals.read([batch_no]), changes), batch_no + 1)
 
-    share = F.struct(*_CELL, F.col("salary_equiv_monthly").alias("salary")).alias("now")
-    rows = with_known_region(curated.stream(COUNTED_COLUMNS)).select("offer_id", "scrap_date", "url", share)
-    curated.for_each_batch(rows, update, f"{output}/progress")
+    rows = with_known_region(curated.stream(COUNTED_COLUMNS))
+    curated.for_each_batch(_changed_offers(rows), update, f"{output}/progress", LARGE_STATE)
     return read_dashboard_counts(curated.spark, output)

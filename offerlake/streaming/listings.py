@@ -7,16 +7,7 @@ from offerlake import schemas
 from offerlake.operators.intake import CRAWL_ORDER, LOOKBACK_DAYS, keyed_listings, new_offers, recent_history
 from offerlake.operators.ranking import first_per_key
 from offerlake.sources.keyed import KeyedTable
-from offerlake.streaming.arrivals import Arrivals
-
-# State that grows with the number of offers is kept off the heap, and only its changes are saved.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from offerlake.streaming.arrivals import LARGE_STATE, Arrivals
 
 _QUEUED = schemas.schema(schemas.RAW_LINKS, offer_id=schemas.TEXT)
 _TRACKED = schemas.schema(
@@ -76,5 +67,5 @@ def track_listings(raw: Arrivals, output: str) -> DataFrame:
         )
     )
     table = tracker_table(raw.spark, output)
-    raw.for_each_batch(records, lambda updated, _: table.merge(updated), f"{output}/progress", _LARGE_STATE)
+    raw.for_each_batch(records, lambda updated, _: table.merge(updated), f"{output}/progress", LARGE_STATE)
     return table.read()

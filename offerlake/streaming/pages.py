@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from offerlake import schemas
 from offerlake.operators.board import DETAIL_FIELDS
-from offerlake.operators.details import extract_details
+from offerlake.operators.details import extract_details, noting_failures
 from offerlake.operators.extraction import Field
 from offerlake.operators.intake import CRAWL_ORDER
 from offerlake.operators.ranking import first_per_key
@@ -39,11 +39,19 @@ def details_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def keep_newest_details(pages: Arrivals, output: str, fields: Mapping[str, Field] = DETAIL_FIELDS) -> DataFrame:
-    """Keep the fields of each address's newest page, and return them. Failed fetches go to ``<output>/failed``."""
+    """Keep the fields of each address's newest page, and return them.
+
+    Failed fetches go to ``<output>/failed``, and those of which a field could not be read to ``<output>/unreadable``.
+    """
     details = details_table(pages.spark, output)
 
+    def merge(records: DataFrame) -> None:
+        details.merge(first_per_key(records, details.keys, details.order))
+
     def update(batch: DataFrame, batch_no: int) -> None:
-        details.merge(first_per_key(extract_details(batch, fields), details.keys, details.order))
+        _, unreadable = noting_failures(extract_details(batch, fields, with_failures=True), merge)
+        if unreadable is not None:
+            unreadable.drop(*fields).write.parquet(f"{output}/unreadable/batch={batch_no}", "overwrite")
         batch.where("html IS NULL").drop("html").write.parquet(f"{output}/failed/batch={batch_no}", "overwrite")
 
     pages.for_each_batch(pages.stream(schemas.DETAIL_PAGES), update, f"{output}/progress")
