@@ -25,13 +25,15 @@ PARSED_INTO = {
     "work_mode": "work_mode",
 }
 
-# The curated column that each vocabulary of a ``Wording`` decides.
+# The curated column that each field of a ``Wording`` decides.
 DECIDED_COLUMNS = {
     "contract_types": "contract_type",
     "work_schedules": "work_schedule",
     "work_modes": "work_mode",
     "position_levels": "position_level",
+    "position_ranks": "position_rank",
     "salary_periods": "salary_period",
+    "hours_per_month": "salary_equiv_monthly",
     "specializations": "specialization_general",
     "region_names": "location_region",
     "cities": "location_city",
@@ -91,7 +93,8 @@ def wording_changes(enriched: DataFrame, proposed: Wording, current: Wording = B
         for vocabulary, column in DECIDED_COLUMNS.items()
         if repr(getattr(proposed, vocabulary)) != repr(getattr(current, vocabulary))
     ]
-    values = F.create_map(*(part for name in columns for part in (F.lit(name), name))).cast("map<string,string>")
+    entries = (part for name in columns for part in (F.lit(name), F.col(name).cast("string")))
+    values = F.create_map(*entries).cast("map<string,string>")
     before = normalize(enriched.withColumn("raw", F.struct("*")), current).select("raw.*", values.alias("before"))
     return (
         normalize(before, proposed)

@@ -1,10 +1,12 @@
 """The jobs that read the history: checks, reports and models."""
 
+import inspect
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.cli import options
+from offerlake.operators.curation import BOARD_WORDING
 from offerlake.plans import training
 from offerlake.plans.dashboard import refresh_dashboard
 from offerlake.plans.validate import validate_offers
@@ -43,7 +45,10 @@ def score(spark: SparkSession, args: Namespace) -> dict:
 
 def report(spark: SparkSession, args: Namespace) -> dict:
     """Compute a named report from a folder of tables and store it as <output>/<name>."""
-    return {args.name: store(REPORTS[args.name](spark, args.data), args.output, args.name).count()}
+    query, chosen = REPORTS[args.name], {} if args.wording is BOARD_WORDING else {"wording": args.wording}
+    if not chosen.keys() <= inspect.signature(query).parameters.keys():
+        raise SystemExit(f"offerlake report: {args.name} takes no --wording")
+    return {args.name: store(query(spark, args.data, **chosen), args.output, args.name).count()}
 
 
 def add_jobs(jobs) -> None:
@@ -54,3 +59,4 @@ def add_jobs(jobs) -> None:
     options.add_history(options.add_job(jobs, "score", score, "models", "output"))
     parser = options.add_job(jobs, "report", report, "data", "output")
     parser.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="one of %(choices)s")
+    options.add_wording(parser)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.analytics import upkeep
 from offerlake.functions.vocabulary import POSITION_LEVELS, SALARY_PERIODS, SPECIALIZATIONS
-from offerlake.operators.curation import BOARD_WORDING
+from offerlake.operators.curation import BOARD_WORDING, Wording
 from offerlake.queries.inputs import CURRENT_OFFERS_SQL, read_current_offers
 from offerlake.queries.normalization import NORMALIZED_SQL
 from offerlake.sources.tables import read_table
@@ -31,9 +31,9 @@ WHERE miss[2] IS NOT NULL GROUP BY ALL
 """
 
 
-def unparsed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def unparsed_values(spark: SparkSession, data_dir: str, wording: Wording = BOARD_WORDING) -> DataFrame:
     """The raw texts that no normalizer could read, to show where the vocabularies need extending."""
-    return upkeep.unparsed_values(read_table(spark, data_dir, "enriched_offers"))
+    return upkeep.unparsed_values(read_table(spark, data_dir, "enriched_offers"), wording)
 
 
 UNMAPPED_SPECIALIZATIONS_SQL = f"""
@@ -50,9 +50,9 @@ WHERE term <> '' AND term NOT IN {[key for keys in SPECIALIZATIONS.values() for
 """
 
 
-def unmapped_specializations(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_specializations(spark: SparkSession, data_dir: str, wording: Wording = BOARD_WORDING) -> DataFrame:
     """The board's category terms that belong to no job type, and how many rows stay untyped for it."""
-    return upkeep.unmapped_specializations(read_table(spark, data_dir, "enriched_offers"))
+    return upkeep.unmapped_specializations(read_table(spark, data_dir, "enriched_offers"), wording)
 
 
 _JUNIOR_BEFORE_MID = ("director", "manager", "expert", "senior", "junior", "mid", "intern")
@@ -76,9 +76,9 @@ FROM (
 """
 
 
-def wording_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows would change class if two known misreadings of the default wording were corrected."""
-    return upkeep.wording_changes(read_table(spark, data_dir, "enriched_offers"), CORRECTED_WORDING)
+def wording_changes(spark: SparkSession, data_dir: str, wording: Wording = CORRECTED_WORDING) -> DataFrame:
+    """How many rows another ``wording`` would change, by default one that corrects two known misreadings."""
+    return upkeep.wording_changes(read_table(spark, data_dir, "enriched_offers"), wording)
 
 
 SUGGESTED_ALIASES_SQL = rf"""

@@ -10,6 +10,8 @@ import pytest
 
 from offerlake import cli, schemas
 from offerlake.sources.zones import MissingDayError
+from offerlake.analytics.upkeep import DECIDED_COLUMNS
+from offerlake.operators.curation import BOARD_WORDING
 from tests.support.compare import values
 from tests.support.rows import card, day, detail_page, frame, listing_page, offer, write_parquet
 
@@ -35,7 +37,7 @@ def test_the_four_stages_one_by_one(run, history):
     collected = run("collect --all-days", "listing-pages", "raw", "page-report")
     assert collected == {"listings": {str(day(0)): 2, str(day(1)): 3}}
     enriched = run("enrich --budget 2", "raw", "detail-pages", "enriched", "history")
-    assert enriched == {"n_raw": 3, "n_known": 0, "n_new": 3, "n_enriched": 2}
+    assert enriched == {str(day(1)): {"n_raw": 3, "n_known": 0, "n_new": 3, "n_enriched": 2}}
     with pytest.raises(MissingDayError):
         run(f"curate {day(0)}", "enriched", "curated")
     assert run(f"curate {day(1)}", "enriched", "curated") == {"n_curated": 2}
@@ -54,6 +56,25 @@ def test_a_wording_file_replaces_vocabularies(spark, run, tmp_path):
         run("curate", "enriched", "curated", "wording")
 
 
+def test_a_wording_file_is_judged_before_it_is_used(spark, run, tmp_path):
+    hourly = offer(1, position_level="senior", salary_raw="100 zł", salary_unit_raw="netto / godz.")
+    write_parquet(tmp_path / "data" / "enriched_offers.parquet", [hourly, offer(2)], schemas.ENRICHED)
+    (tmp_path / "wording").write_text(json.dumps({"hours_per_month": 168, "position_ranks": {"senior": 9}}))
+    run("report wording_changes", "data", "output", "wording")
+    changes = spark.read.parquet(str(tmp_path / "output" / "wording_changes"))
+    assert values(changes, "field_name", "old_value", "new_value", "n_rows") == [
+        ("position_rank", "4", "9", 1),
+        ("salary_equiv_monthly", "16000.0", "16800.0", 1),
+    ]
+    assert DECIDED_COLUMNS.keys() == vars(BOARD_WORDING).keys()
+    with pytest.raises(SystemExit, match="takes no --wording"):
+        run("report offers_by_region", "data", "output", "wording")
+
+
+def test_pages_without_trouble_leave_the_quarantine_empty(run):
+    assert run("quarantine", "listing-pages", "detail-pages", "output") == {"problems": {}}
+
+
 def test_a_daily_run_and_a_backfill(run, history):
     options = ("listing-pages", "detail-pages", "lake", "history")
     assert run(f"run-day {day(0)}", *options)["loaded"]["n_loaded"] == 2
