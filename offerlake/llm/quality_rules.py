@@ -2,7 +2,7 @@
 
 A fixed cutoff suits one language, and a fixed percentile drops good text from clean sources while it lets junk
 through in dirty ones. So each rule sets Tukey's far fences around the quartiles of its group. The quartiles come
-from Greenwald-Khanna sketches that tasks build and Spark merges, so a source of any size costs a sketch per task.
+from sketches that tasks build and Spark merges, first per source and then per language and for the whole corpus.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.llm.quantiles import quantiles, sketch
 from offerlake.llm.signals import COUNTS, text_counts, text_shares
 from offerlake.operators.skew import lookup_join
 from offerlake.sources.scratch import materialize
@@ -20,9 +21,6 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 MIN_GROUP_DOCS = 100
 
-_SKETCH_ACCURACY = 2000
-_SOURCE, _LANGUAGE, _CORPUS = 0b00, 0b01, 0b11
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -67,26 +65,21 @@ def fit_thresholds(docs: DataFrame, rules: Sequence[Rule] = RULES, min_docs: int
     fences, and a language with so few those of the whole corpus.
     """
     counts = F.col("counts")
-    shares = text_shares(counts)
-    measured = docs.select("lang", "source", text_counts().alias("counts")).withColumn("sound", ~_fails_base(counts))
-    quartiles = [
-        F.percentile_approx(F.when(F.col("sound"), shares[rule.signal]), [0.25, 0.75], _SKETCH_ACCURACY)
-        for rule in rules
-    ]
-    levels = materialize(
-        measured.rollup("lang", "source").agg(
-            F.grouping_id().alias("level"),
-            F.count_if("sound").alias("n_docs"),
-            F.struct(*(rule.fences(pair).alias(rule.signal) for rule, pair in zip(rules, quartiles))).alias("fences"),
-        )
-    )
-    level, trusted = F.col("level"), F.when(F.col("n_docs") >= min_docs, F.col("fences"))
-    groups = levels.where(level == _SOURCE).withColumn("language", _key("lang"))
-    languages = levels.where(level == _LANGUAGE).select(_key("lang").alias("language"), trusted.alias("wider"))
-    corpus = levels.where(level == _CORPUS).select("fences").scalar()
-    return lookup_join(groups, languages, ["language"], spread_by=["source"]).select(
-        "lang", "source", "n_docs", F.coalesce(trusted, "wider", corpus).alias("fences")
-    )
+    values = F.array(*(F.when(~_fails_base(counts), text_shares(counts)[rule.signal]) for rule in rules))
+    measured = docs.select("lang", "source", text_counts().alias("counts"))
+    measured = measured.select("lang", "source", F.posexplode_outer(values).alias("rule_no", "value"))
+    sketches = materialize(sketch(measured, ["lang", "source", "rule_no"], F.col("value")))
+
+    def fences_per(keys: list[str], min_values: int) -> DataFrame:
+        quartiles = quantiles(sketches, [*keys, "rule_no"], [0.25, 0.75])
+        of_rule = (F.max(F.when(F.col("rule_no") == number, F.col("quantiles"))) for number in range(len(rules)))
+        fences = F.struct(*(rule.fences(pair).alias(rule.signal) for rule, pair in zip(rules, of_rule)))
+        return quartiles.groupBy(*keys).agg(F.when(F.max("n_values") >= min_values, fences).alias("fences"))
+
+    groups = fences_per(["lang", "source"], min_docs).withColumn("language", _key("lang"))
+    languages = fences_per(["lang"], min_docs).select(_key("lang").alias("language"), F.col("fences").alias("wider"))
+    chosen = F.coalesce("fences", "wider", fences_per([], 1).scalar()).alias("fences")
+    return lookup_join(groups, languages, ["language"], spread_by=["source"]).select("lang", "source", chosen)
 
 
 def apply_rules(docs: DataFrame, thresholds: DataFrame | None = None) -> DataFrame:

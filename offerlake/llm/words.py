@@ -16,7 +16,7 @@ SPANS_TYPE = "array<struct<start: long, end: long>>"
 
 # A task works on this much text at a time, or on one longer text, whatever the size of Spark's batches.
 CHUNK_BYTES = 2 << 20
-_MAX_CHUNK_ROWS = 2048
+_BYTES_PER_ROW = 1024
 
 
 def text_bytes(text: str = "text") -> Column:
@@ -35,12 +35,12 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def chunks[T](rows: Iterable[T], max_bytes: int = CHUNK_BYTES, size: Callable[[T], int] = len) -> Iterator[list[T]]:
-    """Consecutive rows in lists that end once they hold ``max_bytes``."""
+    """Consecutive rows in lists that end once they hold ``max_bytes``, or as many rows as that has kilobytes."""
     chunk, n_bytes = [], 0
     for row in rows:
         chunk.append(row)
         n_bytes += size(row)
-        if n_bytes >= max_bytes or len(chunk) * CHUNK_BYTES >= _MAX_CHUNK_ROWS * max_bytes:
+        if n_bytes >= max_bytes or len(chunk) * _BYTES_PER_ROW >= max_bytes:
             yield chunk
             chunk, n_bytes = [], 0
     if chunk:

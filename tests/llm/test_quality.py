@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from offerlake.llm import quality_ranking
 from offerlake.llm.quality_rules import Rule, apply_rules, fit_thresholds
+from offerlake.llm.quantiles import quantiles, sketch
 from tests.llm import plain
 from tests.llm.corpus import ODD_DOCS, bag, doc, frame, numbered, prose, with_clashes
 
@@ -33,6 +34,17 @@ def test_base_counts_and_verdicts_of_odd_rows(spark, either_route):
     assert judged.where("kept IS NULL OR (kept AND base_failed)").isEmpty()
 
 
+def test_sketched_quantiles_are_close_and_merge_exactly(spark):
+    rows = spark.range(20_000).selectExpr("id % 2 AS half", "id % 14 AS part", "floor(id / 500) * exp(id % 9) AS value")
+    direct, merged = (
+        sorted(quantiles(sketch(rows, keys, F.col("value")), ["half"], [0.01, 0.25, 1]).collect())
+        for keys in (["half"], ["half", "part"])
+    )
+    assert direct == merged
+    exact = np.quantile(rows.where("half = 0").toArrow()["value"], [0.01, 0.25, 1], method="inverted_cdf")
+    assert tuple(direct[0]) == (0, 10_000, pytest.approx(exact.tolist(), rel=0.004))
+
+
 def test_thresholds_follow_the_source_then_the_language_then_the_corpus(spark):
     def tabular(seed: int) -> str:
         return prose(seed, 100).replace(", ", " | ").replace(". ", " | ")
