@@ -6,6 +6,8 @@ and empty texts fall to the quality rules. Given to a later stage directly, they
 Null ids, languages and sources are carried along, repeated rows are copies, and no rows in give no rows out.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from offerlake.llm.packing import pack_documents
 from offerlake.llm.quality_rules import apply_rules
 from offerlake.llm.queries import PACKING_TOKENIZER
 from offerlake.llm.tables import read_corpus_table, tokenizer_file
+from offerlake.session import build_session
 from offerlake.sources.scratch import materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -69,3 +72,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, in a session of its own."""
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the pieces of the packed sequences")
+    args = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
