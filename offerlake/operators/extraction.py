@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from offerlake import schemas
-from offerlake.functions.links import resolve_links
 from offerlake.functions.text import empty_to_null, without_nulls
 from offerlake.operators import markup
 from offerlake.operators.markup import Page, Probe, Selector, Tag, tag_reader
@@ -61,15 +60,6 @@ def tag_list(items: Selector) -> Field:
     return Field([Probe(items, glue="")])
 
 
-def link_list(links: Selector, base_url: str) -> Field:
-    """The absolute addresses of all matches that have one, or null."""
-
-    def finish(hrefs: Column) -> Column:
-        return _null_if_empty(F.array_compact(F.transform(hrefs, lambda href: resolve_links(href, base_url))))
-
-    return Field([Probe(links, attribute="href")], finish)
-
-
 def text_with_note(paragraphs: Selector) -> Field:
     """The first non-empty text, followed by the second in exactly one pair of parentheses."""
 

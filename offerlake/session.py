@@ -26,6 +26,8 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A batch of the default 4,096 rows would hold over a gigabyte of large pages.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Each Python worker and its task hold several copies of a batch, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.session.timeZone": "UTC",
 }
 

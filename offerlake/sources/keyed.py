@@ -4,6 +4,7 @@ Nothing stored is ever rewritten. A merge adds a small numbered folder, and a re
 winning row, so a merge costs what its batch costs and a stop at any point loses nothing.
 """
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from offerlake import schemas
 from offerlake.operators.ranking import first_per_key
 from offerlake.sources.files import glob
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -81,6 +84,7 @@ class KeyedTable:
         self.changes.write(rows.withColumn("_version", F.lit(version).cast("long")), version)
         if version - self.snapshots.latest() >= self.compact_every:
             self.snapshots.write(self.read().withColumn("_version", F.lit(version).cast("long")), version)
+            log.info("No longer read, and free to expire: %s", ", ".join(self.superseded_folders()))
         return version
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
