@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from offerlake.llm.arrays import look_up, mix, offsets
+from offerlake.llm.arrays import look_up, mix, offsets, ranges, run_starts
 from offerlake.llm.words import Words
 
 # A feature is the words at some distances before the predicted one: a bigram, a trigram and two skip bigrams.
@@ -22,6 +22,9 @@ _START, _END = mix(np.arange(2))
 _UNUSED_LOGIT = -60.0
 _BATCH_TOKENS = 2048
 _PRIOR_VISITS = 64.0
+_FEW_USES = 6
+# numpy copies a row faster as one opaque value.
+_WHOLE_ROW = f"V{4 * WIDTH}"
 
 
 class Tokens:
@@ -90,6 +93,28 @@ class _Choices(NamedTuple):
     tokens: np.ndarray
 
 
+def _sum_by_row(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct weight rows of some choices, how many choices use each, and the sum of their gradients.
+
+    Nearly all rows are used a few times at most. With the busiest first, the n-th uses of all rows are added as one
+    slice, which is several times faster than numpy's segmented sum. That is left with the rest of the busy ones.
+    """
+    uses = np.sort(rows << 32 | np.arange(len(gradient)), axis=None)
+    rows, choices = uses >> 32, uses & 0xFFFFFFFF
+    starts = run_starts(rows)
+    sizes = np.diff(starts, append=len(rows))
+    busiest_first = np.argsort(-sizes.astype(np.int16), kind="stable")
+    starts, sizes = starts[busiest_first], sizes[busiest_first]
+    sums = gradient.take(choices[starts], axis=0)
+    for use in range(1, _FEW_USES):
+        n_rows = np.count_nonzero(sizes > use)
+        sums[:n_rows] += gradient.take(choices[starts[:n_rows] + use], axis=0)
+    n_more = sizes[sizes > _FEW_USES] - _FEW_USES
+    rest = gradient.take(choices[ranges(starts[: len(n_more)] + _FEW_USES, n_more)], axis=0)
+    sums[: len(n_more)] += np.add.reduceat(rest, offsets(n_more)[:-1])
+    return rows[starts], sizes, sums
+
+
 class MaxentModel:
     """Hashed weights, a row of ``WIDTH`` for each of a power of two of hash values, on top of ``WordClasses``."""
 
@@ -141,7 +166,8 @@ class MaxentModel:
             gradient /= -totals[:, None]
             gradient[np.arange(len(gradient)), choices.outcomes] += 1
             gradient *= self._step_scales.take(choices.priors, axis=0)
-            for rows in choices.rows:
-                np.add.at(visits, rows, 1)
-                steps = gradient * (rate / np.sqrt(_PRIOR_VISITS + visits[rows])).astype(np.float32)[:, None]
-                np.add.at(self.weights.ravel(), (rows[:, None] * WIDTH + np.arange(WIDTH)).ravel(), steps.ravel())
+            rows, n_visits, steps = _sum_by_row(choices.rows, gradient)
+            visits[rows] += n_visits
+            steps *= (rate / np.sqrt(_PRIOR_VISITS + visits[rows])).astype(np.float32)[:, None]
+            steps += self.weights.take(rows, axis=0)
+            self.weights.view(_WHOLE_ROW).put(rows, steps.view(_WHOLE_ROW))
