@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from offerlake.llm.arrays import offsets, ranges
 from offerlake.llm.exchange import corpus_bytes
 from offerlake.llm.tokenizing import Encoded, text_encoder
-from offerlake.llm.words import chunks, each_row, text_bytes
+from offerlake.llm.words import CHUNK_BYTES, chunks, each_row, text_bytes
 
 SHARD_BYTES = 160 << 20
 
@@ -28,6 +28,7 @@ _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, sequence_length long, "
     "token_ids binary"
 )
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RUN_TOKENS = 2 << 20
 _MIN_SHARDS, _MIN_SHARD_BYTES = 4, 8 << 20
 _SAMPLES_PER_SHARD, _MAX_SAMPLES = 1000, 4_000_000
@@ -159,7 +160,11 @@ def pack_documents(
     Returns one row per piece, and none of the other input columns: ``doc_id``, the piece's ``start`` and ``length``
     in its document of ``doc_tokens``, the ascending ``sequence_id``, the piece's ``offset`` in that sequence of
     ``sequence_length``, and its ``token_ids`` as little-endian 32-bit integers.
+
+    A task needs its memory for the tokenizer, so a session that sets no limit on Arrow batches is given a small one.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    settings = docs.sparkSession.conf
+    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, str(CHUNK_BYTES)))
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     return _in_shards(texts, shard_bytes).mapInArrow(partial(_pack_shard, definition, packing), _PIECES)
