@@ -50,6 +50,17 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
     return estimated.where(is_certain).withColumn("is_exact", F.lit(False)).union(exact)
 
 
+def _without_lines(line_numbers: Column) -> Column:
+    """``text`` without some of its lines."""
+
+    def rejoined(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_numbers)
+        return F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n")
+
+    # As a column, the split could be inlined by the optimizer and then be repeated for every line.
+    return F.transform(F.array(F.split("text", "\n")), rejoined)[0]
+
+
 def remove_boilerplate(
     docs: DataFrame,
     min_sites: int = MIN_SITES,
@@ -73,14 +84,12 @@ def remove_boilerplate(
         firsts = hits.groupBy("line_hash").agg(F.min("doc").alias("first"))
         hits = lookup_join(lines, firsts, ["line_hash"], spread_by=["doc"], how="inner").where("doc != first")
 
-    key, cuts, parts = (unused_name(stem, docs) for stem in ("doc", "cuts", "lines"))
+    key, cuts = unused_name("doc", docs), unused_name("cuts", docs)
     per_doc = hits.groupBy(F.col("doc").alias(key)).agg(F.collect_set("line_no").alias(cuts))
     keyed = docs.withColumn(key, _row_key()).join(broadcast_if_small(per_doc), key, "left")
     is_cut = F.col(cuts).isNotNull()
-    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), cuts)
-    remainder = F.array_join(F.transform(kept, lambda line_no: F.get(parts, line_no)), "\n")
     results = {
-        "text": F.when(is_cut, remainder).otherwise(F.col("text")),
+        "text": F.when(is_cut, _without_lines(F.col(cuts))).otherwise(F.col("text")),
         "n_lines_removed": F.when(is_cut, F.size(cuts)).otherwise(0).cast("long"),
     }
-    return keyed.withColumn(parts, F.when(is_cut, F.split("text", "\n"))).withColumns(results).drop(key, cuts, parts)
+    return keyed.withColumns(results).drop(key, cuts)

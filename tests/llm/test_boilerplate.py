@@ -32,6 +32,11 @@ def test_the_first_document_can_keep_a_shared_line(spark, either_route):
     assert sorted(bag(cleaned, "doc_id", "text")) == [(1, SHARED[0]["text"]), (2, "own 2\n"), (3, "own 3\n")]
 
 
+def test_a_filter_on_a_very_long_cleaned_text_takes_linear_time(spark):
+    docs = frame(spark, [*SHARED, doc(9, "menu\n" + "kept\n" * 300_000)])
+    assert bag(remove_boilerplate(docs, min_sites=3).where("length(text) = 1500000"), "doc_id") == {(9,): 1}
+
+
 def test_exact_counts_settle_what_coarse_sketches_cannot(spark):
     """Line ``n`` is on ``n`` sites, and the sketches are too small to tell 199 from 200."""
     docs = [doc(site, "\n".join(f"line {n}" for n in range(site + 1, 501)), source=f"s{site}") for site in range(500)]
