@@ -1,6 +1,6 @@
 """Preparing a text corpus for training a language model. Nothing else in the library depends on this package.
 
-Operators take a table of documents with a ``doc_id`` and a ``text``, and treat odd input alike:
+Operators take a table of documents with an integer ``doc_id`` and a ``text``, and treat odd input alike:
 
 - A null text is an empty one, and texts are always read whole.
 - A null or repeated ``doc_id`` is carried along like any other, and a repeated row counts as often as it occurs.

@@ -7,7 +7,7 @@ on the order of merging. Spark's own ``percentile_approx`` offers neither.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Each doubling of the value has 2**7 bins, which keeps every quantile within 0.4% of the true one.
@@ -22,11 +22,17 @@ def sketch(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
 
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
-    """Merge the sketches with equal ``keys``, and give their ``n_values`` and their ``quantiles`` at ``shares``."""
+    """Merge the sketches with equal ``keys``, and give their ``n_values`` and ``quantiles`` at ``shares`` over 0."""
     bins = sketches.groupBy(*keys, "bin").agg(F.sum("count").alias("count"))
-    of_group = Window.partitionBy(*keys)
-    ranked = bins.withColumns(
-        {"rank": F.sum("count").over(of_group.orderBy("bin")), "n": F.sum("count").over(of_group)}
+    merged = bins.groupBy(*keys).agg(
+        F.sum("count").alias("n_values"), F.sort_array(F.collect_list(F.struct("bin", "count"))).alias("bins")
     )
-    found = (F.min(F.when(F.col("rank") >= share * F.col("n"), F.col("bin"))) for share in shares)
-    return ranked.groupBy(*keys).agg(F.sum("count").alias("n_values"), F.array(*found).alias("quantiles"))
+
+    def bin_at(share: float) -> Column:
+        def advance(reached: Column, following: Column) -> Column:
+            further = F.struct(following["bin"].alias("bin"), (reached["count"] + following["count"]).alias("count"))
+            return F.when(reached["count"] < share * F.col("n_values"), further).otherwise(reached)
+
+        return F.aggregate("bins", F.expr("named_struct('bin', double(null), 'count', 0L)"), advance)["bin"]
+
+    return merged.select(*keys, "n_values", F.array(*map(bin_at, shares)).alias("quantiles"))
