@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from offerlake import schemas
 from offerlake.functions.text import empty_to_null, without_nulls
 from offerlake.operators import markup
-from offerlake.operators.markup import Page, Probe, Selector, Tag, tag_reader
+from offerlake.operators.markup import Probe, Selector, read_page, tag_reader
 from offerlake.operators.skew import spread_over_cores
 
 # The page reader travels with the task, so executors need no copy of this package.
@@ -84,23 +84,6 @@ def comma_list(*selectors: Selector, labels: Sequence[str] = ()) -> Field:
     return Field([Probe(selector.first()) for selector in selectors], finish)
 
 
-def _read_page(html: bytes, probes: Mapping[str, Probe], read_tag: Callable[[str | None], Tag]) -> tuple[list, int]:
-    """The value of each probe followed by the names of those that failed, and the bytes of the large values."""
-    values, failed = [], []
-    try:
-        # Pages arrive as bytes, so that a broken encoding costs a character and not the task.
-        page = Page(html.decode(errors="replace"), read_tag)
-    except Exception:
-        return [None] * len(probes) + [list(probes)], 0
-    for name, probe in probes.items():
-        try:
-            values.append(page.read(probe))
-        except Exception:
-            values.append(None)
-            failed.append(name)
-    return [*values, failed], page.n_bytes
-
-
 def read_probes(pages: DataFrame, probes: Mapping[str, Probe], keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns of every page, one column per probe, and the names of the ``_failed`` probes.
 
@@ -115,7 +98,7 @@ def read_probes(pages: DataFrame, probes: Mapping[str, Probe], keep: Sequence[st
         for batch in batches:
             rows, n_bytes = [], 0
             for n_read, html in enumerate(batch["_html"], start=1):
-                row, row_bytes = _read_page(html.as_py() or b"", probes, read_tag)
+                row, row_bytes = read_page(html.as_py() or b"", probes, read_tag)
                 rows.append(row)
                 n_bytes += row_bytes
                 if n_bytes >= _BATCH_BYTES or n_read == len(batch):

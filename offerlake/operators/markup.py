@@ -273,3 +273,20 @@ class Page:
             _, _, attributes, _ = self.tags[element]
             return attributes.get(probe.attribute)
         return probe.glue.join(_pieces(self.texts[element : self.ends[element]], probe.strip))
+
+
+def read_page(html: bytes, probes: Mapping[str, Probe], read_tag: Callable[[str | None], Tag]) -> tuple[list, int]:
+    """The value of each probe followed by the names of those that failed, and the bytes of the large values."""
+    values, failed = [], []
+    try:
+        # Pages arrive as bytes, so that a broken encoding costs a character and not the task.
+        page = Page(html.decode(errors="replace"), read_tag)
+    except Exception:
+        return [None] * len(probes) + [list(probes)], 0
+    for name, probe in probes.items():
+        try:
+            values.append(page.read(probe))
+        except Exception:
+            values.append(None)
+            failed.append(name)
+    return [*values, failed], page.n_bytes

@@ -1,3 +1,4 @@
+import contextlib
 import os
 import uuid
 from pathlib import Path
@@ -26,8 +27,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    # A task that fails gets a second attempt, as it would on a cluster.
-    session = build_session("offerlake-tests", "local[*,2]", settings)
+    # As on a cluster, a task that fails gets a second attempt, and workers do not run in the checkout.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("offerlake-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
