@@ -6,7 +6,6 @@ block, and a table lists the parts. A search bisects the parts, then one directo
 of the blocks that can hold its key. An address with very many captures simply spans many blocks and parts.
 """
 
-import json
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial

@@ -4,6 +4,9 @@ Documents are hashed into shards of a few megabytes. A shard asks once about eac
 often the key occurs in it, so that no key is hot. Spark shuffles the questions, packed in arrays, to buckets of
 keys, and the answers back. Answers keep the order of their questions, which the shard can derive again, so
 neither positions nor document ids travel: a question costs eight bytes.
+
+There are as many buckets as shards, so the arrays get shorter as the corpus grows. Beyond a terabyte, keep them long
+by raising ``shard_bytes`` with the square root of the size. A task needs about thirty times that much memory.
 """
 
 from collections.abc import Callable
