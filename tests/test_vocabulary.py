@@ -70,7 +70,8 @@ def examples():
         for terms, expected in (line.strip().split(" > ") for line in lines.strip().splitlines()):
             for term in terms.split(", "):
                 sources = {
-                    "specialization_general": {"specialization": [term]}, "location_region": {"location": f"a, {term}"}
+                    "specialization_general": {"specialization": [term]},
+                    "location_region": {"location": f"a, {term}"},
                 }
                 yield sources.get(column, {column: term.upper()}), column, expected
     for city in map(str.strip, CITIES.split(",")):
@@ -79,14 +80,12 @@ def examples():
         yield {"date_added_raw": f"5 {name} 2025"}, "date_added", date(2025, month, 5)
     for names in SHORT_MONTHS:
         for month, name in enumerate(names.split(), start=1):
-            yield {
-                "valid_until_raw": f"(do 5 {name})", "scrap_date": date(2025, 1, 1)
-            }, "valid_until", date(2025, month, 5)
+            raw = {"valid_until_raw": f"(do 5 {name})", "scrap_date": date(2025, 1, 1)}
+            yield raw, "valid_until", date(2025, month, 5)
 
 
 def test_every_term_gives_its_value(spark):
     rows = [offer(number, **raw) for number, (raw, _, _) in enumerate(examples())]
     curated = {int(row["offer_id"]): row for row in records(curate(frame(spark, rows, schemas.ENRICHED)))}
-    assert [
-        (raw, column, curated[number][column]) for number, (raw, column, _) in enumerate(examples())
-    ] == list(examples())
+    for number, (raw, column, expected) in enumerate(examples()):
+        assert curated[number][column] == expected, raw
