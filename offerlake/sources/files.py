@@ -28,6 +28,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder to a path that does not exist yet, which takes no Spark job."""
+    (file_system, original), (_, copy) = _locate(spark, source), _locate(spark, target)
+    utilities = spark._jvm.org.apache.hadoop.fs.FileUtil
+    utilities.copy(file_system, original, file_system, copy, False, file_system.getConf())
+
+
 def literal_path(uri: str) -> str:
     """A file's URI, as Spark reports it, in the form in which a reader takes it for that file and no pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

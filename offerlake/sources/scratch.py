@@ -6,11 +6,17 @@ the application has ended, so the folder's retention rule may expire it along wi
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="offerlake-")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session that names none is given a temporary one."""
     context = spark.sparkContext
@@ -18,8 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="offerlake-"))
-    return context.getCheckpointDir()
+    return f"file://{_local_folder()}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from offerlake import schemas
 from offerlake.session import run_concurrently, session_settings
 from offerlake.sources.days import Written, cluster_by_day, cluster_scan_by_day, is_one_of, observed_write, rows_per_day
-from offerlake.sources.files import batched_listing, glob
+from offerlake.sources.files import batched_listing, copy_folder, glob
 from offerlake.sources.tables import no_rows
 
 
@@ -71,7 +71,8 @@ class Zone:
         rows = self._in_order(rows)
         clustered = rows if is_clustered else cluster_by_day(rows, self.day_column)
         written = observed_write(clustered, self.day_column, self._replace_folders)
-        run_concurrently(self.spark, self._store_empty, sorted(set(days) - written.days))
+        if left_out := sorted(set(days) - written.days):
+            self._store_empty(left_out)
         return written
 
     def _in_order(self, rows: DataFrame) -> DataFrame:
@@ -81,8 +82,21 @@ class Zone:
         writer = rows.write.options(partitionOverwriteMode="dynamic", compression="snappy")
         writer.partitionBy(self.day_column).parquet(self.path, "overwrite")
 
-    def _store_empty(self, day: date) -> None:
-        no_rows(self.spark, self.schema).drop(self.day_column).write.parquet(self.folder(day), "overwrite")
+    def _store_empty(self, days: list[date]) -> None:
+        """Spark writes the first of ``days`` and replaces stored ones. The others are copies of the first."""
+
+        def write(day: date) -> None:
+            no_rows(self.spark, self.schema).drop(self.day_column).write.parquet(self.folder(day), "overwrite")
+
+        def write_or_copy(day: date) -> None:
+            if day in stored:
+                write(day)
+            else:
+                copy_folder(self.spark, self.folder(days[0]), self.folder(day))
+
+        stored = set(self.folder_days())
+        write(days[0])
+        run_concurrently(self.spark, write_or_copy, days[1:])
 
 
 def listing_page_zone(spark: SparkSession, path: str) -> Zone:

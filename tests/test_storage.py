@@ -55,6 +55,14 @@ def test_an_empty_day_keeps_its_schema(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).schema == schemas.ENRICHED
 
 
+def test_many_days_are_stored_empty_whether_they_are_new_or_not(spark, tmp_path):
+    raw, days = zones.raw_zone(spark, str(tmp_path)), list(map(day, range(4)))
+    raw.write(frame(spark, [card(1, 2)], schemas.RAW))
+    raw.write(frame(spark, [], schemas.RAW), days)
+    assert raw.days() == days
+    assert [spark.read.parquet(raw.folder(each)).count() for each in days] == [0] * 4
+
+
 @pytest.mark.parametrize("mode", ["static", "dynamic"])
 def test_history_days_are_replaced_whatever_the_sessions_overwrite_mode(spark, history, mode):
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": mode}):
