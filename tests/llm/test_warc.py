@@ -6,9 +6,11 @@ import hashlib
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from offerlake.llm import warc
 from offerlake.llm.capture_index import build_index, find_captures, find_site_captures, url_key
 from offerlake.llm.warc import read_captures, write_archives
 from tests.llm.corpus import bag, prose, with_clashes
@@ -54,6 +56,22 @@ def test_every_page_comes_back_through_the_index(spark, tmp_path, either_route):
     assert bag(records, *records.columns) == expected_records()
 
 
+def test_tasks_that_die_after_writing_a_file_lose_and_double_nothing(spark, tmp_path, monkeypatch):
+    write_files = warc._write_files
+
+    def die_on_first_attempt(*arguments):
+        for captures in write_files(*arguments):
+            yield captures
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError
+
+    monkeypatch.setattr(warc, "_write_files", die_on_first_attempt)
+    captures = write_archives(spark.createDataFrame(PAGES, SCHEMA), str(tmp_path), file_bytes=3000)
+    records = read_captures(captures, str(tmp_path))
+    assert bag(records, *records.columns) == expected_records()
+    assert bag(captures, "record.filename").keys() == {(path.name,) for path in tmp_path.iterdir()}
+
+
 def test_files_are_well_formed_for_a_sequential_reader(archive):
     records = []
     for path in (archive / "warc").iterdir():
