@@ -22,7 +22,7 @@ from offerlake.llm.exchange import corpus_bytes
 from offerlake.llm.tokenizing import Encoded, text_encoder
 from offerlake.llm.words import CHUNK_BYTES, chunks, each_row, text_bytes
 
-SHARD_BYTES = 160 << 20
+SHARD_BYTES = 32 << 20
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, sequence_length long, "
@@ -30,7 +30,6 @@ _PIECES = (
 )
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RUN_TOKENS = 2 << 20
-_MIN_SHARDS, _MIN_SHARD_BYTES = 4, 8 << 20
 _SAMPLES_PER_SHARD, _MAX_SAMPLES = 1000, 4_000_000
 
 
@@ -133,7 +132,7 @@ def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
     Spark's own range partitioning balances rows, not bytes, and draws other bounds on every run.
     """
     n_bytes = corpus_bytes(texts)
-    n_shards = max(1, ceil(n_bytes / shard_bytes), min(_MIN_SHARDS, n_bytes // _MIN_SHARD_BYTES))
+    n_shards = max(1, ceil(n_bytes / shard_bytes))
     bytes_per_sample = max(1, n_bytes // min(n_shards * _SAMPLES_PER_SHARD, _MAX_SAMPLES))
     place = F.coalesce("doc_id", F.xxhash64("text"))
     is_sampled = F.pmod(F.xxhash64(place), F.lit(bytes_per_sample)) <= F.octet_length("text")
