@@ -33,10 +33,10 @@ from offerlake.operators.skew import broadcast_if_small, lookup_join
 from offerlake.sources.scratch import materialize, materialize_counted
 from offerlake.sources.tables import unused_name
 
-BLOCK_BYTES = 512 << 10
+BLOCK_BYTES = 128 << 10
 
 _SEVERAL_CLASSES = -1
-_LEADING_BLOCKS_GROWTH = 16
+_LEADING_BLOCKS_GROWTH = 64
 
 
 @dataclass(frozen=True)
