@@ -27,7 +27,7 @@ SHARD_BYTES = 2 << 20
 BLOCK_BYTES = 8 << 20
 
 _TEXT_END, _FIRST_WORD = 1, 2
-_FINDINGS = f"n_words: long, n_hit: long, spans: {SPANS_TYPE}, clean_text: binary, item_ids: array<long>"
+_FINDINGS = f"n_words: long, n_hit: long, spans: {SPANS_TYPE}, clean_text: binary"
 
 
 class _Phrases:
@@ -41,7 +41,7 @@ class _Phrases:
 
 
 def _blocks(benchmark: DataFrame, width: int, block_bytes: int) -> Iterator[_Phrases]:
-    items = materialize(benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("text")).distinct())
+    items = materialize(benchmark.select("item_id", text_bytes().alias("text")).distinct())
     n_blocks = max(1, ceil(corpus_bytes(items) / block_bytes))
     for block in range(n_blocks):
         yield _Phrases(items.where(salt(items.columns, n_blocks) == block).toArrow(), width)
@@ -104,12 +104,14 @@ def find_contamination(
 
     Returns ``docs``, row for row, with these columns added or replaced: ``n_words``; ``n_hit``, the words inside
     an occurrence; their maximal ``spans`` as word numbers from 0 with the end excluded; the ``clean_text`` without
-    those; and the ascending, distinct ``item_ids`` of what occurs. An item without an id hits but is not listed.
+    those; and the ascending, distinct ``item_ids`` of what occurs, which may be numbers or names. An item without
+    an id hits but is not listed.
     """
-    name = unused_name("findings", docs)
-    found, spans, item_ids = F.col(name), F.array().cast(SPANS_TYPE), F.array().cast("array<long>")
+    name, ids_type = unused_name("findings", docs), f"array<{dict(benchmark.dtypes)['item_id']}>"
+    fields = f"{_FINDINGS}, item_ids: {ids_type}"
+    found, spans, item_ids = F.col(name), F.array().cast(SPANS_TYPE), F.array().cast(ids_type)
     for block_no, phrases in enumerate(_blocks(benchmark, width, block_bytes)):
-        search = text_function(partial(_search_shard, phrases), _FINDINGS, spans, max_bytes=shard_bytes)
+        search = text_function(partial(_search_shard, phrases), fields, spans, max_bytes=shard_bytes)
         results = {
             "n_words": found["n_words"],
             "n_hit": found["n_hit"],

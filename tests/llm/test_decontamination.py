@@ -56,6 +56,12 @@ def test_hits_and_items_equal_a_comparison_of_all_windows(spark, shard_bytes, bl
     assert found == expected
 
 
+def test_items_may_be_named(spark):
+    items = spark.createDataFrame([("quiz/2", "a b"), ("quiz/10", "b c"), (None, "d")], "item_id string, text string")
+    found = find_contamination(frame(spark, numbered(["a b c d e", "e"])), items).orderBy("doc_id").collect()
+    assert [(row.n_hit, row.item_ids) for row in found] == [(4, ["quiz/10", "quiz/2"]), (0, [])]
+
+
 def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "a b")], ITEMS)
     assert find_contamination(frame(spark, []), items).collect() == []
