@@ -1,15 +1,18 @@
 """Bringing corpus-wide facts about words or windows to the documents that hold them, without a row per word.
 
 Documents are hashed into shards of a few megabytes. A shard asks once about each of its distinct keys, however
-often the key occurs in it, so that no key is hot. Spark shuffles the questions, packed in arrays, to buckets of
-keys, and the answers back. Answers keep the order of their questions, which the shard can derive again, so
+often the key occurs in it. Spark shuffles the questions, packed in arrays, to as many buckets of keys as there are
+shards, and the answers back. Answers keep the order of their questions, which the shard can derive again, so
 neither positions nor document ids travel: a question costs eight bytes.
 
-There are as many buckets as shards, so the arrays get shorter as the corpus grows. Beyond a terabyte, keep them long
-by raising ``shard_bytes`` with the square root of the size. A task needs about thirty times that much memory.
+With very many shards those arrays would shrink to single keys, and a key of all shards would swamp its bucket. So
+nothing sends to, or hears from, more than ``fan_out`` others. Beyond that many shards, questions pass through relays,
+each of which settles one digit of the bucket's number and asks once about a key that several senders have.
 """
 
 from collections.abc import Callable
+from functools import partial
+from itertools import count
 from math import ceil
 from typing import NamedTuple, Protocol
 
@@ -22,9 +25,29 @@ from pyspark.sql import functions as F
 from offerlake.llm.arrays import Groups, group, lists, look_up, run_starts
 from offerlake.operators.skew import salt
 
-SHARD_BYTES = 6 << 20
+SEVERAL_OWNERS = -1
+
 _ROW_BYTES = 64
 _MIN_SHARD_BYTES = 64 << 10
+_QUESTIONS = "shard long, sender long, keys array<long>, owners array<long>, routes array<int>"
+_REPLIES = "shard long, sender long, answers array<{}>"
+
+
+class Sharding(NamedTuple):
+    """The text in a shard, for which a task needs about thirty times the memory, and how many others it talks to.
+
+    By default up to 192 GiB of text need no relay, and up to 6 PiB need one.
+    """
+
+    shard_bytes: int = 6 << 20
+    fan_out: int = 1 << 15
+
+    def digits(self, n_shards: int) -> tuple[int, int]:
+        """The fewest digits that can number so many shards, and the smallest base in which they do."""
+        if self.fan_out < 2:
+            raise ValueError(f"The fan-out must be at least 2, got {self.fan_out}")
+        n_digits = next(n for n in count(1) if self.fan_out**n >= n_shards)
+        return n_digits, next(base for base in count(1) if base**n_digits >= n_shards)
 
 
 def row_bytes() -> Column:
@@ -38,14 +61,14 @@ def corpus_bytes(docs: DataFrame) -> int:
 
 
 class Questions(NamedTuple):
-    """A shard's distinct 64-bit keys in ascending order, with a number to tell about each if there is one.
+    """A shard's distinct 64-bit keys in ascending order. They belong to ``owners``, or else to the shard itself.
 
     ``routes`` is a second hash of what the keys stand for. It picks the bucket, and since keys are compared only
-    within a bucket, the chance of mistaking one for another then does not grow with the corpus.
+    within a task, the chance of mistaking one for another then does not grow with the corpus.
     """
 
     keys: np.ndarray
-    values: np.ndarray | None = None
+    owners: np.ndarray | None = None
     routes: np.ndarray | None = None
 
 
@@ -58,81 +81,129 @@ class Shard(Protocol):
         """The operator's result for the shard, given one answer per key."""
 
 
-def _flat(column: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(column).to_numpy()
+def sole_owners(keys: Groups, owners: np.ndarray) -> np.ndarray:
+    """For each distinct key, the owner of all its occurrences, or ``SEVERAL_OWNERS``."""
+    sole = owners[keys.examples]
+    sole[keys.of_value[owners != sole[keys.of_value]]] = SEVERAL_OWNERS
+    return sole
 
 
-def _by_bucket(questions: Questions, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which a shard sends its questions, and the bucket of each in that order."""
-    routes = questions.keys if questions.routes is None else questions.routes
-    buckets = (routes.view(np.int64) % n_buckets).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    return order, buckets[order]
+def _flat(column: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(column).to_numpy()
 
 
 def _replies(asked: pa.Table, answers: np.ndarray) -> pa.Table:
     lengths = pc.list_value_length(asked["keys"]).to_numpy()
-    return asked.select(["shard", "bucket"]).append_column("answers", lists(answers, lengths))
+    return pa.table({"shard": asked["sender"], "sender": asked["shard"], "answers": lists(answers, lengths)})
+
+
+class _Gathered:
+    """The questions that meet in a relay or a bucket, with equal keys merged."""
+
+    def __init__(self, asked: pa.Table):
+        self.asked, self.keys, owners = asked, group(_flat(asked["keys"])), _flat(asked["owners"])
+        self.owners = sole_owners(self.keys, owners) if len(owners) else None
+
+    def tell_shared(self, is_shared_elsewhere: np.ndarray | bool = False) -> pa.Table:
+        is_shared_here = self.keys.sizes > 1 if self.owners is None else self.owners == SEVERAL_OWNERS
+        return self.tell(is_shared_here | is_shared_elsewhere)
+
+    def tell(self, answers: np.ndarray) -> pa.Table:
+        return _replies(self.asked, answers[self.keys.of_value])
+
+
+class _Relay:
+    """A shard whose rows are the questions of others, and whose result is their replies."""
+
+    def __init__(self, tell: Callable[[_Gathered, np.ndarray], pa.Table], asked: pa.Table):
+        met = _Gathered(asked.sort_by("sender"))
+        routes = _flat(met.asked["routes"])[met.keys.examples].astype(np.int64)
+        self.questions, self.finish = Questions(met.keys.keys, met.owners, routes), partial(tell, met)
+
+
+class _Hop(NamedTuple):
+    """One step towards the buckets, after which a key's holder and its bucket are equal modulo ``settled``."""
+
+    read_shard: Callable[[pa.Table], Shard]
+    n_buckets: int
+    settled: int
+
+    def _in_order(self, questions: Questions) -> tuple[np.ndarray, np.ndarray]:
+        """The order in which a shard sends its questions, and the bucket of each in that order."""
+        buckets = (questions.keys if questions.routes is None else questions.routes).view(np.int64) % self.n_buckets
+        buckets = buckets.astype(np.min_scalar_type(self.n_buckets))
+        order = np.argsort(buckets % self.settled, kind="stable")
+        return order, buckets[order]
+
+    def ask(self, rows: pa.Table) -> pa.Table:
+        questions, sender = self.read_shard(rows).questions, rows["shard"][0].as_py()
+        order, buckets = self._in_order(questions)
+        starts = run_starts(buckets % self.settled)
+        lengths, is_last = np.diff(starts, append=len(buckets)), self.settled == self.n_buckets
+        no_owners, no_routes = (pa.nulls(len(starts), pa.list_(kind)) for kind in (pa.int64(), pa.int32()))
+        return pa.table(
+            {
+                "shard": sender - sender % self.settled + buckets[starts].astype(np.int64) % self.settled,
+                "sender": np.full(len(starts), sender, np.int64),
+                "keys": lists(questions.keys[order].view(np.int64), lengths),
+                "owners": no_owners if questions.owners is None else lists(questions.owners[order], lengths),
+                "routes": no_routes if is_last else lists(buckets.astype(np.int32), lengths),
+            }
+        )
+
+    def finish(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
+        shard = self.read_shard(rows)
+        received = _flat(replies.sort_by("sender")["answers"])
+        in_key_order = np.empty_like(received)
+        in_key_order[self._in_order(shard.questions)[0]] = received
+        return shard.finish(in_key_order)
 
 
 class KeyExchange:
     """One round trip of questions and answers for ``rows``, which have a binary ``text`` column."""
 
-    def __init__(self, rows: DataFrame, read_shard: Callable[[pa.Table], Shard], shard_bytes: int = SHARD_BYTES):
+    def __init__(self, rows: DataFrame, read_shard: Callable[[pa.Table], Shard], sharding: Sharding = Sharding()):
         n_bytes = corpus_bytes(rows)
         n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._n_parts = n_parts = max(1, ceil(n_bytes / shard_bytes), min(n_tasks, n_bytes // _MIN_SHARD_BYTES))
-        self._read_shard = read_shard
-        self._shards = rows.withColumn("shard", salt(rows.columns, n_parts)).repartition("shard").groupBy("shard")
-
-        def ask(shard: pa.Table) -> pa.Table:
-            questions = read_shard(shard).questions
-            order, buckets = _by_bucket(questions, n_parts)
-            starts = run_starts(buckets)
-            lengths = np.diff(starts, append=len(buckets))
-            no_values = pa.nulls(len(starts), pa.list_(pa.int64()))
-            return pa.table(
-                {
-                    "shard": pa.repeat(shard["shard"][0], len(starts)),
-                    "bucket": buckets[starts].astype(np.int64),
-                    "keys": lists(questions.keys[order].view(np.int64), lengths),
-                    "values": no_values if questions.values is None else lists(questions.values[order], lengths),
-                }
-            )
-
-        asked = self._shards.applyInArrow(ask, "shard long, bucket long, keys array<long>, values array<long>")
-        self._buckets = asked.groupBy("bucket")
-
-    def decide(self, verdict: Callable[[Groups, np.ndarray], np.ndarray], schema: str) -> DataFrame:
-        """Finish the shards with a yes or no per key, which ``verdict`` draws from all shards' keys and values."""
-
-        def answer(asked: pa.Table) -> pa.Table:
-            keys = group(_flat(asked["keys"]))
-            return _replies(asked, verdict(keys, _flat(asked["values"]))[keys.of_value])
-
-        answers = self._buckets.applyInArrow(answer, "shard long, bucket long, answers array<boolean>")
-        return self._finish(answers, schema)
+        n_shards = max(ceil(n_bytes / sharding.shard_bytes), min(n_tasks, n_bytes // _MIN_SHARD_BYTES))
+        self._n_hops, self._base = sharding.digits(n_shards)
+        self._n_parts, self._read_shard = self._base**self._n_hops, read_shard
+        self._rows = rows.withColumn("shard", salt(rows.columns, self._n_parts))
+
+    def find_shared(self, schema: str) -> DataFrame:
+        """Finish the shards with whether each key has more than one owner in the whole corpus."""
+        replies = _REPLIES.format("boolean")
+
+        def answer(asked: DataFrame) -> DataFrame:
+            return asked.groupBy("shard").applyInArrow(lambda bucket: _Gathered(bucket).tell_shared(), replies)
+
+        return self._round_trip(answer, _Gathered.tell_shared, replies, schema)
 
     def look_up(self, table: DataFrame, schema: str) -> DataFrame:
         """Finish the shards with each key's number in a ``table`` of keys and numbers, or with 0 if it has none."""
+        replies = _REPLIES.format("long")
+        entries = table.toDF("key", "number").withColumn("shard", F.pmod("key", F.lit(self._n_parts)))
 
-        def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        def search(asked: pa.Table, known: pa.Table) -> pa.Table:
             known = known.sort_by("key")
             keys, numbers = known["key"].to_numpy(), known["number"].to_numpy()
             return _replies(asked, look_up(keys, numbers, _flat(asked["keys"]), default=0))
 
-        entries = table.toDF("key", "number").withColumn("bucket", F.pmod("key", F.lit(self._n_parts)))
-        both = self._buckets.cogroup(entries.groupBy("bucket"))
-        return self._finish(both.applyInArrow(answer, "shard long, bucket long, answers array<long>"), schema)
+        def answer(asked: DataFrame) -> DataFrame:
+            return asked.groupBy("shard").cogroup(entries.groupBy("shard")).applyInArrow(search, replies)
+
+        return self._round_trip(answer, _Gathered.tell, replies, schema)
 
-    def _finish(self, answers: DataFrame, schema: str) -> DataFrame:
-        read_shard, n_parts = self._read_shard, self._n_parts
+    def _round_trip(self, answer: Callable, tell: Callable, replies: str, schema: str) -> DataFrame:
+        """``answer`` turns the buckets' questions into ``replies``, and ``tell`` is how a relay hands them back."""
 
-        def finish(rows: pa.Table, replies: pa.Table) -> pa.Table:
-            shard = read_shard(rows)
-            received = _flat(replies.sort_by("bucket")["answers"])
-            in_key_order = np.empty_like(received)
-            in_key_order[_by_bucket(shard.questions, n_parts)[0]] = received
-            return shard.finish(in_key_order)
+        def visit(rows: DataFrame, hop_no: int, read_shard: Callable, result: str) -> DataFrame:
+            hop = _Hop(read_shard, self._n_parts, self._base**hop_no)
+            # Asking and finishing read the same shuffle.
+            shards = rows.repartition("shard").groupBy("shard")
+            asked = shards.applyInArrow(lambda shard: hop.ask(shard), _QUESTIONS)
+            is_last = hop_no == self._n_hops
+            told = answer(asked) if is_last else visit(asked, hop_no + 1, partial(_Relay, tell), replies)
+            return shards.cogroup(told.groupBy("shard")).applyInArrow(lambda own, heard: hop.finish(own, heard), result)
 
-        return self._shards.cogroup(answers.groupBy("shard")).applyInArrow(finish, schema)
+        return visit(self._rows, 1, self._read_shard, schema)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.llm.arrays import group
-from offerlake.llm.exchange import SHARD_BYTES, KeyExchange, Questions, corpus_bytes
+from offerlake.llm.exchange import KeyExchange, Questions, Sharding, corpus_bytes
 from offerlake.llm.maxent import WIDTH, MaxentModel, Tokens, WordClasses
 from offerlake.llm.words import CHUNK_BYTES, chunks, each_value, text_bytes
 from offerlake.operators.skew import salt
@@ -26,6 +26,7 @@ HASH_BITS = 16
 N_ROUNDS = 3
 LEARNING_RATE = 0.1
 TRAINER_BYTES = 48 << 20
+FAN_IN = 1024
 
 _N_WEIGHT_BLOCKS = 256
 _COUNTED_AT_ONCE = 4 << 20
@@ -80,12 +81,22 @@ def _average_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield _changes(list(sums), list(totals.values()), [sums[block] / totals[block] for block in sums])
 
 
+def _averaged(changes: DataFrame, n_trainers: int, fan_in: int) -> DataFrame:
+    """One row per block. The means are taken in a tree, in groups of about ``fan_in`` changes to a block."""
+    n_groups = n_trainers
+    while (n_groups := ceil(n_groups / max(fan_in, 2))) > 1:
+        grouped = changes.withColumn("group", F.spark_partition_id() % n_groups).repartition("block", "group")
+        changes = grouped.drop("group").mapInArrow(_average_blocks, _CHANGES)
+    return changes.repartition("block").mapInArrow(_average_blocks, _CHANGES)
+
+
 def train_language_model(
     docs: DataFrame,
     hash_bits: int = HASH_BITS,
     n_rounds: int = N_ROUNDS,
     rate: float = LEARNING_RATE,
     trainer_bytes: int = TRAINER_BYTES,
+    fan_in: int = FAN_IN,
 ) -> LanguageModel:
     """Learn from every token of ``docs``, with ``2**hash_bits`` rows of weights, 256 at least.
 
@@ -107,7 +118,7 @@ def train_language_model(
     for round_no in range(n_rounds):
         share = texts.where(salt(texts.columns, n_rounds) == round_no).select("text").coalesce(n_trainers)
         changes = share.mapInArrow(partial(_train_task, model, rate / sqrt(1 + round_no)), _CHANGES)
-        for block, _, change in changes.repartition("block").mapInArrow(_average_blocks, _CHANGES).collect():
+        for block, _, change in _averaged(changes, n_trainers, fan_in).collect():
             blocks[block] += np.frombuffer(change, np.float16)
     return LanguageModel(model, vocabulary, n_tokens, n_distinct)
 
@@ -135,7 +146,7 @@ class _ScoredShard:
         )
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel, sharding: Sharding = Sharding()) -> DataFrame:
     """The log10 probability of each whole text: its words, split at ASCII white space, and one end token.
 
     Returns one row per input row, and none of its other columns: ``doc_id``; ``n_tokens``, which is 1 for a null or
@@ -143,6 +154,6 @@ def score_texts(docs: DataFrame, model: LanguageModel, shard_bytes: int = SHARD_
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     read_shard = partial(_ScoredShard, model.maxent, model.n_tokens + model.n_distinct + 1)
-    return KeyExchange(texts, read_shard, shard_bytes).look_up(
+    return KeyExchange(texts, read_shard, sharding).look_up(
         model.vocabulary, "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )

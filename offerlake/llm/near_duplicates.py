@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.arrays import Groups, group, lists
-from offerlake.llm.exchange import KeyExchange, Questions, row_bytes
+from offerlake.llm.arrays import group, lists
+from offerlake.llm.exchange import KeyExchange, Questions, row_bytes, sole_owners
 from offerlake.llm.probminhash import ROUNDING, Shingles
 from offerlake.llm.words import text_bytes, text_function
 from offerlake.operators.components import connected_components, relabelled
@@ -35,7 +35,6 @@ from offerlake.sources.tables import unused_name
 
 BLOCK_BYTES = 128 << 10
 
-_SEVERAL_CLASSES = -1
 _LEADING_BLOCKS_GROWTH = 64
 
 
@@ -63,13 +62,6 @@ def _band_hashes(similarity: Similarity, texts: list[bytes]) -> dict:
     return {"bands": lists(bands.ravel(), np.full(len(texts), similarity.n_bands))}
 
 
-def _sole_class(shingles: Groups, classes: np.ndarray) -> np.ndarray:
-    """For each distinct shingle, the class of all its occurrences, or ``_SEVERAL_CLASSES``."""
-    sole = classes[shingles.examples]
-    sole[shingles.of_value[classes != sole[shingles.of_value]]] = _SEVERAL_CLASSES
-    return sole
-
-
 class _Overlaps:
     """One shard's texts, which wait to hear which of their shingles occur in several classes."""
 
@@ -77,7 +69,7 @@ class _Overlaps:
         self.rows, self.shingles = rows, Shingles(rows["text"].to_pylist(), width)
         self.distinct = group(self.shingles.keys)
         classes = rows["component"].to_numpy()[self.shingles.owners]
-        self.questions = Questions(self.distinct.keys, values=_sole_class(self.distinct, classes))
+        self.questions = Questions(self.distinct.keys, sole_owners(self.distinct, classes))
 
     def finish(self, is_shared: np.ndarray) -> pa.Table:
         weights, is_shared = self.shingles.weights, is_shared[self.distinct.of_value]
@@ -92,9 +84,8 @@ def _with_a_chance(members: DataFrame, texts: DataFrame, similarity: Similarity)
     A text has at most its shared shingles in common with a partner, and these cover at most so much of the
     bucket's shortest text. The two shares bound the similarity as in ``Shingles.merge_classes``.
     """
-    overlaps = KeyExchange(texts, partial(_Overlaps, similarity.shingle_words)).decide(
-        lambda shingles, classes: _sole_class(shingles, classes) == _SEVERAL_CLASSES,
-        "node long, component long, n_shingles double, weight double, n_shared double, shared_weight double",
+    overlaps = KeyExchange(texts, partial(_Overlaps, similarity.shingle_words)).find_shared(
+        "node long, component long, n_shingles double, weight double, n_shared double, shared_weight double"
     )
     least, own_share = similarity.threshold - ROUNDING, F.expr("shared_weight / weight")
     measured = members.drop("component").join(broadcast_if_small(overlaps.where(own_share >= least)), "node")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.llm.arrays import MIX_A, MIX_B, group, rabin_karp
-from offerlake.llm.exchange import SHARD_BYTES, KeyExchange, Questions
+from offerlake.llm.exchange import KeyExchange, Questions, Sharding
 from offerlake.llm.words import SPANS_TYPE, Words, text_bytes
 
 WINDOW_WORDS = 35
@@ -36,7 +36,7 @@ class _Windows:
         return pa.table(columns, ["doc_id", "n_words", "n_removed", "spans", "text"])
 
 
-def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS, sharding: Sharding = Sharding()) -> DataFrame:
     """Cut from each text all words in a window of ``width`` words that also starts elsewhere, even in that text.
 
     Words are separated by ASCII white space and compared as they are. Every occurrence goes, so copies and
@@ -46,8 +46,7 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS, shard_bytes: int
     removed ``spans`` as word numbers from 0 with the end excluded, and the remaining ``text``, which is never null.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    cut = KeyExchange(texts, partial(_Windows, width), shard_bytes).decide(
-        lambda windows, _: windows.sizes > 1,
-        f"doc_id long, n_words long, n_removed long, spans {SPANS_TYPE}, text binary",
+    cut = KeyExchange(texts, partial(_Windows, width), sharding).find_shared(
+        f"doc_id long, n_words long, n_removed long, spans {SPANS_TYPE}, text binary"
     )
     return cut.withColumn("text", F.col("text").cast("string"))

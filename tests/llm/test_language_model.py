@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from offerlake.llm.exchange import Sharding
 from offerlake.llm.language_model import score_texts, train_language_model
 from offerlake.llm.maxent import Tokens
 from tests.llm import plain
@@ -40,7 +41,7 @@ def test_counts_and_base_scores_are_exact(spark, model):
         seen = [counts[token] for token in tokens(doc["text"])]
         base = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in seen)
         expected.append((str(doc["doc_id"]), len(seen), np.count_nonzero(seen), base))
-    rows = score_texts(with_clashes(frame(spark, docs)), model, shard_bytes=20_000).collect()
+    rows = score_texts(with_clashes(frame(spark, docs)), model, Sharding(20_000)).collect()
     found = sorted((str(row.doc_id), row.n_tokens, row.n_known, row.base_score) for row in rows)
     assert found == [(*counted, pytest.approx(base)) for *counted, base in sorted(expected)]
     assert all(-math.inf < row.score < 0 for row in rows)
@@ -64,6 +65,13 @@ def test_skip_features_predict_held_out_text(spark, model):
     assert mixed_up.score < 0.9 * mixed_up.base_score
 
 
+def test_averaging_in_a_tree_gives_the_same_weights(spark, nothing_is_small):
+    docs, settings = frame(spark, TRAINING[:200]).repartition(7, "doc_id"), dict(n_rounds=1, trainer_bytes=20_000)
+    at_once, in_a_tree = (train_language_model(docs, 10, fan_in=n, **settings).maxent.weights for n in (100, 2))
+    assert np.abs(at_once).max() > 0.05
+    np.testing.assert_allclose(in_a_tree, at_once, atol=1e-3)
+
+
 def test_empty_tables(spark, model):
     assert score_texts(frame(spark, []), model).collect() == []
     [row] = score_texts(frame(spark, numbered(["a b"])), train_language_model(frame(spark, []), hash_bits=8)).collect()

@@ -4,13 +4,16 @@ from collections import Counter
 
 import pytest
 
+from offerlake.llm.exchange import Sharding
 from offerlake.llm.repeats import remove_repeats
 from tests.llm import plain
 from tests.llm.corpus import ODD_DOCS, frame, numbered, prose, with_clashes
 
 
-@pytest.mark.parametrize(("width", "shard_bytes"), [(35, 1 << 20), (3, 5000)])
-def test_removed_words_are_those_in_a_repeated_window(spark, width, shard_bytes):
+@pytest.mark.parametrize(
+    ("width", "sharding"), [(35, Sharding(1 << 20)), (3, Sharding(5000)), (3, Sharding(5000, 8))]
+)
+def test_removed_words_are_those_in_a_repeated_window(spark, width, sharding):
     passage = prose("passage", 60)
     quoting = [
         f"{prose(n, 40)} {passage if n % 2 else '\t'.join(passage.split())} {prose(-n, n)}" for n in range(1, 30)
@@ -26,7 +29,7 @@ def test_removed_words_are_those_in_a_repeated_window(spark, width, shard_bytes)
         expected[doc["doc_id"], len(words), len(gone), frozenset(gone), kept] += 1
 
     found = Counter()
-    for row in remove_repeats(with_clashes(frame(spark, docs), "spans"), width, shard_bytes).collect():
+    for row in remove_repeats(with_clashes(frame(spark, docs), "spans"), width, sharding).collect():
         assert all(earlier.end < later.start for earlier, later in zip(row.spans, row.spans[1:]))
         gone = frozenset(at for start, end in row.spans for at in range(start, end))
         found[row.doc_id, row.n_words, row.n_removed, gone, tuple(plain.words(row.text))] += 1
@@ -39,5 +42,7 @@ def test_windows_do_not_run_on_into_the_next_text(spark):
 
 
 @pytest.mark.parametrize("texts", [[], ["too short", None]])
-def test_a_corpus_without_windows(spark, texts):
-    assert [row.n_removed for row in remove_repeats(frame(spark, numbered(texts))).collect()] == [0] * len(texts)
+@pytest.mark.parametrize("sharding", [Sharding(), Sharding(40, 2)], ids=["direct", "relayed"])
+def test_a_corpus_without_windows(spark, texts, sharding):
+    cut = remove_repeats(frame(spark, numbered(texts)), sharding=sharding)
+    assert [row.n_removed for row in cut.collect()] == [0] * len(texts)
