@@ -19,7 +19,7 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from offerlake.llm.arrays import Groups, group, lists, look_up, run_starts
@@ -29,8 +29,9 @@ SEVERAL_OWNERS = -1
 
 _ROW_BYTES = 64
 _MIN_SHARD_BYTES = 64 << 10
-_QUESTIONS = "shard long, sender long, keys array<long>, owners array<long>, routes array<int>"
-_REPLIES = "shard long, sender long, answers array<{}>"
+_SHARDS_PER_TASK = 16
+_QUESTIONS = "shard int, sender int, keys array<long>, owners array<long>, routes array<int>"
+_REPLIES = "shard int, sender int, answers array<{}>"
 
 
 class Sharding(NamedTuple):
@@ -143,8 +144,8 @@ class _Hop(NamedTuple):
         no_owners, no_routes = (pa.nulls(len(starts), pa.list_(kind)) for kind in (pa.int64(), pa.int32()))
         return pa.table(
             {
-                "shard": sender - sender % self.settled + buckets[starts].astype(np.int64) % self.settled,
-                "sender": np.full(len(starts), sender, np.int64),
+                "shard": sender - sender % self.settled + buckets[starts].astype(np.int32) % self.settled,
+                "sender": np.full(len(starts), sender, np.int32),
                 "keys": lists(questions.keys[order].view(np.int64), lengths),
                 "owners": no_owners if questions.owners is None else lists(questions.owners[order], lengths),
                 "routes": no_routes if is_last else lists(buckets.astype(np.int32), lengths),
@@ -168,21 +169,22 @@ class KeyExchange:
         n_shards = max(ceil(n_bytes / sharding.shard_bytes), min(n_tasks, n_bytes // _MIN_SHARD_BYTES))
         self._n_hops, self._base = sharding.digits(n_shards)
         self._n_parts, self._read_shard = self._base**self._n_hops, read_shard
-        self._rows = rows.withColumn("shard", salt(rows.columns, self._n_parts))
+        self._n_tasks = max(min(n_tasks, self._n_parts), ceil(self._n_parts / _SHARDS_PER_TASK))
+        self._rows = rows.withColumn("shard", salt(rows.columns, self._n_parts).cast("int"))
 
     def find_shared(self, schema: str) -> DataFrame:
         """Finish the shards with whether each key has more than one owner in the whole corpus."""
         replies = _REPLIES.format("boolean")
 
         def answer(asked: DataFrame) -> DataFrame:
-            return asked.groupBy("shard").applyInArrow(lambda bucket: _Gathered(bucket).tell_shared(), replies)
+            return self._by_shard(asked).applyInArrow(lambda bucket: _Gathered(bucket).tell_shared(), replies)
 
         return self._round_trip(answer, _Gathered.tell_shared, replies, schema)
 
     def look_up(self, table: DataFrame, schema: str) -> DataFrame:
         """Finish the shards with each key's number in a ``table`` of keys and numbers, or with 0 if it has none."""
         replies = _REPLIES.format("long")
-        entries = table.toDF("key", "number").withColumn("shard", F.pmod("key", F.lit(self._n_parts)))
+        entries = table.toDF("key", "number").withColumn("shard", F.pmod("key", F.lit(self._n_parts)).cast("int"))
 
         def search(asked: pa.Table, known: pa.Table) -> pa.Table:
             known = known.sort_by("key")
@@ -190,20 +192,24 @@ class KeyExchange:
             return _replies(asked, look_up(keys, numbers, _flat(asked["keys"]), default=0))
 
         def answer(asked: DataFrame) -> DataFrame:
-            return asked.groupBy("shard").cogroup(entries.groupBy("shard")).applyInArrow(search, replies)
+            return self._by_shard(asked).cogroup(self._by_shard(entries)).applyInArrow(search, replies)
 
         return self._round_trip(answer, _Gathered.tell, replies, schema)
 
+    def _by_shard(self, rows: DataFrame) -> GroupedData:
+        """Deal the shards out evenly, to more tasks than the session's number if each would get too many."""
+        return rows.repartitionById(self._n_tasks, "shard").groupBy("shard")
+
     def _round_trip(self, answer: Callable, tell: Callable, replies: str, schema: str) -> DataFrame:
         """``answer`` turns the buckets' questions into ``replies``, and ``tell`` is how a relay hands them back."""
 
         def visit(rows: DataFrame, hop_no: int, read_shard: Callable, result: str) -> DataFrame:
             hop = _Hop(read_shard, self._n_parts, self._base**hop_no)
             # Asking and finishing read the same shuffle.
-            shards = rows.repartition("shard").groupBy("shard")
+            shards = self._by_shard(rows)
             asked = shards.applyInArrow(lambda shard: hop.ask(shard), _QUESTIONS)
             is_last = hop_no == self._n_hops
             told = answer(asked) if is_last else visit(asked, hop_no + 1, partial(_Relay, tell), replies)
-            return shards.cogroup(told.groupBy("shard")).applyInArrow(lambda own, heard: hop.finish(own, heard), result)
+            return shards.cogroup(self._by_shard(told)).applyInArrow(lambda own, heard: hop.finish(own, heard), result)
 
         return visit(self._rows, 1, self._read_shard, schema)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from offerlake.llm import exchange
 from offerlake.llm.arrays import group, mix
@@ -50,7 +51,7 @@ def test_shard_numbers_have_few_digits_within_the_fan_out(n_shards, fan_out):
 def test_keys_of_several_owners_are_found(rows, read_shard, sharding):
     n_owners = Counter(key for key, _ in set(ROWS))
     asking = KeyExchange(rows, partial(read_shard, has_owners=True), sharding)
-    found = asking.find_shared("key long, shard long, answer boolean")
+    found = asking.find_shared("key long, shard int, answer boolean")
     assert bag(found, "key", "answer") == Counter((key, n_owners[key] > 1) for key, _ in ROWS)
 
 
@@ -58,10 +59,19 @@ def test_keys_of_several_owners_are_found(rows, read_shard, sharding):
 def test_keys_are_looked_up(spark, rows, read_shard, sharding):
     numbers = {key: 1000 + key for key in range(-200, 20, 2)}
     table = spark.createDataFrame(numbers.items(), "key long, number long")
-    found = KeyExchange(rows, read_shard, sharding).look_up(table, "key long, shard long, answer long")
+    found = KeyExchange(rows, read_shard, sharding).look_up(table, "key long, shard int, answer long")
     assert bag(found, "key", "answer") == Counter((key, numbers.get(key, 0)) for key, _ in ROWS)
 
 
+def test_tasks_grow_with_the_corpus_and_the_texts_are_shuffled_once(rows, read_shard):
+    found = KeyExchange(rows, read_shard, Sharding(200)).find_shared("key long, shard int, answer boolean")
+    placed = found.withColumn("task", F.spark_partition_id())
+    shards_per_task = Counter(task for task, _ in {(row.task, row.shard) for row in placed.collect()})
+    assert len(shards_per_task) > 16 >= max(shards_per_task.values())
+    plan = placed._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert (plan.count("- Exchange"), plan.count("- ReusedExchange")) == (3, 1)
+
+
 def test_no_task_hears_from_more_than_the_fan_out(spark, rows, read_shard, monkeypatch):
     n_meetings = spark.sparkContext.accumulator(0)
 
@@ -73,7 +83,7 @@ def test_no_task_hears_from_more_than_the_fan_out(spark, rows, read_shard, monke
 
     monkeypatch.setattr(exchange, "_Gathered", Watched)
     asking = KeyExchange(rows, partial(read_shard, has_routes=True), SHARDINGS["one relay"])
-    found, shards = asking.find_shared("key long, shard long, answer boolean").collect(), defaultdict(set)
+    found, shards = asking.find_shared("key long, shard int, answer boolean").collect(), defaultdict(set)
     for row in found:
         shards[row.key].add(row.shard)
     assert len(found) == len(ROWS) and len(shards[0]) == 25
