@@ -167,3 +167,25 @@ def pack_documents(
     settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, str(CHUNK_BYTES)))
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     return _in_shards(texts, shard_bytes).mapInArrow(partial(_pack_shard, definition, packing), _PIECES)
+
+
+def assemble_sequences(pieces: DataFrame, max_length: int = Packing.max_length, pad_id: int = 0) -> DataFrame:
+    """Join the pieces of ``pack_documents`` into rows to train on. No sequence has more pieces than tokens.
+
+    A sequence is padded to ``max_length``, unless its length is a power of two and can be batched as it is.
+
+    Returns ``sequence_id``, the ``sequence_length`` without padding, the padded ``token_ids``, and for attention
+    masks the ``offsets`` at which the pieces start, with their ``doc_ids``.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("pieces")
+    tokens = F.aggregate("pieces.token_ids", F.lit(b""), lambda earlier, piece: F.concat(earlier, piece))
+    padded_length = F.when(F.bit_count("sequence_length") == 1, F.col("sequence_length")).otherwise(max_length)
+    pad = np.array(pad_id, "<u4").tobytes()
+    n_bytes = len(pad) * F.greatest(padded_length, "sequence_length").cast("int")
+    return pieces.groupBy("sequence_id", "sequence_length").agg(in_order).select(
+        "sequence_id",
+        "sequence_length",
+        F.rpad(tokens, n_bytes, F.lit(pad)).alias("token_ids"),
+        F.col("pieces.offset").alias("offsets"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+    )

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from offerlake.llm.packing import Packing, best_cuts, pack_documents
+from offerlake.llm.packing import Packing, assemble_sequences, best_cuts, pack_documents
 from offerlake.llm.queries import PACKING_TOKENIZER
 from offerlake.llm.tables import tokenizer_file
 from offerlake.llm.tokenizing import text_encoder
@@ -85,3 +85,13 @@ def test_the_packing_does_not_depend_on_how_the_input_is_partitioned(spark):
     one, other = (sorted(pack_documents(docs.repartition(n), path, shard_bytes=150_000).collect()) for n in (1, 7))
     assert one == other
     assert pack_documents(docs.limit(0), path).collect() == []
+
+
+def test_sequences_are_padded_except_at_a_power_of_two(spark, encoders):
+    texts = ["a b c. d e", None, "f g. h i j"]
+    first, _, last = (encoders[0].encode(text or "", add_special_tokens=False).ids for text in texts)
+    pieces = pack_documents(frame(spark, numbered(texts)), tokenizer_file(PACKING_TOKENIZER), Packing(max_length=10))
+    rows = sorted(assemble_sequences(with_clashes(pieces, "pieces"), max_length=10, pad_id=300).collect())
+    assert [(row.sequence_length, row.offsets, row.doc_ids) for row in rows] == [(8, [0, 7], [0, 1]), (7, [0], [2])]
+    assert [np.frombuffer(row.token_ids, "<u4").tolist() for row in rows] == [[*first, 2, 2], [*last, 2, 300, 300, 300]]
+    assert assemble_sequences(pieces.limit(0)).collect() == []
