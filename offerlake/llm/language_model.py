@@ -12,7 +12,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.llm.arrays import group
@@ -32,6 +32,11 @@ _N_WEIGHT_BLOCKS = 256
 _COUNTED_AT_ONCE = 4 << 20
 
 
+def _word_classes(vocabulary: DataFrame, n_tokens: int, n_distinct: int) -> WordClasses:
+    commonest = vocabulary.orderBy(F.desc("count"), "key").limit(WIDTH * WIDTH).toArrow()
+    return WordClasses(commonest["key"].to_numpy(), commonest["count"].to_numpy(), n_tokens + n_distinct + 1)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model. ``vocabulary`` is a stored table of the ``key`` and ``count`` of every training token."""
@@ -41,6 +46,23 @@ class LanguageModel:
     n_tokens: int
     n_distinct: int
 
+    def save(self, folder: str) -> None:
+        """Store the model as two Parquet tables in a folder that holds no model yet."""
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        blocks = [block.astype("<f4").tobytes() for block in np.split(self.maxent.weights, _N_WEIGHT_BLOCKS)]
+        weights = pa.table({"block": np.arange(len(blocks)), "weights": blocks})
+        self.vocabulary.sparkSession.createDataFrame(weights).write.parquet(f"{folder}/weights")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that ``save`` stored in ``folder``. Its vocabulary stays there."""
+        vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+        n_tokens, n_distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        blocks = sorted(spark.read.parquet(f"{folder}/weights").collect())
+        weights = np.frombuffer(b"".join(block.weights for block in blocks), "<f4").reshape(-1, WIDTH)
+        maxent = MaxentModel(_word_classes(vocabulary, n_tokens, n_distinct), weights)
+        return cls(maxent, vocabulary, n_tokens, n_distinct)
+
 
 def _token_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
     return map(Tokens, chunks((text for batch in batches for text in each_value(batch["text"])), CHUNK_BYTES))
@@ -109,8 +131,7 @@ def train_language_model(
         counts.groupBy("key").agg(F.sum("count").alias("count")), n_tokens=F.sum("count"), n_distinct=F.count("*")
     )
     n_tokens, n_distinct = totals["n_tokens"] or 0, totals["n_distinct"]
-    commonest = vocabulary.orderBy(F.desc("count"), "key").limit(WIDTH * WIDTH).toArrow()
-    classes = WordClasses(commonest["key"].to_numpy(), commonest["count"].to_numpy(), n_tokens + n_distinct + 1)
+    classes = _word_classes(vocabulary, n_tokens, n_distinct)
 
     model = MaxentModel(classes, np.zeros((1 << hash_bits, WIDTH), np.float32))
     blocks = model.weights.reshape(_N_WEIGHT_BLOCKS, -1)

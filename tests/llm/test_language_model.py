@@ -6,9 +6,10 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from offerlake.llm.exchange import Sharding
-from offerlake.llm.language_model import score_texts, train_language_model
+from offerlake.llm.language_model import LanguageModel, score_texts, train_language_model
 from offerlake.llm.maxent import Tokens
 from tests.llm import plain
 from tests.llm.corpus import ODD_DOCS, frame, numbered, with_clashes
@@ -72,6 +73,15 @@ def test_averaging_in_a_tree_gives_the_same_weights(spark, nothing_is_small):
     np.testing.assert_allclose(in_a_tree, at_once, atol=1e-3)
 
 
+def test_a_saved_model_scores_alike_and_is_never_overwritten(spark, model, tmp_path):
+    model.save(str(tmp_path))
+    docs = frame(spark, numbered([counting(10_001), "never seen", None]))
+    loaded = LanguageModel.load(spark, str(tmp_path))
+    assert sorted(score_texts(docs, loaded).collect()) == sorted(score_texts(docs, model).collect())
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        model.save(str(tmp_path))
+
+
 def test_empty_tables(spark, model):
     assert score_texts(frame(spark, []), model).collect() == []
     [row] = score_texts(frame(spark, numbered(["a b"])), train_language_model(frame(spark, []), hash_bits=8)).collect()
