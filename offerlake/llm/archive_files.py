@@ -3,7 +3,7 @@
 import hashlib
 import uuid
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from urllib.parse import quote
 
@@ -11,6 +11,7 @@ from pyarrow import fs
 
 _GZIP = 16 + zlib.MAX_WBITS
 _OPEN_FILES = 32
+_BUFFER_BYTES, _STEP_BYTES = 4 << 20, 16 << 10
 
 
 def deflate(data: bytes) -> bytes:
@@ -50,3 +51,18 @@ class Folder:
         """A range of a file's bytes, by default all of them."""
         file = self._open(f"{self._path}/{name}")
         return file.read_at(file.size() - offset if length is None else length, offset)
+
+    def members(self, name: str) -> Iterator[tuple[int, int, bytes]]:
+        """The offset, length and data of each gzip member of a file, of which one is in memory at a time."""
+        with self._store.open_input_stream(f"{self._path}/{name}", None, _BUFFER_BYTES) as stream:
+            offset, unread = 0, b""
+            while unread := unread or stream.read(_STEP_BYTES):
+                inflater, parts, length = zlib.decompressobj(_GZIP), [], 0
+                while not inflater.eof:
+                    if not (step := unread or stream.read(_STEP_BYTES)):
+                        raise ValueError(f"{name} breaks off in the record at byte {offset}")
+                    parts.append(inflater.decompress(step))
+                    unread = inflater.unused_data
+                    length += len(step) - len(unread)
+                yield offset, length, b"".join(parts)
+                offset += length

@@ -64,7 +64,7 @@ def _write_parts(uri: str, block_lines: int, batches: Iterator[pa.RecordBatch])
 
 
 def build_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Index the ``captures`` of ``write_archives`` in ``folder``, and return the table of the index's parts.
+    """Index the ``captures`` of written or scanned archives in ``folder``, and return the table of its parts.
 
     That table is written last and names the only files that count, so an interrupted build is never read.
     """

@@ -1,25 +1,27 @@
 """Web pages as WARC/1.1 archives (ISO 28500), with each distinct payload stored once.
 
 Every record is a gzip member of its own, so it can be read from its byte range. Writing gives a table of captures
-with those ranges. Only the files that this table names belong to the archive.
+with those ranges. Only the files that this table names belong to the archive. Scanning gives the same table
+for files that a crawler wrote.
 """
 
 import base64
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import batched, chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from offerlake.llm.archive_files import Folder, deflate, inflate
-from offerlake.llm.words import chunks, each_value, text_bytes
+from offerlake.llm.words import chunks, each_row, each_value, text_bytes
 from offerlake.operators.skew import lookup_join
 from offerlake.sources.files import absolute
 from offerlake.sources.scratch import materialize
@@ -34,7 +36,8 @@ _HEADER_END = b"\r\n\r\n"
 
 _URI_SIGNS = "!#$%&'()*+,/:;=?@[]"
 _NO_URL = "about:blank"
-_FILE_RECORDS = 100_000
+_FILE_RECORDS, _SCANNED_AT_ONCE = 100_000, 10_000
+_BASE32_SHA1 = re.compile("[A-Z2-7]{32}")
 
 _TEXT, _LONG = pa.string(), pa.int64()
 _WRITTEN = pa.schema(
@@ -88,11 +91,24 @@ def _page_record(page: dict, digest: str, date: str) -> bytes:
     return _record(fields | reference, http)
 
 
-def _parse(member: bytes) -> tuple[dict[str, str], bytes]:
-    """The fields of a record, and what follows the HTTP header in its block."""
-    header, _, rest = inflate(member).partition(_HEADER_END)
-    fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
-    return fields, rest[rest.index(_HEADER_END) + len(_HEADER_END) : int(fields["Content-Length"])]
+def _parse(record: bytes) -> tuple[dict[str, str], bytes]:
+    """The fields of a record under their names in lower case, and its block without any HTTP header."""
+    header, _, rest = record.partition(_HEADER_END)
+    lines = (line.partition(":") for line in header.decode(errors="replace").split("\r\n")[1:])
+    fields = {name.lower(): value.strip() for name, _, value in lines}
+    length = int(fields["content-length"])
+    if len(rest) < length or rest[length:].strip():
+        raise ValueError("A gzip member of the archive does not hold exactly one record")
+    is_http = fields.get("content-type", "").startswith("application/http")
+    return fields, rest[:length].partition(_HEADER_END)[2] if is_http else rest[:length]
+
+
+def _page_id(fields: dict[str, str]) -> int | None:
+    return int(fields["page-id"]) if "page-id" in fields else None
+
+
+def _stated_digest(fields: dict[str, str]) -> str:
+    return fields.get("warc-payload-digest", "").removeprefix("sha1:")
 
 
 def _write_files(uri: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,6 +134,19 @@ def _write_files(uri: str, date: str, file_bytes: int, batches: Iterator[pa.Reco
         yield pa.RecordBatch.from_pylist([capture | {"filename": filename} for capture in captures], _WRITTEN)
 
 
+def _captures(records: DataFrame) -> DataFrame:
+    """Give each record the place of its ``payload``: its own, or for a revisit that of a response with its digest."""
+    records = materialize(records).select(
+        "page_id", "url", "record_type", "digest", F.struct("filename", "offset", "length").alias("record")
+    )
+    is_response = F.col("record_type") == "response"
+    own = F.when(is_response, F.col("record"))
+    payloads = records.groupBy("digest").agg(F.min(own).alias("payload"), F.bool_or(~is_response).alias("is_revisited"))
+    revisited = payloads.where("is_revisited").select("digest", "payload")
+    captures = lookup_join(records, revisited, ["digest"], spread_by=["record"])
+    return captures.select(*records.columns, F.coalesce(own, "payload").alias("payload"))
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -148,17 +177,38 @@ def write_archives(
     )
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_files, absolute(pages.sparkSession, folder), date, file_bytes)
-    written = materialize(typed.mapInArrow(write, from_arrow_schema(_WRITTEN))).select(
-        "page_id", "url", "record_type", "digest", F.struct("filename", "offset", "length").alias("record")
-    )
+    return _captures(typed.mapInArrow(write, from_arrow_schema(_WRITTEN)))
 
-    is_response = F.col("record_type") == "response"
-    payloads = written.groupBy("digest").agg(
-        F.min(F.when(is_response, F.col("record"))).alias("payload"), F.bool_or(~is_response).alias("is_revisited")
-    )
-    revisited = payloads.where("is_revisited").select("digest", "payload")
-    captures = lookup_join(written, revisited, ["digest"], spread_by=["record"])
-    return captures.select(*written.columns, F.coalesce("payload", "record").alias("payload"))
+
+def _scan_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def one_file(filename: str) -> Iterator[dict]:
+        for offset, length, record in Folder(uri).members(filename):
+            fields, payload = _parse(record)
+            if fields.get("warc-type") == "response":
+                digest = _stated_digest(fields) or _base32(hashlib.sha1(payload).digest())
+            elif fields.get("warc-type") == "revisit":
+                digest = _stated_digest(fields) or None
+            else:
+                continue
+            url = fields.get("warc-target-uri", _NO_URL).strip("<>")
+            capture = {"page_id": _page_id(fields), "url": None if url == _NO_URL else url, "digest": digest}
+            yield capture | dict(record_type=fields["warc-type"], filename=filename, offset=offset, length=length)
+
+    captures = (capture for (filename,) in each_row(batches) for capture in one_file(filename))
+    for some in batched(captures, _SCANNED_AT_ONCE):
+        yield pa.RecordBatch.from_pylist(some, _WRITTEN)
+
+
+def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The captures, as from ``write_archives``, of all ``.warc.gz`` files in ``folder`` and below it.
+
+    Tasks stream the files, which must be compressed record by record; a damaged one raises an error. Only responses
+    and revisits count. A revisit whose original is in none of the files has a null ``payload``.
+    """
+    uri = absolute(spark, folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    names = files.select(F.substr("path", F.lit(len(uri.rstrip("/")) + 2)).alias("filename"))
+    return _captures(names.mapInArrow(partial(_scan_files, uri), from_arrow_schema(_WRITTEN)))
 
 
 def _read_records(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,25 +216,22 @@ def _read_records(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
     @lru_cache(4)
     def read(filename: str, offset: int, length: int) -> tuple[dict[str, str], bytes]:
-        return _parse(folder.read(filename, offset, length))
+        return _parse(inflate(folder.read(filename, offset, length)))
 
     def replay(capture: dict) -> dict:
-        (fields, _), (original, payload) = read(**capture["record"]), read(**capture["payload"])
-        digest = _base32(hashlib.sha1(payload).digest())
-        if fields["WARC-Payload-Digest"] != f"sha1:{digest}":
+        fields, _ = read(**capture["record"])
+        record = {"page_id": _page_id(fields), "url": capture["url"], "record_type": fields["warc-type"]}
+        if capture["payload"] is None:
+            return record
+        original, payload = read(**capture["payload"])
+        digest, stated = _base32(hashlib.sha1(payload).digest()), _stated_digest(fields)
+        if stated != digest and _BASE32_SHA1.fullmatch(stated):
             raise ValueError(f"The payload of the record at {capture['record']} does not match its digest")
-        page_id, refers_to = fields.get("Page-ID"), original.get("Page-ID") if "WARC-Refers-To" in fields else None
-        return {
-            "page_id": page_id and int(page_id),
-            "url": capture["url"],
-            "record_type": fields["WARC-Type"],
-            "refers_to": refers_to and int(refers_to),
-            "payload_digest": digest,
-            "payload": payload,
-        }
+        refers_to = _page_id(original) if fields["warc-type"] == "revisit" else None
+        return record | {"refers_to": refers_to, "payload_digest": digest, "payload": payload}
 
     records = (replay(capture) for batch in batches for capture in batch.to_pylist())
-    for chunk in chunks(records, size=lambda record: len(record["payload"])):
+    for chunk in chunks(records, size=lambda record: len(record.get("payload", b""))):
         yield pa.RecordBatch.from_pylist(chunk, _RECORDS)
 
 
@@ -192,7 +239,8 @@ def read_captures(captures: DataFrame, folder: str) -> DataFrame:
     """Read the records of ``captures`` from their byte ranges, with a revisit's payload taken from its original.
 
     Returns ``page_id``, ``url``, ``record_type``, the page that a revisit ``refers_to``, ``payload_digest`` (base32
-    SHA-1) and ``payload``. A damaged record raises an error.
+    SHA-1) and ``payload``. The last three are null for a revisit without an original. A damaged record raises
+    an error, and so does a payload that differs from the base32 SHA-1 that its record states.
     """
     # Captures are tiny next to their records, so they are dealt to a fixed number of tasks, in stretches of a file.
     n_tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
