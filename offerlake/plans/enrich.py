@@ -5,6 +5,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from offerlake.operators import intake
 from offerlake.operators.board import DETAIL_FIELDS
 from offerlake.operators.details import noting_failures
 from offerlake.operators.extraction import Field
+from offerlake.session import run_concurrently
 from offerlake.sources.archive import PageArchive
 from offerlake.sources.days import is_one_of
 from offerlake.sources.scratch import materialize
@@ -46,6 +48,18 @@ def _reports(days: list[date], **daily_counts: DataFrame) -> dict[date, EnrichRe
     return {day: EnrichReport(**{name: found.get((day, name), 0) for name in daily_counts}) for day in days}
 
 
+def _store_details(
+    taken: DataFrame, archive: PageArchive, enriched: Zone, days: list[date], fields: Mapping[str, Field]
+) -> None:
+    """Replace ``days`` with the details of the offers ``taken``, and the record of the fields that failed."""
+    rows = intake.with_details(taken, archive.holding(taken), fields)
+    _, failed = noting_failures(rows, partial(enriched.write, days=days, is_clustered=len(days) == 1))
+    failures = parse_failures(enriched)
+    stale = set(days).intersection(failures.folder_days())
+    if stale or failed is not None:
+        failures.write(no_rows(enriched.spark, failures.schema) if failed is None else failed, stale)
+
+
 def enrich_days(
     raw: Zone,
     history: DataFrame,
@@ -83,16 +97,11 @@ def enrich_days(
         own_loads = taken.select(*loads.columns)
         new, loads = intake.drop_known(new, own_loads.hint("merge"), lookback), loads.union(own_loads)
 
-    rows = intake.with_details(taken, archive.holding(taken), fields)
-    _, failed = noting_failures(rows, partial(enriched.write, days=days, is_clustered=len(days) == 1))
-    failures = parse_failures(enriched)
-    stale = set(days).intersection(failures.folder_days())
-    if stale or failed is not None:
-        failures.write(no_rows(raw.spark, failures.schema) if failed is None else failed, stale)
-
     n_raw, n_new, n_enriched = (rows.groupBy("scrap_date").count() for rows in (listings, new, taken))
     n_known = known_offers_daily(loads, lookback)
-    reports = _reports(days, n_raw=n_raw, n_known=n_known, n_new=n_new, n_enriched=n_enriched)
+    store = partial(_store_details, taken, archive, enriched, days, fields)
+    count = partial(_reports, days, n_raw=n_raw, n_known=n_known, n_new=n_new, n_enriched=n_enriched)
+    _, reports = run_concurrently(raw.spark, call, [store, count])
     for day, report in reports.items():
         log.info("Enriched %s: %s", day, report)
     return reports

@@ -62,7 +62,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def run_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """The results of ``action`` for all ``items``, a few at a time so that their short stages overlap.
 
-    The jobs stay in the caller's job group. ``action`` must not change the session's settings.
+    The jobs stay in the caller's job group. They share the session's settings, so only one may change any.
     """
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
