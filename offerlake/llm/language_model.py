@@ -1,13 +1,17 @@
 """Training the maximum-entropy language model on a corpus, and scoring documents with it.
 
-Spark counts all words into a vocabulary table, which is never broadcast. Training is one pass over the text in a
-few rounds of parameter mixing (McDonald, Hall and Mann, NAACL 2010): tasks take gradient steps from the same
-weights on their own documents, and Spark averages their changes. Only the fixed-size weights go to all tasks.
+Spark counts and ranks all words in a vocabulary table, which is never broadcast: shards of text look their words up
+in it. Training is one pass over the text in a few rounds of parameter mixing (McDonald, Hall and Mann, NAACL 2010):
+tasks take gradient steps from the same weights on their own documents, and Spark averages their changes. Only the
+fixed-size weights and the classes go to all tasks. The classes take room per distinct count, not per word, and
+n tokens have fewer than sqrt(2 n) distinct counts.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from math import ceil, sqrt
 
 import numpy as np
@@ -17,10 +21,10 @@ from pyspark.sql import functions as F
 
 from offerlake.llm.arrays import group
 from offerlake.llm.exchange import KeyExchange, Questions, Sharding, corpus_bytes
-from offerlake.llm.maxent import WIDTH, MaxentModel, Tokens, WordClasses
+from offerlake.llm.maxent import WIDTH, MaxentModel, Tokens, WordClasses, history_features
 from offerlake.llm.words import CHUNK_BYTES, chunks, each_value, text_bytes
 from offerlake.operators.skew import salt
-from offerlake.sources.scratch import materialize_observed
+from offerlake.sources.scratch import materialize
 
 HASH_BITS = 16
 N_ROUNDS = 3
@@ -30,16 +34,25 @@ FAN_IN = 1024
 
 _N_WEIGHT_BLOCKS = 256
 _COUNTED_AT_ONCE = 4 << 20
+# ``monotonically_increasing_id`` has the row's number in so many bits, and its partition above them.
+_ROW_BITS = 33
 
 
-def _word_classes(vocabulary: DataFrame, n_tokens: int, n_distinct: int) -> WordClasses:
-    commonest = vocabulary.orderBy(F.desc("count"), "key").limit(WIDTH * WIDTH).toArrow()
-    return WordClasses(commonest["key"].to_numpy(), commonest["count"].to_numpy(), n_tokens + n_distinct + 1)
+def _ranked(counts: DataFrame) -> tuple[DataFrame, WordClasses]:
+    """``counts`` with each word's ``slot``, and the classes over them. Each sorted partition numbers its own words."""
+    ordered = materialize(counts.orderBy("count", "key").withColumn("id", F.monotonically_increasing_id()))
+    part, row = F.shiftright("id", _ROW_BITS).cast("int"), F.col("id") % (1 << _ROW_BITS)
+    by_part, by_count = Counter(), Counter()
+    for part_no, count, n_words in ordered.groupBy(part, "count").agg(F.count("*")).collect():
+        by_part[part_no] += n_words
+        by_count[count] += n_words
+    firsts = accumulate((by_part[part_no] for part_no in range(max(by_part, default=0))), initial=1)
+    return ordered.select("key", "count", (F.lit(list(firsts))[part] + row).alias("slot")), WordClasses(by_count)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``vocabulary`` is a stored table of the ``key`` and ``count`` of every training token."""
+    """A trained model. ``vocabulary`` is a stored table of each training token's ``key``, ``count`` and ``slot``."""
 
     maxent: MaxentModel
     vocabulary: DataFrame
@@ -57,11 +70,11 @@ class LanguageModel:
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
         """The model that ``save`` stored in ``folder``. Its vocabulary stays there."""
         vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-        n_tokens, n_distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        by_count = dict(vocabulary.groupBy("count").agg(F.count("*")).collect())
+        n_tokens, n_distinct = sum(count * n_words for count, n_words in by_count.items()), sum(by_count.values())
         blocks = sorted(spark.read.parquet(f"{folder}/weights").collect())
         weights = np.frombuffer(b"".join(block.weights for block in blocks), "<f4").reshape(-1, WIDTH)
-        maxent = MaxentModel(_word_classes(vocabulary, n_tokens, n_distinct), weights)
-        return cls(maxent, vocabulary, n_tokens, n_distinct)
+        return cls(MaxentModel(WordClasses(by_count), weights), vocabulary, n_tokens, n_distinct)
 
 
 def _token_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
@@ -73,43 +86,70 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(list(np.unique(np.concatenate(keys), return_counts=True)), ["key", "count"])
 
 
+class _WordShard:
+    """One shard's tokens, which wait for their slots in the vocabulary."""
+
+    def __init__(self, docs: pa.Table):
+        self.tokens = Tokens(docs["text"].to_pylist())
+        self.distinct = group(self.tokens.keys)
+        self.questions = Questions(self.distinct.keys)
+
+
+class _TrainingShard(_WordShard):
+    """Turns texts into packed slots, sorted so that training does not depend on how the shuffle delivers them."""
+
+    def __init__(self, slot_type: np.dtype, docs: pa.Table):
+        docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        super().__init__(docs)
+        self.slot_type, self.round_nos = slot_type, docs["round_no"]
+
+    def finish(self, slots: np.ndarray) -> pa.Table:
+        texts = np.split(slots.astype(self.slot_type)[self.distinct.of_value], self.tokens.firsts[1:])
+        return pa.table({"round_no": self.round_nos, "slots": [text.tobytes() for text in texts]})
+
+
 _CHANGES = "block int, n_tokens long, change binary"
+# Means are more precise than the trainers' changes, so that rounding does not add up in a tree of means.
+_CHANGE_TYPE, _MEAN_TYPE = np.float16, np.float32
 
 
-def _changes(blocks: list[int], n_tokens: list[int], changes: list[np.ndarray]) -> pa.RecordBatch:
-    packed = pa.array([change.astype(np.float16).tobytes() for change in changes], pa.binary())
+def _changes(blocks: list[int], n_tokens: list[int], changes: list[np.ndarray], kind: type) -> pa.RecordBatch:
+    packed = pa.array([change.astype(kind).tobytes() for change in changes], pa.binary())
     return pa.record_batch({"block": pa.array(blocks, pa.int32()), "n_tokens": n_tokens, "change": packed})
 
 
 def _train_task(start: MaxentModel, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How one task's documents change the weights, in blocks."""
     model, visits, n_tokens = MaxentModel(start.classes, start.weights.copy()), np.zeros(len(start.weights), int), 0
-    for tokens in _token_chunks(batches):
-        model.learn(tokens, rate, visits)
-        n_tokens += len(tokens.keys)
+    slot_type = start.classes.slot_type
+    for texts in chunks((text for batch in batches for text in each_value(batch["slots"])), CHUNK_BYTES):
+        slots = np.frombuffer(b"".join(texts), slot_type).astype(np.int64)
+        lengths = np.array([len(text) for text in texts]) // slot_type.itemsize
+        model.learn(history_features(slots, lengths), slots, rate, visits)
+        n_tokens += len(slots)
     if n_tokens:
         blocks = np.split(model.weights - start.weights, _N_WEIGHT_BLOCKS)
-        yield _changes(list(range(len(blocks))), [n_tokens] * len(blocks), blocks)
+        yield _changes(list(range(len(blocks))), [n_tokens] * len(blocks), blocks, _CHANGE_TYPE)
 
 
-def _average_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _average_blocks(kind: type, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The mean change of each block, weighted by tokens, summed as the changes stream by."""
     sums, totals = {}, {}
     for batch in batches:
         for block, n_tokens, change in zip(*map(each_value, batch.columns)):
-            sums[block] = sums.get(block, 0) + n_tokens * np.frombuffer(change, np.float16).astype(np.float64)
+            sums[block] = sums.get(block, 0) + n_tokens * np.frombuffer(change, kind).astype(np.float64)
             totals[block] = totals.get(block, 0) + n_tokens
     if sums:
-        yield _changes(list(sums), list(totals.values()), [sums[block] / totals[block] for block in sums])
+        yield _changes(list(sums), list(totals.values()), [sums[block] / totals[block] for block in sums], _MEAN_TYPE)
 
 
 def _averaged(changes: DataFrame, n_trainers: int, fan_in: int) -> DataFrame:
     """One row per block. The means are taken in a tree, in groups of about ``fan_in`` changes to a block."""
-    n_groups = n_trainers
+    n_groups, kind = n_trainers, _CHANGE_TYPE
     while (n_groups := ceil(n_groups / max(fan_in, 2))) > 1:
         grouped = changes.withColumn("group", F.spark_partition_id() % n_groups).repartition("block", "group")
-        changes = grouped.drop("group").mapInArrow(_average_blocks, _CHANGES)
-    return changes.repartition("block").mapInArrow(_average_blocks, _CHANGES)
+        changes, kind = grouped.drop("group").mapInArrow(partial(_average_blocks, kind), _CHANGES), _MEAN_TYPE
+    return changes.repartition("block").mapInArrow(partial(_average_blocks, kind), _CHANGES)
 
 
 def train_language_model(
@@ -127,42 +167,44 @@ def train_language_model(
     """
     texts = docs.select("doc_id", text_bytes().alias("text"))
     counts = texts.select("text").mapInArrow(_count_tokens, "key long, count long")
-    vocabulary, totals = materialize_observed(
-        counts.groupBy("key").agg(F.sum("count").alias("count")), n_tokens=F.sum("count"), n_distinct=F.count("*")
-    )
-    n_tokens, n_distinct = totals["n_tokens"] or 0, totals["n_distinct"]
-    classes = _word_classes(vocabulary, n_tokens, n_distinct)
+    vocabulary, classes = _ranked(counts.groupBy("key").agg(F.sum("count").alias("count")))
+    n_tokens, n_distinct = classes.total_mass - classes.n_slots, classes.n_slots - 1
+
+    dealt = texts.withColumn("round_no", salt(texts.columns, n_rounds))
+    sharding = Sharding(min(Sharding().shard_bytes, trainer_bytes))
+    exchange = KeyExchange(dealt, partial(_TrainingShard, classes.slot_type), sharding)
+    encoded = materialize(exchange.look_up(vocabulary.select("key", "slot"), "round_no long, slots binary"))
 
     model = MaxentModel(classes, np.zeros((1 << hash_bits, WIDTH), np.float32))
     blocks = model.weights.reshape(_N_WEIGHT_BLOCKS, -1)
     n_trainers = max(2, ceil(corpus_bytes(texts) / n_rounds / trainer_bytes))
     for round_no in range(n_rounds):
-        share = texts.where(salt(texts.columns, n_rounds) == round_no).select("text").coalesce(n_trainers)
-        changes = share.mapInArrow(partial(_train_task, model, rate / sqrt(1 + round_no)), _CHANGES)
+        share = encoded.where(F.col("round_no") == round_no).select("slots").coalesce(n_trainers)
+        # Trainers report only what they change, so their starting point need not be more precise than that report.
+        start = MaxentModel(classes, model.weights.astype(_CHANGE_TYPE))
+        changes = share.mapInArrow(partial(_train_task, start, rate / sqrt(1 + round_no)), _CHANGES)
         for block, _, change in _averaged(changes, n_trainers, fan_in).collect():
-            blocks[block] += np.frombuffer(change, np.float16)
+            blocks[block] += np.frombuffer(change, _MEAN_TYPE)
     return LanguageModel(model, vocabulary, n_tokens, n_distinct)
 
 
-class _ScoredShard:
-    """One shard's tokens, which wait for their counts in the training text."""
+class _ScoredShard(_WordShard):
+    """Turns texts into their counts and scores."""
 
-    def __init__(self, model: MaxentModel, total_mass: int, docs: pa.Table):
-        self.model, self.total_mass, self.doc_ids = model, total_mass, docs["doc_id"]
-        self.tokens = Tokens(docs["text"].to_pylist())
-        self.distinct = group(self.tokens.keys)
-        self.questions = Questions(self.distinct.keys)
+    def __init__(self, model: MaxentModel, docs: pa.Table):
+        super().__init__(docs)
+        self.model, self.doc_ids = model, docs["doc_id"]
 
-    def finish(self, training_counts: np.ndarray) -> pa.Table:
-        tokens, word = self.tokens, self.distinct.of_value
-        counts, slots = training_counts[word], self.model.classes.slots(self.distinct.keys)[word]
+    def finish(self, distinct_slots: np.ndarray) -> pa.Table:
+        tokens, word, classes = self.tokens, self.distinct.of_value, self.model.classes
+        slots, counts = distinct_slots[word], classes.counts(distinct_slots)
         return pa.table(
             {
                 "doc_id": self.doc_ids,
                 "n_tokens": tokens.counts,
-                "n_known": tokens.per_text(np.sign(counts)),
-                "base_score": tokens.per_text(np.log10((training_counts + 1) / self.total_mass)[word]),
-                "score": tokens.per_text(self.model.log10_probabilities(tokens.features(), slots, counts)),
+                "n_known": tokens.per_text(np.sign(slots)),
+                "base_score": tokens.per_text(np.log10((counts + 1) / classes.total_mass)[word]),
+                "score": tokens.per_text(self.model.log10_probabilities(history_features(slots, tokens.counts), slots)),
             }
         )
 
@@ -174,7 +216,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, sharding: Sharding = Shar
     empty text; ``n_known``, the tokens seen in training; ``base_score`` by the add-one unigram model; and ``score``.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    read_shard = partial(_ScoredShard, model.maxent, model.n_tokens + model.n_distinct + 1)
-    return KeyExchange(texts, read_shard, sharding).look_up(
-        model.vocabulary, "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return KeyExchange(texts, partial(_ScoredShard, model.maxent), sharding).look_up(
+        model.vocabulary.select("key", "slot"),
+        "doc_id long, n_tokens long, n_known long, base_score double, score double",
     )

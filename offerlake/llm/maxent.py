@@ -2,10 +2,11 @@
 
 After Goodman ("Classes for fast maximum entropy training", 2001) and Mikolov et al. ("Strategies for training
 large scale neural network language models", 2011): P(word | history) = P(class | history) P(word | class, history).
-Every n-gram and skip feature of a history hashes to one row of weights, so the model's size is fixed.
+A large class is factored again into subclasses, so that every word is reached by a few narrow, learnt choices.
+For each choice, every n-gram and skip feature of the history hashes to one of a fixed number of rows of weights.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,9 +16,13 @@ from offerlake.llm.words import Words
 
 # A feature is the words at some distances before the predicted one: a bigram, a trigram and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
-# The number of classes, and the most words that a class of frequent words has.
+# The most outcomes that one choice has: classes, subclasses or words. A power of two.
 WIDTH = 64
 
+_LEVEL_BITS = WIDTH.bit_length() - 1
+# How many words one outcome stands for, at each level above the words.
+_SPANS = 1 << np.arange(0, 60, _LEVEL_BITS)
+_ROOT = -1
 _START, _END = mix(np.arange(2))
 _UNUSED_LOGIT = -60.0
 _BATCH_TOKENS = 2048
@@ -40,48 +45,75 @@ class Tokens:
         """The sum of one value per token over each text."""
         return np.add.reduceat(values, self.firsts)
 
-    def features(self) -> np.ndarray:
-        """A row of 32-bit hashes for each of the ``FEATURES``. A history never reaches into the text before."""
-        places = np.arange(len(self.keys)) - np.repeat(self.firsts, self.counts)
-        rows = []
-        for number, distances in enumerate(FEATURES):
-            hashes = np.uint64(number)
-            for distance in distances:
-                hashes = mix(hashes + np.where(places < distance, _START, np.roll(self.keys.view(np.uint64), distance)))
-            rows.append(hashes.astype(np.uint32))
-        return np.stack(rows)
+
+def history_features(slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A row of 32-bit hashes for each of the ``FEATURES``, for the tokens of texts with the given lengths.
+
+    A history never reaches into the text before.
+    """
+    words, places, rows = slots.astype(np.uint64), ranges(0, lengths), []
+    for number, distances in enumerate(FEATURES):
+        hashes = mix(np.full(1, number))
+        for distance in distances:
+            hashes = mix(hashes + np.where(places < distance, _START, np.roll(words, distance)))
+        rows.append(hashes.astype(np.uint32))
+    return np.stack(rows)
 
 
 class WordClasses:
-    """Frequency classes, under which a model with no weights is exactly the add-one unigram model.
+    """A tree of frequency classes over all words, under which a model with no weights is the add-one unigram model.
 
-    The most frequent words are binned by their counts, so the very commonest have a class to themselves. All other
-    words, unseen ones included, form class 0 and share its probability in proportion to their add-one counts.
+    A word's slot is its rank by ascending count, and slot 0 is the unknown word. Runs of slots with about equal mass
+    form the classes, so the very commonest words have one to themselves. Each class has as many levels as it takes
+    to tell all its words apart. The tree follows from how many words have each count, so it holds no word itself.
     """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, total_mass: int):
-        """``keys`` and ``counts`` are those of the commonest words, in descending order of count."""
-        masses, slots, row, column = np.zeros((WIDTH, WIDTH)), [], 1, 0
-        bin_mass = 2 * (counts + 1).sum() / WIDTH
-        for count in counts:
-            if column and (column == WIDTH or masses[row].sum() + count > bin_mass):
-                row, column = row + 1, 0
-            if row == WIDTH:
-                break
-            masses[row, column] = count + 1
-            slots.append(row * WIDTH + column)
-            column += 1
-        self.rare_mass = masses[0, 0] = total_mass - masses.sum()
-        by_key = np.argsort(keys[: len(slots)])
-        self._keys, self._slots = keys[by_key], np.array(slots, np.int16)[by_key]
-        self.has_choice = np.count_nonzero(masses, axis=1) > 1
-        # One distribution per class over its words, and a last one over the classes.
-        masses = np.vstack([masses, masses.sum(axis=1)])
-        self.priors = masses / np.maximum(masses.sum(axis=1, keepdims=True), 1)
-
-    def slots(self, keys: np.ndarray) -> np.ndarray:
-        """Each word's class times ``WIDTH`` plus its place in the class, which is 0 for all rare words."""
-        return look_up(self._keys, self._slots, keys, default=0)
+    def __init__(self, n_words_by_count: Mapping[int, int]):
+        self._counts, n_words = np.array([(0, 1), *sorted(n_words_by_count.items())]).T
+        self._runs, self._run_masses = offsets(n_words), offsets(n_words * (self._counts + 1))
+        self.n_slots, self.total_mass = int(self._runs[-1]), int(self._run_masses[-1])
+        self.slot_type = np.min_scalar_type(self.n_slots)
+        self._bounds = self._class_bounds()
+        self._depths = np.searchsorted(_SPANS, np.diff(self._bounds))
+
+        # Only a node in which a class or a run of equal counts ends can have outcomes of unequal mass.
+        self._uneven = np.unique(self.paths(np.union1d(self._runs, self._bounds)[1:] - 1)[1])
+        firsts, levels = np.divmod(self._uneven[1:, None], len(_SPANS))
+        ends = self._bounds[np.searchsorted(self._bounds, firsts, "right")]
+        bounds = np.vstack([self._bounds, np.minimum(firsts + _SPANS[levels] * np.arange(WIDTH + 1), ends)])
+        # One distribution for each of those nodes, the root first, and a last one for all others.
+        masses = np.vstack([np.diff(self._mass_below(bounds)), np.ones(WIDTH)])
+        self.priors = (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+
+    def _mass_below(self, slots: np.ndarray | int) -> np.ndarray:
+        return np.interp(slots, self._runs, self._run_masses)
+
+    def _class_bounds(self) -> np.ndarray:
+        """From the commonest words down, each class takes its share of the mass left, and the last one all of it."""
+        bounds = [self.n_slots]
+        for n_left in range(WIDTH, 0, -1):
+            first = np.interp(self._mass_below(bounds[-1]) * (1 - 1 / n_left), self._run_masses, self._runs)
+            bounds.append(max(0, min(round(first), bounds[-1] - 1)))
+        return np.array(bounds[::-1])
+
+    def counts(self, slots: np.ndarray) -> np.ndarray:
+        """How often the word in each slot occurs in the training text."""
+        return self._counts[np.searchsorted(self._runs, slots, "right") - 1]
+
+    def paths(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All steps from the root to the given slots: the position in ``slots``, the node and the outcome of each."""
+        classes = np.searchsorted(self._bounds, slots, "right") - 1
+        places, depths = slots - self._bounds[classes], self._depths[classes]
+        steps = [(np.arange(len(slots)), np.full(len(slots), _ROOT), classes)]
+        for level in range(depths.max()):
+            at = np.flatnonzero(depths > level)
+            within = places[at] & _SPANS[level] * WIDTH - 1
+            steps.append((at, (slots[at] - within) * len(_SPANS) + level, within >> level * _LEVEL_BITS))
+        return tuple(map(np.concatenate, zip(*steps)))
+
+    def prior_rows(self, nodes: np.ndarray) -> np.ndarray:
+        """Each node's row of ``priors``."""
+        return look_up(self._uneven, np.arange(len(self._uneven)), nodes, default=len(self._uneven))
 
 
 class _Choices(NamedTuple):
@@ -125,13 +157,20 @@ class MaxentModel:
         self._biases = np.where(is_used, np.log(priors), np.float32(_UNUSED_LOGIT))
         self._step_scales = is_used / np.sqrt(priors)
 
+    def __getstate__(self) -> tuple:
+        """Every executor keeps each model that it is sent on disk, so rows of zeros are left out."""
+        is_learnt = self.weights.any(axis=1)
+        return self.classes, is_learnt, self.weights[is_learnt]
+
+    def __setstate__(self, state: tuple) -> None:
+        classes, is_learnt, rows = state
+        self.__init__(classes, np.zeros((len(is_learnt), WIDTH), np.float32))
+        self.weights[is_learnt] = rows
+
     def _choices(self, features: np.ndarray, slots: np.ndarray) -> _Choices:
-        classes, places = np.divmod(slots, WIDTH)
-        within = np.flatnonzero(self.classes.has_choice[classes])
-        tokens = np.append(np.arange(len(slots)), within)
-        priors = np.append(np.full(len(slots), WIDTH), classes[within])
-        rows = mix(features[:, tokens] + (priors << 32)).view(np.int64) & len(self.weights) - 1
-        return _Choices(rows, priors, np.append(classes, places[within]), tokens)
+        tokens, nodes, outcomes = self.classes.paths(slots)
+        rows = mix(features.take(tokens, axis=1) + mix(nodes)).view(np.int64) & len(self.weights) - 1
+        return _Choices(rows, self.classes.prior_rows(nodes), outcomes, tokens)
 
     def _odds(self, choices: _Choices) -> tuple[np.ndarray, np.ndarray]:
         """The unnormalized probabilities of all outcomes, and their sum for each choice."""
@@ -141,9 +180,9 @@ class MaxentModel:
         odds = np.exp(logits.clip(_UNUSED_LOGIT, -_UNUSED_LOGIT, out=logits), out=logits)
         return odds, np.einsum("ij->i", odds)
 
-    def log10_probabilities(self, features: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Of tokens with the given features, class slots and counts in the training text."""
-        scores = np.where(slots == 0, np.log10((counts + 1) / self.classes.rare_mass), 0)
+    def log10_probabilities(self, features: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """Of tokens with the given features and slots."""
+        scores = np.zeros(len(slots))
         for start in range(0, len(slots), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
             choices = self._choices(features[:, batch], slots[batch])
@@ -152,13 +191,13 @@ class MaxentModel:
             scores[batch] += np.bincount(choices.tokens, np.log10(chosen / totals))
         return scores
 
-    def learn(self, tokens: Tokens, rate: float, visits: np.ndarray) -> None:
-        """Take gradient steps on all ``tokens`` in shuffled batches. ``visits`` counts each row's steps so far.
+    def learn(self, features: np.ndarray, slots: np.ndarray, rate: float, visits: np.ndarray) -> None:
+        """Take gradient steps on all tokens in shuffled batches. ``visits`` counts each row's steps so far.
 
         As under AdaGrad, a step shrinks with the root of the squared gradient to expect by now for its weight.
         """
-        order = np.random.default_rng(0).permutation(len(tokens.keys))
-        features, slots = tokens.features()[:, order], self.classes.slots(tokens.keys)[order]
+        order = np.random.default_rng(0).permutation(len(slots))
+        features, slots = features.take(order, axis=1), slots[order]
         for start in range(0, len(slots), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
             choices = self._choices(features[:, batch], slots[batch])

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from offerlake.llm.exchange import Sharding
 from offerlake.llm.language_model import LanguageModel, score_texts, train_language_model
-from offerlake.llm.maxent import Tokens
+from offerlake.llm.maxent import WIDTH, MaxentModel, Tokens, WordClasses, history_features
 from tests.llm import plain
 from tests.llm.corpus import ODD_DOCS, frame, numbered, with_clashes
 
@@ -50,10 +50,10 @@ def test_counts_and_base_scores_are_exact(spark, model):
 
 @pytest.mark.parametrize("history", ["", "w3 w70 w4", "never seen"])
 def test_the_probabilities_of_all_next_words_add_up_to_one(model, history):
-    vocabulary = model.vocabulary.toArrow()
-    keys, counts = (np.append(vocabulary[name].to_numpy(), 0) for name in ("key", "count"))
-    features = Tokens([history.encode()]).features()[:, -1:].repeat(len(keys), axis=1)
-    scores = model.maxent.log10_probabilities(features, model.maxent.classes.slots(keys), counts)
+    slot_of, before = dict(model.vocabulary.select("key", "slot").collect()), Tokens([history.encode()])
+    slots = np.array([0, *slot_of.values()])
+    features = history_features(np.array([slot_of.get(key, 0) for key in before.keys]), before.counts)
+    scores = model.maxent.log10_probabilities(features[:, -1:].repeat(len(slots), axis=1), slots)
     assert (10**scores).sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -66,6 +66,31 @@ def test_skip_features_predict_held_out_text(spark, model):
     assert mixed_up.score < 0.9 * mixed_up.base_score
 
 
+def test_context_tells_equally_frequent_words_apart_throughout_a_large_vocabulary(spark, nothing_is_small):
+    # Made-up phrases over 20,000 equally frequent words, each of which is in one phrase only.
+    phrases = [[f"w{10 * phrase + at}" for at in range(10)] for phrase in range(2000)]
+    right, wrong = [" ".join(words) for words in phrases], [" ".join(words[::-1]) for words in phrases]
+    trained = train_language_model(frame(spark, numbered(right * 20)))
+    assert [row.slot for row in trained.vocabulary.orderBy("count", "key").collect()] == list(range(1, 20_002))
+    rows = sorted(score_texts(frame(spark, numbered(right + wrong)), trained).collect())
+    in_order, backwards = np.split(np.array([row.score for row in rows]), 2)
+    assert (in_order - backwards).min() > 3
+
+
+@pytest.mark.parametrize("by_count", [{}, {3: 63}, {1: 4097, 2: 64, 900: 1}, {1: 300_000, 7: 5000, 10**9: 70}])
+def test_every_word_has_its_add_one_prior_and_a_learnable_place_of_its_own(by_count):
+    classes, counts = WordClasses(by_count), np.repeat([0, *by_count], [1, *by_count.values()])
+    slots = np.arange(len(counts))
+    features, weights = history_features(slots, np.ones_like(slots)), np.zeros((1 << 12, WIDTH), np.float32)
+    assert (classes.counts(slots) == counts).all()
+    unlearnt = MaxentModel(classes, weights).log10_probabilities(features, slots)
+    np.testing.assert_allclose(unlearnt, np.log10((counts + 1) / (counts + 1).sum()), atol=1e-5)
+    weights = np.random.default_rng(0).random(weights.shape, np.float32)
+    scores = MaxentModel(classes, weights).log10_probabilities(features, slots)
+    assert (10**scores).sum() == pytest.approx(1, abs=1e-4)
+    assert len(np.unique(scores)) > 0.999 * len(slots)
+
+
 def test_averaging_in_a_tree_gives_the_same_weights(spark, nothing_is_small):
     docs, settings = frame(spark, TRAINING[:200]).repartition(7, "doc_id"), dict(n_rounds=1, trainer_bytes=20_000)
     at_once, in_a_tree = (train_language_model(docs, 10, fan_in=n, **settings).maxent.weights for n in (100, 2))
