@@ -2,12 +2,15 @@
 
 Of all offers that share a given set of tags with an offer, the most similar are those with the fewest other tags.
 So each subset of an offer's tags is a block that keeps only its shortest few offers, and an offer meets just those.
+
+A long list has too many subsets for that, so pairs with a long list are found by a join on single tags, once per
+distinct set of tags. The matches from the blocks give each set a floor, and only pairs that can reach it are compared.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.functions.text import distinct_entries
+from offerlake.functions.text import distinct_entries, fingerprint
 from offerlake.operators.skew import lookup_join
 from offerlake.sources.scratch import materialize
 
@@ -32,31 +35,34 @@ def _first(rows: DataFrame, keys: list[str], order: list[Column | str], n_rows:
     return placed.where(F.col("place") <= n_rows)
 
 
+def _enough_for_any_employer(rivals: DataFrame, key: str, order: list[Column | str], n_matches: int) -> DataFrame:
+    """The first rivals of each key, so many that the first ``n_matches`` are there whichever company is left out."""
+    return _first(_first(rivals, [key, "company"], order, n_matches), [key], order, 2 * n_matches)
+
+
 def _shortest_per_block(members: DataFrame, n_matches: int) -> DataFrame:
     """The ``rivals`` of each block with several employers: enough of its shortest offers to serve any one of them."""
-    per_company = _first(members, ["block", "company"], ["n_tags", "offer_id"], n_matches)
-    shortest = _first(per_company, ["block"], ["n_tags", "offer_id"], 2 * n_matches)
+    shortest = _enough_for_any_employer(members, "block", ["n_tags", "offer_id"], n_matches)
     blocks = shortest.groupBy("block").agg(F.collect_list(F.struct("offer_id", "company", "n_tags")).alias("rivals"))
     return blocks.where("array_min(rivals.company) != array_max(rivals.company)")
 
 
-def similar_offers(offers: DataFrame, n_matches: int = N_MATCHES, combined_tags: int = COMBINED_TAGS) -> DataFrame:
-    """The ``n_matches`` offers of other employers and the same seniority with the most similar tags, ranked from 1.
+def _tag_hashes() -> Column:
+    return F.sort_array(F.transform("tags", lambda tag: F.xxhash64("position_level", tag)))
 
-    Offers without employer or tags take no part, and a match shares at least one tag. Similarities are exact, and
-    so is the choice among offers of up to ``combined_tags`` tags. For longer lists a lesser match may stand in.
-    """
-    tagged = offers.where("company_name IS NOT NULL").select(
-        "offer_id",
-        "position_level",
-        F.xxhash64("company_name").alias("company"),
-        distinct_entries("technologies_required").alias("tags"),
-    )
-    tagged = materialize(tagged.where("size(tags) > 0"))
-    hashes = F.sort_array(F.transform("tags", lambda tag: F.xxhash64("position_level", tag)))
-    # An offer turns into dozens of rows, so the offers are first shared out among all tasks.
-    n_tasks = int(offers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashed = tagged.repartition(n_tasks, "offer_id").withColumn("hashes", hashes)
+
+def _similarity() -> Column:
+    return F.size(F.array_intersect("tags", "other_tags")) / F.size(F.array_union("tags", "other_tags"))
+
+
+def _shared_out(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` dealt to all tasks, ahead of a step that turns each of them into dozens."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def _block_matches(tagged: DataFrame, n_matches: int, combined_tags: int) -> DataFrame:
+    """Up to ``n_matches`` matches per offer, which include all its best ones in which both lists are short."""
+    hashed = _shared_out(tagged, "offer_id").withColumn("hashes", _tag_hashes())
     members = hashed.select("offer_id", "company", F.size("tags").alias("n_tags"), F.inline(_blocks(combined_tags)))
     members = materialize(members)
 
@@ -71,7 +77,69 @@ def similar_offers(offers: DataFrame, n_matches: int = N_MATCHES, combined_tags:
 
     tags = tagged.select("offer_id", "tags")
     pairs = lookup_join(best, tags.toDF("similar_offer_id", "other_tags"), ["similar_offer_id"], ["offer_id"])
-    similarity = F.size(F.array_intersect("tags", "other_tags")) / F.size(F.array_union("tags", "other_tags"))
-    scored = pairs.join(tags.hint("merge"), "offer_id").withColumn("similarity", similarity)
+    scored = pairs.join(tags.hint("merge"), "offer_id").withColumn("similarity", _similarity())
+    return scored.select("offer_id", "similar_offer_id", "similarity")
+
+
+def _tag_sets(tagged: DataFrame, matches: DataFrame, n_matches: int) -> DataFrame:
+    """The distinct sets of tags, each with a ``floor`` that ``n_matches`` matches of all its offers reach, or 0."""
+    floors = matches.groupBy("offer_id").agg(F.when(F.count("*") == n_matches, F.min("similarity")).alias("floor"))
+    floored = tagged.join(floors.hint("merge"), "offer_id", "left")
+    return floored.groupBy("tag_set", "position_level", "tags").agg(F.expr("min(coalesce(floor, 0)) AS floor"))
+
+
+def _close_sets(sets: DataFrame, combined_tags: int) -> DataFrame:
+    """All pairs of a ``tag_set`` and an ``other_set``, not both short, whose ``similarity`` reaches the first's floor.
+
+    With all tags ordered from rare to common, two sets share at most what either has left from their first shared
+    tag on. So a set looks for partners only under a prefix of its tags, and most of those are ruled out by size.
+    """
+    entries = sets.select("tag_set", "floor", F.size("tags").alias("n_tags"), F.explode(_tag_hashes()).alias("tag"))
+    counted = lookup_join(entries, entries.groupBy("tag").count(), ["tag"], ["tag_set"])
+    n_left = F.row_number().over(Window.partitionBy("tag_set").orderBy(F.desc("count"), "tag"))
+    entries = materialize(counted.withColumn("n_left", n_left).drop("count"))
+
+    is_long = F.col("n_tags") > combined_tags
+    prefixes = entries.where(f"n_left / greatest(n_tags, {combined_tags + 1}) >= floor")
+    prefixes = prefixes.withColumn("other_is_long", F.explode(F.lit([True, False])))
+    prefixes = prefixes.where(is_long | F.col("other_is_long"))
+    others = entries.select("tag", is_long, "tag_set", "n_tags", "n_left")
+    others = _shared_out(others.toDF("tag", "other_is_long", "other_set", "other_size", "other_left"), "other_set")
+    met = lookup_join(others, prefixes, ["tag", "other_is_long"], ["other_set"], how="inner")
+    at_most = F.expr("least(n_left, other_left) / (n_tags + other_size - least(n_left, other_left))")
+    pairs = materialize(met.where(at_most >= F.col("floor")).select("tag_set", "other_set").distinct())
+
+    pairs = lookup_join(pairs, sets.select("tag_set", "tags", "floor"), ["tag_set"], ["other_set"])
+    other_tags = sets.select("tag_set", "tags").toDF("other_set", "other_tags")
+    scored = lookup_join(pairs, other_tags, ["other_set"], ["tag_set"]).withColumn("similarity", _similarity())
+    return scored.where("similarity >= floor").select("tag_set", "other_set", "similarity")
+
+
+def _long_matches(tagged: DataFrame, known: DataFrame, n_matches: int, combined_tags: int) -> DataFrame:
+    """Matches in which either list is long, including all that are among an offer's best beside the ``known`` ones."""
+    close = materialize(_close_sets(materialize(_tag_sets(tagged, known, n_matches)), combined_tags))
+    offers = tagged.select("tag_set", "offer_id", "company")
+    holders = _enough_for_any_employer(offers, "tag_set", ["offer_id"], n_matches).drop("place")
+    rivals = lookup_join(close, holders.toDF("other_set", "similar_offer_id", "company"), ["other_set"], ["tag_set"])
+    best = _enough_for_any_employer(rivals, "tag_set", [F.desc("similarity"), "similar_offer_id"], n_matches)
+    met = lookup_join(offers, best.withColumnRenamed("company", "rival"), ["tag_set"], ["offer_id"], how="inner")
+    return met.where("rival != company").select(*known.columns)
+
+
+def similar_offers(offers: DataFrame, n_matches: int = N_MATCHES, combined_tags: int = COMBINED_TAGS) -> DataFrame:
+    """The ``n_matches`` offers of other employers and the same seniority with the most similar tags, ranked from 1.
+
+    Offers without employer or tags take no part, and a match shares at least one tag. The similarities and the choice
+    are exact, and ties go to the smaller id. ``combined_tags`` only sets the length beyond which a list counts as long.
+    """
+    tagged = offers.where("company_name IS NOT NULL").select(
+        "offer_id",
+        "position_level",
+        F.xxhash64("company_name").alias("company"),
+        F.sort_array(distinct_entries("technologies_required")).alias("tags"),
+    )
+    tagged = materialize(tagged.where("size(tags) > 0").withColumn("tag_set", fingerprint("position_level", "tags")))
+    known = materialize(_block_matches(tagged, n_matches, combined_tags))
+    scored = known.union(_long_matches(tagged, known, n_matches, combined_tags)).distinct()
     ranked = _first(scored, ["offer_id"], [F.desc("similarity"), "similar_offer_id"], n_matches)
     return ranked.select("offer_id", F.col("place").alias("match_rank"), "similar_offer_id", "similarity")
