@@ -1,145 +1,195 @@
-"""Each offer's closest competitors by the Jaccard similarity of required tags, without comparing all pairs.
+"""Each offer's closest competitors by the Jaccard similarity of required tags, without storing candidate pairs.
 
 Of all offers that share a given set of tags with an offer, the most similar are those with the fewest other tags.
-So each subset of an offer's tags is a block that keeps only its shortest few offers, and an offer meets just those.
+So each subset of an offer's tags is a block in which an offer meets just the shortest few. Subsets are never shuffled:
+with tags ordered from rare to common, Spark brings together the offers whose subsets can start with the same stem,
+and a task forms the subsets of its stems. A stem with too many of them is split by the tag that follows.
 
-A long list has too many subsets for that, so pairs with a long list are found by a join on single tags, once per
-distinct set of tags. The matches from the blocks give each set a floor, and only pairs that can reach it are compared.
+A long list has too many subsets for that, so long lists meet all offers of their seniority, in tiles of bounded size.
+Only each offer's best few matches leave a stem or a tile, and offers beyond the first few of a set of tags join none.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+from math import ceil
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from offerlake.functions.text import distinct_entries, fingerprint
-from offerlake.operators.skew import lookup_join
-from offerlake.sources.scratch import materialize
+from offerlake.analytics import overlaps
+from offerlake.functions.text import distinct_entries
+from offerlake.operators.skew import broadcast_if_small, lookup_join, salt
+from offerlake.sources.scratch import materialize, materialize_counted, materialize_observed
+
+# The arithmetic travels with the task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(overlaps)
 
 N_MATCHES = 5
 COMBINED_TAGS = 10
+GROUP_SIZE = 1 << 18
 
-
-def _blocks(n_combined: int) -> Column:
-    """Keys and sizes of all subsets of an offer's first tags in hash order, and of each further tag by itself."""
-    combined = f"least(size(hashes), {n_combined})"
-    subsets = f"""transform(sequence(1, shiftleft(1, {combined}) - 1), members -> named_struct(
-        'block', aggregate(sequence(0, {combined} - 1), 0L, (key, at) -> key ^ (hashes[at] * getbit(members, at))),
-        'n_shared', bit_count(members)))"""
-    singles = f"""transform(slice(hashes, {n_combined + 1}, size(hashes)), key -> named_struct(
-        'block', key, 'n_shared', 1))"""
-    return F.expr(f"concat({subsets}, {singles})")
+_ORDERED_TAGS = 128
+_GROUPS_PER_TASK = 16
+# A row takes about as much memory in a task as so many of its subsets.
+_ROW_SUBSETS = 2
 
 
 def _first(rows: DataFrame, keys: list[str], order: list[Column | str], n_rows: int) -> DataFrame:
-    """The first rows of each key with their ``place``. Each task cuts its own share down before the shuffle."""
+    """The first rows of each key. Each task cuts its own share down before the shuffle."""
     placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return placed.where(F.col("place") <= n_rows)
+    return placed.where(F.col("place") <= n_rows).drop("place")
 
 
-def _enough_for_any_employer(rivals: DataFrame, key: str, order: list[Column | str], n_matches: int) -> DataFrame:
+def _enough_for_any_employer(rivals: DataFrame, keys: list[str], order: list[str], n_matches: int) -> DataFrame:
     """The first rivals of each key, so many that the first ``n_matches`` are there whichever company is left out."""
-    return _first(_first(rivals, [key, "company"], order, n_matches), [key], order, 2 * n_matches)
-
-
-def _shortest_per_block(members: DataFrame, n_matches: int) -> DataFrame:
-    """The ``rivals`` of each block with several employers: enough of its shortest offers to serve any one of them."""
-    shortest = _enough_for_any_employer(members, "block", ["n_tags", "offer_id"], n_matches)
-    blocks = shortest.groupBy("block").agg(F.collect_list(F.struct("offer_id", "company", "n_tags")).alias("rivals"))
-    return blocks.where("array_min(rivals.company) != array_max(rivals.company)")
-
-
-def _tag_hashes() -> Column:
-    return F.sort_array(F.transform("tags", lambda tag: F.xxhash64("position_level", tag)))
-
-
-def _similarity() -> Column:
-    return F.size(F.array_intersect("tags", "other_tags")) / F.size(F.array_union("tags", "other_tags"))
-
-
-def _shared_out(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` dealt to all tasks, ahead of a step that turns each of them into dozens."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
-
-
-def _block_matches(tagged: DataFrame, n_matches: int, combined_tags: int) -> DataFrame:
-    """Up to ``n_matches`` matches per offer, which include all its best ones in which both lists are short."""
-    hashed = _shared_out(tagged, "offer_id").withColumn("hashes", _tag_hashes())
-    members = hashed.select("offer_id", "company", F.size("tags").alias("n_tags"), F.inline(_blocks(combined_tags)))
-    members = materialize(members)
-
-    met = lookup_join(members, _shortest_per_block(members, n_matches), ["block"], ["offer_id"], how="inner")
-    candidates = (
-        met.withColumn("rival", F.explode("rivals"))
-        .where("rival.company != company")
-        .groupBy("offer_id", F.col("rival.offer_id").alias("similar_offer_id"))
-        .agg(F.expr("max(n_shared / (n_tags + rival.n_tags - n_shared)) AS at_least"))
+    return _first(_first(rivals, [*keys, "company"], order, n_matches), keys, order, 2 * n_matches)
+
+
+def _rare_first(tagged: DataFrame) -> Column:
+    """The ``tags`` of an offer with the commonest last. Any order gives the same matches; this one evens out stems."""
+    counts = tagged.select(F.explode("tags").alias("tag")).groupBy("tag").count()
+    commonest = [row.tag for row in counts.orderBy(F.desc("count"), "tag").take(_ORDERED_TAGS)]
+    common = F.lit(commonest[::-1]).cast("array<long>")
+    return F.concat(F.array_except("tags", common), F.array_intersect(common, "tags"))
+
+
+def _dealt(rows: DataFrame, n_groups: int) -> GroupedData:
+    """``rows`` by the number of their ``group``, with more tasks than the session's if each would get too many."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(min(n_tasks, n_groups), ceil(n_groups / _GROUPS_PER_TASK))
+    return rows.withColumn("group", F.col("group").cast("int")).repartitionById(n_tasks, "group").groupBy("group")
+
+
+def _match_schema(offers: DataFrame) -> str:
+    id_type = offers.schema["offer_id"].dataType.simpleString()
+    return f"offer_id {id_type}, rivals array<{id_type}>, similarities array<double>"
+
+
+def _merged(found: DataFrame, n_groups: int, n_matches: int) -> DataFrame:
+    """One row per offer, with the best of the ``rivals`` of all its rows."""
+    groups = _dealt(found.withColumn("group", salt(["offer_id"], n_groups)), n_groups)
+    return groups.applyInArrow(lambda group: overlaps.merged_matches(group, n_matches), _match_schema(found))
+
+
+def _in_parts(bare: DataFrame, n_matches: int) -> DataFrame:
+    """The blocks of large stems, each cut into ``n_parts`` stems that all hold its shortest offers."""
+    bare = bare.withColumn("part", F.pmod(F.xxhash64("offer_id"), "n_parts"))
+    shortest = _enough_for_any_employer(bare, ["stem"], ["n_tags", "offer_id"], n_matches)
+    copies = shortest.withColumn("part", F.explode(F.expr("array_remove(sequence(0L, n_parts - 1), part)")))
+    return bare.unionByName(copies).withColumn("stem", F.xxhash64("stem", "part")).drop("part", "n_parts")
+
+
+def _stems(short: DataFrame, n_matches: int, group_size: int) -> DataFrame:
+    """Rows of a ``stem`` of ``depth`` tags and the ``rest`` after it, such that no stem has too many subsets."""
+    kept, settled = ("offer_id", "company", "n_tags"), []
+    rows = short.selectExpr(*kept[:2], "size(tags) AS n_tags", "level AS stem", "0 AS depth", "tags AS rest")
+    while True:
+        rows = rows.select("*", F.posexplode("rest")).selectExpr(
+            *kept, "xxhash64(stem, col) AS stem", "depth + 1 AS depth", "slice(rest, pos + 2, size(rest)) AS rest"
+        )
+        sizes = rows.groupBy("stem").agg(
+            F.sum(F.pow(2, F.size("rest")) + _ROW_SUBSETS).alias("size"),
+            F.ceil(F.count("*") * (1 + _ROW_SUBSETS) / group_size).alias("n_parts"),
+        )
+        # There is at most one large stem for every ``group_size`` subsets, so they are few enough to broadcast.
+        large, n_large = materialize_counted(sizes.where(F.col("size") > group_size).drop("size"))
+        if not n_large:
+            return reduce(DataFrame.unionByName, settled, rows)
+        settled.append(rows.join(F.broadcast(large), "stem", "left_anti"))
+        rows = rows.join(F.broadcast(large), "stem")
+        bare = rows.withColumn("rest", F.slice("rest", 1, 0))
+        settled += [bare.where("n_parts = 1").drop("n_parts"), _in_parts(bare.where("n_parts > 1"), n_matches)]
+
+
+def _short_matches(short: DataFrame, n_subsets: float, n_matches: int, group_size: int) -> DataFrame:
+    """Each offer's best matches among ``short`` lists. A pair has its whole overlap under its rarest shared tag."""
+    # Stems fall into groups by chance, so the average group is left half empty.
+    n_groups = max(1, ceil(2 * n_subsets / group_size))
+    stems = _stems(short, n_matches, group_size).withColumn("group", salt(["stem"], n_groups))
+    groups = _dealt(stems, n_groups)
+    found = groups.applyInArrow(lambda group: overlaps.subset_matches(group, n_matches), _match_schema(short))
+    return _merged(found, n_groups, n_matches)
+
+
+def _long_matches(holders: DataFrame, known: DataFrame, n_matches: int, group_size: int) -> DataFrame:
+    """Matches in which either list is long, including all that are among an offer's best beside the ``known`` ones."""
+    sides = holders.groupBy("level").agg(
+        F.ceil(F.sum(F.size("tags")) / group_size).alias("n_rows"),
+        F.ceil(F.sum(F.when(F.col("is_long"), F.size("tags"))) / group_size).alias("n_columns"),
     )
-    best = materialize(_first(candidates, ["offer_id"], [F.desc("at_least"), "similar_offer_id"], n_matches))
-
-    tags = tagged.select("offer_id", "tags")
-    pairs = lookup_join(best, tags.toDF("similar_offer_id", "other_tags"), ["similar_offer_id"], ["offer_id"])
-    scored = pairs.join(tags.hint("merge"), "offer_id").withColumn("similarity", _similarity())
-    return scored.select("offer_id", "similar_offer_id", "similarity")
-
-
-def _tag_sets(tagged: DataFrame, matches: DataFrame, n_matches: int) -> DataFrame:
-    """The distinct sets of tags, each with a ``floor`` that ``n_matches`` matches of all its offers reach, or 0."""
-    floors = matches.groupBy("offer_id").agg(F.when(F.count("*") == n_matches, F.min("similarity")).alias("floor"))
-    floored = tagged.join(floors.hint("merge"), "offer_id", "left")
-    return floored.groupBy("tag_set", "position_level", "tags").agg(F.expr("min(coalesce(floor, 0)) AS floor"))
-
-
-def _close_sets(sets: DataFrame, combined_tags: int) -> DataFrame:
-    """All pairs of a ``tag_set`` and an ``other_set``, not both short, whose ``similarity`` reaches the first's floor.
-
-    With all tags ordered from rare to common, two sets share at most what either has left from their first shared
-    tag on. So a set looks for partners only under a prefix of its tags, and most of those are ruled out by size.
+    sides, counted = materialize_observed(sides.where("n_columns > 0"), n_tiles=F.expr("sum(n_rows * n_columns)"))
+    floors = known.select("offer_id", F.get("similarities", n_matches - 1).alias("floor"))
+    # A long list finds its own matches as a probe, so on the other side it has a floor that nothing reaches.
+    floor = F.expr("if(is_long, 2.0D, coalesce(floor, 0.0D))")
+    others = holders.join(floors.hint("merge"), "offer_id", "left").withColumn("floor", floor)
+    probes = holders.where("is_long").withColumn("floor", F.lit(0.0))
+
+    def tiled(rows: DataFrame, is_probe: bool, own: str, every: str) -> DataFrame:
+        placed = lookup_join(rows, sides, ["level"], ["offer_id"], how="inner").selectExpr(
+            "*", f"pmod(xxhash64(offer_id), n_{own}s) AS {own}", f"explode(sequence(0L, n_{every}s - 1)) AS {every}"
+        )
+        tile = ("level", "row", "column")
+        return placed.select(*tile, "offer_id", "company", "tags", "floor", F.lit(is_probe).alias("is_probe"))
+
+    n_tasks = max(min(counted["n_tiles"], 256), ceil(counted["n_tiles"] / _GROUPS_PER_TASK))
+    both = tiled(others, False, "row", "column").unionByName(tiled(probes, True, "column", "row"))
+    tiles = both.repartition(n_tasks, "level", "row", "column").groupBy("level", "row", "column")
+    return tiles.applyInArrow(lambda tile: overlaps.long_list_matches(tile, n_matches), _match_schema(holders))
+
+
+def _holder_matches(holders: DataFrame, n_matches: int, combined_tags: int, group_size: int) -> DataFrame:
+    """The best ``rivals`` of each of ``holders`` that has any, in order, and their ``similarities``."""
+    holders = holders.withColumn("is_long", F.size("tags") > combined_tags)
+    n_subsets = F.when(~F.col("is_long"), F.pow(2, F.size("tags")) + _ROW_SUBSETS * F.size("tags"))
+    n_subsets, n_long = holders.agg(F.sum(n_subsets), F.count_if("is_long")).first()
+    known = materialize(_short_matches(holders.where("NOT is_long"), n_subsets or 0, n_matches, group_size))
+    if not n_long:
+        return known
+    more, n_more = materialize_counted(_long_matches(holders, known, n_matches, group_size))
+    changed, n_groups = broadcast_if_small(more.select("offer_id")), 2 * n_more * n_matches // group_size + 1
+    better = _merged(known.join(changed, "offer_id", "left_semi").unionByName(more), n_groups, n_matches)
+    return materialize(known.join(changed, "offer_id", "left_anti").unionByName(better))
+
+
+def _further_matches(tagged: DataFrame, holders: DataFrame, matches: DataFrame, n_matches: int) -> DataFrame:
+    """The matches of the offers that are no ``holders``: other employers' holders of the very same tags if there are
+    enough of them, or else the ``matches`` of a holder of their own employer, which then exists.
     """
-    entries = sets.select("tag_set", "floor", F.size("tags").alias("n_tags"), F.explode(_tag_hashes()).alias("tag"))
-    counted = lookup_join(entries, entries.groupBy("tag").count(), ["tag"], ["tag_set"])
-    n_left = F.row_number().over(Window.partitionBy("tag_set").orderBy(F.desc("count"), "tag"))
-    entries = materialize(counted.withColumn("n_left", n_left).drop("count"))
-
-    is_long = F.col("n_tags") > combined_tags
-    prefixes = entries.where(f"n_left / greatest(n_tags, {combined_tags + 1}) >= floor")
-    prefixes = prefixes.withColumn("other_is_long", F.explode(F.lit([True, False])))
-    prefixes = prefixes.where(is_long | F.col("other_is_long"))
-    others = entries.select("tag", is_long, "tag_set", "n_tags", "n_left")
-    others = _shared_out(others.toDF("tag", "other_is_long", "other_set", "other_size", "other_left"), "other_set")
-    met = lookup_join(others, prefixes, ["tag", "other_is_long"], ["other_set"], how="inner")
-    at_most = F.expr("least(n_left, other_left) / (n_tags + other_size - least(n_left, other_left))")
-    pairs = materialize(met.where(at_most >= F.col("floor")).select("tag_set", "other_set").distinct())
-
-    pairs = lookup_join(pairs, sets.select("tag_set", "tags", "floor"), ["tag_set"], ["other_set"])
-    other_tags = sets.select("tag_set", "tags").toDF("other_set", "other_tags")
-    scored = lookup_join(pairs, other_tags, ["other_set"], ["tag_set"]).withColumn("similarity", _similarity())
-    return scored.where("similarity >= floor").select("tag_set", "other_set", "similarity")
-
-
-def _long_matches(tagged: DataFrame, known: DataFrame, n_matches: int, combined_tags: int) -> DataFrame:
-    """Matches in which either list is long, including all that are among an offer's best beside the ``known`` ones."""
-    close = materialize(_close_sets(materialize(_tag_sets(tagged, known, n_matches)), combined_tags))
-    offers = tagged.select("tag_set", "offer_id", "company")
-    holders = _enough_for_any_employer(offers, "tag_set", ["offer_id"], n_matches).drop("place")
-    rivals = lookup_join(close, holders.toDF("other_set", "similar_offer_id", "company"), ["other_set"], ["tag_set"])
-    best = _enough_for_any_employer(rivals, "tag_set", [F.desc("similarity"), "similar_offer_id"], n_matches)
-    met = lookup_join(offers, best.withColumnRenamed("company", "rival"), ["tag_set"], ["offer_id"], how="inner")
-    return met.where("rival != company").select(*known.columns)
+    twins = F.sort_array(F.collect_list(F.struct("offer_id", "company"))).alias("twins")
+    sets = holders.groupBy("level", F.sort_array("tags").alias("tags")).agg(twins).where(F.size("twins") >= n_matches)
+    offers = lookup_join(tagged, sets, ["level", "tags"], ["offer_id"], how="inner")
+    further = offers.where("NOT array_contains(twins.offer_id, offer_id)").selectExpr(
+        "offer_id",
+        f"slice(filter(twins, twin -> twin.company != company).offer_id, 1, {n_matches}) AS rivals",
+        "get(filter(twins, twin -> twin.company = company), 0).offer_id AS holder",
+    )
+    further, has_enough = materialize(further), F.size("rivals") == n_matches
+    equals = further.where(has_enough).withColumn("similarities", F.array_repeat(F.lit(1.0), n_matches))
+    lacking = further.where(~has_enough).drop("rivals")
+    wanted = broadcast_if_small(lacking.select("holder").distinct())
+    by_holder = matches.withColumnRenamed("offer_id", "holder").join(wanted, "holder", "left_semi")
+    return equals.unionByName(lookup_join(lacking, by_holder, ["holder"], ["offer_id"], how="inner")).drop("holder")
 
 
-def similar_offers(offers: DataFrame, n_matches: int = N_MATCHES, combined_tags: int = COMBINED_TAGS) -> DataFrame:
+def similar_offers(
+    offers: DataFrame, n_matches: int = N_MATCHES, combined_tags: int = COMBINED_TAGS, group_size: int = GROUP_SIZE
+) -> DataFrame:
     """The ``n_matches`` offers of other employers and the same seniority with the most similar tags, ranked from 1.
 
     Offers without employer or tags take no part, and a match shares at least one tag. The similarities and the choice
-    are exact, and ties go to the smaller id. ``combined_tags`` only sets the length beyond which a list counts as long.
+    are exact, and ties go to the smaller id. ``combined_tags`` only sets the length beyond which a list counts as long,
+    and ``group_size`` about how many subsets or tags a task holds at once.
     """
     tagged = offers.where("company_name IS NOT NULL").select(
         "offer_id",
-        "position_level",
+        F.xxhash64("position_level").alias("level"),
         F.xxhash64("company_name").alias("company"),
-        F.sort_array(distinct_entries("technologies_required")).alias("tags"),
+        F.sort_array(F.transform(distinct_entries("technologies_required"), lambda tag: F.xxhash64(tag))).alias("tags"),
     )
-    tagged = materialize(tagged.where("size(tags) > 0").withColumn("tag_set", fingerprint("position_level", "tags")))
-    known = materialize(_block_matches(tagged, n_matches, combined_tags))
-    scored = known.union(_long_matches(tagged, known, n_matches, combined_tags)).distinct()
-    ranked = _first(scored, ["offer_id"], [F.desc("similarity"), "similar_offer_id"], n_matches)
-    return ranked.select("offer_id", F.col("place").alias("match_rank"), "similar_offer_id", "similarity")
+    tagged = materialize(tagged).where("size(tags) > 0")
+    holders = _enough_for_any_employer(tagged, ["level", "tags"], ["offer_id"], n_matches)
+    holders = materialize(holders.withColumn("tags", _rare_first(tagged)))
+    matches = _holder_matches(holders, n_matches, combined_tags, group_size)
+    matches = matches.unionByName(_further_matches(tagged, holders, matches, n_matches))
+    ranked = matches.select("offer_id", "similarities", F.posexplode("rivals").alias("at", "similar_offer_id"))
+    return ranked.selectExpr("offer_id", "at + 1 AS match_rank", "similar_offer_id", "similarities[at] AS similarity")

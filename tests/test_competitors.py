@@ -2,7 +2,10 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
+
 from offerlake.analytics.competitors import similar_offers
+from offerlake.sources import scratch
 
 OFFERS = "offer_id string, company_name string, position_level string, technologies_required array<string>"
 
@@ -18,8 +21,8 @@ def made_up_offers() -> list[tuple]:
     return offers + [("few", "agency", "head", tags[:40]), ("rivals", "firm0", "head", tags[39:80])]
 
 
-def test_the_best_matches_are_exact_for_lists_of_any_length(spark, either_route):
-    offers, expected = made_up_offers(), []
+def best_of_all_pairs(offers: list[tuple]) -> list[tuple]:
+    expected = []
     for offer_id, company, level, tags in offers:
         rivals = sorted(
             (-len({*tags} & {*other_tags}) / len({*tags, *other_tags}), other_id)
@@ -27,4 +30,27 @@ def test_the_best_matches_are_exact_for_lists_of_any_length(spark, either_route)
             if other_company != company and other_level == level and {*tags} & {*other_tags}
         )
         expected += [(offer_id, rank, other_id, -share) for rank, (share, other_id) in enumerate(rivals[:5], 1)]
+    return expected
+
+
+def test_the_best_matches_are_exact_for_lists_of_any_length(spark, either_route):
+    offers = made_up_offers()
+    expected = best_of_all_pairs(offers)
     assert sorted(map(tuple, similar_offers(spark.createDataFrame(offers, OFFERS)).collect())) == sorted(expected)
+
+
+def test_common_tags_and_many_copies_are_split_over_groups_without_losing_a_match(spark):
+    random, tags = Random(1), [f"tag{n}" for n in range(7)]
+    offers = [(f"a{n}", f"firm{n % 9 // 2}", "mid", random.sample(tags, random.randint(1, 3))) for n in range(500)]
+    offers += [(f"b{n}", "agency" if n > 2 else "firm0", "mid", tags[:4]) for n in range(40)] + made_up_offers()
+    found = similar_offers(spark.createDataFrame(offers, OFFERS), combined_tags=4, group_size=256)
+    assert sorted(map(tuple, found.collect())) == sorted(best_of_all_pairs(offers))
+
+
+def test_neither_subsets_nor_candidate_pairs_are_stored(spark, tmp_path, monkeypatch):
+    random, tags = Random(2), [f"tag{n}" for n in range(40)]
+    offers = [(str(n), f"firm{n}", "mid", random.sample(tags, 8 if n % 2 else 20)) for n in range(1200)]
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    found = similar_offers(spark.createDataFrame(offers, OFFERS)).collect()
+    assert sorted(map(tuple, found)) == sorted(best_of_all_pairs(offers))
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) < 10 * len(offers)
