@@ -1,16 +1,15 @@
 """Dashboard counts that follow curated rows as they land.
 
-Spark's state store holds each offer's current row. A batch looks up only its own offers there, and moves what the
-changed ones contribute from one total to another, so its cost does not grow with the number of stored offers.
+A streaming aggregate keeps in Spark's state store the newest rows that each batch brought of an offer. A batch looks up
+only its own offers there, and moves what the changed ones contribute from one total to another, so its cost does not
+grow with the number of stored offers.
 """
 
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from offerlake import schemas
 from offerlake.analytics.market import with_known_region
@@ -50,19 +49,16 @@ def _changed_offers(rows: DataFrame) -> DataFrame:
             newest = pa.table(batch).group_by("offer_id", use_threads=False).aggregate([("row", "min")])
             yield from newest.select(["offer_id", "row_min"]).rename_columns(batch.schema.names).to_batches()
 
-    def advance(_: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        now, before = min(min(part["row"]) for part in arrived), state.get[0] if state.exists else None
-        if before is None or now < before:
-            state.update((now,))
-            yield pd.DataFrame({"now": [now], "before": [before]})
-
     offers = rows.where("offer_id IS NOT NULL").select("offer_id", _sortable_row().alias("row"))
     # Copies of an offer are reduced to one before the shuffle.
-    by_offer = offers.mapInArrow(newest_of_each, offers.schema).groupBy("offer_id")
-    changes = by_offer.applyInPandasWithState(
-        advance, "now string, before string", "row string", "update", GroupStateTimeout.NoTimeout
-    )
-    return changes.select(_share("now"), _share("before"))
+    newest = offers.mapInArrow(newest_of_each, offers.schema)
+    # In a stream this is the time at which the batch was planned, which a replay of the batch keeps.
+    batch = F.unix_micros(F.current_timestamp())
+    arrived = newest.select("offer_id", F.struct("row", batch.alias("batch")).alias("version"))
+    seen = arrived.groupBy("offer_id").agg(F.collect_set("version").alias("versions"))
+    earlier = F.filter("versions", lambda version: version["batch"] != batch)
+    changes = seen.select(F.array_min("versions.row").alias("now"), F.array_min(earlier["row"]).alias("before"))
+    return changes.where("now IS DISTINCT FROM before").select(_share("now"), _share("before"))
 
 
 def _applied(totals: DataFrame, changes: DataFrame) -> DataFrame:
