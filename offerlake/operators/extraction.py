@@ -21,12 +21,14 @@ from offerlake.functions.text import empty_to_null, without_nulls
 from offerlake.operators import markup
 from offerlake.operators.markup import Probe, Selector, read_page, tag_reader
 from offerlake.operators.skew import spread_over_cores
+from offerlake.session import bound_python_batches
 
 # The page reader travels with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 
-# A batch is handed over early once the values that outgrew their pages add up to this.
-_BATCH_BYTES = 32 << 20
+# Values take several times their pages' size as Python objects, so they are handed over whenever the pages read, and
+# the values that outgrew them, add up to this.
+_BATCH_BYTES = 1 << 20
 
 _PADDING = r"\p{IsWhite_Space}\x1c-\x1f"
 # One comma-separated entry, from its first to its last character that is not white space.
@@ -98,14 +100,16 @@ def read_probes(pages: DataFrame, probes: Mapping[str, Probe], keep: Sequence[st
         for batch in batches:
             rows, n_bytes = [], 0
             for n_read, html in enumerate(batch["_html"], start=1):
-                row, row_bytes = read_page(html.as_py() or b"", probes, read_tag)
+                page = html.as_py() or b""
+                row, row_bytes = read_page(page, probes, read_tag)
                 rows.append(row)
-                n_bytes += row_bytes
+                n_bytes += len(page) + row_bytes
                 if n_bytes >= _BATCH_BYTES or n_read == len(batch):
                     kept = batch.slice(n_read - len(rows), len(rows)).columns[:-1]
                     yield pa.record_batch([*kept, *map(pa.array, zip(*rows), kinds)], [*keep, *added])
                     rows, n_bytes = [], 0
 
+    bound_python_batches(pages.sparkSession)
     source = spread_over_cores(pages.select(*keep, F.col("html").cast("binary").alias("_html")))
     return source.mapInArrow(read_batches, schemas.schema(source.schema[:-1], **added))
 

@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _MAX_CONCURRENT_ACTIONS = 4
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The JVM does not compile methods of over 8,000 bytes, so very wide stages run faster in small pieces.
 COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
@@ -27,7 +28,7 @@ _SQL_DEFAULTS = {
     # A batch of the default 4,096 rows would hold over a gigabyte of large pages.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Each Python worker and its task hold several copies of a batch, outside the memory that Spark manages.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    _ARROW_BATCH_BYTES: "8m",
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -43,6 +44,14 @@ def build_session(
     return spark
 
 
+def bound_python_batches(spark: SparkSession) -> None:
+    """Give a session that was opened elsewhere the library's limit on the bytes sent to a Python worker at a time.
+
+    Spark reads the limit only when a plan runs, so it stays set. A limit of the session's own is kept.
+    """
+    spark.conf.set(_ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, _SQL_DEFAULTS[_ARROW_BATCH_BYTES]))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the caller's own back."""
