@@ -6,7 +6,7 @@ A large class is factored again into subclasses, so that every word is reached b
 For each choice, every n-gram and skip feature of the history hashes to one of a fixed number of rows of weights.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,8 @@ _UNUSED_LOGIT = -60.0
 _BATCH_TOKENS = 2048
 _PRIOR_VISITS = 64.0
 _FEW_USES = 6
+# So many rows of ``WIDTH`` values stay in a core's own cache from one operation to the next.
+_CACHED_ROWS = 1024
 # numpy copies a row faster as one opaque value.
 _WHOLE_ROW = f"V{4 * WIDTH}"
 
@@ -125,26 +127,36 @@ class _Choices(NamedTuple):
     tokens: np.ndarray
 
 
+def _pieces(n_rows: int) -> Iterator[slice]:
+    return (slice(start, start + _CACHED_ROWS) for start in range(0, n_rows, _CACHED_ROWS))
+
+
 def _sum_by_row(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct weight rows of some choices, how many choices use each, and the sum of their gradients.
+    """The distinct weight rows of some choices, how many choices use each, and where ``gradient`` has their sum.
 
-    Nearly all rows are used a few times at most. With the busiest first, the n-th uses of all rows are added as one
-    slice, which is several times faster than numpy's segmented sum. That is left with the rest of the busy ones.
+    Most rows are used once, and their sum is that choice's own gradient. The other sums go after the choices'.
+    With the busiest first, the n-th uses of all rows are added as one slice, which is several times faster than
+    numpy's segmented sum. That is left with the rest of the busy ones.
     """
-    uses = np.sort(rows << 32 | np.arange(len(gradient)), axis=None)
+    n_choices = rows.shape[1]
+    uses = np.sort(rows << 32 | np.arange(n_choices), axis=None)
     rows, choices = uses >> 32, uses & 0xFFFFFFFF
     starts = run_starts(rows)
     sizes = np.diff(starts, append=len(rows))
-    busiest_first = np.argsort(-sizes.astype(np.int16), kind="stable")
-    starts, sizes = starts[busiest_first], sizes[busiest_first]
-    sums = gradient.take(choices[starts], axis=0)
-    for use in range(1, _FEW_USES):
-        n_rows = np.count_nonzero(sizes > use)
-        sums[:n_rows] += gradient.take(choices[starts[:n_rows] + use], axis=0)
-    n_more = sizes[sizes > _FEW_USES] - _FEW_USES
-    rest = gradient.take(choices[ranges(starts[: len(n_more)] + _FEW_USES, n_more)], axis=0)
-    sums[: len(n_more)] += np.add.reduceat(rest, offsets(n_more)[:-1])
-    return rows[starts], sizes, sums
+    shared = np.flatnonzero(sizes > 1)
+    shared = shared[np.argsort(-sizes[shared].astype(np.int16), kind="stable")]
+    places, all_sums = choices[starts], gradient[n_choices : n_choices + len(shared)]
+    places[shared] = n_choices + np.arange(len(shared))
+    for piece in _pieces(len(shared)):
+        firsts, n_uses = starts[shared[piece]], sizes[shared[piece]]
+        sums = np.add(*(gradient.take(choices[firsts + use], axis=0) for use in (0, 1)), out=all_sums[piece])
+        for use in range(2, min(n_uses[0], _FEW_USES)):
+            n_rows = np.count_nonzero(n_uses > use)
+            sums[:n_rows] += gradient.take(choices[firsts[:n_rows] + use], axis=0)
+        if len(n_more := n_uses[n_uses > _FEW_USES] - _FEW_USES):
+            rest = gradient.take(choices[ranges(firsts[: len(n_more)] + _FEW_USES, n_more)], axis=0)
+            sums[: len(n_more)] += np.add.reduceat(rest, offsets(n_more)[:-1])
+    return rows[starts], sizes, places
 
 
 class MaxentModel:
@@ -172,10 +184,10 @@ class MaxentModel:
         rows = mix(features.take(tokens, axis=1) + mix(nodes)).view(np.int64) & len(self.weights) - 1
         return _Choices(rows, self.classes.prior_rows(nodes), outcomes, tokens)
 
-    def _odds(self, choices: _Choices) -> tuple[np.ndarray, np.ndarray]:
-        """The unnormalized probabilities of all outcomes, and their sum for each choice."""
-        logits = self._biases.take(choices.priors, axis=0)
-        for rows in choices.rows:
+    def _odds(self, choices: _Choices, piece: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The unnormalized probabilities of all outcomes, and their sum, for each choice in a ``piece``."""
+        logits = self._biases.take(choices.priors[piece], axis=0)
+        for rows in choices.rows[:, piece]:
             logits += self.weights.take(rows, axis=0)
         odds = np.exp(logits.clip(_UNUSED_LOGIT, -_UNUSED_LOGIT, out=logits), out=logits)
         return odds, np.einsum("ij->i", odds)
@@ -186,9 +198,11 @@ class MaxentModel:
         for start in range(0, len(slots), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
             choices = self._choices(features[:, batch], slots[batch])
-            odds, totals = self._odds(choices)
-            chosen = odds[np.arange(len(odds)), choices.outcomes].astype(np.float64)
-            scores[batch] += np.bincount(choices.tokens, np.log10(chosen / totals))
+            shares = np.empty(len(choices.tokens))
+            for piece in _pieces(len(shares)):
+                odds, totals = self._odds(choices, piece)
+                shares[piece] = odds[np.arange(len(odds)), choices.outcomes[piece]].astype(np.float64) / totals
+            scores[batch] += np.bincount(choices.tokens, np.log10(shares))
         return scores
 
     def learn(self, features: np.ndarray, slots: np.ndarray, rate: float, visits: np.ndarray) -> None:
@@ -198,15 +212,23 @@ class MaxentModel:
         """
         order = np.random.default_rng(0).permutation(len(slots))
         features, slots = features.take(order, axis=1), slots[order]
+        gradient = np.empty((0, WIDTH), np.float32)
         for start in range(0, len(slots), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
             choices = self._choices(features[:, batch], slots[batch])
-            gradient, totals = self._odds(choices)
-            gradient /= -totals[:, None]
-            gradient[np.arange(len(gradient)), choices.outcomes] += 1
-            gradient *= self._step_scales.take(choices.priors, axis=0)
-            rows, n_visits, steps = _sum_by_row(choices.rows, gradient)
-            visits[rows] += n_visits
-            steps *= (rate / np.sqrt(_PRIOR_VISITS + visits[rows])).astype(np.float32)[:, None]
-            steps += self.weights.take(rows, axis=0)
-            self.weights.view(_WHOLE_ROW).put(rows, steps.view(_WHOLE_ROW))
+            n_choices = len(choices.tokens)
+            if len(gradient) < n_choices + choices.rows.size // 2:
+                gradient = np.empty((n_choices + choices.rows.size, WIDTH), np.float32)
+            for piece in _pieces(n_choices):
+                errors, totals = self._odds(choices, piece)
+                errors /= -totals[:, None]
+                errors[np.arange(len(errors)), choices.outcomes[piece]] += 1
+                np.multiply(errors, self._step_scales.take(choices.priors[piece], axis=0), gradient[:n_choices][piece])
+            rows, n_visits, places = _sum_by_row(choices.rows, gradient)
+            visits[rows] = n_visits = visits[rows] + n_visits
+            rates = (rate / np.sqrt(_PRIOR_VISITS + n_visits)).astype(np.float32)[:, None]
+            for piece in _pieces(len(rows)):
+                steps = gradient.take(places[piece], axis=0)
+                steps *= rates[piece]
+                steps += self.weights.take(rows[piece], axis=0)
+                self.weights.view(_WHOLE_ROW).put(rows[piece], steps.view(_WHOLE_ROW))

@@ -1,6 +1,7 @@
 """The language model's counts against a dictionary, and its scores against the laws of probability."""
 
 import math
+import tracemalloc
 from collections import Counter
 from random import Random
 
@@ -91,6 +92,19 @@ def test_every_word_has_its_add_one_prior_and_a_learnable_place_of_its_own(by_co
     assert len(np.unique(scores)) > 0.999 * len(slots)
 
 
+def test_a_batch_is_scored_in_pieces_that_fit_the_cache():
+    slots = np.random.default_rng(0).integers(1, 300_000, 2000)
+    weights = np.random.default_rng(1).random((1 << 12, WIDTH), np.float32)
+    maxent, features = MaxentModel(WordClasses({1: 300_000}), weights), history_features(slots, np.array([2000]))
+    one_by_one = [maxent.log10_probabilities(features[:, [at]], slots[[at]])[0] for at in range(len(slots))]
+    tracemalloc.start()
+    scores = maxent.log10_probabilities(features, slots)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_allclose(scores, one_by_one, rtol=1e-6)
+    assert peak_bytes < 2 << 20
+
+
 def test_averaging_in_a_tree_gives_the_same_weights(spark, nothing_is_small):
     docs, settings = frame(spark, TRAINING[:200]).repartition(7, "doc_id"), dict(n_rounds=1, trainer_bytes=20_000)
     at_once, in_a_tree = (train_language_model(docs, 10, fan_in=n, **settings).maxent.weights for n in (100, 2))
