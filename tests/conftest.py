@@ -3,6 +3,7 @@ import os
 import uuid
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from offerlake.operators import skew
@@ -80,3 +81,26 @@ def either_route(request):
     """Run a test once as on small tables and once as on large ones."""
     if request.param == "shuffled":
         request.getfixturevalue("nothing_is_small")
+
+
+@pytest.fixture
+def small_workers(spark, nothing_is_small, monkeypatch):
+    """Fail a task that takes over 9 MiB or returns over 2 MiB in one batch, in a session with no limit of its own."""
+    frame_type, limit = type(spark.range(0)), "spark.sql.execution.arrow.maxBytesPerBatch"
+    map_in_arrow = frame_type.mapInArrow
+
+    def at_most(n_bytes: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+        if batch.nbytes > n_bytes:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes")
+        return batch
+
+    def watched(rows, read, schema):
+        def checked(batches):
+            return (at_most(2 << 20, found) for found in read(at_most(9 << 20, batch) for batch in batches))
+
+        return map_in_arrow(rows, checked, schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched)
+    with session_settings(spark, {limit: "1g"}):
+        spark.conf.unset(limit)
+        yield
