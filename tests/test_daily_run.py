@@ -157,3 +157,12 @@ def test_offers_over_the_budget_wait_for_the_next_day(lake, history):
     publish(lake, {0: [3, 1, 2], 1: [3, 1, 2]})
     daily.backfill(lake, history, settings=daily.RunSettings(budget=2))
     assert loads(history) == [(0, 1), (0, 3), (1, 2)]
+
+
+def test_a_backfill_of_many_offer_pages_fits_small_workers(lake, history, small_workers, tmp_path):
+    # Made-up titles, which add up to more than a worker may hold at once.
+    fetches = [detail_page(n, n, "x" * 60_000) for n in range(10, 410)]
+    write_parquet(tmp_path / "details" / "more.parquet", fetches, schemas.DETAIL_PAGES)
+    publish(lake, {0: list(range(10, 410))})
+    daily.backfill(lake, history)
+    assert values(lake.run_log.read(), "n_cards", "n_enriched", "total_rows") == [(400, 400, 400)]
