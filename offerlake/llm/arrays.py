@@ -40,6 +40,20 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def order_of_hashes(hashes: np.ndarray) -> np.ndarray:
+    """The positions of signed 64-bit hashes in ascending order.
+
+    Sorting values is several times faster than sorting positions, so each position rides in the low bits of its hash.
+    The rare hashes that differ only in those bits are put right afterwards.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    order = hashes & ~low_bits | np.arange(len(hashes))
+    order.sort()
+    order &= low_bits
+    ordered = hashes.take(order)
+    return order[np.argsort(ordered, kind="stable")] if (ordered[1:] < ordered[:-1]).any() else order
+
+
 class Groups(NamedTuple):
     """Equal values brought together. All fields but the last have one entry per distinct value, ascending."""
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.llm.arrays import group
+from offerlake.llm.arrays import run_starts, order_of_hashes
 from offerlake.llm.exchange import KeyExchange, Questions, Sharding, corpus_bytes
 from offerlake.llm.maxent import WIDTH, MaxentModel, Tokens, WordClasses, history_features
 from offerlake.llm.words import CHUNK_BYTES, chunks, each_value, text_bytes
@@ -91,8 +91,16 @@ class _WordShard:
 
     def __init__(self, docs: pa.Table):
         self.tokens = Tokens(docs["text"].to_pylist())
-        self.distinct = group(self.tokens.keys)
-        self.questions = Questions(self.distinct.keys)
+        keys = np.sort(self.tokens.keys)
+        self._starts = run_starts(keys)
+        self.questions = Questions(keys[self._starts])
+
+    def question_nos(self) -> np.ndarray:
+        """For each token, the position of its key among the questions."""
+        found = np.empty(len(self.tokens.keys), np.int32)
+        sizes = np.diff(self._starts, append=len(found))
+        found[order_of_hashes(self.tokens.keys)] = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        return found
 
 
 class _TrainingShard(_WordShard):
@@ -104,7 +112,7 @@ class _TrainingShard(_WordShard):
         self.slot_type, self.round_nos = slot_type, docs["round_no"]
 
     def finish(self, slots: np.ndarray) -> pa.Table:
-        texts = np.split(slots.astype(self.slot_type)[self.distinct.of_value], self.tokens.firsts[1:])
+        texts = np.split(slots.astype(self.slot_type)[self.question_nos()], self.tokens.firsts[1:])
         return pa.table({"round_no": self.round_nos, "slots": [text.tobytes() for text in texts]})
 
 
@@ -120,7 +128,7 @@ def _changes(blocks: list[int], n_tokens: list[int], changes: list[np.ndarray],
 
 def _train_task(start: MaxentModel, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How one task's documents change the weights, in blocks."""
-    model, visits, n_tokens = MaxentModel(start.classes, start.weights.copy()), np.zeros(len(start.weights), int), 0
+    model, visits, n_tokens = start.copy(), np.zeros(len(start.weights), int), 0
     slot_type = start.classes.slot_type
     for texts in chunks((text for batch in batches for text in each_value(batch["slots"])), CHUNK_BYTES):
         slots = np.frombuffer(b"".join(texts), slot_type).astype(np.int64)
@@ -196,7 +204,7 @@ class _ScoredShard(_WordShard):
         self.model, self.doc_ids = model, docs["doc_id"]
 
     def finish(self, distinct_slots: np.ndarray) -> pa.Table:
-        tokens, word, classes = self.tokens, self.distinct.of_value, self.model.classes
+        tokens, word, classes = self.tokens, self.question_nos(), self.model.classes
         slots, counts = distinct_slots[word], classes.counts(distinct_slots)
         return pa.table(
             {

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from offerlake.llm.arrays import look_up, mix, offsets, ranges, run_starts
+from offerlake.llm.arrays import GOLDEN, look_up, mix, offsets, ranges, run_starts
 from offerlake.llm.words import Words
 
 # A feature is the words at some distances before the predicted one: a bigram, a trigram and two skip bigrams.
@@ -28,10 +28,19 @@ _UNUSED_LOGIT = -60.0
 _BATCH_TOKENS = 2048
 _PRIOR_VISITS = 64.0
 _FEW_USES = 6
-# So many rows of ``WIDTH`` values stay in a core's own cache from one operation to the next.
-_CACHED_ROWS = 1024
+# So many rows of ``WIDTH`` values, or the hashes of so many tokens, stay in a core's own cache between operations.
+_CACHED_ROWS = 768
+_CACHED_TOKENS = 8192
+_CACHE_LINE_BYTES = 64
+# A choice reads only the start of its rows, in the least of these widths that holds all its outcomes.
+_WIDTHS = (WIDTH // 8, WIDTH // 4, WIDTH // 2, WIDTH)
 # numpy copies a row faster as one opaque value.
-_WHOLE_ROW = f"V{4 * WIDTH}"
+_WHOLE_ROW = np.dtype(f"V{4 * WIDTH}")
+_NODE_HASH_BITS = 14
+
+
+def _pieces(stop: int, size: int = _CACHED_ROWS, start: int = 0) -> Iterator[slice]:
+    return (slice(first, min(first + size, stop)) for first in range(start, stop, size))
 
 
 class Tokens:
@@ -53,13 +62,19 @@ def history_features(slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
     A history never reaches into the text before.
     """
-    words, places, rows = slots.astype(np.uint64), ranges(0, lengths), []
-    for number, distances in enumerate(FEATURES):
-        hashes = mix(np.full(1, number))
-        for distance in distances:
-            hashes = mix(hashes + np.where(places < distance, _START, np.roll(words, distance)))
-        rows.append(hashes.astype(np.uint32))
-    return np.stack(rows)
+    reach, places = max(map(max, FEATURES)), ranges(0, lengths)
+    words, rows = np.pad(slots, (reach, 0)).astype(np.uint64), np.empty((len(FEATURES), len(slots)), np.uint32)
+    for piece in _pieces(len(slots), _CACHED_TOKENS):
+        before = {n: np.where(places[piece] < n, _START, words[reach - n :][piece]) for n in range(1, reach + 1)}
+        for row, hashes, distances in zip(rows, mix(np.arange(len(FEATURES))), FEATURES):
+            for distance in distances:
+                hashes = mix(hashes + before[distance])
+            row[piece] = hashes
+    return rows
+
+
+def _node_hashes(nodes: np.ndarray) -> np.ndarray:
+    return (nodes.view(np.uint64) * GOLDEN >> 64 - _NODE_HASH_BITS).view(np.int64)
 
 
 class WordClasses:
@@ -86,6 +101,8 @@ class WordClasses:
         # One distribution for each of those nodes, the root first, and a last one for all others.
         masses = np.vstack([np.diff(self._mass_below(bounds)), np.ones(WIDTH)])
         self.priors = (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+        self._prior_row_by_hash = np.full(1 << _NODE_HASH_BITS, len(self._uneven))
+        np.minimum.at(self._prior_row_by_hash, _node_hashes(self._uneven), np.arange(len(self._uneven)))
 
     def _mass_below(self, slots: np.ndarray | int) -> np.ndarray:
         return np.interp(slots, self._runs, self._run_masses)
@@ -114,49 +131,72 @@ class WordClasses:
         return tuple(map(np.concatenate, zip(*steps)))
 
     def prior_rows(self, nodes: np.ndarray) -> np.ndarray:
-        """Each node's row of ``priors``."""
-        return look_up(self._uneven, np.arange(len(self._uneven)), nodes, default=len(self._uneven))
+        """Each node's row of ``priors``. Only nodes whose hash leads to another one's row are searched for."""
+        rows, n_uneven = self._prior_row_by_hash.take(_node_hashes(nodes)), len(self._uneven)
+        clashes = np.flatnonzero((rows < n_uneven) & (self._uneven.take(rows, mode="clip") != nodes))
+        rows[clashes] = look_up(self._uneven, np.arange(n_uneven), nodes[clashes], default=n_uneven)
+        return rows
 
 
 class _Choices(NamedTuple):
-    """Softmax decisions: the weight rows and the prior of each, and what was chosen for which token."""
+    """Softmax decisions, narrowest first: the weight rows and the prior of each, and what was chosen for which token.
+
+    ``step_nos`` are their positions in ``WordClasses.paths``, and ``pieces`` are runs of them, each with its width.
+    """
 
     rows: np.ndarray
     priors: np.ndarray
     outcomes: np.ndarray
     tokens: np.ndarray
+    step_nos: np.ndarray
+    pieces: list[tuple[slice, int]]
+
 
+def _zero_rows(n_rows: int) -> np.ndarray:
+    """Rows of ``WIDTH`` zeros that start on a cache line. numpy's own straddle lines, which slows every access."""
+    memory = np.zeros(n_rows * _WHOLE_ROW.itemsize + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray((n_rows, WIDTH), np.float32, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)
 
-def _pieces(n_rows: int) -> Iterator[slice]:
-    return (slice(start, start + _CACHED_ROWS) for start in range(0, n_rows, _CACHED_ROWS))
 
+def _two_pieces() -> np.ndarray:
+    """Room in which piece after piece is worked on."""
+    return _zero_rows(2 * _CACHED_ROWS).reshape(2, -1, WIDTH)
 
-def _sum_by_row(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def _take(table: np.ndarray, rows: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Some ``rows`` of a table, at the start of ``room``. In its default mode numpy would copy them twice."""
+    return table.take(rows, 0, room[: len(rows)], "clip")
+
+
+def _sum_by_row(batch: _Choices, gradient: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct weight rows of some choices, how many choices use each, and where ``gradient`` has their sum.
 
     Most rows are used once, and their sum is that choice's own gradient. The other sums go after the choices'.
     With the busiest first, the n-th uses of all rows are added as one slice, which is several times faster than
     numpy's segmented sum. That is left with the rest of the busy ones.
     """
-    n_choices = rows.shape[1]
-    uses = np.sort(rows << 32 | np.arange(n_choices), axis=None)
-    rows, choices = uses >> 32, uses & 0xFFFFFFFF
+    n_choices = len(batch.step_nos)
+    bits, choice_of_step = n_choices.bit_length(), np.empty(n_choices, int)
+    choice_of_step[batch.step_nos] = np.arange(n_choices)
+    kind = np.uint64 if batch.rows.max() >> 32 - bits else np.uint32
+    uses = np.sort(batch.rows.astype(kind) << bits | batch.step_nos.astype(kind), axis=None)
+    rows, choices = uses >> bits, choice_of_step.take(uses & (1 << bits) - 1)
     starts = run_starts(rows)
     sizes = np.diff(starts, append=len(rows))
     shared = np.flatnonzero(sizes > 1)
     shared = shared[np.argsort(-sizes[shared].astype(np.int16), kind="stable")]
-    places, all_sums = choices[starts], gradient[n_choices : n_choices + len(shared)]
+    places, all_sums = choices.take(starts), gradient[n_choices : n_choices + len(shared)]
     places[shared] = n_choices + np.arange(len(shared))
     for piece in _pieces(len(shared)):
         firsts, n_uses = starts[shared[piece]], sizes[shared[piece]]
-        sums = np.add(*(gradient.take(choices[firsts + use], axis=0) for use in (0, 1)), out=all_sums[piece])
+        sums = np.add(*(_take(gradient, choices[firsts + use], room[use]) for use in (0, 1)), out=all_sums[piece])
         for use in range(2, min(n_uses[0], _FEW_USES)):
             n_rows = np.count_nonzero(n_uses > use)
-            sums[:n_rows] += gradient.take(choices[firsts[:n_rows] + use], axis=0)
+            sums[:n_rows] += _take(gradient, choices[firsts[:n_rows] + use], room[0])
         if len(n_more := n_uses[n_uses > _FEW_USES] - _FEW_USES):
             rest = gradient.take(choices[ranges(firsts[: len(n_more)] + _FEW_USES, n_more)], axis=0)
             sums[: len(n_more)] += np.add.reduceat(rest, offsets(n_more)[:-1])
-    return rows[starts], sizes, places
+    return rows.take(starts).astype(int), sizes, places
 
 
 class MaxentModel:
@@ -166,8 +206,10 @@ class MaxentModel:
         self.classes, self.weights = classes, weights
         is_used = classes.priors > 0
         priors = np.where(is_used, classes.priors, 1).astype(np.float32)
-        self._biases = np.where(is_used, np.log(priors), np.float32(_UNUSED_LOGIT))
-        self._step_scales = is_used / np.sqrt(priors)
+        biases, step_scales = np.where(is_used, np.log(priors), np.float32(_UNUSED_LOGIT)), is_used / np.sqrt(priors)
+        self._biases = {width: biases[:, :width].copy() for width in _WIDTHS}
+        self._step_scales = {width: step_scales[:, :width].copy() for width in _WIDTHS}
+        self._width_nos = np.searchsorted(_WIDTHS, WIDTH - is_used[:, ::-1].argmax(axis=1)).astype(np.uint8)
 
     def __getstate__(self) -> tuple:
         """Every executor keeps each model that it is sent on disk, so rows of zeros are left out."""
@@ -176,32 +218,52 @@ class MaxentModel:
 
     def __setstate__(self, state: tuple) -> None:
         classes, is_learnt, rows = state
-        self.__init__(classes, np.zeros((len(is_learnt), WIDTH), np.float32))
+        self.__init__(classes, _zero_rows(len(is_learnt)))
         self.weights[is_learnt] = rows
 
+    def copy(self) -> "MaxentModel":
+        """The same model with weights of its own, to learn on."""
+        weights = _zero_rows(len(self.weights))
+        weights[:] = self.weights
+        return MaxentModel(self.classes, weights)
+
     def _choices(self, features: np.ndarray, slots: np.ndarray) -> _Choices:
         tokens, nodes, outcomes = self.classes.paths(slots)
-        rows = mix(features.take(tokens, axis=1) + mix(nodes)).view(np.int64) & len(self.weights) - 1
-        return _Choices(rows, self.classes.prior_rows(nodes), outcomes, tokens)
-
-    def _odds(self, choices: _Choices, piece: slice) -> tuple[np.ndarray, np.ndarray]:
-        """The unnormalized probabilities of all outcomes, and their sum, for each choice in a ``piece``."""
-        logits = self._biases.take(choices.priors[piece], axis=0)
-        for rows in choices.rows[:, piece]:
-            logits += self.weights.take(rows, axis=0)
-        odds = np.exp(logits.clip(_UNUSED_LOGIT, -_UNUSED_LOGIT, out=logits), out=logits)
-        return odds, np.einsum("ij->i", odds)
+        priors = self.classes.prior_rows(nodes)
+        width_nos = self._width_nos.take(priors)
+        order = np.argsort(width_nos, kind="stable")
+        tokens, nodes, outcomes, priors = (values.take(order) for values in (tokens, nodes, outcomes, priors))
+        rows = mix(features.take(tokens, axis=1) + mix(nodes)).view(np.int64)
+        rows &= len(self.weights) - 1
+        bounds = offsets([np.count_nonzero(width_nos == width_no) for width_no in range(len(_WIDTHS))]).tolist()
+        pieces = [
+            (piece, width)
+            for width, start, stop in zip(_WIDTHS, bounds, bounds[1:])
+            for piece in _pieces(stop, _CACHED_ROWS * WIDTH // width, start)
+        ]
+        return _Choices(rows, priors, outcomes, tokens, order, pieces)
+
+    def _odds(self, choices: _Choices, room: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each piece of choices, the unnormalized probabilities of their outcomes, the sums, and the chosen cells.
+
+        The probabilities last until the next piece, in the first half of ``room``. The other half is free.
+        """
+        for piece, width in choices.pieces:
+            weights, (first, second) = self.weights.reshape(-1, width), room.reshape(2, -1, width)
+            logits = _take(self._biases[width], choices.priors[piece], first)
+            for rows in choices.rows[:, piece]:
+                logits += _take(weights, rows if width == WIDTH else rows * (WIDTH // width), second)
+            odds = np.exp(logits.clip(_UNUSED_LOGIT, -_UNUSED_LOGIT, out=logits), out=logits)
+            yield piece, odds, np.einsum("ij->i", odds), np.arange(0, odds.size, width) + choices.outcomes[piece]
 
     def log10_probabilities(self, features: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """Of tokens with the given features and slots."""
-        scores = np.zeros(len(slots))
-        for start in range(0, len(slots), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
+        scores, room = np.zeros(len(slots)), _two_pieces()
+        for batch in _pieces(len(slots), _CACHED_TOKENS):
             choices = self._choices(features[:, batch], slots[batch])
             shares = np.empty(len(choices.tokens))
-            for piece in _pieces(len(shares)):
-                odds, totals = self._odds(choices, piece)
-                shares[piece] = odds[np.arange(len(odds)), choices.outcomes[piece]].astype(np.float64) / totals
+            for piece, odds, totals, chosen in self._odds(choices, room):
+                shares[piece] = odds.take(chosen).astype(np.float64) / totals
             scores[batch] += np.bincount(choices.tokens, np.log10(shares))
         return scores
 
@@ -212,23 +274,25 @@ class MaxentModel:
         """
         order = np.random.default_rng(0).permutation(len(slots))
         features, slots = features.take(order, axis=1), slots[order]
-        gradient = np.empty((0, WIDTH), np.float32)
-        for start in range(0, len(slots), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
+        gradient, room, whole_rows = _zero_rows(0), _two_pieces(), self.weights.view(_WHOLE_ROW)[:, 0]
+        for batch in _pieces(len(slots), _BATCH_TOKENS):
             choices = self._choices(features[:, batch], slots[batch])
             n_choices = len(choices.tokens)
             if len(gradient) < n_choices + choices.rows.size // 2:
-                gradient = np.empty((n_choices + choices.rows.size, WIDTH), np.float32)
-            for piece in _pieces(n_choices):
-                errors, totals = self._odds(choices, piece)
+                gradient = _zero_rows(n_choices + choices.rows.size)
+            for piece, errors, totals, chosen in self._odds(choices, room):
+                width = errors.shape[1]
                 errors /= -totals[:, None]
-                errors[np.arange(len(errors)), choices.outcomes[piece]] += 1
-                np.multiply(errors, self._step_scales.take(choices.priors[piece], axis=0), gradient[:n_choices][piece])
-            rows, n_visits, places = _sum_by_row(choices.rows, gradient)
-            visits[rows] = n_visits = visits[rows] + n_visits
+                errors.ravel()[chosen] += 1
+                scales = _take(self._step_scales[width], choices.priors[piece], room[1].reshape(-1, width))
+                if width < WIDTH:
+                    gradient[piece] = 0
+                np.multiply(errors, scales, gradient[piece, :width])
+            rows, n_visits, places = _sum_by_row(choices, gradient, room)
+            visits[rows] = n_visits = visits.take(rows) + n_visits
             rates = (rate / np.sqrt(_PRIOR_VISITS + n_visits)).astype(np.float32)[:, None]
             for piece in _pieces(len(rows)):
-                steps = gradient.take(places[piece], axis=0)
+                steps = _take(gradient, places[piece], room[0])
                 steps *= rates[piece]
-                steps += self.weights.take(rows[piece], axis=0)
-                self.weights.view(_WHOLE_ROW).put(rows[piece], steps.view(_WHOLE_ROW))
+                steps += _take(self.weights, rows[piece], room[1])
+                whole_rows[rows[piece]] = steps.view(_WHOLE_ROW)[:, 0]

@@ -1,6 +1,7 @@
 """The language model's counts against a dictionary, and its scores against the laws of probability."""
 
 import math
+import pickle
 import tracemalloc
 from collections import Counter
 from random import Random
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 
+from offerlake.llm.arrays import mix, order_of_hashes
 from offerlake.llm.exchange import Sharding
 from offerlake.llm.language_model import LanguageModel, score_texts, train_language_model
 from offerlake.llm.maxent import WIDTH, MaxentModel, Tokens, WordClasses, history_features
@@ -105,6 +107,57 @@ def test_a_batch_is_scored_in_pieces_that_fit_the_cache():
     assert peak_bytes < 2 << 20
 
 
+def test_a_choice_among_few_words_computes_few_probabilities(monkeypatch):
+    slots, sizes, exp = np.arange(1, 257), [], np.exp
+    maxent = MaxentModel(WordClasses({1: 256}), np.zeros((1 << 8, WIDTH), np.float32))
+    monkeypatch.setattr(np, "exp", lambda logits, out: sizes.append(logits.size) or exp(logits, out=out))
+    scores = maxent.log10_probabilities(history_features(slots, np.array([256])), slots)
+    np.testing.assert_allclose(scores, math.log10(2 / 513), atol=1e-5)
+    assert sum(sizes) == len(slots) * (WIDTH + 8)
+
+
+def test_the_rows_that_a_task_works_on_start_on_cache_lines():
+    for bits in range(8, 18):
+        maxent = MaxentModel(WordClasses({1: 9}), np.ones((1 << bits, WIDTH), np.float32))
+        for received in (pickle.loads(pickle.dumps(maxent)), maxent.copy()):
+            assert received.weights.ctypes.data % 64 == 0
+            assert (received.weights == 1).all() and not np.shares_memory(received.weights, maxent.weights)
+
+
+@pytest.mark.parametrize("hash_bits", [8, 16, 20])
+def test_a_batch_takes_the_same_step_as_one_choice_after_another(hash_bits):
+    classes, random = WordClasses({count: 200_000 // count**2 for count in range(1, 440)}), np.random.default_rng(0)
+    slots = classes.n_slots - (classes.n_slots ** random.random(1500)).astype(int)
+    features, start = history_features(slots, np.full(300, 5)), random.random(WIDTH, np.float32)
+    maxent = MaxentModel(classes, np.tile(start, (1 << hash_bits, 1)))
+    maxent.learn(features, slots, 0.1, visits := np.zeros(1 << hash_bits, int))
+
+    tokens, nodes, outcomes = classes.paths(slots)
+    all_rows, sums, n_uses = mix(features[:, tokens] + mix(nodes)) % (1 << hash_bits), Counter(), Counter()
+    for rows, prior, outcome in zip(all_rows.T.tolist(), classes.priors[classes.prior_rows(nodes)], outcomes):
+        odds = prior * np.exp(len(rows) * start.astype(float))
+        for row in rows:
+            sums[row] += ((np.arange(WIDTH) == outcome) - odds / odds.sum()) / np.sqrt(np.where(prior, prior, 1))
+            n_uses[row] += 1
+    expected = [start + 0.1 / math.sqrt(64 + n_uses[row]) * sums[row] for row in sums]
+    np.testing.assert_allclose(maxent.weights[list(sums)], expected, atol=1e-5)
+    assert {row: visits[row] for row in np.flatnonzero(visits)} == n_uses
+    assert set(np.flatnonzero((maxent.weights != start).any(axis=1))) <= set(sums)
+
+
+def test_features_of_many_texts_are_those_of_each_alone():
+    lengths = np.array([1, 8190, 2, 5000, 3, 7000])
+    slots = np.random.default_rng(0).integers(0, 99, lengths.sum())
+    alone = [history_features(text, np.array([len(text)])) for text in np.split(slots, np.cumsum(lengths)[:-1])]
+    assert (history_features(slots, lengths) == np.hstack(alone)).all()
+
+
+@pytest.mark.parametrize("spread", [1, 50, 1 << 63])
+def test_hashes_are_ordered_even_if_only_their_last_bits_differ(spread):
+    hashes = np.tile(np.random.default_rng(0).integers(-spread, spread, 300), 3)
+    assert (order_of_hashes(hashes) == np.argsort(hashes, kind="stable")).all()
+
+
 def test_averaging_in_a_tree_gives_the_same_weights(spark, nothing_is_small):
     docs, settings = frame(spark, TRAINING[:200]).repartition(7, "doc_id"), dict(n_rounds=1, trainer_bytes=20_000)
     at_once, in_a_tree = (train_language_model(docs, 10, fan_in=n, **settings).maxent.weights for n in (100, 2))
