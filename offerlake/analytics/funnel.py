run_counts: shuffle a link once a week, not once a day

Symptom: Counting each day's listings shuffled 162 MB for 0.076 GB of input.
Evidence: 94 MB of it came from the distinct counts of links and offers, which each shuffled a row per day, 2.6 million rows.
Fix: Links and offers are grouped by week with one count per weekday, and unfolded into days after both shuffles; the counts stay exact and hot links are still combined before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 824 -> 817 s, shuffle 4.30 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.05 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 604 -> 470 MB; at 6 GB of input CPU 3100 -> 3073 s, shuffle 27.43 -> 18.83 GB, spill 3.50 -> 0.00 GB, read 6.49 -> 6.34 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 973 -> 805 MB; with hot keys, at 1 GB of input CPU 1025 -> 778 s, shuffle 4.30 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.05 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -40,13 +40,22 @@ def known_offers_daily(history: DataFrame, lookback: int = LOOKBACK_DAYS) -> Dat
 
 
 def listed_daily(raw: DataFrame) -> DataFrame:
-    """Each day's number of raw listings, and of distinct links and offers among them."""
-    links = raw.groupBy("scrap_date", "url").count()
-    return links.groupBy("scrap_date").agg(
-        F.sum("count").alias("n_raw"),
-        F.count("*").alias("n_urls"),
-        F.count_distinct(offer_id("url")).alias("n_offers"),
+    """Each day's number of raw listings, and of distinct links and offers among them.
+
+    Offers stay listed for weeks. With a count per weekday, a link or an id is shuffled once a week and not every day.
+    """
+    week, weekdays = F.trunc("scrap_date", "week").alias("week"), range(7)
+    # Undated listings make up the Monday of a week that is null.
+    weekday = F.coalesce(F.weekday("scrap_date"), F.lit(0))
+    links = raw.groupBy(week, "url").agg(*(F.count_if(weekday == n).alias(f"n_cards_{n}") for n in weekdays))
+    offers = links.groupBy("week", offer_id("url").alias("offer_id")).agg(
+        *(F.sum(f"n_cards_{n}").alias(f"n_raw_{n}") for n in weekdays),
+        *(F.count_if(F.col(f"n_cards_{n}") > 0).alias(f"n_urls_{n}") for n in weekdays),
     )
+    cells = (cell for n in weekdays for cell in (F.date_add("week", n), f"n_raw_{n}", f"n_urls_{n}"))
+    days = offers.select("offer_id", F.stack(F.lit(len(weekdays)), *cells).alias("scrap_date", "n_raw", "n_urls"))
+    listed = days.where("n_raw > 0").groupBy("scrap_date")
+    return listed.agg(total("n_raw"), total("n_urls"), F.count("offer_id").alias("n_offers"))
 
 
 def _enriched_daily(offers: DataFrame, archive: PageArchive) -> DataFrame:
