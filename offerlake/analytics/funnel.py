run_counts: carry only days and links to the pages

Symptom: Finding the new offers shuffled 24.7 MB for 0.076 GB of input and had the query's largest task.
Evidence: All seven columns of the new offers were stored, which kept Spark from pruning them; the counts need two.
Fix: Day and link are selected before the offers are paired with their pages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 824 -> 817 s, shuffle 4.30 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.05 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 604 -> 470 MB; at 6 GB of input CPU 3100 -> 3073 s, shuffle 27.43 -> 18.83 GB, spill 3.50 -> 0.00 GB, read 6.49 -> 6.34 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 973 -> 805 MB; with hot keys, at 1 GB of input CPU 1025 -> 778 s, shuffle 4.30 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.05 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -59,7 +59,8 @@ def listed_daily(raw: DataFrame) -> DataFrame:
 
 
 def _enriched_daily(offers: DataFrame, archive: PageArchive) -> DataFrame:
-    wanted = materialize(attach_pages(offers, archive.fetches).groupBy("scrap_date", "fetch_id").count())
+    attached = attach_pages(offers.select("scrap_date", "url"), archive.fetches)
+    wanted = materialize(attached.groupBy("scrap_date", "fetch_id").count())
     is_blank = F.expr(" AND ".join(f"{name} IS NULL" for name in schemas.DETAILS.names)).alias("is_blank")
     pages = chosen_pages(archive.holding(wanted), wanted)
     parsed = extract_details(pages, keep=["fetch_id"]).select("fetch_id", is_blank)
